@@ -22,7 +22,8 @@ def with_state_before(starting: DataFrame, changes: DataFrame) -> DataFrame:
     return (
         numbered.join(previous, ["step", *GRANT_KEY], "left")
         .join(starting.selectExpr("*", "true AS held_at_start"), GRANT_KEY, "left")
-        .selectExpr("* EXCEPT (step, left_held, held_at_start)", "coalesce(left_held, held_at_start, false) AS was_held")
+        .withColumn("was_held", F.expr("coalesce(left_held, held_at_start, false)"))
+        .drop("step", "left_held", "held_at_start")
     )
 
 

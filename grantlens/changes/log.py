@@ -1,5 +1,8 @@
 """What counts as a grant, as a valid change, and as the later of two changes. Works on streams too."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +65,9 @@ def replay(table_privileges: DataFrame, changes: DataFrame) -> DataFrame:
     decided = last_changes(valid_changes(changes))
     untouched = complete_grants(table_privileges).select(*GRANT_KEY).join(decided, GRANT_KEY, "anti")
     return untouched.unionByName(decided.where("is_held").select(*GRANT_KEY))
+
+
+def as_logged(changes: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
+    """The log in the batches that a job running at the moments ``cuts``, and once more at the end, sees."""
+    passed = sum(((F.col("logged_at") >= cut).cast("int") for cut in cuts), F.lit(0))
+    return [changes.where(passed == batch) for batch in range(len(cuts) + 1)]

@@ -9,33 +9,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.directory.pages import rejected, sightings
-from grantlens.operators.joins import union_all
 from grantlens.operators.ranking import first_rows
 from grantlens.operators.staging import checkpoint, side_by_side
 from grantlens.sinks import Destination
 from grantlens.sources import Sources
 
-QUARANTINE_TABLE = "rejected_directory_input"
-
 
 @dataclass(frozen=True)
 class RecordKind:
-    """The endpoints that list one kind of record, and the attributes taken from it."""
+    """The endpoints that list one kind of record, the table for its rejects, and its attributes."""
 
     endpoints: tuple[str, ...]
+    quarantine: str
     schema: str
 
 
 USERS = RecordKind(
     ("account/Users",),
+    "rejected_users",
     "id string, userName string, displayName string, active boolean,"
     " name struct<givenName: string, familyName: string>, emails array<struct<value: string>>",
 )
 SERVICE_PRINCIPALS = RecordKind(
-    ("account/ServicePrincipals",), "id string, applicationId string, displayName string, active boolean"
+    ("account/ServicePrincipals",),
+    "rejected_service_principals",
+    "id string, applicationId string, displayName string, active boolean",
 )
 GROUPS = RecordKind(
     ("account/Groups", "workspace/Groups"),
+    "rejected_groups",
     "id string, displayName string, members array<struct<value: string, `$ref`: string>>",
 )
 ALL_KINDS = (USERS, SERVICE_PRINCIPALS, GROUPS)
@@ -106,9 +108,9 @@ class Listing:
             "dir_group_members": self.group_members(),
         }
 
-    def write(self, destination: Destination, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Overwrite ``tables`` and the quarantine of bad pages and records; return them as read back."""
-        tables[QUARANTINE_TABLE] = union_all(map(rejected, self._sighted.values())).distinct()
+    def write(self, destination: Destination, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Overwrite ``tables`` and each kind's quarantine of bad pages and records; return all as read back."""
+        tables = tables | {kind.quarantine: rejected(rows).distinct() for kind, rows in self._sighted.items()}
         writes = (partial(destination.write, name, rows) for name, rows in tables.items())
         return dict(zip(tables, side_by_side(self._spark, *writes)))
 
@@ -123,5 +125,5 @@ def with_listed_directory(sources: Sources, quarantine: Destination | None = Non
     tables = listing.tables()
     actions = [partial(checkpoint, rows) for rows in tables.values()]
     if quarantine:
-        actions.append(partial(listing.write, quarantine))
+        actions.append(partial(listing.write, quarantine, {}))
     return sources.replacing(**dict(zip(tables, side_by_side(sources.spark, *actions))))

@@ -64,7 +64,7 @@ class DirectoryStore:
             self._spark,
             *(partial(self._upsert, batch, kind, listed[kind.table]) for kind in RECORD_TABLES.values()),
             partial(self._tables[_MEMBERS].merge, batch, listed[_MEMBERS], cleared=relisted_groups),
-            partial(listing.write, FolderDestination(self._spark, f"{self._folder}/quarantine/batch-{batch}")),
+            partial(listing.write, FolderDestination(self._spark, f"{self._folder}/quarantine/batch-{batch}"), {}),
         )
         return union_all(outcomes)
 

@@ -38,22 +38,14 @@ class Audit:
         options: What to audit.
         levels: The levels whose grantees are resolved. Narrow it to leave the other levels unread;
             effective access needs all three.
-        membership: The ``membership`` of another audit with the same directory and member limit,
-            to save working it out again.
     """
 
-    def __init__(
-        self,
-        sources: Sources,
-        options: AuditOptions,
-        levels: Sequence[str] = LEVELS,
-        membership: Membership | None = None,
-    ) -> None:
+    def __init__(self, sources: Sources, options: AuditOptions, levels: Sequence[str] = LEVELS) -> None:
         self.spark = sources.spark
         self.sources = sources
         self.options = options
         self.grants = Grants(sources, options, levels)
-        self.membership = membership or Membership(sources, options.member_limit)
+        self.membership = Membership(sources, options.member_limit)
 
     @classmethod
     def of_folder(
@@ -62,6 +54,13 @@ class Audit:
         """An audit of the Parquet tables in ``folder``."""
         return cls(Sources.from_folder(spark, folder), options, levels)
 
+    def with_options(self, options: AuditOptions) -> Audit:
+        """A full audit of the same sources, sharing group membership if the member limit is the same."""
+        other = Audit(self.sources, options)
+        if options.member_limit == self.options.member_limit:
+            other.membership = self.membership
+        return other
+
     @cached_property
     def flat(self) -> GranteeMap:
         """Each grantee with the one user, service principal or group that it names."""

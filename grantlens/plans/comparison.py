@@ -48,6 +48,13 @@ def between_table_grants(audit: Audit, sided_grants: DataFrame) -> DataFrame:
     return _changed_levels(open_schemas, table_rows, audit.expanded)
 
 
+def gained_labels(changed: DataFrame) -> DataFrame:
+    """The rows that a change adds to the read and write access tables, told apart by their label."""
+    labels = f"array(IF(access_before = '{NO_ACCESS}', '{READ}', NULL), IF(access_after = '{WRITE}', '{WRITE}', NULL))"
+    gains = changed.selectExpr(*PRINCIPAL_KEY, "principal", *TABLE_KEY, f"explode({labels}) AS table_access_label")
+    return gains.where("table_access_label IS NOT NULL")
+
+
 def _changed_levels(open_schemas: Staged, table_rows: DataFrame, members: GranteeMap) -> DataFrame:
     measures = (F.expr(f"bit_or(IF(sides & {side} = 0, 0, bits)) AS bits_{side}") for side in (BEFORE, AFTER))
     return (

@@ -25,9 +25,10 @@ def reader_counts(audit: Audit) -> DataFrame:
     row per grantee and schema before groups are expanded. Table-level access is never computed.
     """
     reading = audit.grants.at("table").where(F.col("privilege_type").isin(*READ_TABLE))
-    readers = access.behind(audit.open_schemas, audit.expanded.attach(reading.select("grantee", *SCHEMA_KEY).distinct()))
+    readers = audit.expanded.attach(reading.select("grantee", *SCHEMA_KEY).distinct())
     estimates = (
-        readers.groupBy(*SCHEMA_KEY)
+        access.behind(audit.open_schemas, readers)
+        .groupBy(*SCHEMA_KEY)
         .agg(F.hll_sketch_agg(F.xxhash64(*PRINCIPAL_KEY), _HLL_PRECISION).alias("sketch"))
         .rollup(*SCHEMA_KEY)
         .agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS readers"))

@@ -95,7 +95,12 @@ def orphans(audit: Audit) -> DataFrame:
         audit.flat.frame.selectExpr("grantee_key", "boolean(NULL) AS active")
         .unionByName(members.selectExpr("grantee_key", "active IS NOT FALSE AS active"))
         .groupBy("grantee_key")
-        .agg(F.expr("CASE bool_or(active) WHEN true THEN 'owned' WHEN false THEN 'inactive' ELSE 'empty_group' END AS standing"))
+        .agg(
+            F.expr(
+                """CASE bool_or(active) WHEN true THEN 'owned' WHEN false THEN 'inactive' ELSE 'empty_group' END
+                   AS standing"""
+            )
+        )
     )
     return (
         GranteeMap(standing, owners)

@@ -32,9 +32,9 @@ def group_revocation_impact(audit: Audit) -> DataFrame:
     members = GranteeMap(numbered.fillna({"group_no": _NOT_A_GROUP}), audit.grants.stacked)
 
     only_source = f"IF(count(*) = 1, max(group_no), {_NOT_A_GROUP})"
+    sources = "array(catalog_source, schema_source, table_source)"
     lost = _measure_each_level(audit.grants, members, only_source, "source").selectExpr(
-        *ACCESS_KEY,
-        f"explode(array_except(array(catalog_source, schema_source, table_source), array({_NOT_A_GROUP}L))) AS group_no",
+        *ACCESS_KEY, f"explode(array_except({sources}, array({_NOT_A_GROUP}L))) AS group_no"
     )
     losses = lost.groupBy("group_no").agg(
         F.expr("count(*) AS lost_access"),
