@@ -48,3 +48,11 @@ def periods(table_privileges: DataFrame, changes: DataFrame) -> DataFrame:
     )
     never_closed = starting.join(changed.where("opened_by IS NULL"), GRANT_KEY, "anti")
     return changed.unionByName(never_closed, allowMissingColumns=True)
+
+
+def ineffective(table_privileges: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that altered nothing, which point to scripts or people working from a stale picture."""
+    idle = with_state_before(log.distinct_grants(table_privileges), changes).where("is_grant = was_held")
+    return idle.selectExpr(
+        "change_id", "changed_at", "actor", *GRANT_KEY, "IF(is_grant, 'already_held', 'not_held') AS reason"
+    )

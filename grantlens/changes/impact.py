@@ -1,13 +1,16 @@
 """The effect of the change log on effective access."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.changes import log
 from grantlens.functions.privileges import READ_OR_MODIFY
-from grantlens.model import GRANT_KEY, SOURCE_TABLE_KEY, TABLE_KEY
+from grantlens.model import ACCESS_KEY, GRANT_KEY, HOLDING_KEY, PRINCIPAL_KEY, SOURCE_TABLE_KEY, TABLE_KEY
 from grantlens.operators.staging import checkpoint, side_by_side, stage
 from grantlens.options import AuditOptions
+from grantlens.plans import access
 from grantlens.plans.audit import Audit
 from grantlens.plans.comparison import AFTER, BEFORE, BOTH, between_table_grants
 from grantlens.plans.grants import object_columns
@@ -38,3 +41,38 @@ def access_diff(sources: Sources, options: AuditOptions, changes: DataFrame) ->
 
     grants, _ = side_by_side(sources.spark, sided_grants, audit.resolve)
     return between_table_grants(audit, grants)
+
+
+def audit_at(sources: Sources, options: AuditOptions, moment: datetime) -> Audit:
+    """An audit of the table grants as they stood at ``moment``; everything else is as in ``sources``."""
+    changes = sources["privilege_changes"].where(F.col("changed_at") <= moment)
+    held = checkpoint(log.replay(sources["table_privileges"], changes))
+    return Audit(sources.replacing(table_privileges=held), options)
+
+
+def surviving_access(sources: Sources, options: AuditOptions, changes: DataFrame) -> DataFrame:
+    """Each final revoke with the principals behind its grantee who can still do what it took away.
+
+    That is writing for a revoked MODIFY, and reading for the others. ``kept_via`` lists the grantees
+    that still give the principal a read or write privilege on the table.
+    """
+    revoked = checkpoint(
+        log.last_changes(log.valid_changes(changes))
+        .where(~F.col("is_held") & F.col("privilege_type").isin(*READ_OR_MODIFY))
+        .select(*GRANT_KEY, "last_change_id")
+    )
+    tables = stage(revoked.select(*SOURCE_TABLE_KEY).distinct())
+    held = checkpoint(log.replay(sources["table_privileges"], changes).join(tables.hinted, SOURCE_TABLE_KEY, "semi"))
+    owned = sources["info_tables"].join(tables.hinted, SOURCE_TABLE_KEY, "semi")
+    audit = Audit(sources.replacing(table_privileges=held, info_tables=owned), options)
+
+    kept_via = F.expr("sort_array(collect_list(grantee)) AS kept_via")
+    remaining = access.effective(audit.open_schemas, audit.grants.at("table"), audit.expanded, kept_via)
+    revokes = revoked.selectExpr("last_change_id AS change_id", "grantee", *object_columns("table"), "privilege_type")
+    return (
+        audit.members_behind(revokes)
+        .attach(revokes)
+        .join(remaining.select(*ACCESS_KEY, "can_write", "kept_via"), HOLDING_KEY["table"])
+        .where("can_write OR privilege_type != 'MODIFY'")
+        .selectExpr(*revokes.columns, *PRINCIPAL_KEY, "principal", access.ACCESS_LEVEL, "kept_via")
+    )

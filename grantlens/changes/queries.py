@@ -57,3 +57,22 @@ def grant_history(spark: SparkSession, data_dir: str, destination: Destination |
     sources = Sources.from_folder(spark, data_dir)
     periods = history.periods(sources["table_privileges"], sources["privilege_changes"])
     return or_unnamed(destination, spark).write("grant_history", periods)
+
+
+def access_at_moment(
+    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, moment: datetime = EXAMPLE_MOMENT
+) -> DataFrame:
+    """Who could read and write each table at a past moment, as asked after an incident."""
+    return impact.audit_at(Sources.from_folder(spark, data_dir), options, moment).read_and_write_access()
+
+
+def ineffective_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants of what was already held, and revokes of what was not."""
+    sources = Sources.from_folder(spark, data_dir)
+    return history.ineffective(sources["table_privileges"], sources["privilege_changes"])
+
+
+def access_surviving_revokes(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+    """Revokes that did not lock someone out, with the grantees that still let them in."""
+    sources = Sources.from_folder(spark, data_dir)
+    return impact.surviving_access(sources, options, sources["privilege_changes"])

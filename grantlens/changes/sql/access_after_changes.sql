@@ -1,0 +1,7 @@
+-- with: table_privileges = apply_grant_changes
+-- uses: access_levels, held_grants
+SELECT principal_type, principal_id, catalog_name, schema_name, table_name, access_level,
+       list_sort(list_distinct(list(grantee))) AS kept_via
+FROM access_levels JOIN held_grants USING (principal_type, principal_id, catalog_name, schema_name, table_name)
+WHERE privilege_type IN ('SELECT', 'MODIFY', 'ALL_PRIVILEGES', 'OWNER')
+GROUP BY ALL

@@ -1,0 +1,6 @@
+-- uses: revoked_principals, access_after_changes
+SELECT change_id, grantee, catalog_name, schema_name, table_name, privilege_type,
+       principal_type, principal_id, principal, access_level, kept_via
+FROM revoked_principals
+JOIN access_after_changes USING (principal_type, principal_id, catalog_name, schema_name, table_name)
+WHERE access_level = 'write' OR privilege_type <> 'MODIFY'

@@ -1,0 +1,4 @@
+-- uses: grant_events
+SELECT change_id, grantee, table_catalog AS catalog_name, table_schema AS schema_name, table_name, privilege_type
+FROM grant_events
+WHERE is_last AND change_type = 'REVOKE' AND privilege_type IN ('SELECT', 'MODIFY', 'ALL_PRIVILEGES', 'OWNER')

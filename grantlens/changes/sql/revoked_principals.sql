@@ -1,0 +1,3 @@
+-- with: audited_grants = final_revokes
+-- uses: resolve_expanded
+SELECT * FROM audited_grants JOIN resolve_expanded ON grantee = grantee_key

@@ -19,9 +19,12 @@ def cluster(reach: DataFrame, personas: int = 8, seed: int = 42) -> DataFrame:
     reach = checkpoint(reach)
     features = array_to_vector(F.array(*(F.log1p(name) for name in _COUNTS))).alias("features")
     points = stage(reach.groupBy(*_COUNTS).agg(F.expr("double(count(*)) AS weight")).sortWithinPartitions(*_COUNTS))
-    if min(points.rows, personas) < 2:
+    k = min(points.rows, personas)
+    if k < 2:
         return reach.withColumn("cluster_id", F.lit(0))
-    means = KMeans(k=personas, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
+    # Among few points, two steps of sampling may find fewer than k centres, and training would fail.
+    steps = 2 if points.rows > 50 * k else k
+    means = KMeans(k=k, seed=seed, weightCol="weight", initSteps=steps, maxIter=100, tol=0.01)
     model = means.fit(points.frame.select(features, "weight"))
 
     extents = [(centre.sum(), place) for place, centre in enumerate(model.clusterCenters())]

@@ -25,6 +25,9 @@ from grantlens.operators.staging import Staged, stage
 from grantlens.plans.grants import Grants
 from grantlens.plans.resolution import GranteeMap
 
+# The higher of a principal's levels, for rows that have ``can_write``.
+ACCESS_LEVEL = f"IF(can_write, '{WRITE}', '{READ}') AS access_level"
+
 
 def condense(grants: DataFrame, level: str, only: Iterable[str] | None = None) -> DataFrame:
     """One row per grantee and object, with its privileges (or ``only`` some) packed as ``bits``.

@@ -1,14 +1,17 @@
 """Grants and ownerships that do nothing, do more than anyone meant, or outlived their holder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions import privileges
 from grantlens.model import CATALOG_KEY, GROUP, HOLDING_KEY, LEVELS, PRINCIPAL_KEY, TABLE_KEY
+from grantlens.operators.joins import balanced_join
 from grantlens.operators.staging import checkpoint, side_by_side, stage
 from grantlens.plans import access
 from grantlens.plans.audit import Audit
-from grantlens.plans.grants import stack_levels
+from grantlens.plans.grants import object_columns, stack_levels
 from grantlens.plans.membership import individuals
 from grantlens.plans.resolution import GranteeMap
 
@@ -130,3 +133,55 @@ def inactive_access(audit: Audit) -> DataFrame:
         F.expr("count_if(can_write) AS write_tables"),
         F.expr("count_if(personal) AS direct_tables"),
     )
+
+
+def unsponsored_grants(audit: Audit) -> DataFrame:
+    """Table grants that nobody can be asked about, because none of their grantors is still active.
+
+    ``reason`` is the best that can be said of any grantor: ``inactive``, ``unknown`` or ``not_recorded``.
+    """
+    grants = audit.grants.in_scope(
+        audit.sources["table_privileges"].selectExpr("grantee", *object_columns("table"), "privilege_type", "grantor")
+    )
+    grantors = stage(
+        individuals(audit.sources)
+        .groupBy(F.col("principal").alias("grantor"))
+        .agg(F.expr("bool_or(active IS NOT FALSE) AS active"))
+    )
+    return (
+        balanced_join(grants.dropna(subset=["grantee", "privilege_type"]), grantors, ["grantor"], "left")
+        .groupBy("grantee", *TABLE_KEY, "privilege_type")
+        .agg(
+            F.expr(
+                """CASE WHEN bool_or(active) THEN NULL
+                        WHEN count(active) > 0 THEN 'inactive'
+                        WHEN count(grantor) > 0 THEN 'unknown'
+                        ELSE 'not_recorded' END AS reason"""
+            )
+        )
+        .where("reason IS NOT NULL")
+    )
+
+
+def conflicts(effective: DataFrame, rules: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """The principals that hold both of two kinds of access that should be kept apart.
+
+    Each named rule is a pair of SQL conditions on the rows of ``Audit.effective_access``. All rules
+    are counted in one pass, and the two sides of a rule are never joined.
+    """
+    sides = [
+        F.struct(
+            F.lit(name).alias("rule"),
+            F.count_if(F.expr(first)).alias("first_tables"),
+            F.count_if(F.expr(second)).alias("second_tables"),
+        )
+        for name, (first, second) in rules.items()
+    ]
+    if not sides:
+        raise ValueError("give at least one rule")
+    return (
+        effective.groupBy(*PRINCIPAL_KEY, "principal")
+        .agg(F.array(*sides).alias("sides"))
+        .select(*PRINCIPAL_KEY, "principal", F.inline("sides"))
+        .where("first_tables > 0 AND second_tables > 0")
+    )

@@ -1,5 +1,6 @@
 """Ready-made reports over a folder of source tables."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from fractions import Fraction
 
@@ -13,6 +14,17 @@ from grantlens.reports import estimates, exposure, findings, grantees, peers, pr
 from grantlens.session import new_folder
 from grantlens.sources import Sources
 
+EXAMPLE_DUTY_RULES = {
+    "can copy production data out": (
+        "endswith(catalog_name, '_prod')",
+        "can_write AND catalog_name IN ('sandbox', 'partner-share')",
+    ),
+    "writes development and production": (
+        "can_write AND endswith(catalog_name, '_dev')",
+        "can_write AND endswith(catalog_name, '_prod')",
+    ),
+}
+
 
 def map_default_groups(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Each grantee, and whether it stands for the workspace's default admins or users group."""
@@ -101,6 +113,21 @@ def inactive_principal_access(spark: SparkSession, data_dir: str, options: Audit
     return findings.inactive_access(Audit.of_folder(spark, data_dir, options))
 
 
+def unsponsored_grants(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+    """Table grants whose grantors have all left, are unknown or were never recorded."""
+    return findings.unsponsored_grants(Audit.of_folder(spark, data_dir, options))
+
+
+def duty_conflicts(
+    spark: SparkSession,
+    data_dir: str,
+    options: AuditOptions = EXAMPLE_OPTIONS,
+    rules: Mapping[str, tuple[str, str]] = EXAMPLE_DUTY_RULES,
+) -> DataFrame:
+    """Principals that break a separation-of-duties rule by holding both of its kinds of access."""
+    return findings.conflicts(Audit.of_folder(spark, data_dir, options).effective_access(), rules)
+
+
 def explain_read_access(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """The grantees behind each read access, at all three levels."""
     return provenance.explain_reads(Audit.of_folder(spark, data_dir, options))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.model import ACCESS_KEY, LEVELS, OBJECT_KEY, PRINCIPAL_KEY, READ, TABLE_KEY, WRITE
+from grantlens.model import ACCESS_KEY, LEVELS, OBJECT_KEY, PRINCIPAL_KEY, TABLE_KEY
 from grantlens.operators.sampling import stratified_sample
 from grantlens.operators.staging import side_by_side, stage
+from grantlens.plans.access import ACCESS_LEVEL
 from grantlens.plans.audit import Audit
 from grantlens.sinks.sheets import read_sheets, write_sheets
 
@@ -30,7 +31,7 @@ def export_sheets(audit: Audit, folder: str) -> DataFrame:
         *PRINCIPAL_KEY,
         "principal",
         "principal_display_name",
-        f"IF(can_write, '{WRITE}', '{READ}') AS access_level",
+        ACCESS_LEVEL,
     )
     write_sheets(sheets, folder, split_by="catalog_name", label="catalog")
     return read_sheets(audit.spark, folder, sheets.schema)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.changes.incremental import ACCESS_SCHEMA, read_access_to, touched_tables
+from grantlens.changes.incremental import ACCESS_SCHEMA, AccessTables, read_access_to, touched_tables
 from grantlens.changes.log import complete_grants
 from grantlens.model import DIRECT_TABLE_NAMES, GRANT_KEY, GRANTEE_COLUMNS, TABLE_KEY, WRITE_TABLE_NAME
 from grantlens.operators.staging import side_by_side
@@ -61,3 +61,10 @@ def write_access(table_privileges: DataFrame, sources: Sources, options: AuditOp
         table.merge(batch, access.write_rows(readers))
 
     return StreamJob(folder, [Flow(WRITE_TABLE_NAME, grants, write)], table)
+
+
+def access_tables(changes: DataFrame, audit: Audit, folder: str) -> StreamJob:
+    """Keep both access tables current from the live change log, starting from a full ``audit``."""
+    tables = AccessTables(audit, folder)
+    tables.load()
+    return StreamJob(folder, [Flow("access_tables", changes, tables.apply)], tables, tables.ledger.rejected_changes)

@@ -7,6 +7,7 @@ again it resumes from there; without one it starts afresh in the shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.options import EXAMPLE_OPTIONS, AuditOptions
+from grantlens.plans.audit import Audit
 from grantlens.session import new_folder
 from grantlens.sources import Sources
 from grantlens.streaming import alerts, audit_tables, directory, monitoring
@@ -29,6 +30,14 @@ def stream_write_access(
     return audit_tables.write_access(grants, sources, options, _or_new(folder, spark)).catch_up()
 
 
+def stream_access_tables(
+    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, folder: str | None = None
+) -> DataFrame:
+    """Keep effective read and write access current from the live log of grants and revokes."""
+    changes, audit = arriving(spark, data_dir, "privilege_changes"), Audit.of_folder(spark, data_dir, options)
+    return audit_tables.access_tables(changes, audit, _or_new(folder, spark)).catch_up()
+
+
 def stream_directory_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest directory pages as they land, keeping the first record of each id."""
     pages = arriving(spark, data_dir, "dir_pages")

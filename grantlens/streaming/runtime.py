@@ -8,6 +8,7 @@ and started again on the same folder.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +38,13 @@ def arriving(spark: SparkSession, folder: str, name: str, **batch_limit: str | i
     return spark.readStream.schema(SCHEMAS[name]).options(**(batch_limit or DEFAULT_BATCH_LIMIT)).parquet(pattern)
 
 
+class Readable(Protocol):
+    """A table that a job keeps."""
+
+    def read(self) -> DataFrame:
+        """Its current rows."""
+
+
 @dataclass(frozen=True)
 class Flow:
     """A stream, and what to do with each of its numbered batches."""
@@ -53,7 +61,7 @@ class StreamJob:
 
     folder: str
     flows: Sequence[Flow]
-    table: AppendTable | KeyedTable
+    table: Readable
     rejected: AppendTable | None = None
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:

@@ -57,9 +57,8 @@ class Account:
     def change(self, change_id, minute, change_type, grantee, path="c.s.t", privilege="SELECT", actor=None, late=0):
         changed_at = START + timedelta(minutes=minute)
         logged_at = changed_at + timedelta(minutes=late)
-        self.add(
-            "privilege_changes", change_id, changed_at, logged_at, actor, change_type, grantee, *path.split("."), privilege
-        )
+        grant = [grantee, *path.split("."), privilege]
+        self.add("privilege_changes", change_id, changed_at, logged_at, actor, change_type, *grant)
 
     def page(self, page_id, endpoint, body, listing_id=1, start_index=1):
         text = json.dumps({"Resources": body}) if isinstance(body, list) else body

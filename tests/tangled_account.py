@@ -11,7 +11,7 @@ from datetime import timedelta
 from tests.support import START, WORKSPACE_ID, Account
 
 IDS = ["", "007", *map(str, range(1, 45))]
-PEOPLE = ["", " b", "b", "B", "zoë", "zoë", 'a,"b"\r\nc\\', "x@partner.example", *(f"p{n}" for n in range(50))]
+PEOPLE = ["", " b", "b", "B", "zoë", "zoe\u0308", 'a,"b"\r\nc\\', "x@partner.example", *(f"p{n}" for n in range(50))]
 DEFAULT_GROUPS = [
     f"_workspace_{group}_{name}_{WORKSPACE_ID}{end}"
     for group in ("admins", "users")
@@ -70,7 +70,8 @@ def _catalog(account, dice):
         account.add("info_tables", *table, dice.maybe(GRANTEES), "MANAGED", None, START)
 
     def grant(table, path, privileges):
-        account.add(table, dice.maybe(GRANTEES), dice.choice(CATALOGS), *path, dice.maybe(privileges), dice.maybe(PEOPLE))
+        grantee, catalog = dice.maybe(GRANTEES), dice.choice(CATALOGS)
+        account.add(table, grantee, catalog, *path, dice.maybe(privileges), dice.maybe(PEOPLE))
 
     for _ in range(90):
         grant("catalog_privileges", [], ANY_LEVEL + ["USE_CATALOG"] * 9)
