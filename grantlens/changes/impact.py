@@ -39,7 +39,7 @@ def access_diff(sources: Sources, options: AuditOptions, changes: DataFrame) ->
         owned = audit.grants.owners("table").join(touched.narrowed(*object_columns("table")).hinted, TABLE_KEY, "semi")
         return checkpoint(audit.grants.in_scope(granted).unionByName(owned.selectExpr("*", f"{BOTH} AS sides")))
 
-    grants, _ = side_by_side(sources.spark, sided_grants, audit.resolve)
+    grants, _ = side_by_side(sources.spark, sided_grants, lambda: audit.expanded)
     return between_table_grants(audit, grants)
 
 
@@ -67,7 +67,7 @@ def surviving_access(sources: Sources, options: AuditOptions, changes: DataFrame
     audit = Audit(sources.replacing(table_privileges=held, info_tables=owned), options)
 
     kept_via = F.expr("sort_array(collect_list(grantee)) AS kept_via")
-    remaining = access.effective(audit.open_schemas, audit.grants.at("table"), audit.expanded, kept_via)
+    remaining = access.traced(audit.open_schemas, audit.grants.at("table"), audit.expanded, kept_via)
     revokes = revoked.selectExpr("last_change_id AS change_id", "grantee", *object_columns("table"), "privilege_type")
     return (
         audit.members_behind(revokes)

@@ -8,6 +8,7 @@ from grantlens.model import ACCESS_COLUMNS, READ_TABLE_NAME, TABLE_KEY, WRITE_TA
 from grantlens.operators.staging import Staged, checkpoint, side_by_side, stage
 from grantlens.plans import access
 from grantlens.plans.audit import Audit
+from grantlens.plans.bitmaps import TableBitmaps
 from grantlens.plans.grants import as_grants, object_columns
 from grantlens.sinks import KeyedTable
 
@@ -32,7 +33,8 @@ def read_access_to(audit: Audit, tables: Staged, table_privileges: DataFrame) ->
     """
     everything = as_grants(table_privileges, "table").unionByName(audit.grants.owners("table"))
     grants = checkpoint(everything.join(tables.hinted, TABLE_KEY, "semi"))
-    return access.read_rows(audit.open_schemas, grants, audit.members_behind(grants))
+    packed, members = side_by_side(audit.spark, lambda: TableBitmaps(grants), lambda: audit.members_behind(grants))
+    return access.access_rows(audit.open_schemas, packed, members)
 
 
 class AccessTables:

@@ -68,7 +68,6 @@ def access_without_workspace_lookup(
     """Read and write access for an auditor who may not see workspace groups; records those skipped."""
     audit = Audit.of_folder(spark, data_dir, replace(options, lookup_workspace_groups=False))
     destination = or_unnamed(destination, spark)
-    audit.resolve()
     access, _ = side_by_side(
         spark,
         audit.read_and_write_access,

@@ -34,11 +34,11 @@ def refresh(audit: Audit, destination: Destination, mode: str = "overwrite") ->
 def refresh_steps(audit: Audit, destination: Destination, mode: str = "overwrite") -> Iterator[list[str]]:
     """The refresh one step at a time, yielding the tables written; the others stay as they were."""
     audit.sources.verify([*CATALOG_TABLES, *DIRECTORY_TABLES])
-    audit.resolve()
     side_by_side(
         audit.spark,
         *(partial(write_direct_table, audit, level, destination, mode) for level in DIRECT_TABLE_NAMES),
         partial(report_omissions, audit, destination),
+        audit.prepare,
     )
     yield list(DIRECT_TABLE_NAMES.values())
     write_access_tables(audit, destination, mode)

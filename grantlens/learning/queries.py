@@ -13,7 +13,7 @@ from grantlens.sources import Sources
 
 def cluster_principals(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Sort the principals with any access into eight personas, so that reviews can be tiered."""
-    return personas.cluster(reach(Audit.of_folder(spark, data_dir, options).effective_access()))
+    return personas.cluster(reach(Audit.of_folder(spark, data_dir, options).access_blocks()))
 
 
 def predict_revocations(

@@ -16,28 +16,32 @@ from grantlens.operators.staging import Staged, stage
 # Slices are cut this much finer than a partition, so that hashing spreads them evenly.
 _SLICES_PER_PARTITION = 4
 
+# A key with fewer rows than this is not worth cutting, whatever its share.
+MIN_SLICE_SETTING = "spark.grantlens.minSliceRows"
+_DEFAULT_MIN_SLICE = 20_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name."""
     return reduce(DataFrame.unionByName, frames)
 
 
-def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Staged:
-    """The keys that make more than one slice of the join's output, and how to cut them.
+def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None) -> Staged:
+    """The keys that fill more than one slice of ``left``, or of its join with ``right``, and how to cut them.
 
-    The output has a fixed number of slices, so there cannot be more hot keys than that.
+    There is a fixed number of slices, so there cannot be more hot keys than that.
     """
-    slices = _SLICES_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weights = (
-        left.selectExpr(*on, "1 AS _left", "0 AS _right")
-        .unionByName(right.selectExpr(*on, "0 AS _left", "1 AS _right"))
-        .groupBy(*on)
-        .agg(
-            F.expr("double(sum(_left)) * greatest(sum(_right), 1) AS _output"),
-            F.expr("sum(_left) >= sum(_right) AS _cut_left"),
-        )
+    settings = left.sparkSession.conf
+    slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    smallest_slice = float(settings.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE)))
+    keys = left.selectExpr(*on, "true AS _is_left")
+    if right is not None:
+        keys = keys.unionByName(right.selectExpr(*on, "false AS _is_left"))
+    weights = keys.groupBy(*on).agg(
+        F.expr("double(count_if(_is_left)) * greatest(count_if(NOT _is_left), 1) AS _output"),
+        F.expr("count_if(_is_left) >= count_if(NOT _is_left) AS _cut_left"),
     )
-    slice_rows = weights.agg(F.greatest(F.sum("_output") / slices, F.lit(1.0))).scalar()
+    slice_rows = weights.selectExpr(f"greatest(sum(_output) / {slices}, {smallest_slice}D)").scalar()
     cuts = weights.select(*on, "_cut_left", F.ceil(F.col("_output") / slice_rows).alias("_slices"))
     return stage(cuts.where("_slices > 1"))
 
@@ -73,4 +77,4 @@ def balanced_join(left: DataFrame, right: Staged, on: Sequence[str], how: str =
     """
     if right.is_small:
         return left.join(right.hinted, list(on), how)
-    return salted_join(left, right.frame, on, hot_keys(left, right.frame, on), how)
+    return salted_join(left, right.frame, on, hot_keys(left, on, right.frame), how)

@@ -6,6 +6,8 @@ import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import wraps
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -70,6 +72,20 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def computed_once(method: Callable[[Any], Any]) -> property:
+    """A cached property that threads wait for, rather than each running its Spark jobs again."""
+
+    @wraps(method)
+    def get(instance: Any) -> Any:
+        state, name = vars(instance), f"_computed_{method.__name__}"
+        with state.setdefault(f"{name}_lock", Lock()):
+            if name not in state:
+                state[name] = method(instance)
+        return state[name]
+
+    return property(get)
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The session's threshold for measured sizes, in bytes; negative if broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)

@@ -2,7 +2,8 @@
 
 Every question about access has the same shape. Grants are condensed per grantee and object, handed
 to the principals behind each grantee and aggregated per principal and object; a table then counts
-only behind an open catalog and an open schema. What is aggregated is up to the caller.
+only behind an open catalog and an open schema. What is aggregated is up to the caller. Questions
+that need only the privileges, not the grantees they came from, take tables from ``TableBitmaps``.
 """
 
 from collections.abc import Iterable
@@ -22,6 +23,7 @@ from grantlens.model import (
     WRITE,
 )
 from grantlens.operators.staging import Staged, stage
+from grantlens.plans.bitmaps import READABLE, WRITABLE, TableBitmaps, privilege_list
 from grantlens.plans.grants import Grants
 from grantlens.plans.resolution import GranteeMap
 
@@ -72,40 +74,24 @@ def behind(open_schemas: Staged, table_rows: DataFrame) -> DataFrame:
     return table_rows.join(open_schemas.hinted, HOLDING_KEY["schema"])
 
 
-def effective(open_schemas: Staged, table_grants: DataFrame, members: GranteeMap, *measures: Column) -> DataFrame:
-    """Who can read each table, with ``can_write`` and ``measures`` over the grants that decide it."""
+def traced(open_schemas: Staged, table_grants: DataFrame, members: GranteeMap, *measures: Column) -> DataFrame:
+    """Who can read each table, with ``can_write`` and ``measures`` over the single grants that decide it."""
     deciding = condense(table_grants, "table", privileges.READ_OR_MODIFY)
     holdings = held(deciding, members, "table", F.expr("bit_or(bits) AS table_bits"), *measures)
-    readers = behind(open_schemas, holdings.where(privileges.can_read("table_bits")))
-    return readers.withColumn("can_write", privileges.can_write("table_bits"))
+    readable = behind(open_schemas, holdings.where(privileges.can_read("table_bits")))
+    return readable.withColumn("can_write", privileges.can_write("table_bits"))
 
 
-def table_lists(table_grants: DataFrame, members: GranteeMap, named: bool = False) -> DataFrame:
-    """All privileges per principal and table: ``table_bits``, and ``other_privileges`` that have no bit."""
-    bits = held(condense(table_grants, "table"), members, "table", F.expr("bit_or(bits) AS table_bits"), named=named)
-    unpacked = table_grants.where(~F.col("privilege_type").isin(*privileges.PACKED["table"])).distinct()
-    others = held(unpacked, members, "table", F.expr("collect_set(privilege_type) AS other_privileges"))
-    return bits.join(others, HOLDING_KEY["table"], "left")
-
-
-def table_privilege_list() -> Column:
-    """The sorted list of all privileges in a row of ``table_lists``."""
-    packed = privileges.unpack("table_bits", "table")
-    return F.when(F.isnull("other_privileges"), packed).otherwise(
-        F.sort_array(F.concat(packed, "other_privileges"))
-    )
-
-
-def read_rows(open_schemas: Staged, table_grants: DataFrame, members: GranteeMap) -> DataFrame:
-    """The rows of the read access table that ``table_grants`` give behind ``open_schemas``."""
-    readers = table_lists(table_grants, members).where(privileges.can_read("table_bits"))
-    return behind(open_schemas, readers).select(
+def access_rows(open_schemas: Staged, tables: TableBitmaps, members: GranteeMap, label: str = READ) -> DataFrame:
+    """The rows of the read or the write access table that ``tables`` give behind ``open_schemas``."""
+    holdings = behind(open_schemas, tables.held_in_full(members))
+    return tables.unfold(holdings, WRITABLE if label == WRITE else READABLE).select(
         *PRINCIPAL_COLUMNS,
         *TABLE_KEY,
         privileges.unpack("catalog_bits", "catalog").alias("catalog_privilege"),
         privileges.unpack("schema_bits", "schema").alias("schema_privilege"),
-        table_privilege_list().alias("table_privilege"),
-        F.lit(READ).alias("table_access_label"),
+        privilege_list().alias("table_privilege"),
+        F.lit(label).alias("table_access_label"),
     )
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.functions import privileges
@@ -15,12 +14,15 @@ from grantlens.model import (
     OBJECT_KEY,
     PRINCIPAL_COLUMNS,
     PRINCIPAL_KEY,
+    READ,
     SCHEMA_KEY,
     TABLE_KEY,
+    WRITE,
 )
-from grantlens.operators.staging import Staged, checkpoint, side_by_side
+from grantlens.operators.staging import Staged, checkpoint, computed_once, side_by_side
 from grantlens.options import AuditOptions
 from grantlens.plans import access
+from grantlens.plans.bitmaps import ANYTHING, BLOCK_KEY, READABLE, WRITABLE, TableBitmaps, includes, privilege_list
 from grantlens.plans.grants import Grants
 from grantlens.plans.membership import Membership
 from grantlens.plans.resolution import GranteeMap, expand_groups, resolve_names
@@ -30,8 +32,8 @@ from grantlens.sources import Sources
 class Audit:
     """Who holds what, directly and effectively.
 
-    Grantees are resolved once, on first use, and shared by every DataFrame that the audit returns.
-    Those DataFrames are otherwise lazy.
+    Grantees are resolved and table grants are packed once, on first use, and shared by every
+    DataFrame that the audit returns, also across threads. Those DataFrames are otherwise lazy.
 
     Args:
         sources: Catalog objects, grants and the directory.
@@ -61,13 +63,13 @@ class Audit:
             other.membership = self.membership
         return other
 
-    @cached_property
+    @computed_once
     def flat(self) -> GranteeMap:
         """Each grantee with the one user, service principal or group that it names."""
         grants = self.grants.stacked
         return GranteeMap(resolve_names(grants, self.sources, self.options), grants)
 
-    @cached_property
+    @computed_once
     def expanded(self) -> GranteeMap:
         """Each grantee with the users and service principals that it stands for."""
         return GranteeMap(self.expand(), self.grants.stacked)
@@ -77,9 +79,19 @@ class Audit:
         flat, membership = side_by_side(self.spark, lambda: self.flat, self.membership.prepare)
         return expand_groups(flat.frame, membership)
 
-    def resolve(self) -> GranteeMap:
-        """Compute ``expanded`` now. Call this before several threads go on to use the audit."""
-        return self.expanded
+    @computed_once
+    def open_schemas(self) -> Staged:
+        """Who can enter both a schema and its catalog, with the privileges at both levels as bits."""
+        return access.gate(self.grants, self.expanded)
+
+    @computed_once
+    def tables(self) -> TableBitmaps:
+        """The table-level grants and ownerships, packed."""
+        return TableBitmaps(self.grants.at("table"))
+
+    def prepare(self) -> None:
+        """Compute ``open_schemas`` and ``tables`` side by side, rather than one after the other on first use."""
+        side_by_side(self.spark, lambda: self.open_schemas, lambda: self.tables)
 
     def members_behind(self, grants: DataFrame) -> GranteeMap:
         """Like ``expanded``, for the grantees of other ``grants`` than the audit's own."""
@@ -100,11 +112,6 @@ class Audit:
         """Who holds an access privilege on each schema, whatever they hold on its catalog."""
         return self._level_access("schema")
 
-    @cached_property
-    def open_schemas(self) -> Staged:
-        """Who can enter both a schema and its catalog, with the privileges at both levels as bits."""
-        return access.gate(self.grants, self.expanded)
-
     def catalog_schema_access(self) -> DataFrame:
         """Who can enter both a schema and its catalog, and by which privileges."""
         return self.open_schemas.frame.select(
@@ -116,48 +123,54 @@ class Audit:
 
     def table_privileges(self) -> DataFrame:
         """Every privilege of each principal on each table, before catalog and schema are checked."""
-        return self._table_privileges(F.lit(True))
+        return self._table_privileges(ANYTHING)
 
     def table_readers(self) -> DataFrame:
         """The rows of ``table_privileges`` that hold a read privilege."""
-        return self._table_privileges(privileges.can_read("table_bits"))
+        return self._table_privileges(READABLE)
 
     def table_writers(self) -> DataFrame:
         """The rows of ``table_privileges`` that hold both a read and a write privilege."""
-        return self._table_privileges(privileges.can_write("table_bits"))
+        return self._table_privileges(WRITABLE)
 
     def read_access(self) -> DataFrame:
         """Who can really read each table, with the privileges held at all three levels."""
-        return access.read_rows(self.open_schemas, self.grants.at("table"), self.expanded)
+        self.prepare()
+        return access.access_rows(self.open_schemas, self.tables, self.expanded, READ)
 
     def write_access(self) -> DataFrame:
         """Who can really write each table, with the privileges held at all three levels."""
-        return access.write_rows(self.read_access())
+        self.prepare()
+        return access.access_rows(self.open_schemas, self.tables, self.expanded, WRITE)
 
     def read_and_write_access(self) -> DataFrame:
         """The rows of ``read_access`` and ``write_access`` together."""
         return access.read_and_write_rows(self.read_access())
 
+    def access_blocks(self) -> DataFrame:
+        """Access still packed, for counting: the ``readable`` and ``writable`` word per principal and block."""
+        self.prepare()
+        holdings = access.behind(self.open_schemas, self.tables.held(self.expanded))
+        words = [f"{READABLE} AS readable", f"{WRITABLE} AS writable"]
+        return holdings.selectExpr(*PRINCIPAL_COLUMNS, *BLOCK_KEY, *words).where("readable != 0")
+
     def effective_access(self) -> DataFrame:
         """The lean form of ``read_access`` for reports: principal, table and ``can_write``."""
-        readers = access.effective(self.open_schemas, self.grants.at("table"), self.expanded)
-        return readers.select(*PRINCIPAL_COLUMNS, *TABLE_KEY, "can_write")
+        readers = self.tables.unfold(self.access_blocks(), "readable")
+        return readers.select(*PRINCIPAL_COLUMNS, *TABLE_KEY, includes("writable").alias("can_write"))
 
     def custom_access(self, privilege_sets: Mapping[str, Iterable[str]]) -> DataFrame:
         """Effective access by labelled sets of table privileges: a row for each set that is touched."""
-        holdings = access.table_lists(self.grants.at("table"), self.expanded)
+        self.prepare()
         matches = [
-            F.when(privileges.lists_any("table_privilege", wanted), label)
-            for label, wanted in privilege_sets.items()
+            F.when(privileges.lists_any("table_privilege", wanted), label) for label, wanted in privilege_sets.items()
         ]
-        labelled = (
-            holdings.withColumn("table_privilege", access.table_privilege_list())
+        return (
+            self.tables.unfold(access.behind(self.open_schemas, self.tables.held_in_full(self.expanded)), ANYTHING)
+            .select(*PRINCIPAL_KEY, "principal", *TABLE_KEY, privilege_list().alias("table_privilege"))
             .withColumn("table_access_label", F.explode(F.array(*matches).cast("array<string>")))
             .where("table_access_label IS NOT NULL")
         )
-        return access.behind(self.open_schemas, labelled).select(
-            *PRINCIPAL_KEY, "principal", *TABLE_KEY, "table_privilege", "table_access_label"
-        )
 
     def _level_access(self, level: str) -> DataFrame:
         holdings = access.opened(self.grants, self.expanded, level, F.expr("bit_or(bits) AS bits"), named=True)
@@ -165,8 +178,7 @@ class Audit:
             *PRINCIPAL_COLUMNS, *OBJECT_KEY[level], privileges.unpack("bits", level).alias("privilege_type")
         )
 
-    def _table_privileges(self, keep: Column) -> DataFrame:
-        holdings = access.table_lists(self.grants.at("table"), self.expanded, named=True).where(keep)
-        return holdings.select(
-            *PRINCIPAL_COLUMNS, *TABLE_KEY, access.table_privilege_list().alias("privilege_type")
-        )
+    def _table_privileges(self, word: str) -> DataFrame:
+        tables, members = side_by_side(self.spark, lambda: self.tables, lambda: self.expanded)
+        holdings = tables.unfold(tables.held_in_full(members, named=True), word)
+        return holdings.select(*PRINCIPAL_COLUMNS, *TABLE_KEY, privilege_list().alias("privilege_type"))

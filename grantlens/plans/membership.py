@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from grantlens.model import ACCOUNT, GROUP, GROUP_KEY, PRINCIPAL_KEY, SERVICE_PR
 from grantlens.operators.graph import shortest_paths
 from grantlens.operators.joins import balanced_join
 from grantlens.operators.ranking import first_rows
-from grantlens.operators.staging import Staged, side_by_side, stage
+from grantlens.operators.staging import Staged, computed_once, side_by_side, stage
 from grantlens.sources import Sources
 
 
@@ -66,7 +64,7 @@ class Membership:
         self._sources = sources
         self._member_limit = member_limit
 
-    @cached_property
+    @computed_once
     def _entries(self) -> DataFrame:
         return entries(self._sources, self._member_limit)
 
@@ -84,13 +82,13 @@ class Membership:
             .distinct()
         )
 
-    @cached_property
+    @computed_once
     def direct_members(self) -> Staged:
         """Each group with the named users and service principals it lists itself."""
         named = individuals(self._sources).where("principal IS NOT NULL").drop("active")
         return stage(self._entries.drop("ordinal").distinct().join(named, PRINCIPAL_KEY))
 
-    @cached_property
+    @computed_once
     def closure(self) -> Staged:
         """Each group with every account group nested in it and the shortest ``depth`` between them."""
         return self.trace()

@@ -1,14 +1,12 @@
 """From the bare string that a grant names to the principals it stands for."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.names import DEFAULT_GROUPS, default_group
 from grantlens.model import ACCOUNT, GRANTEE_COLUMNS, GROUP, SERVICE_PRINCIPAL, USER, WORKSPACE
 from grantlens.operators.joins import hot_keys, salted_join
-from grantlens.operators.staging import Staged, stage
+from grantlens.operators.staging import Staged, computed_once, stage
 from grantlens.options import AuditOptions
 from grantlens.plans.membership import Membership, principals
 from grantlens.sources import Sources
@@ -42,9 +40,9 @@ class GranteeMap:
             return rows.join(self._staged.hinted, "grantee", how)
         return salted_join(rows, self._staged.frame, ["grantee"], self._hot_grantees, how)
 
-    @cached_property
+    @computed_once
     def _hot_grantees(self) -> Staged:
-        return hot_keys(self._grants, self._staged.frame, ["grantee"])
+        return hot_keys(self._grants, ["grantee"], self._staged.frame)
 
 
 def resolve_names(grants: DataFrame, sources: Sources, options: AuditOptions) -> DataFrame:

@@ -37,11 +37,11 @@ def reader_counts(audit: Audit) -> DataFrame:
     return by_level.agg(F.expr("coalesce(max(readers), 0) AS reader_estimate"))
 
 
-def readable_table_percentiles(effective: DataFrame) -> DataFrame:
+def readable_table_percentiles(blocks: DataFrame) -> DataFrame:
     """How many tables the typical and the extreme principal of each type can read in each catalog."""
     return (
-        effective.groupBy(*CATALOG_KEY, *PRINCIPAL_KEY)
-        .agg(F.expr("count(*) AS tables"))
+        blocks.groupBy(*CATALOG_KEY, *PRINCIPAL_KEY)
+        .agg(F.expr("sum(bit_count(readable)) AS tables"))
         .groupBy(*CATALOG_KEY, "principal_type")
         .agg(
             F.expr("count(*) AS principal_count"),

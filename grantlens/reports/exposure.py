@@ -1,6 +1,7 @@
 """Exact counts of access, by table, by principal and by level.
 
-Functions that take ``effective`` expect the rows of ``Audit.effective_access``.
+Functions that take ``effective`` expect the rows of ``Audit.effective_access``. Those that name no
+table take the ``blocks`` of ``Audit.access_blocks`` and count bits instead of rows.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from grantlens.functions.privileges import OWNER
 from grantlens.model import CATALOG_KEY, PRINCIPAL_KEY, SCHEMA_KEY, TABLE_KEY
 from grantlens.operators.ranking import first_rows
 from grantlens.plans.audit import Audit
+from grantlens.plans.bitmaps import BLOCK_KEY
 from grantlens.plans.grants import object_columns
 from grantlens.plans.membership import individuals
 
@@ -50,12 +52,12 @@ def most_exposed(effective: DataFrame, per_catalog: int) -> DataFrame:
     return first_rows(counts, CATALOG_KEY, order, per_catalog, "exposure_rank")
 
 
-def reach(effective: DataFrame) -> DataFrame:
+def reach(blocks: DataFrame) -> DataFrame:
     """How many catalogs, schemas and tables each principal with any access reaches."""
     tables = [F.expr("sum(read_tables) AS read_tables"), F.expr("sum(write_tables) AS write_tables")]
     return (
-        effective.groupBy(*PRINCIPAL_KEY, *SCHEMA_KEY)
-        .agg(F.expr("count(*) AS read_tables"), F.expr("count_if(can_write) AS write_tables"))
+        blocks.groupBy(*PRINCIPAL_KEY, *SCHEMA_KEY)
+        .agg(F.expr("sum(bit_count(readable)) AS read_tables"), F.expr("sum(bit_count(writable)) AS write_tables"))
         .groupBy(*PRINCIPAL_KEY, *CATALOG_KEY)
         .agg(F.expr("count(*) AS schema_count"), *tables)
         .groupBy(*PRINCIPAL_KEY)
@@ -66,31 +68,33 @@ def reach(effective: DataFrame) -> DataFrame:
 def per_principal(audit: Audit) -> DataFrame:
     """Every named user and service principal with its ``reach``, also where that is nothing."""
     named = individuals(audit.sources).where("principal IS NOT NULL").select(*PRINCIPAL_KEY, "principal")
-    return named.join(reach(audit.effective_access()), PRINCIPAL_KEY, "left").fillna(0)
+    return named.join(reach(audit.access_blocks()), PRINCIPAL_KEY, "left").fillna(0)
 
 
-def rollup(effective: DataFrame) -> DataFrame:
+def rollup(blocks: DataFrame) -> DataFrame:
     """Access, tables, readers and writers per schema, per catalog and overall.
 
-    The access rows are read once and shrunk to a row per schema and principal plus one per table.
-    Only that much smaller relation is repeated for the three levels.
+    One pass makes a row per schema and principal, which count the principals, and a row per block,
+    which count the tables and accesses. Only those rows are repeated for the three levels.
     """
-    per_schema = effective.groupingSets(
-        [[*SCHEMA_KEY, *PRINCIPAL_KEY], TABLE_KEY], *TABLE_KEY, *PRINCIPAL_KEY
-    ).agg(F.expr("count(*) AS accesses"), F.expr("bool_or(can_write) AS writes"))
+    per_schema = blocks.groupingSets([[*SCHEMA_KEY, *PRINCIPAL_KEY], BLOCK_KEY], *BLOCK_KEY, *PRINCIPAL_KEY).agg(
+        F.expr("sum(bit_count(readable)) AS accesses"),
+        F.expr("bit_count(bit_or(readable)) AS tables"),
+        F.expr("bool_or(writable != 0) AS writes"),
+    )
     per_level = per_schema.groupingSets(
         [[*PRINCIPAL_KEY, *bounds] for bounds in (SCHEMA_KEY, CATALOG_KEY, [])], *PRINCIPAL_KEY, *SCHEMA_KEY
     ).agg(
         F.expr("sum(accesses) AS accesses"),
-        F.expr("count(table_name) AS tables"),
+        F.expr("sum(tables) AS tables"),
         F.expr("bool_or(writes) AS writes"),
     )
     return (
         with_total_row(per_level)
         .groupBy(F.expr(ROLLUP_LEVEL), *SCHEMA_KEY)
         .agg(
-            F.expr("sum(IF(principal_id IS NULL, 0, accesses)) AS access_count"),
-            F.expr("coalesce(sum(tables), 0) AS table_count"),
+            F.expr("coalesce(sum(accesses) FILTER (WHERE principal_id IS NULL), 0) AS access_count"),
+            F.expr("coalesce(sum(tables) FILTER (WHERE principal_id IS NULL), 0) AS table_count"),
             F.expr("count(principal_id) AS reader_count"),
             F.expr("count_if(principal_id IS NOT NULL AND writes) AS writer_count"),
         )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from grantlens.functions import privileges
 from grantlens.model import CATALOG_KEY, GROUP, HOLDING_KEY, LEVELS, PRINCIPAL_KEY, TABLE_KEY
 from grantlens.operators.joins import balanced_join
-from grantlens.operators.staging import checkpoint, side_by_side, stage
-from grantlens.plans import access
+from grantlens.operators.staging import Staged, checkpoint, side_by_side, stage
+from grantlens.plans import access, bitmaps
 from grantlens.plans.audit import Audit
 from grantlens.plans.grants import object_columns, stack_levels
 from grantlens.plans.membership import individuals
@@ -18,25 +18,28 @@ from grantlens.plans.resolution import GranteeMap
 
 def blocked_grants(audit: Audit) -> DataFrame:
     """Table privileges that give no access, and which of the three requirements they lack."""
-    members = audit.expanded
-    holdings = access.table_lists(audit.grants.at("table"), members, named=True)
-    holdings = holdings.where(privileges.holds_any("table_bits", privileges.READ_OR_MODIFY))
-    catalogs, schemas = side_by_side(
-        audit.spark,
-        lambda: stage(access.opened(audit.grants, members, "catalog", F.expr("count(*) AS catalog_grants"))),
-        lambda: stage(access.opened(audit.grants, members, "schema", F.expr("count(*) AS schema_grants"))),
+
+    def entering(level: str) -> Staged:
+        return stage(access.opened(audit.grants, audit.expanded, level, F.expr(f"count(*) AS {level}_grants")))
+
+    catalogs, schemas, tables = side_by_side(
+        audit.spark, lambda: entering("catalog"), lambda: entering("schema"), lambda: audit.tables
     )
-    return (
-        holdings.join(schemas.hinted, HOLDING_KEY["schema"], "left")
+    holdings = (
+        tables.held_in_full(audit.expanded, named=True)
+        .join(schemas.hinted, HOLDING_KEY["schema"], "left")
         .join(catalogs.hinted, HOLDING_KEY["catalog"], "left")
+    )
+    return (
+        tables.unfold(holdings, bitmaps.with_any_of(privileges.READ_OR_MODIFY))
         .select(
             *PRINCIPAL_KEY,
             "principal",
             *TABLE_KEY,
-            access.table_privilege_list().alias("table_privilege"),
+            bitmaps.privilege_list().alias("table_privilege"),
             F.isnull("catalog_grants").alias("lacks_catalog"),
             F.isnull("schema_grants").alias("lacks_schema"),
-            (~privileges.can_read("table_bits")).alias("lacks_read"),
+            (~bitmaps.includes(bitmaps.READABLE)).alias("lacks_read"),
         )
         .where("lacks_catalog OR lacks_schema OR lacks_read")
     )
@@ -127,7 +130,7 @@ def inactive_access(audit: Audit) -> DataFrame:
     members = GranteeMap(audit.expand().join(inactive, PRINCIPAL_KEY, "semi"), audit.grants.stacked)
     # A name resolves to a user or service principal before any group, so this is a personal grant.
     personal = F.bool_or(F.expr("grantee = principal") & privileges.can_read("bits")).alias("personal")
-    readable = access.effective(access.gate(audit.grants, members), audit.grants.at("table"), members, personal)
+    readable = access.traced(access.gate(audit.grants, members), audit.grants.at("table"), members, personal)
     return readable.groupBy(*PRINCIPAL_KEY, "principal", *CATALOG_KEY).agg(
         F.expr("count(*) AS read_tables"),
         F.expr("count_if(can_write) AS write_tables"),

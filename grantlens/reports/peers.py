@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from grantlens.model import PRINCIPAL_KEY, TABLE_KEY
 from grantlens.operators.sets import equal_sets, similar_sets
+from grantlens.plans.bitmaps import BLOCK_KEY
 
 
-def profiles(effective: DataFrame) -> DataFrame:
+def profiles(blocks: DataFrame) -> DataFrame:
     """Each reader with the number of principals that read exactly the same tables, and the first of them."""
-    return equal_sets(effective, PRINCIPAL_KEY, TABLE_KEY).selectExpr(
+    return equal_sets(blocks, PRINCIPAL_KEY, [*BLOCK_KEY, "readable"], "sum(bit_count(readable))").selectExpr(
         *PRINCIPAL_KEY,
         "set_size AS table_count",
         "copies AS profile_size",

@@ -58,7 +58,7 @@ def principal_access_counts(spark: SparkSession, data_dir: str, options: AuditOp
 
 def access_rollup(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Exact access totals per schema, per catalog and overall."""
-    return exposure.rollup(Audit.of_folder(spark, data_dir, options).effective_access())
+    return exposure.rollup(Audit.of_folder(spark, data_dir, options).access_blocks())
 
 
 def most_exposed_tables(
@@ -80,7 +80,7 @@ def approx_reader_counts(spark: SparkSession, data_dir: str, options: AuditOptio
 
 def approx_access_percentiles(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Typical and extreme numbers of readable tables, by catalog and principal type."""
-    return estimates.readable_table_percentiles(Audit.of_folder(spark, data_dir, options).effective_access())
+    return estimates.readable_table_percentiles(Audit.of_folder(spark, data_dir, options).access_blocks())
 
 
 def approx_heavy_grantees(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -156,7 +156,7 @@ def directory_change_impact(spark: SparkSession, data_dir: str, options: AuditOp
 
 def access_profiles(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Principals grouped by the exact set of tables they can read."""
-    return peers.profiles(Audit.of_folder(spark, data_dir, options).effective_access())
+    return peers.profiles(Audit.of_folder(spark, data_dir, options).access_blocks())
 
 
 def approx_similar_principals(

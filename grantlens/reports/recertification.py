@@ -23,7 +23,6 @@ def nearest_owners(audit: Audit) -> DataFrame:
 
 def export_sheets(audit: Audit, folder: str) -> DataFrame:
     """Write every access with its nearest owner as CSV, a folder per catalog, and read it back."""
-    audit.resolve()
     effective, owners = side_by_side(audit.spark, audit.effective_access, lambda: stage(nearest_owners(audit)))
     sheets = effective.join(owners.hinted, TABLE_KEY).selectExpr(
         *TABLE_KEY,

@@ -27,15 +27,6 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session")
-def large_data_spark(spark):
-    """A session that finds nothing small enough to broadcast, and so takes the paths of a large cluster."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from grantlens import Audit, AuditOptions, Sources
+from grantlens.operators.joins import MIN_SLICE_SETTING
 from grantlens.options import EXAMPLE_OPTIONS
 from grantlens.registry import statement
 from grantlens.sources import SCHEMAS
@@ -82,6 +83,15 @@ class Account:
         return Audit(self.sources(spark, folder), AuditOptions(WORKSPACE_ID, **options))
 
 
+def as_if_large(spark):
+    """A session that broadcasts nothing and salts even tiny keys, and so takes the paths of a large cluster."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MIN_SLICE_SETTING, "1")
+    return session
+
+
 def frame(spark, columns, rows):
     """A DataFrame of tuples under space-separated column names."""
     return spark.createDataFrame(pa.table(dict(zip(columns.split(), map(list, zip(*rows))))))

@@ -63,7 +63,7 @@ def test_named_catalogs_replace_the_default_choice(audit):
 def test_an_audit_of_no_catalog_is_empty_but_keeps_its_totals(audit):
     nothing = audit.with_options(AuditOptions(WORKSPACE_ID, catalogs=[]))
     assert rows_of(nothing.read_access()) == []
-    assert rows_of(exposure.rollup(nothing.effective_access())) == [("total", None, None, 0, 0, 0, 0)]
+    assert rows_of(exposure.rollup(nothing.access_blocks())) == [("total", None, None, 0, 0, 0, 0)]
     assert rows_of(estimates.reader_counts(nothing)) == [("total", None, None, 0)]
 
 

@@ -34,7 +34,7 @@ def test_reader_estimates_are_within_five_percent(audit, folder):
 
 def test_percentiles_lie_at_their_rank(audit, access):
     counts = access.groupby(["catalog_name", "principal_type", "principal_id"]).size()
-    found = estimates.readable_table_percentiles(audit.effective_access()).collect()
+    found = estimates.readable_table_percentiles(audit.access_blocks()).collect()
     assert sum(row.principal_count for row in found) == len(counts)
     for row in found:
         ordered = sorted(counts[row.catalog_name, row.principal_type])

@@ -15,15 +15,13 @@ from grantlens.operators.ranking import first_rows, number_rows
 from grantlens.operators.sampling import stratified_sample
 from grantlens.operators.sets import similar_sets
 from grantlens.operators.staging import stage
-from tests.support import frame, rows_of
+from tests.support import as_if_large, frame, rows_of
 
 
 @pytest.fixture(scope="module")
-def wide_spark(large_data_spark):
+def wide_spark(spark):
     """Sixteen shuffle partitions that stay apart however small they are, and no broadcasts."""
-    session = large_data_spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    session = as_if_large(spark)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "16")
     return session
@@ -75,7 +73,7 @@ def test_a_hot_key_is_spread_whichever_side_is_larger(wide_spark):
         (key, a, b) for key, a in left for other, b in right if key is not None and key == other
     )
     assert max(Counter(row[3] for row in joined).values()) < len(joined) / 5
-    cuts = hot_keys(left_frame, right_frame, ["key"]).frame
+    cuts = hot_keys(left_frame, ["key"], right_frame).frame
     assert rows_of(cuts, "key", "_cut_left") == [("many left", True), ("many right", False)]
 
 
