@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantlens.changes import log
 from grantlens.functions.privileges import READ_OR_MODIFY
 from grantlens.model import ACCESS_KEY, GRANT_KEY, HOLDING_KEY, PRINCIPAL_KEY, SOURCE_TABLE_KEY, TABLE_KEY
-from grantlens.operators.staging import checkpoint, side_by_side, stage
+from grantlens.operators.staging import checkpoint, stage
 from grantlens.options import AuditOptions
 from grantlens.plans import access
 from grantlens.plans.audit import Audit
@@ -27,20 +27,17 @@ def access_diff(sources: Sources, options: AuditOptions, changes: DataFrame) ->
     starting = log.complete_grants(sources["table_privileges"]).where(deciding).select(*GRANT_KEY)
     audit = Audit(sources.replacing(table_privileges=starting.unionByName(valid.select(*GRANT_KEY))), options)
 
-    def sided_grants() -> DataFrame:
-        touched = stage(valid.select(*SOURCE_TABLE_KEY).distinct())
-        before = starting.join(touched.hinted, SOURCE_TABLE_KEY, "semi").distinct().selectExpr("*", "true AS was_held")
-        granted = before.join(log.last_changes(valid), GRANT_KEY, "full").selectExpr(
-            "grantee",
-            *object_columns("table"),
-            "privilege_type",
-            f"IF(was_held, {BEFORE}, 0) + IF(coalesce(is_held, was_held), {AFTER}, 0) AS sides",
-        )
-        owned = audit.grants.owners("table").join(touched.narrowed(*object_columns("table")).hinted, TABLE_KEY, "semi")
-        return checkpoint(audit.grants.in_scope(granted).unionByName(owned.selectExpr("*", f"{BOTH} AS sides")))
-
-    grants, _ = side_by_side(sources.spark, sided_grants, lambda: audit.expanded)
-    return between_table_grants(audit, grants)
+    touched = stage(valid.select(*SOURCE_TABLE_KEY).distinct())
+    before = starting.join(touched.hinted, SOURCE_TABLE_KEY, "semi").distinct().selectExpr("*", "true AS was_held")
+    granted = before.join(log.last_changes(valid), GRANT_KEY, "full").selectExpr(
+        "grantee",
+        *object_columns("table"),
+        "privilege_type",
+        f"IF(was_held, {BEFORE}, 0) + IF(coalesce(is_held, was_held), {AFTER}, 0) AS sides",
+    )
+    owned = audit.grants.owners("table").join(touched.narrowed(*object_columns("table")).hinted, TABLE_KEY, "semi")
+    sided = audit.grants.in_scope(granted).unionByName(owned.selectExpr("*", f"{BOTH} AS sides"))
+    return between_table_grants(audit, sided)
 
 
 def audit_at(sources: Sources, options: AuditOptions, moment: datetime) -> Audit:

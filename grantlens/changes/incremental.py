@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from grantlens.changes.ledger import GrantLedger
-from grantlens.model import ACCESS_COLUMNS, READ_TABLE_NAME, TABLE_KEY, WRITE_TABLE_NAME
-from grantlens.operators.staging import Staged, checkpoint, side_by_side, stage
+from grantlens.model import ACCESS_COLUMNS, READ, READ_TABLE_NAME, TABLE_KEY, WRITE_TABLE_NAME
+from grantlens.operators.staging import Staged, checkpoint, computed_once, side_by_side, stage
 from grantlens.plans import access
 from grantlens.plans.audit import Audit
 from grantlens.plans.bitmaps import TableBitmaps
@@ -20,21 +20,33 @@ ACCESS_SCHEMA = StructType(
 )
 
 
-def touched_tables(audit: Audit, rows: DataFrame) -> Staged:
-    """The audited tables named in ``rows``, which are shaped like table privileges or their changes."""
-    return stage(audit.grants.in_scope(rows.selectExpr(*object_columns("table"))).distinct())
+class StandingAudit:
+    """An audit whose owners, open schemas and group membership stand still while table grants change."""
 
+    def __init__(self, audit: Audit) -> None:
+        self._audit = audit
 
-def read_access_to(audit: Audit, tables: Staged, table_privileges: DataFrame) -> DataFrame:
-    """Read access to some ``tables`` under newer ``table_privileges``.
+    def starting_access(self, label: str) -> DataFrame:
+        """Read or write access to all tables, under the audit's own table grants."""
+        audit = self._audit
+        open_schemas, tables = side_by_side(audit.spark, lambda: self._open_schemas, lambda: audit.tables)
+        return access.access_rows(open_schemas, tables, audit.expanded, label)
 
-    Owners, open schemas and group membership are taken from ``audit``. Grantees are resolved
-    afresh, since some may be new.
-    """
-    everything = as_grants(table_privileges, "table").unionByName(audit.grants.owners("table"))
-    grants = checkpoint(everything.join(tables.hinted, TABLE_KEY, "semi"))
-    packed, members = side_by_side(audit.spark, lambda: TableBitmaps(grants), lambda: audit.members_behind(grants))
-    return access.access_rows(audit.open_schemas, packed, members)
+    def tables_named_in(self, rows: DataFrame) -> Staged:
+        """The audited tables in ``rows``, which are shaped like table privileges or their changes."""
+        return stage(self._audit.grants.in_scope(rows.selectExpr(*object_columns("table"))).distinct())
+
+    def access_to(self, tables: Staged, table_privileges: DataFrame, label: str) -> DataFrame:
+        """Read or write access to some ``tables`` under newer ``table_privileges``, whose grantees may be new."""
+        audit = self._audit
+        everything = as_grants(table_privileges, "table").unionByName(audit.grants.owners("table"))
+        grants = checkpoint(everything.join(tables.hinted, TABLE_KEY, "semi"))
+        packed, members = side_by_side(audit.spark, lambda: TableBitmaps(grants), lambda: audit.members_behind(grants))
+        return access.access_rows(self._open_schemas, packed, members, label)
+
+    @computed_once
+    def _open_schemas(self) -> DataFrame:
+        return checkpoint(self._audit.open_schemas)
 
 
 class AccessTables:
@@ -45,25 +57,24 @@ class AccessTables:
     """
 
     def __init__(self, audit: Audit, folder: str) -> None:
-        self._audit = audit
+        self._sources = audit.sources
+        self._standing = StandingAudit(audit)
         self.ledger = GrantLedger(audit.spark, folder)
         self.readers = KeyedTable(audit.spark, f"{folder}/{READ_TABLE_NAME}", ACCESS_SCHEMA, TABLE_KEY)
         self.writers = KeyedTable(audit.spark, f"{folder}/{WRITE_TABLE_NAME}", ACCESS_SCHEMA, TABLE_KEY)
 
     def load(self) -> None:
         """Write whichever of the starting tables do not exist yet, from a full audit."""
-        starting_grants = self._audit.sources["table_privileges"]
-        side_by_side(self._audit.spark, self._load_access, lambda: self.ledger.load(starting_grants))
+        starting_grants = self._sources["table_privileges"]
+        side_by_side(self._sources.spark, self._load_access, lambda: self.ledger.load(starting_grants))
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Merge a batch of the change log, replacing the rows of the tables that it changes."""
-        tables = touched_tables(self._audit, self.ledger.apply(batch, changes))
-        rows = checkpoint(read_access_to(self._audit, tables, self.ledger.held(before=batch + 1)))
-        side_by_side(
-            self._audit.spark,
-            lambda: self.readers.merge(batch, rows, cleared=tables.frame),
-            lambda: self.writers.merge(batch, access.write_rows(rows), cleared=tables.frame),
+        tables = self._standing.tables_named_in(self.ledger.apply(batch, changes))
+        self.readers.merge(
+            batch, self._standing.access_to(tables, self.ledger.held(before=batch + 1), READ), cleared=tables.frame
         )
+        self.writers.merge(batch, access.write_rows(self.readers.written_by(batch)), cleared=tables.frame)
 
     def read(self) -> DataFrame:
         """The current rows of both tables."""
@@ -71,6 +82,6 @@ class AccessTables:
 
     def _load_access(self) -> None:
         if not self.readers.is_loaded:
-            self.readers.load(self._audit.read_access())
+            self.readers.load(self._standing.starting_access(READ))
         if not self.writers.is_loaded:
             self.writers.load(access.write_rows(self.readers.read(before=0)))

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from grantlens.changes import log
 from grantlens.model import GRANT_KEY
-from grantlens.operators.staging import checkpoint, side_by_side
+from grantlens.operators.staging import side_by_side
 from grantlens.sinks import AppendTable, KeyedTable
 from grantlens.sources import SCHEMAS
 
@@ -49,7 +49,7 @@ class GrantLedger:
             .where("last_change_id IS NOT NULL")
             .selectExpr(*GRANT_KEY, "struct(last_changed_at, last_change_id) AS stored")
         )
-        decided = checkpoint(
+        decided = (
             incoming.join(stored, GRANT_KEY, "left")
             .where("stored IS NULL OR stored < struct(last_changed_at, last_change_id)")
             .drop("stored")
@@ -59,7 +59,7 @@ class GrantLedger:
             lambda: self._grants.merge(batch, decided),
             lambda: self.rejected_changes.append(batch, self._newly_rejected(batch, changes)),
         )
-        return decided
+        return self._grants.written_by(batch)
 
     def held(self, before: float = math.inf) -> DataFrame:
         """The grants held now, or before a batch, with the ``last_change_id`` that decided each."""

@@ -22,7 +22,7 @@ from grantlens.model import (
     TABLE_KEY,
     WRITE,
 )
-from grantlens.operators.staging import Staged, stage
+from grantlens.operators.staging import stage
 from grantlens.plans.bitmaps import READABLE, WRITABLE, TableBitmaps, privilege_list
 from grantlens.plans.grants import Grants
 from grantlens.plans.resolution import GranteeMap
@@ -57,24 +57,26 @@ def opened(grants: Grants, members: GranteeMap, level: str, measure: Column, nam
     return held(qualifying, members, level, measure, named=named)
 
 
-def gate(grants: Grants, members: GranteeMap, measure: str = "bit_or(bits)", name: str = "bits") -> Staged:
+def gate(grants: Grants, members: GranteeMap, measure: str = "bit_or(bits)", name: str = "bits") -> DataFrame:
     """The schemas that each principal, with its names, can enter through an open catalog.
 
     The SQL aggregate ``measure`` is evaluated at both levels, as ``catalog_<name>`` and ``schema_<name>``.
-    The gate is checkpointed, which gives it a known size and a shuffle of its own; Spark splits a
-    hot key only in a join whose two sides both come straight from a shuffle.
     """
     catalogs = opened(grants, members, "catalog", F.expr(f"{measure} AS catalog_{name}"), named=True)
     schemas = opened(grants, members, "schema", F.expr(f"{measure} AS schema_{name}"))
-    return stage(schemas.join(catalogs, HOLDING_KEY["catalog"]))
+    return schemas.join(catalogs, HOLDING_KEY["catalog"])
 
 
-def behind(open_schemas: Staged, table_rows: DataFrame) -> DataFrame:
-    """The ``table_rows`` whose principal can enter the table's schema, with the columns of ``gate``."""
-    return table_rows.join(open_schemas.hinted, HOLDING_KEY["schema"])
+def behind(open_schemas: DataFrame, table_rows: DataFrame) -> DataFrame:
+    """The ``table_rows`` whose principal can enter the table's schema, with the columns of ``gate``.
+
+    One principal and schema may hold a large share of the rows. Spark splits such a key only in a
+    join whose sides both come straight from a shuffle, which checkpointing the gate makes sure of.
+    """
+    return table_rows.join(stage(open_schemas).hinted, HOLDING_KEY["schema"])
 
 
-def traced(open_schemas: Staged, table_grants: DataFrame, members: GranteeMap, *measures: Column) -> DataFrame:
+def traced(open_schemas: DataFrame, table_grants: DataFrame, members: GranteeMap, *measures: Column) -> DataFrame:
     """Who can read each table, with ``can_write`` and ``measures`` over the single grants that decide it."""
     deciding = condense(table_grants, "table", privileges.READ_OR_MODIFY)
     holdings = held(deciding, members, "table", F.expr("bit_or(bits) AS table_bits"), *measures)
@@ -82,9 +84,9 @@ def traced(open_schemas: Staged, table_grants: DataFrame, members: GranteeMap, *
     return readable.withColumn("can_write", privileges.can_write("table_bits"))
 
 
-def access_rows(open_schemas: Staged, tables: TableBitmaps, members: GranteeMap, label: str = READ) -> DataFrame:
+def access_rows(open_schemas: DataFrame, tables: TableBitmaps, members: GranteeMap, label: str = READ) -> DataFrame:
     """The rows of the read or the write access table that ``tables`` give behind ``open_schemas``."""
-    holdings = behind(open_schemas, tables.held_in_full(members))
+    holdings = tables.held_in_full(members).join(open_schemas, HOLDING_KEY["schema"])
     return tables.unfold(holdings, WRITABLE if label == WRITE else READABLE).select(
         *PRINCIPAL_COLUMNS,
         *TABLE_KEY,

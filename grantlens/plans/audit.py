@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from grantlens.functions import privileges
 from grantlens.model import (
     GRANTEE_COLUMNS,
+    HOLDING_KEY,
     LEVELS,
     OBJECT_KEY,
     PRINCIPAL_COLUMNS,
@@ -19,7 +20,7 @@ from grantlens.model import (
     TABLE_KEY,
     WRITE,
 )
-from grantlens.operators.staging import Staged, checkpoint, computed_once, side_by_side
+from grantlens.operators.staging import checkpoint, computed_once, side_by_side
 from grantlens.options import AuditOptions
 from grantlens.plans import access
 from grantlens.plans.bitmaps import ANYTHING, BLOCK_KEY, READABLE, WRITABLE, TableBitmaps, includes, privilege_list
@@ -80,7 +81,7 @@ class Audit:
         return expand_groups(flat.frame, membership)
 
     @computed_once
-    def open_schemas(self) -> Staged:
+    def open_schemas(self) -> DataFrame:
         """Who can enter both a schema and its catalog, with the privileges at both levels as bits."""
         return access.gate(self.grants, self.expanded)
 
@@ -114,7 +115,7 @@ class Audit:
 
     def catalog_schema_access(self) -> DataFrame:
         """Who can enter both a schema and its catalog, and by which privileges."""
-        return self.open_schemas.frame.select(
+        return self.open_schemas.select(
             *PRINCIPAL_COLUMNS,
             *SCHEMA_KEY,
             privileges.unpack("catalog_bits", "catalog").alias("catalog_privilege"),
@@ -150,7 +151,7 @@ class Audit:
     def access_blocks(self) -> DataFrame:
         """Access still packed, for counting: the ``readable`` and ``writable`` word per principal and block."""
         self.prepare()
-        holdings = access.behind(self.open_schemas, self.tables.held(self.expanded))
+        holdings = self.tables.held(self.expanded).join(self.open_schemas, HOLDING_KEY["schema"])
         words = [f"{READABLE} AS readable", f"{WRITABLE} AS writable"]
         return holdings.selectExpr(*PRINCIPAL_COLUMNS, *BLOCK_KEY, *words).where("readable != 0")
 
@@ -165,8 +166,9 @@ class Audit:
         matches = [
             F.when(privileges.lists_any("table_privilege", wanted), label) for label, wanted in privilege_sets.items()
         ]
+        holdings = self.tables.held_in_full(self.expanded).join(self.open_schemas, HOLDING_KEY["schema"])
         return (
-            self.tables.unfold(access.behind(self.open_schemas, self.tables.held_in_full(self.expanded)), ANYTHING)
+            self.tables.unfold(holdings, ANYTHING)
             .select(*PRINCIPAL_KEY, "principal", *TABLE_KEY, privilege_list().alias("table_privilege"))
             .withColumn("table_access_label", F.explode(F.array(*matches).cast("array<string>")))
             .where("table_access_label IS NOT NULL")

@@ -28,13 +28,17 @@ def with_any_of(names: Iterable[str]) -> str:
 
 ANYTHING = "with_any"
 READABLE = with_any_of(privileges.READ_TABLE)
-WRITABLE = f"({READABLE} & {with_any_of(privileges.MODIFY_TABLE)})"
+MODIFIABLE = with_any_of(privileges.MODIFY_TABLE)
+WRITABLE = f"({READABLE} & {MODIFIABLE})"
 
 
 class TableBitmaps:
-    """Table-level grants, packed once and handed to principals any number of times."""
+    """Table-level grants, packed once and handed to principals any number of times.
 
-    def __init__(self, table_grants: DataFrame) -> None:
+    Grants that differ in the further columns ``kept_apart`` get separate words.
+    """
+
+    def __init__(self, table_grants: DataFrame, kept_apart: Iterable[str] = ()) -> None:
         # One aggregation yields both the grantees' words and, from each table's first row, its name.
         rows = _place(table_grants.where("grantee IS NOT NULL")).selectExpr(
             "*", "explode(IF(is_first, array(false, true), array(false))) AS for_name"
@@ -44,6 +48,7 @@ class TableBitmaps:
             rows.groupBy(
                 *BLOCK_KEY,
                 "part",
+                *kept_apart,
                 F.expr("IF(for_name, table_name, NULL) AS table_name"),
                 F.expr("IF(for_name, NULL, grantee) AS grantee"),
                 F.expr(f"IF(for_name OR {has_word}, NULL, privilege_type) AS other_privilege"),
@@ -56,13 +61,18 @@ class TableBitmaps:
         self._names = stage(
             packed.where("grantee IS NULL")
             .groupBy(*BLOCK_KEY)
-            .agg(F.expr("sort_array(collect_list(table_name)) AS table_names"))
+            .agg(F.expr("sort_array(collect_set(table_name)) AS table_names"))
         )
 
-    def held(self, members: GranteeMap, named: bool = False) -> DataFrame:
-        """The words of each principal on each block, over all grantees that stand for it."""
+    def held(self, members: GranteeMap, named: bool = False, **words: str) -> DataFrame:
+        """The words of each principal on each block, over all grantees that stand for it.
+
+        Without ``words``, SQL expressions over a grantee's words and its row of ``members``, there
+        is one per privilege.
+        """
+        words = words or {word: word for word in [ANYTHING, *_WORDS.values()]}
         by_block = members.attach(self._words).groupBy(*(PRINCIPAL_COLUMNS if named else PRINCIPAL_KEY), *BLOCK_KEY)
-        return by_block.agg(*(F.expr(f"bit_or({word}) AS {word}") for word in [ANYTHING, *_WORDS.values()]))
+        return by_block.agg(*(F.expr(f"bit_or({word}) AS {name}") for name, word in words.items()))
 
     def held_in_full(self, members: GranteeMap, named: bool = False) -> DataFrame:
         """``held`` and, as ``others``, the rare privileges without a word, which ``privilege_list`` needs."""

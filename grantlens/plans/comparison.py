@@ -1,51 +1,39 @@
 """Effective access before and after a change, worked out in one pass instead of two audits.
 
-Rows carry ``sides``, two bits that say whether they hold before, after or both. Only the principals
-or tables that the change touches are expanded at all.
+Grants or memberships carry ``sides``, two bits that say whether they hold before, after or both.
+Access is compared while still packed, and only the tables that differ are unfolded.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.functions import privileges
-from grantlens.model import PRINCIPAL_KEY, READ, TABLE_KEY, WRITE
+from grantlens.model import HOLDING_KEY, PRINCIPAL_KEY, READ, TABLE_KEY, WRITE
 from grantlens.operators.joins import balanced_join
-from grantlens.operators.staging import Staged, checkpoint, side_by_side, stage
+from grantlens.operators.staging import checkpoint, side_by_side, stage
 from grantlens.plans import access
 from grantlens.plans.audit import Audit
+from grantlens.plans.bitmaps import MODIFIABLE, READABLE, TableBitmaps, includes
 from grantlens.plans.resolution import GranteeMap
 
 BEFORE, AFTER = 1, 2
 BOTH = BEFORE | AFTER
 NO_ACCESS = "none"
 
+_SIDES = {"before": BEFORE, "after": AFTER}
+
 
 def between_directories(before: Audit, after: Audit) -> DataFrame:
     """Changed access between two audits of the same grants that resolve grantees differently."""
-    old, new = side_by_side(before.spark, before.expand, after.expand)
-    links = checkpoint(
-        old.selectExpr("*", f"{BEFORE} AS sides")
-        .unionByName(new.selectExpr("*", f"{AFTER} AS sides"))
-        .groupBy("grantee_key", *PRINCIPAL_KEY)
-        .agg(F.expr("bit_or(sides) AS sides"), F.expr("max(struct(sides, principal, principal_display_name)) AS names"))
-    )
-    affected = stage(
-        links.groupBy(*PRINCIPAL_KEY)
-        .agg(F.expr("max(names) AS names"), F.expr("bit_and(sides) AS common"))
-        .where(f"common != {BOTH}")
-        .select(*PRINCIPAL_KEY, "names.principal", "names.principal_display_name")
-    )
-    members = GranteeMap(balanced_join(links.drop("names"), affected, PRINCIPAL_KEY), before.grants.stacked)
-    table_rows = access.condense(before.grants.at("table"), "table", privileges.READ_OR_MODIFY)
-    return _changed_levels(access.gate(before.grants, members, "bit_or(sides)", "sides"), table_rows, members)
+    members, tables = side_by_side(before.spark, lambda: _affected_members(before, after), lambda: before.tables)
+    return _changed_levels(access.gate(before.grants, members, "bit_or(sides)", "sides"), tables, members)
 
 
 def between_table_grants(audit: Audit, sided_grants: DataFrame) -> DataFrame:
     """Changed access where the table grants carry ``sides``; ``audit`` must know all their grantees."""
-    bits = F.bit_or(privileges.pack("privilege_type", "table")).alias("bits")
-    table_rows = sided_grants.groupBy("grantee", *TABLE_KEY, "sides").agg(bits)
-    open_schemas = access.gate(audit.grants, audit.expanded, f"max({BOTH})", "sides")
-    return _changed_levels(open_schemas, table_rows, audit.expanded)
+    members, tables = side_by_side(
+        audit.spark, lambda: audit.expanded, lambda: TableBitmaps(checkpoint(sided_grants), kept_apart=["sides"])
+    )
+    return _changed_levels(access.gate(audit.grants, members, f"max({BOTH})", "sides"), tables, members)
 
 
 def gained_labels(changed: DataFrame) -> DataFrame:
@@ -55,25 +43,36 @@ def gained_labels(changed: DataFrame) -> DataFrame:
     return gains.where("table_access_label IS NOT NULL")
 
 
-def _changed_levels(open_schemas: Staged, table_rows: DataFrame, members: GranteeMap) -> DataFrame:
-    measures = (F.expr(f"bit_or(IF(sides & {side} = 0, 0, bits)) AS bits_{side}") for side in (BEFORE, AFTER))
-    return (
-        access.behind(open_schemas, access.held(table_rows, members, "table", *measures))
-        .select(
-            *PRINCIPAL_KEY,
-            "principal",
-            *TABLE_KEY,
-            _level(BEFORE).alias("access_before"),
-            _level(AFTER).alias("access_after"),
-        )
-        .where("access_before != access_after")
+def _affected_members(before: Audit, after: Audit) -> GranteeMap:
+    """Both audits' grantees with their ``sides``, for just the principals whose grantees differ."""
+    old, new = side_by_side(before.spark, before.expand, after.expand)
+    links = checkpoint(
+        old.selectExpr("*", f"{BEFORE} AS sides")
+        .unionByName(new.selectExpr("*", f"{AFTER} AS sides"))
+        .groupBy("grantee_key", *PRINCIPAL_KEY)
+        .agg(F.expr("bit_or(sides) AS sides"), F.expr("max(struct(sides, principal, principal_display_name)) AS names"))
+    )
+    affected = stage(
+        links.groupBy("principal_id", "principal_type")
+        .agg(F.expr("max(names) AS names"), F.expr("bit_and(sides) AS common"))
+        .where(f"common != {BOTH}")
+        .select(*PRINCIPAL_KEY, "names.principal", "names.principal_display_name")
     )
+    return GranteeMap(balanced_join(links.drop("names"), affected, PRINCIPAL_KEY), before.grants.stacked)
 
 
-def _level(side: int) -> Column:
-    return (
-        F.when(F.expr(f"catalog_sides & schema_sides & {side} = 0"), NO_ACCESS)
-        .when(privileges.can_write(f"bits_{side}"), WRITE)
-        .when(privileges.can_read(f"bits_{side}"), READ)
-        .otherwise(NO_ACCESS)
-    )
+def _changed_levels(open_schemas: DataFrame, tables: TableBitmaps, members: GranteeMap) -> DataFrame:
+    held, effective = {}, []
+    for when, side in _SIDES.items():
+        held[f"readable_{when}"] = f"IF(sides & {side} = 0, 0, {READABLE})"
+        held[f"modifiable_{when}"] = f"IF(sides & {side} = 0, 0, {MODIFIABLE})"
+        gated = f"IF(catalog_sides & schema_sides & {side} = 0, 0, readable_{when})"
+        effective += [f"{gated} AS reads_{when}", f"{gated} & modifiable_{when} AS writes_{when}"]
+    holdings = tables.held(members, **held).join(open_schemas, HOLDING_KEY["schema"]).selectExpr("*", *effective)
+    changed = tables.unfold(holdings, "(reads_before ^ reads_after) | (writes_before ^ writes_after)")
+    return changed.select(*PRINCIPAL_KEY, "principal", *TABLE_KEY, *map(_level, _SIDES))
+
+
+def _level(when: str) -> Column:
+    level = F.when(includes(f"writes_{when}"), WRITE).when(includes(f"reads_{when}"), READ).otherwise(NO_ACCESS)
+    return level.alias(f"access_{when}")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.privileges import READ_TABLE
-from grantlens.model import CATALOG_KEY, PRINCIPAL_KEY, SCHEMA_KEY
-from grantlens.plans import access
+from grantlens.model import CATALOG_KEY, HOLDING_KEY, PRINCIPAL_KEY, SCHEMA_KEY
 from grantlens.plans.audit import Audit
 from grantlens.reports.exposure import ROLLUP_LEVEL, with_total_row
 
@@ -27,7 +26,7 @@ def reader_counts(audit: Audit) -> DataFrame:
     reading = audit.grants.at("table").where(F.col("privilege_type").isin(*READ_TABLE))
     readers = audit.expanded.attach(reading.select("grantee", *SCHEMA_KEY).distinct())
     estimates = (
-        access.behind(audit.open_schemas, readers)
+        readers.join(audit.open_schemas, HOLDING_KEY["schema"], "semi")
         .groupBy(*SCHEMA_KEY)
         .agg(F.hll_sketch_agg(F.xxhash64(*PRINCIPAL_KEY), _HLL_PRECISION).alias("sketch"))
         .rollup(*SCHEMA_KEY)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grantlens.operators.staging import stage
+
 
 class _BatchFolders:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
@@ -81,18 +83,28 @@ class KeyedTable(_BatchFolders):
             self._write("snapshot", batch + 1, self.read(before=batch + 1))
 
     def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or those that the batch ``before`` found."""
+        """The current rows, or those that the batch ``before`` found.
+
+        The keys of the batches are measured first, so that few keys spare the snapshot a shuffle.
+        """
         snapshot = [n for n in self._complete("snapshot") if n <= before][-1:]
         batches = [n for n in self._complete("batch") if max(snapshot, default=0) <= n < before]
         if not batches:
             return self._read("snapshot", snapshot, self._schema)
+        if not snapshot and len(batches) == 1:
+            return self.written_by(batches[0])
+        older = self._read("snapshot", snapshot, self._schema).selectExpr("*", "-1L AS _batch")
+        older = older.unionByName(self._changes(batches[:-1]).where("NOT _cleared").drop("_cleared"))
+        keys = [f"{name} AS _new_{name}" for name in self._key]
+        named = stage(self._changes(batches).selectExpr(*keys, "_batch AS _named_in").distinct())
+        same_key = " AND ".join(f"{name} = _new_{name}" for name in self._key)
+        surviving = older.join(named.hinted, F.expr(f"{same_key} AND _batch < _named_in"), "anti")
+        return surviving.drop("_batch").unionByName(self.written_by(batches[-1]))
+
+    def written_by(self, batch: int) -> DataFrame:
+        """The rows that one batch merged in."""
+        return self._changes([batch]).where("NOT _cleared").drop("_cleared", "_batch")
+
+    def _changes(self, batches: list[int]) -> DataFrame:
         layout = StructType([*self._schema]).add("_cleared", "boolean").add("_batch", "long")
-        changes = self._read("batch", batches, layout)
-        rows = changes.where("NOT _cleared").drop("_cleared")
-        if snapshot:
-            rows = rows.unionByName(self._read("snapshot", snapshot, self._schema).selectExpr("*", "-1L AS _batch"))
-        if len(snapshot) + len(batches) > 1:
-            named = changes.selectExpr(*(f"{name} AS _new_{name}" for name in [*self._key, "_batch"])).distinct()
-            same_key = " AND ".join(f"{name} = _new_{name}" for name in self._key)
-            rows = rows.join(named, F.expr(f"{same_key} AND _batch < _new__batch"), "anti")
-        return rows.drop("_batch")
+        return self._read("batch", batches, layout)

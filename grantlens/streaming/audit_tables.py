@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.changes.incremental import ACCESS_SCHEMA, AccessTables, read_access_to, touched_tables
+from grantlens.changes.incremental import ACCESS_SCHEMA, AccessTables, StandingAudit
 from grantlens.changes.log import complete_grants
-from grantlens.model import DIRECT_TABLE_NAMES, GRANT_KEY, GRANTEE_COLUMNS, TABLE_KEY, WRITE_TABLE_NAME
+from grantlens.model import DIRECT_TABLE_NAMES, GRANT_KEY, GRANTEE_COLUMNS, TABLE_KEY, WRITE, WRITE_TABLE_NAME
 from grantlens.operators.staging import side_by_side
 from grantlens.options import AuditOptions
-from grantlens.plans import access
 from grantlens.plans.audit import Audit
 from grantlens.plans.grants import Grants, as_grants
 from grantlens.plans.resolution import GranteeMap, resolve_names
@@ -49,16 +48,15 @@ def write_access(table_privileges: DataFrame, sources: Sources, options: AuditOp
     grants = complete_grants(table_privileges).select(*GRANT_KEY)
     arrived = AppendTable(spark, f"{folder}/arrived_grants", grants.schema)
     table = KeyedTable(spark, f"{folder}/{WRITE_TABLE_NAME}", ACCESS_SCHEMA, TABLE_KEY)
-    audit = Audit(sources.replacing(table_privileges=arrived.read(before=0)), options)
+    audit = StandingAudit(Audit(sources.replacing(table_privileges=arrived.read(before=0)), options))
     if not table.is_loaded:
-        table.load(audit.write_access())
+        table.load(audit.starting_access(WRITE))
 
     def write(batch: int, rows: DataFrame) -> None:
         tables, _ = side_by_side(
-            spark, lambda: touched_tables(audit, rows), lambda: arrived.append(batch, rows.distinct())
+            spark, lambda: audit.tables_named_in(rows), lambda: arrived.append(batch, rows.distinct())
         )
-        readers = read_access_to(audit, tables, arrived.read(before=batch + 1))
-        table.merge(batch, access.write_rows(readers))
+        table.merge(batch, audit.access_to(tables, arrived.read(before=batch + 1), WRITE))
 
     return StreamJob(folder, [Flow(WRITE_TABLE_NAME, grants, write)], table)
 
