@@ -16,12 +16,14 @@ def with_state_before(starting: DataFrame, changes: DataFrame) -> DataFrame:
 
     A window per grant would put all changes of a grant that some robot toggles into one task. So
     the log is sorted by range instead, and each change is joined to the one numbered just before.
+    A grant's first change has none, and is joined to the starting state under the number 0.
     """
     numbered = number_rows(log.valid_changes(changes).distinct(), _ORDER, "step")
     previous = numbered.selectExpr("step + 1 AS step", *GRANT_KEY, "is_grant AS left_held")
     return (
         numbered.join(previous, ["step", *GRANT_KEY], "left")
-        .join(starting.selectExpr("*", "true AS held_at_start"), GRANT_KEY, "left")
+        .withColumn("step", F.expr("IF(left_held IS NULL, 0, step)"))
+        .join(starting.selectExpr("*", "0L AS step", "true AS held_at_start"), [*GRANT_KEY, "step"], "left")
         .withColumn("was_held", F.expr("coalesce(left_held, held_at_start, false)"))
         .drop("step", "left_held", "held_at_start")
     )

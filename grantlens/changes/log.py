@@ -61,9 +61,9 @@ def last_changes(valid: DataFrame, **measures: Column) -> DataFrame:
 
 
 def replay(table_privileges: DataFrame, changes: DataFrame) -> DataFrame:
-    """The grants held after ``changes``, without keeping a table of them; unchanged repeats stay."""
+    """The grants held after ``changes``, without keeping a table of them."""
     decided = last_changes(valid_changes(changes))
-    untouched = complete_grants(table_privileges).select(*GRANT_KEY).join(decided, GRANT_KEY, "anti")
+    untouched = distinct_grants(table_privileges).join(decided, GRANT_KEY, "anti")
     return untouched.unionByName(decided.where("is_held").select(*GRANT_KEY))
 
 

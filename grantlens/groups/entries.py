@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantlens.model import GROUP, GROUP_KEY, PRINCIPAL_KEY
 from grantlens.operators.joins import balanced_join
 from grantlens.operators.ranking import first_rows
-from grantlens.operators.staging import stage
+from grantlens.operators.staging import side_by_side, stage
 from grantlens.plans.membership import entries, records
 from grantlens.sources import Sources
 
@@ -36,8 +36,11 @@ def truncated(sources: Sources, member_limit: int) -> DataFrame:
 def statuses(sources: Sources, member_limit: int) -> DataFrame:
     """Every entry of every group with the record it points to, if any, and whether it is within the limit."""
     known = records(sources).selectExpr(*PRINCIPAL_KEY, "principal", "true AS found")
-    with_cut = balanced_join(entries(sources), stage(_first_dropped(sources, member_limit)), GROUP_KEY, "left")
-    return with_cut.join(known, PRINCIPAL_KEY, "left").selectExpr(
+    members, cuts = side_by_side(
+        sources.spark, lambda: stage(known), lambda: stage(_first_dropped(sources, member_limit))
+    )
+    with_cut = balanced_join(entries(sources), cuts, GROUP_KEY, "left")
+    return balanced_join(with_cut, members, PRINCIPAL_KEY, "left").selectExpr(
         *GROUP_KEY,
         "ordinal",
         "principal_id AS member_value",

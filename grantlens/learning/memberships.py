@@ -1,6 +1,7 @@
 """Which groups a user probably needs, learned from the memberships of close colleagues."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +34,17 @@ def direct_memberships(sources: Sources) -> DataFrame:
     )
 
 
+def closest_groups(memberships: DataFrame, member: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` smallest groups that each member shares with anyone; they say the most about its work."""
+    sizes = stage(memberships.groupBy("group_id").count().where("count > 1"))
+    sized = balanced_join(memberships, sizes, ["group_id"])
+    return first_rows(sized, member, ["count", "group_id"], count, "nth").select(*member, "group_id")
+
+
 def suggest(memberships: DataFrame, per_user: int = 5, circles: int = 3) -> DataFrame:
     """The ``per_user`` best new groups for each user, with ``suggestion_rank`` and ``score``.
 
-    A user's circles are their smallest groups, which say the most about their work, and everyone.
+    A user's circles are their ``closest_groups``, and everyone.
     A group's score is the highest share of its members in any of those circles. The model thus has
     a fixed number of rows per membership, and neither users nor groups are ever paired up.
 
@@ -80,9 +88,7 @@ def backtest(sources: Sources, hidden: Column, destination: Destination) -> Data
 
 
 def _circles(memberships: DataFrame, circles: int) -> Staged:
-    sizes = stage(memberships.groupBy("group_id").count().where("count > 1"))
-    sized = balanced_join(memberships, sizes, ["group_id"])
-    closest = first_rows(sized, ["user_id"], ["count", "group_id"], circles, "nth")
+    closest = closest_groups(memberships, ["user_id"], circles)
     users = memberships.groupBy("user_id").agg(F.expr("count(*) AS group_count"))
     return stage(
         closest.selectExpr("user_id", "concat('group ', group_id) AS circle")

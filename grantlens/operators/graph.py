@@ -1,11 +1,15 @@
 """Reachability and connectivity on edge tables with the columns ``source`` and ``target``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.operators.joins import balanced_join, union_all
+from grantlens.operators.joins import union_all
 from grantlens.operators.staging import Staged, checkpoint, stage
 
+_PASSES_BETWEEN_MEASUREMENTS = 6
+
 
 def shortest_paths(edges: DataFrame, with_path: bool = False) -> Staged:
     """Every pair joined by one or more edges, with the smallest number of edges as ``depth``.
@@ -47,35 +51,27 @@ def _shortest(pairs: DataFrame, with_path: bool) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node it is connected to, for all nodes but those smallest.
+    """Every ``node`` of an edge with ``component``, the smallest node it is connected to either way.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). They never add edges, and end with one star per component.
+    Each node points to a label. A pass offers the labels of a node's neighbours, and of its own
+    label, both to the node and to its label, so that whole trees merge at once (after Zhang, Azad
+    and Hu, "FastSV", 2020).
     """
-    links = checkpoint(
-        edges.where("source != target")
-        .selectExpr("greatest(source, target) AS node", "least(source, target) AS other")
-        .distinct()
-    )
-    while True:
-        both_ways = links.unionByName(links.selectExpr("other AS node", "node AS other"))
-        neighbours = stage(
-            both_ways.groupBy("node").agg(F.expr("least(min(other), node) AS lowest"), F.count("*").alias("n")),
-            unsettled=F.expr("count_if(lowest < node AND n > 1)"),
-        )
-        if not neighbours.metrics["unsettled"]:
-            return links.withColumnRenamed("other", "component")
-        upward = links.selectExpr("other AS node", "node AS other")
-        links = checkpoint(
-            balanced_join(upward, neighbours, ["node"]).selectExpr("other AS node", "lowest AS other")
-        )
-        lowest = stage(links.groupBy("node").agg(F.min("other").alias("lowest")))
-        links = checkpoint(
-            balanced_join(links, lowest, ["node"])
-            .selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
-            .distinct()
+    links = checkpoint(edges.selectExpr("stack(2, source, target, target, source) AS (origin, node)"))
+
+    def lower(labels: Staged) -> DataFrame:
+        return (
+            links.unionByName(labels.frame.selectExpr("node AS origin", "label AS node"))
+            .join(labels.narrowed("node", "label").hinted, "node")
+            .join(labels.narrowed("node AS origin", "label AS former").hinted, "origin")
+            .selectExpr("label", "stack(2, origin, former, former, NULL) AS (node, former)")
+            .groupBy("node")
+            .agg(F.expr("min(label) AS label"), F.expr("min(former) AS former"))
         )
 
+    nearest = links.groupBy("node").agg(F.expr("least(min(origin), node) AS label"))
+    return _until_stable(nearest, lower).frame.selectExpr("node", "label AS component")
+
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` on a cycle, with ``component``, the smallest of the nodes it shares cycles with.
@@ -86,13 +82,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     remaining, complete = checkpoint(edges), []
     while True:
-        remaining = checkpoint(
-            remaining.join(remaining.selectExpr("target AS source").distinct(), "source", "semi").join(
-                remaining.selectExpr("source AS target").distinct(), "target", "semi"
-            )
-        )
-        labels = _smallest_in_reach(remaining)
-        agreeing = remaining
+        agreeing = _without_dead_ends(remaining)
+        labels = _smallest_in_reach(agreeing)
         for direction, label in (("forward", "ahead"), ("NOT forward", "behind")):
             of_source = labels.narrowed("node AS source", f"label AS {label}", where=direction)
             of_target = labels.narrowed("node AS target", f"label AS {label}", where=direction)
@@ -101,31 +92,57 @@ def strong_components(edges: DataFrame) -> DataFrame:
         complete.append(kept.frame.where("ahead = behind").selectExpr("source AS node", "ahead AS component"))
         if not kept.metrics["unsettled"]:
             return union_all(complete).distinct()
-        remaining = kept.frame.where("ahead != behind").select("source", "target")
+        remaining = kept.remeasured().frame.where("ahead != behind").select("source", "target")
+
+
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("stack(2, source, 1, target, 2) AS (node, role)")
+    passable = stage(ends.groupBy("node").agg(F.expr("bit_or(role) AS roles")).where("roles = 3"))
+    for end in ("source", "target"):
+        edges = edges.join(passable.narrowed(f"node AS {end}").hinted, end, "semi")
+    return checkpoint(edges)
 
 
 def _smallest_in_reach(edges: DataFrame) -> Staged:
     """For each ``node``, ``forward`` and against the edges, the smallest node in reach as ``label``.
 
-    A node also takes over the label of its label, which shortens long chains quickly.
+    Besides its neighbours a node consults ``jump``, a node twice as far away in every pass, so that
+    long chains and rings take a logarithmic number of passes.
     """
     steps = edges.selectExpr(
         """stack(4, true, source, target, true, target, target, false, target, source, false, source, source)
-           AS (forward, origin, node)"""
-    )
-    labels = stage(
-        steps.groupBy("forward", "origin")
-        .agg(F.expr("least(min(node), origin) AS label"))
-        .withColumnRenamed("origin", "node")
+           AS (forward, origin, node)""",
+        "false AS is_jump",
     )
-    while True:
-        shortcuts = labels.frame.selectExpr("forward", "node AS origin", "explode(array(node, label)) AS node")
-        labels = stage(
-            balanced_join(steps.unionByName(shortcuts), labels, ["forward", "node"])
-            .groupBy("forward", "origin")
-            .agg(F.expr("min(label) AS label"), F.expr("min(IF(node = origin, label, NULL)) AS former"))
-            .withColumnRenamed("origin", "node"),
-            lowered=F.expr("count_if(label < former)"),
+
+    def lower(labels: Staged) -> DataFrame:
+        shortcuts = labels.frame.selectExpr(
+            "forward", "node AS origin", "stack(3, node, false, label, false, jump, true) AS (node, is_jump)"
         )
-        if not labels.metrics["lowered"]:
-            return labels
+        return (
+            steps.unionByName(shortcuts)
+            .join(labels.hinted, ["node", "forward"])
+            .groupBy("origin", "forward")
+            .agg(
+                F.expr("min(label) AS label"),
+                F.expr("min(IF(node = origin, label, NULL)) AS former"),
+                F.expr("min(IF(is_jump, jump, NULL)) AS jump"),
+            )
+            .withColumnRenamed("origin", "node")
+        )
+
+    nearest = steps.groupBy("origin", "forward").agg(
+        F.expr("least(min(node), origin) AS label"), F.expr("coalesce(min(nullif(node, origin)), origin) AS jump")
+    )
+    return _until_stable(nearest.withColumnRenamed("origin", "node"), lower)
+
+
+def _until_stable(start: DataFrame, lower: Callable[[Staged], DataFrame]) -> Staged:
+    """Apply ``lower`` until no ``label`` falls below its ``former`` value."""
+    labels, passes = stage(start), 0
+    while labels.metrics.get("lowered", labels.rows):
+        passes += 1
+        if passes % _PASSES_BETWEEN_MEASUREMENTS == 0:
+            labels = labels.remeasured()
+        labels = stage(lower(labels), lowered=F.expr("count_if(label < former)"))
+    return labels

@@ -44,6 +44,19 @@ class Staged:
         """Some columns of some rows. The figures are kept, and are now upper bounds."""
         return replace(self, frame=self.frame.where(where).selectExpr(*columns))
 
+    def remeasured(self) -> Staged:
+        """The same relation with its true size as Spark's estimate.
+
+        A checkpoint inherits the estimate of the plan behind it, and every self-join squares that
+        number. Long loops must reset it, or planning ends up multiplying millions of digits.
+        """
+        cached = self.frame.persist()
+        try:
+            cached.count()
+            return replace(self, frame=checkpoint(cached.select("*")))
+        finally:
+            cached.unpersist()
+
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder and continue from there."""

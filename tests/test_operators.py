@@ -111,7 +111,7 @@ def test_connected_components(spark, edges):
     for node, other in best_paths(edges + [edge[::-1] for edge in edges]):
         smallest[node] = min(smallest.get(node, node), other)
     found = rows_of(connected_components(frame(spark, "source target", edges)), "node", "component")
-    assert sorted(found) == sorted((node, least) for node, least in smallest.items() if node != least)
+    assert sorted(found) == sorted(smallest.items())
 
 
 def test_strong_components(spark, edges):
@@ -123,6 +123,16 @@ def test_strong_components(spark, edges):
     assert sorted(found) == sorted(smallest.items())
 
 
+@pytest.mark.parametrize("components", [connected_components, strong_components])
+def test_a_long_ring_takes_few_passes(spark, components):
+    ring = random.Random(0).sample(range(1000), 1000)
+    group = components.__name__
+    spark.sparkContext.setJobGroup(group, group)
+    found = components(frame(spark, "source target", zip(ring, ring[1:] + ring[:1])))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < 80
+    assert rows_of(found.groupBy("component").count()) == [(0, 1000)]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
 def test_similar_sets(spark, threshold):
     dice = random.Random(5)
