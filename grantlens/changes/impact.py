@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from grantlens.changes import log
 from grantlens.functions.privileges import READ_OR_MODIFY
 from grantlens.model import ACCESS_KEY, GRANT_KEY, HOLDING_KEY, PRINCIPAL_KEY, SOURCE_TABLE_KEY, TABLE_KEY
-from grantlens.operators.staging import checkpoint, stage
+from grantlens.operators.staging import checkpoint, side_by_side, stage
 from grantlens.options import AuditOptions
 from grantlens.plans import access
 from grantlens.plans.audit import Audit
+from grantlens.plans.bitmaps import includes, suppliers
 from grantlens.plans.comparison import AFTER, BEFORE, BOTH, between_table_grants
 from grantlens.plans.grants import object_columns
 from grantlens.sources import Sources
@@ -62,14 +63,16 @@ def surviving_access(sources: Sources, options: AuditOptions, changes: DataFrame
     held = checkpoint(log.replay(sources["table_privileges"], changes).join(tables.hinted, SOURCE_TABLE_KEY, "semi"))
     owned = sources["info_tables"].join(tables.hinted, SOURCE_TABLE_KEY, "semi")
     audit = Audit(sources.replacing(table_privileges=held, info_tables=owned), options)
-
-    kept_via = F.expr("sort_array(collect_list(grantee)) AS kept_via")
-    remaining = access.traced(audit.open_schemas, audit.grants.at("table"), audit.expanded, kept_via)
     revokes = revoked.selectExpr("last_change_id AS change_id", "grantee", *object_columns("table"), "privilege_type")
+    affected, _ = side_by_side(sources.spark, lambda: audit.members_behind(revokes), audit.prepare)
+
+    holdings = access.behind(audit.open_schemas, audit.tables.traced(audit.expanded))
+    remaining = audit.tables.unfold(holdings, "readable").select(
+        *ACCESS_KEY, includes("modifiable").alias("can_write"), suppliers("readable", "modifiable").alias("kept_via")
+    )
     return (
-        audit.members_behind(revokes)
-        .attach(revokes)
-        .join(remaining.select(*ACCESS_KEY, "can_write", "kept_via"), HOLDING_KEY["table"])
+        affected.attach(revokes)
+        .join(remaining, HOLDING_KEY["table"])
         .where("can_write OR privilege_type != 'MODIFY'")
         .selectExpr(*revokes.columns, *PRINCIPAL_KEY, "principal", access.ACCESS_LEVEL, "kept_via")
     )

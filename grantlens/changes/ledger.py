@@ -38,6 +38,11 @@ class GrantLedger:
             )
         )
 
+    @property
+    def next_batch(self) -> int:
+        """The first batch that has not been merged in full."""
+        return min(self._grants.next_batch, self.rejected_changes.next_batch)
+
     def apply(self, batch: int, changes: DataFrame) -> DataFrame:
         """Merge one batch, and return the new state of the grants that it decided.
 

@@ -21,12 +21,12 @@ from grantlens.sources import Sources
 EXAMPLE_MOMENT = datetime(2025, 3, 16, tzinfo=UTC)
 
 
-def apply_grant_changes(spark: SparkSession, data_dir: str, folder: str | None = None, batch: int = 0) -> DataFrame:
+def apply_grant_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the log into a table of the table grants, and return those held now."""
     sources = Sources.from_folder(spark, data_dir)
     ledger = GrantLedger(spark, folder or new_folder(spark, "ledger"))
     ledger.load(sources["table_privileges"])
-    ledger.apply(batch, sources["privilege_changes"])
+    ledger.apply(ledger.next_batch, sources["privilege_changes"])
     return ledger.held()
 
 

@@ -46,12 +46,12 @@ def validate_directory_listings(
     return check_listings(Sources.from_folder(spark, data_dir)["dir_pages"], or_unnamed(destination, spark))
 
 
-def sync_directory(spark: SparkSession, data_dir: str, folder: str | None = None, batch: int = 0) -> DataFrame:
+def sync_directory(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the raw pages into a stored copy of the directory, and say what happened to each record."""
     sources = Sources.from_folder(spark, data_dir)
     store = DirectoryStore(spark, folder or new_folder(spark, "directory"))
     store.load(sources)
-    return store.sync(batch, sources["dir_pages"])
+    return store.sync(sources["dir_pages"])
 
 
 def filter_directory(spark: SparkSession, data_dir: str, searches: Sequence[Search] | None = None) -> DataFrame:

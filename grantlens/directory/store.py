@@ -51,12 +51,14 @@ class DirectoryStore:
         """The current directory, ready for ``Sources.replacing``."""
         return {name: table.read() for name, table in self._tables.items()}
 
-    def sync(self, batch: int, pages: DataFrame) -> DataFrame:
+    def sync(self, pages: DataFrame) -> DataFrame:
         """Merge the records on ``pages`` and return every record with its ``outcome``.
 
         A listing may be incomplete, so a record that it lacks is ``unlisted`` and kept, along with
-        its members. Only records that are new or differ are written.
+        its members. Only records that are new or differ are written. A sync that stopped halfway
+        is done again as a whole.
         """
+        batch = min(table.next_batch for table in self._tables.values())
         listing = Listing(pages)
         listed = listing.tables()
         relisted_groups = listed["dir_groups"].selectExpr("group_scope", "id AS group_id")

@@ -1,7 +1,7 @@
 """Privileges, and sets of them packed into the bits of an integer.
 
-Gathering privileges per principal and object is the largest aggregation of an audit. With
-``bit_or`` it stays a fixed-width hash aggregate, where ``collect_set`` would fall back to sorting.
+With ``bit_or``, gathering the privileges per principal and object stays a fixed-width hash
+aggregate, where ``collect_set`` would fall back to sorting.
 """
 
 import json
@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 OWNER = "OWNER"
 
 # The privileges that open a catalog, open a schema, read a table and change a table.
-ENTER_CATALOG = ("USE_CATALOG", "ALL_PRIVILEGES", OWNER)
-ENTER_SCHEMA = ("USE_SCHEMA", "ALL_PRIVILEGES", OWNER)
+ENTER = {"catalog": ("USE_CATALOG", "ALL_PRIVILEGES", OWNER), "schema": ("USE_SCHEMA", "ALL_PRIVILEGES", OWNER)}
 READ_TABLE = ("SELECT", "ALL_PRIVILEGES", OWNER)
 MODIFY_TABLE = ("MODIFY", "ALL_PRIVILEGES", OWNER)
-
-NEEDED_TO_READ = {"catalog": ENTER_CATALOG, "schema": ENTER_SCHEMA, "table": READ_TABLE}
 READ_OR_MODIFY = (*READ_TABLE, "MODIFY")
 
 # The privileges that have a bit at each level, lowest bit first.
-PACKED = {**NEEDED_TO_READ, "table": (*READ_OR_MODIFY, "APPLY_TAG", "MANAGE")}
+PACKED = {**ENTER, "table": (*READ_OR_MODIFY, "APPLY_TAG", "MANAGE")}
 
 
 def pack(privilege: str, level: str) -> Column:
@@ -33,7 +30,7 @@ def pack(privilege: str, level: str) -> Column:
 
 
 def unpack(bits: str, level: str) -> Column:
-    """The sorted list of the privileges in the named column of bits, looked up in a constant."""
+    """The sorted list of the privileges in the SQL expression ``bits``, looked up in a constant."""
     names = PACKED[level]
     lists = [
         sorted(name for place, name in enumerate(names) if pattern >> place & 1)
@@ -42,21 +39,6 @@ def unpack(bits: str, level: str) -> Column:
     return F.expr(f"from_json('{json.dumps(lists)}', 'array<array<string>>')[{bits}]")
 
 
-def holds_any(bits: str, privileges: Iterable[str]) -> Column:
-    """Whether the named column of table bits holds at least one of ``privileges``."""
-    return F.expr(f"{bits} & {sum(1 << PACKED['table'].index(name) for name in set(privileges))} != 0")
-
-
-def can_read(bits: str) -> Column:
-    """Whether the table bits suffice for reading."""
-    return holds_any(bits, READ_TABLE)
-
-
-def can_write(bits: str) -> Column:
-    """Whether the table bits suffice for writing, which also takes being able to read."""
-    return can_read(bits) & holds_any(bits, MODIFY_TABLE)
-
-
 def lists_any(privilege_list: str, privileges: Iterable[str]) -> Column:
     """Whether the named list column shares a privilege with ``privileges``; never for an empty set."""
     return F.arrays_overlap(privilege_list, F.lit(sorted(set(privileges))).cast("array<string>"))

@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    catalogs = None if arguments.audit_catalogs == ALL_CATALOGS else arguments.audit_catalogs.split(",")
+    catalogs = arguments.audit_catalogs
     destination = _destination(spark, arguments)
     log.info("auditing %s into %s", "all catalogs" if catalogs is None else catalogs, destination)
     options = dataclasses.replace(_options(arguments), catalogs=catalogs)
@@ -78,6 +78,11 @@ def _destination(spark: SparkSession, arguments: argparse.Namespace) -> SchemaDe
     return SchemaDestination(spark, arguments.output_catalog, arguments.output_schema, arguments.output_location)
 
 
+def _catalog_list(text: str) -> list[str] | None:
+    """The names exactly as given, since a name may begin or end with a space."""
+    return None if text == ALL_CATALOGS else [name for name in text.split(",") if name]
+
+
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output-catalog", required=True, help="catalog of the tables to write")
@@ -106,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("refresh", parents=[output, source, rules], help="write the five audit tables")
     command.add_argument(
-        "--audit-catalogs", required=True, help=f"exact names between commas, or {ALL_CATALOGS} for all"
+        "--audit-catalogs", required=True, type=_catalog_list, help=f"names between commas, or {ALL_CATALOGS} for all"
     )
     command.add_argument("--mode", choices=["overwrite", "append"], default="overwrite")
     command.set_defaults(run=_refresh)

@@ -84,7 +84,8 @@ def train(examples: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, grants: DataFrame) -> DataFrame:
     """Add ``score``, the estimated chance of being revoked, to rows that have the features."""
-    return model.transform(_with_traits(grants)).select(*grants.columns, "score")
+    # The last digits depend on the order in which Spark happened to sum the examples.
+    return model.transform(_with_traits(grants)).select(*grants.columns, F.round("score", 8).alias("score"))
 
 
 def backtest(sources: Sources, options: AuditOptions, held_out: Column, destination: Destination) -> DataFrame:

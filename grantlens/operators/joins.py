@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.operators.staging import Staged, stage
+from grantlens.session import shuffle_partitions
 
 # Slices are cut this much finer than a partition, so that hashing spreads them evenly.
 _SLICES_PER_PARTITION = 4
@@ -31,9 +32,8 @@ def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None)
 
     There is a fixed number of slices, so there cannot be more hot keys than that.
     """
-    settings = left.sparkSession.conf
-    slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    smallest_slice = float(settings.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE)))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    smallest_slice = float(left.sparkSession.conf.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE)))
     keys = left.selectExpr(*on, "true AS _is_left")
     if right is not None:
         keys = keys.unionByName(right.selectExpr(*on, "false AS _is_left"))

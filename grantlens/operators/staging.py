@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from grantlens.session import shared_folder
+from grantlens.session import broadcast_threshold, shared_folder
 
 # Offset, length and padding of one field in Spark's row format.
 _BYTES_PER_FIELD = 16
@@ -99,14 +98,6 @@ def computed_once(method: Callable[[Any], Any]) -> property:
     return property(get)
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The session's threshold for measured sizes, in bytes; negative if broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
-    setting = setting or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 def _row_bytes(schema: StructType) -> str:
     terms = [f"{_BYTES_PER_FIELD * len(schema)}L"]
     for field in schema:

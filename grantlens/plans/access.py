@@ -1,28 +1,14 @@
 """The steps from grants to effective access.
 
-Every question about access has the same shape. Grants are condensed per grantee and object, handed
-to the principals behind each grantee and aggregated per principal and object; a table then counts
-only behind an open catalog and an open schema. What is aggregated is up to the caller. Questions
-that need only the privileges, not the grantees they came from, take tables from ``TableBitmaps``.
+Grants are handed to the principals behind each grantee and aggregated per principal and object.
+Catalog and schema access make up the *gate*; table privileges count only behind it.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions import privileges
-from grantlens.model import (
-    ACCESS_COLUMNS,
-    HOLDING_KEY,
-    OBJECT_KEY,
-    PRINCIPAL_COLUMNS,
-    PRINCIPAL_KEY,
-    READ,
-    TABLE_KEY,
-    WRITE,
-)
-from grantlens.operators.staging import stage
+from grantlens.model import HOLDING_KEY, OBJECT_KEY, PRINCIPAL_COLUMNS, PRINCIPAL_KEY, READ, TABLE_KEY, WRITE
 from grantlens.plans.bitmaps import READABLE, WRITABLE, TableBitmaps, privilege_list
 from grantlens.plans.grants import Grants
 from grantlens.plans.resolution import GranteeMap
@@ -31,62 +17,38 @@ from grantlens.plans.resolution import GranteeMap
 ACCESS_LEVEL = f"IF(can_write, '{WRITE}', '{READ}') AS access_level"
 
 
-def condense(grants: DataFrame, level: str, only: Iterable[str] | None = None) -> DataFrame:
-    """One row per grantee and object, with its privileges (or ``only`` some) packed as ``bits``.
-
-    Repeats collapse here, before they can be multiplied by the members of a group.
-    """
-    if only is not None:
-        grants = grants.where(F.col("privilege_type").isin(*only))
-    bits = F.bit_or(privileges.pack("privilege_type", level)).alias("bits")
-    return grants.groupBy("grantee", *OBJECT_KEY[level]).agg(bits)
-
-
-def held(rows: DataFrame, members: GranteeMap, level: str, *measures: Column, named: bool = False) -> DataFrame:
-    """Aggregate ``rows`` per object and principal that their grantee stands for.
-
-    Names widen every shuffled row, so they are carried only if ``named``.
-    """
-    principal = PRINCIPAL_COLUMNS if named else PRINCIPAL_KEY
-    return members.attach(rows).groupBy(*principal, *OBJECT_KEY[level]).agg(*measures)
-
-
-def opened(grants: Grants, members: GranteeMap, level: str, measure: Column, named: bool = False) -> DataFrame:
-    """Who holds what reading takes at one level, with ``measure`` over the grants that give it."""
-    qualifying = condense(grants.at(level), level, privileges.NEEDED_TO_READ[level])
-    return held(qualifying, members, level, measure, named=named)
-
-
-def gate(grants: Grants, members: GranteeMap, measure: str = "bit_or(bits)", name: str = "bits") -> DataFrame:
-    """The schemas that each principal, with its names, can enter through an open catalog.
+def entering(grants: Grants, members: GranteeMap, level: str, named: bool = False, **measures: str) -> DataFrame:
+    """Who may enter each catalog, or each schema, with the privileges that allow it as ``<level>_bits``.
 
-    The SQL aggregate ``measure`` is evaluated at both levels, as ``catalog_<name>`` and ``schema_<name>``.
+    Further ``measures`` are SQL aggregates over the grantees that give those privileges, returned
+    as ``<level>_<name>``. A principal's names widen every shuffled row, so they come only if ``named``.
     """
-    catalogs = opened(grants, members, "catalog", F.expr(f"{measure} AS catalog_{name}"), named=True)
-    schemas = opened(grants, members, "schema", F.expr(f"{measure} AS schema_{name}"))
-    return schemas.join(catalogs, HOLDING_KEY["catalog"])
-
+    key = OBJECT_KEY[level]
+    # Repeats collapse here, before the members of a group can multiply them.
+    per_grantee = (
+        grants.at(level)
+        .where(F.col("privilege_type").isin(*privileges.ENTER[level]))
+        .groupBy("grantee", *key)
+        .agg(F.bit_or(privileges.pack("privilege_type", level)).alias("bits"))
+    )
+    aggregates = (F.expr(f"{sql} AS {level}_{name}") for name, sql in {"bits": "bit_or(bits)", **measures}.items())
+    return members.attach(per_grantee).groupBy(*(PRINCIPAL_COLUMNS if named else PRINCIPAL_KEY), *key).agg(*aggregates)
 
-def behind(open_schemas: DataFrame, table_rows: DataFrame) -> DataFrame:
-    """The ``table_rows`` whose principal can enter the table's schema, with the columns of ``gate``.
 
-    One principal and schema may hold a large share of the rows. Spark splits such a key only in a
-    join whose sides both come straight from a shuffle, which checkpointing the gate makes sure of.
-    """
-    return table_rows.join(stage(open_schemas).hinted, HOLDING_KEY["schema"])
+def gate(grants: Grants, members: GranteeMap, **measures: str) -> DataFrame:
+    """The schemas that each principal, with its names, can enter through an open catalog; see ``entering``."""
+    catalogs = entering(grants, members, "catalog", named=True, **measures)
+    return entering(grants, members, "schema", **measures).join(catalogs, HOLDING_KEY["catalog"])
 
 
-def traced(open_schemas: DataFrame, table_grants: DataFrame, members: GranteeMap, *measures: Column) -> DataFrame:
-    """Who can read each table, with ``can_write`` and ``measures`` over the single grants that decide it."""
-    deciding = condense(table_grants, "table", privileges.READ_OR_MODIFY)
-    holdings = held(deciding, members, "table", F.expr("bit_or(bits) AS table_bits"), *measures)
-    readable = behind(open_schemas, holdings.where(privileges.can_read("table_bits")))
-    return readable.withColumn("can_write", privileges.can_write("table_bits"))
+def behind(open_schemas: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The ``holdings`` on blocks of tables whose principal can enter the schema, with the columns of ``gate``."""
+    return holdings.join(open_schemas, HOLDING_KEY["schema"])
 
 
-def access_rows(open_schemas: DataFrame, tables: TableBitmaps, members: GranteeMap, label: str = READ) -> DataFrame:
+def access_rows(open_schemas: DataFrame, tables: TableBitmaps, members: GranteeMap, label: str) -> DataFrame:
     """The rows of the read or the write access table that ``tables`` give behind ``open_schemas``."""
-    holdings = tables.held_in_full(members).join(open_schemas, HOLDING_KEY["schema"])
+    holdings = behind(open_schemas, tables.held_in_full(members))
     return tables.unfold(holdings, WRITABLE if label == WRITE else READABLE).select(
         *PRINCIPAL_COLUMNS,
         *TABLE_KEY,
@@ -110,4 +72,4 @@ def write_rows(read_access: DataFrame) -> DataFrame:
 def read_and_write_rows(read_access: DataFrame) -> DataFrame:
     """The rows of both access tables, from one pass over ``read_access``."""
     labels = F.when(is_writer(), F.lit([READ, WRITE])).otherwise(F.lit([READ]))
-    return read_access.withColumn("table_access_label", F.explode(labels)).select(*ACCESS_COLUMNS)
+    return read_access.withColumn("table_access_label", F.explode(labels))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from grantlens.functions import privileges
 from grantlens.model import (
     GRANTEE_COLUMNS,
-    HOLDING_KEY,
     LEVELS,
     OBJECT_KEY,
     PRINCIPAL_COLUMNS,
@@ -91,8 +90,8 @@ class Audit:
         return TableBitmaps(self.grants.at("table"))
 
     def prepare(self) -> None:
-        """Compute ``open_schemas`` and ``tables`` side by side, rather than one after the other on first use."""
-        side_by_side(self.spark, lambda: self.open_schemas, lambda: self.tables)
+        """Compute ``expanded`` and ``tables`` side by side, rather than one after the other on first use."""
+        side_by_side(self.spark, lambda: self.expanded, lambda: self.tables)
 
     def members_behind(self, grants: DataFrame) -> GranteeMap:
         """Like ``expanded``, for the grantees of other ``grants`` than the audit's own."""
@@ -151,7 +150,7 @@ class Audit:
     def access_blocks(self) -> DataFrame:
         """Access still packed, for counting: the ``readable`` and ``writable`` word per principal and block."""
         self.prepare()
-        holdings = self.tables.held(self.expanded).join(self.open_schemas, HOLDING_KEY["schema"])
+        holdings = access.behind(self.open_schemas, self.tables.held(self.expanded))
         words = [f"{READABLE} AS readable", f"{WRITABLE} AS writable"]
         return holdings.selectExpr(*PRINCIPAL_COLUMNS, *BLOCK_KEY, *words).where("readable != 0")
 
@@ -166,7 +165,7 @@ class Audit:
         matches = [
             F.when(privileges.lists_any("table_privilege", wanted), label) for label, wanted in privilege_sets.items()
         ]
-        holdings = self.tables.held_in_full(self.expanded).join(self.open_schemas, HOLDING_KEY["schema"])
+        holdings = access.behind(self.open_schemas, self.tables.held_in_full(self.expanded))
         return (
             self.tables.unfold(holdings, ANYTHING)
             .select(*PRINCIPAL_KEY, "principal", *TABLE_KEY, privilege_list().alias("table_privilege"))
@@ -175,12 +174,18 @@ class Audit:
         )
 
     def _level_access(self, level: str) -> DataFrame:
-        holdings = access.opened(self.grants, self.expanded, level, F.expr("bit_or(bits) AS bits"), named=True)
-        return holdings.select(
-            *PRINCIPAL_COLUMNS, *OBJECT_KEY[level], privileges.unpack("bits", level).alias("privilege_type")
-        )
+        held = privileges.unpack(f"{level}_bits", level).alias("privilege_type")
+        entering = access.entering(self.grants, self.expanded, level, named=True)
+        return entering.select(*PRINCIPAL_COLUMNS, *OBJECT_KEY[level], held)
 
     def _table_privileges(self, word: str) -> DataFrame:
-        tables, members = side_by_side(self.spark, lambda: self.tables, lambda: self.expanded)
-        holdings = tables.unfold(tables.held_in_full(members, named=True), word)
-        return holdings.select(*PRINCIPAL_COLUMNS, *TABLE_KEY, privilege_list().alias("privilege_type"))
+        def listed(tables: TableBitmaps) -> DataFrame:
+            holdings = tables.unfold(tables.held_in_full(self.expanded, named=True), word)
+            return holdings.select(*PRINCIPAL_COLUMNS, *TABLE_KEY, privilege_list().alias("privilege_type"))
+
+        self.prepare()
+        if self.options.ignored_schemas:
+            return listed(self.tables)
+        # Grants without a schema are in scope too. They open nothing, but they are held.
+        homeless = TableBitmaps(self.grants.at("table").where("schema_name IS NULL").fillna({"schema_name": ""}))
+        return listed(self.tables).unionByName(listed(homeless).withColumn("schema_name", F.lit(None)))

@@ -33,14 +33,14 @@ WRITABLE = f"({READABLE} & {MODIFIABLE})"
 
 
 class TableBitmaps:
-    """Table-level grants, packed once and handed to principals any number of times.
+    """The table-level grants that have a schema, packed once and handed to principals any number of times.
 
     Grants that differ in the further columns ``kept_apart`` get separate words.
     """
 
     def __init__(self, table_grants: DataFrame, kept_apart: Iterable[str] = ()) -> None:
         # One aggregation yields both the grantees' words and, from each table's first row, its name.
-        rows = _place(table_grants.where("grantee IS NOT NULL")).selectExpr(
+        rows = _place(table_grants.where("grantee IS NOT NULL AND schema_name IS NOT NULL")).selectExpr(
             "*", "explode(IF(is_first, array(false, true), array(false))) AS for_name"
         )
         has_word = f"privilege_type IN ({', '.join(map(repr, _WORDS))})"
@@ -64,14 +64,17 @@ class TableBitmaps:
             .agg(F.expr("sort_array(collect_set(table_name)) AS table_names"))
         )
 
+    def supplied(self, members: GranteeMap) -> DataFrame:
+        """Each grantee's words on each block, once for every principal that it stands for."""
+        return members.attach(self._words)
+
     def held(self, members: GranteeMap, named: bool = False, **words: str) -> DataFrame:
         """The words of each principal on each block, over all grantees that stand for it.
 
-        Without ``words``, SQL expressions over a grantee's words and its row of ``members``, there
-        is one per privilege.
+        There is one per privilege, unless ``words`` gives others as SQL over the rows of ``supplied``.
         """
         words = words or {word: word for word in [ANYTHING, *_WORDS.values()]}
-        by_block = members.attach(self._words).groupBy(*(PRINCIPAL_COLUMNS if named else PRINCIPAL_KEY), *BLOCK_KEY)
+        by_block = self.supplied(members).groupBy(*(PRINCIPAL_COLUMNS if named else PRINCIPAL_KEY), *BLOCK_KEY)
         return by_block.agg(*(F.expr(f"bit_or({word}) AS {name}") for name, word in words.items()))
 
     def held_in_full(self, members: GranteeMap, named: bool = False) -> DataFrame:
@@ -86,6 +89,19 @@ class TableBitmaps:
         )
         return self.held(members, named).join(others, key, "left")
 
+    def traced(self, members: GranteeMap) -> DataFrame:
+        """What each principal has on each block, with each grantee's share in it for ``suppliers``.
+
+        The words are ``readable``, ``modifiable``, and ``writable_as_such`` through a single grantee.
+        """
+        shares = self.supplied(members).selectExpr("*", f"{READABLE} AS readable", f"{MODIFIABLE} AS modifiable")
+        return shares.groupBy(*HOLDING_KEY["schema"], "block").agg(
+            F.expr("sort_array(collect_list(struct(grantee, readable, modifiable))) AS shares"),
+            F.expr("bit_or(readable & modifiable) AS writable_as_such"),
+            F.expr("bit_or(readable) AS readable"),
+            F.expr("bit_or(modifiable) AS modifiable"),
+        )
+
     def unfold(self, holdings: DataFrame, word: str) -> DataFrame:
         """A row of ``holdings`` for each table in the SQL expression ``word``, with its name and ``slot``."""
         return (
@@ -102,6 +118,12 @@ def includes(word: str) -> Column:
     return F.expr(f"getbit({word}, slot) = 1")
 
 
+def suppliers(*words: str) -> Column:
+    """The sorted grantees that put the table of an unfolded row of ``traced`` into one of ``words``."""
+    share = " | ".join(f"share.{word}" for word in words)
+    return F.expr(f"filter(shares, share -> getbit({share}, slot) = 1).grantee")
+
+
 def privilege_list() -> Column:
     """The sorted list of all privileges in an unfolded row of ``held_in_full``."""
     bits = " | ".join(f"shiftleft(getbit({word}, slot), {place})" for place, word in enumerate(_WORDS.values()))

@@ -7,7 +7,7 @@ Access is compared while still packed, and only the tables that differ are unfol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.model import HOLDING_KEY, PRINCIPAL_KEY, READ, TABLE_KEY, WRITE
+from grantlens.model import PRINCIPAL_KEY, READ, TABLE_KEY, WRITE
 from grantlens.operators.joins import balanced_join
 from grantlens.operators.staging import checkpoint, side_by_side, stage
 from grantlens.plans import access
@@ -25,7 +25,7 @@ _SIDES = {"before": BEFORE, "after": AFTER}
 def between_directories(before: Audit, after: Audit) -> DataFrame:
     """Changed access between two audits of the same grants that resolve grantees differently."""
     members, tables = side_by_side(before.spark, lambda: _affected_members(before, after), lambda: before.tables)
-    return _changed_levels(access.gate(before.grants, members, "bit_or(sides)", "sides"), tables, members)
+    return _changed_levels(access.gate(before.grants, members, sides="bit_or(sides)"), tables, members)
 
 
 def between_table_grants(audit: Audit, sided_grants: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def between_table_grants(audit: Audit, sided_grants: DataFrame) -> DataFrame:
     members, tables = side_by_side(
         audit.spark, lambda: audit.expanded, lambda: TableBitmaps(checkpoint(sided_grants), kept_apart=["sides"])
     )
-    return _changed_levels(access.gate(audit.grants, members, f"max({BOTH})", "sides"), tables, members)
+    return _changed_levels(access.gate(audit.grants, members, sides=str(BOTH)), tables, members)
 
 
 def gained_labels(changed: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def _changed_levels(open_schemas: DataFrame, tables: TableBitmaps, members: Gran
         held[f"modifiable_{when}"] = f"IF(sides & {side} = 0, 0, {MODIFIABLE})"
         gated = f"IF(catalog_sides & schema_sides & {side} = 0, 0, readable_{when})"
         effective += [f"{gated} AS reads_{when}", f"{gated} & modifiable_{when} AS writes_{when}"]
-    holdings = tables.held(members, **held).join(open_schemas, HOLDING_KEY["schema"]).selectExpr("*", *effective)
+    holdings = access.behind(open_schemas, tables.held(members, **held)).selectExpr("*", *effective)
     changed = tables.unfold(holdings, "(reads_before ^ reads_after) | (writes_before ^ writes_after)")
     return changed.select(*PRINCIPAL_KEY, "principal", *TABLE_KEY, *map(_level, _SIDES))
 

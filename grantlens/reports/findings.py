@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantlens.functions import privileges
 from grantlens.model import CATALOG_KEY, GROUP, HOLDING_KEY, LEVELS, PRINCIPAL_KEY, TABLE_KEY
 from grantlens.operators.joins import balanced_join
-from grantlens.operators.staging import Staged, checkpoint, side_by_side, stage
+from grantlens.operators.staging import checkpoint, side_by_side, stage
 from grantlens.plans import access, bitmaps
 from grantlens.plans.audit import Audit
 from grantlens.plans.grants import object_columns, stack_levels
@@ -18,27 +18,20 @@ from grantlens.plans.resolution import GranteeMap
 
 def blocked_grants(audit: Audit) -> DataFrame:
     """Table privileges that give no access, and which of the three requirements they lack."""
-
-    def entering(level: str) -> Staged:
-        return stage(access.opened(audit.grants, audit.expanded, level, F.expr(f"count(*) AS {level}_grants")))
-
-    catalogs, schemas, tables = side_by_side(
-        audit.spark, lambda: entering("catalog"), lambda: entering("schema"), lambda: audit.tables
-    )
-    holdings = (
-        tables.held_in_full(audit.expanded, named=True)
-        .join(schemas.hinted, HOLDING_KEY["schema"], "left")
-        .join(catalogs.hinted, HOLDING_KEY["catalog"], "left")
-    )
+    audit.prepare()
+    holdings = audit.tables.held_in_full(audit.expanded, named=True)
+    for level in ("schema", "catalog"):
+        entering = stage(access.entering(audit.grants, audit.expanded, level))
+        holdings = holdings.join(entering.hinted, HOLDING_KEY[level], "left")
     return (
-        tables.unfold(holdings, bitmaps.with_any_of(privileges.READ_OR_MODIFY))
+        audit.tables.unfold(holdings, bitmaps.with_any_of(privileges.READ_OR_MODIFY))
         .select(
             *PRINCIPAL_KEY,
             "principal",
             *TABLE_KEY,
             bitmaps.privilege_list().alias("table_privilege"),
-            F.isnull("catalog_grants").alias("lacks_catalog"),
-            F.isnull("schema_grants").alias("lacks_schema"),
+            F.isnull("catalog_bits").alias("lacks_catalog"),
+            F.isnull("schema_bits").alias("lacks_schema"),
             (~bitmaps.includes(bitmaps.READABLE)).alias("lacks_read"),
         )
         .where("lacks_catalog OR lacks_schema OR lacks_read")
@@ -46,28 +39,15 @@ def blocked_grants(audit: Audit) -> DataFrame:
 
 
 def combined_writes(audit: Audit) -> DataFrame:
-    """Write access that arises only because one grantee gives SELECT and another gives MODIFY.
-
-    That takes a grantee with MODIFY alone, so tables without one are dropped before expansion.
-    """
-    deciding, open_schemas = side_by_side(
-        audit.spark,
-        lambda: checkpoint(access.condense(audit.grants.at("table"), "table", privileges.READ_OR_MODIFY)),
-        lambda: audit.open_schemas,
-    )
-    reads = privileges.can_read("bits")
-    suspect_tables = stage(deciding.where(~reads).select(*TABLE_KEY).distinct())
-    holdings = access.held(
-        deciding.join(suspect_tables.hinted, TABLE_KEY, "semi"),
-        audit.expanded,
-        "table",
-        F.bool_or(privileges.can_write("bits")).alias("granted_as_such"),
-        F.sort_array(F.collect_list(F.when(reads, F.col("grantee")))).alias("select_via"),
-        F.sort_array(F.collect_list(F.when(~reads, F.col("grantee")))).alias("modify_via"),
-    )
-    combined = holdings.where("NOT granted_as_such AND size(select_via) > 0 AND size(modify_via) > 0")
-    return access.behind(open_schemas, combined).select(
-        *PRINCIPAL_KEY, "principal", *TABLE_KEY, "select_via", "modify_via"
+    """Write access that arises only because one grantee gives SELECT and another gives MODIFY."""
+    audit.prepare()
+    holdings = access.behind(audit.open_schemas, audit.tables.traced(audit.expanded))
+    return audit.tables.unfold(holdings, "readable & modifiable & ~writable_as_such").select(
+        *PRINCIPAL_KEY,
+        "principal",
+        *TABLE_KEY,
+        bitmaps.suppliers("readable").alias("select_via"),
+        bitmaps.suppliers("modifiable").alias("modify_via"),
     )
 
 
@@ -127,14 +107,22 @@ def inactive_access(audit: Audit) -> DataFrame:
     Groups are narrowed to their inactive members before any grant is expanded.
     """
     inactive = individuals(audit.sources).where("NOT active")
-    members = GranteeMap(audit.expand().join(inactive, PRINCIPAL_KEY, "semi"), audit.grants.stacked)
+    members, tables = side_by_side(
+        audit.spark,
+        lambda: GranteeMap(audit.expand().join(inactive, PRINCIPAL_KEY, "semi"), audit.grants.stacked),
+        lambda: audit.tables,
+    )
     # A name resolves to a user or service principal before any group, so this is a personal grant.
-    personal = F.bool_or(F.expr("grantee = principal") & privileges.can_read("bits")).alias("personal")
-    readable = access.traced(access.gate(audit.grants, members), audit.grants.at("table"), members, personal)
-    return readable.groupBy(*PRINCIPAL_KEY, "principal", *CATALOG_KEY).agg(
-        F.expr("count(*) AS read_tables"),
-        F.expr("count_if(can_write) AS write_tables"),
-        F.expr("count_if(personal) AS direct_tables"),
+    personal = f"IF(grantee = principal, {bitmaps.READABLE}, 0)"
+    holdings = tables.held(members, readable=bitmaps.READABLE, modifiable=bitmaps.MODIFIABLE, personal=personal)
+    return (
+        access.behind(access.gate(audit.grants, members), holdings.where("readable != 0"))
+        .groupBy(*PRINCIPAL_KEY, "principal", *CATALOG_KEY)
+        .agg(
+            F.expr("sum(bit_count(readable)) AS read_tables"),
+            F.expr("sum(bit_count(readable & modifiable)) AS write_tables"),
+            F.expr("sum(bit_count(personal)) AS direct_tables"),
+        )
     )
 
 

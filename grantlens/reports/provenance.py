@@ -1,50 +1,65 @@
 """Which grantees an access rests on, and what would fall with each of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlens.model import ACCESS_KEY, LEVELS, PRINCIPAL_KEY, TABLE_KEY
-from grantlens.operators.joins import balanced_join
-from grantlens.operators.staging import stage
+from grantlens.model import HOLDING_KEY, PRINCIPAL_KEY, TABLE_KEY
 from grantlens.plans import access
 from grantlens.plans.audit import Audit
-from grantlens.plans.grants import Grants
-from grantlens.plans.resolution import GranteeMap, granted_groups
-
-_NOT_A_GROUP = -1
+from grantlens.plans.bitmaps import BLOCK_KEY, READABLE, suppliers
+from grantlens.plans.resolution import granted_groups
 
 
 def explain_reads(audit: Audit) -> DataFrame:
     """Each read access with the grantees that supply its catalog, schema and table privilege."""
-    explained = _measure_each_level(audit.grants, audit.expanded, "sort_array(collect_list(grantee))", "via")
-    return explained.select(*PRINCIPAL_KEY, "principal", *TABLE_KEY, *(f"{level}_via" for level in LEVELS))
+    audit.prepare()
+    open_schemas = access.gate(audit.grants, audit.expanded, via="sort_array(collect_list(grantee))")
+    holdings = access.behind(open_schemas, audit.tables.traced(audit.expanded))
+    return audit.tables.unfold(holdings, "readable").select(
+        *PRINCIPAL_KEY, "principal", *TABLE_KEY, "catalog_via", "schema_via", suppliers("readable").alias("table_via")
+    )
 
 
 def group_revocation_impact(audit: Audit) -> DataFrame:
     """For each granted group, the read access that would be lost if only its grants were removed.
 
-    An access falls with a group exactly if that group is its only source at some level, so one
-    pass answers the question for all groups. Groups travel as numbers to keep that pass narrow.
+    An access falls with a grantee exactly if that is its only source at some level, so one pass
+    answers the question for all groups.
     """
-    links = audit.expand()
-    groups = stage(granted_groups(audit.flat.frame).selectExpr("*", "monotonically_increasing_id() AS group_no"))
-    numbered = balanced_join(links, groups.narrowed("grantee_key", "group_no"), ["grantee_key"], "left")
-    members = GranteeMap(numbered.fillna({"group_no": _NOT_A_GROUP}), audit.grants.stacked)
-
-    only_source = f"IF(count(*) = 1, max(group_no), {_NOT_A_GROUP})"
-    sources = "array(catalog_source, schema_source, table_source)"
-    lost = _measure_each_level(audit.grants, members, only_source, "source").selectExpr(
-        *ACCESS_KEY, f"explode(array_except({sources}, array({_NOT_A_GROUP}L))) AS group_no"
+    audit.prepare()
+    open_schemas = access.gate(audit.grants, audit.expanded, source="IF(count(*) = 1, max(grantee), NULL)")
+    lost = (
+        access.behind(open_schemas, _with_other_sources(audit.tables.supplied(audit.expanded)))
+        .selectExpr(
+            *PRINCIPAL_KEY,
+            *BLOCK_KEY,
+            """stack(3, catalog_source, readable, schema_source, readable, grantee, readable & ~readable_otherwise)
+               AS (grantee_key, lost)""",
+        )
+        .where("grantee_key IS NOT NULL AND lost != 0")
+        .groupBy("grantee_key", *PRINCIPAL_KEY, *BLOCK_KEY)
+        .agg(F.expr("bit_or(lost) AS lost"))
     )
-    losses = lost.groupBy("group_no").agg(
-        F.expr("count(*) AS lost_access"),
-        F.count_distinct(*PRINCIPAL_KEY).alias("affected_principals"),
-        F.count_distinct(*TABLE_KEY).alias("affected_tables"),
+    per_principal_or_block = [["grantee_key", *PRINCIPAL_KEY], ["grantee_key", *BLOCK_KEY]]
+    losses = (
+        lost.groupingSets(per_principal_or_block, "grantee_key", *PRINCIPAL_KEY, *BLOCK_KEY)
+        .agg(F.expr("sum(bit_count(lost)) AS accesses"), F.expr("bit_count(bit_or(lost)) AS tables"))
+        .groupBy("grantee_key")
+        .agg(
+            F.expr("sum(accesses) FILTER (WHERE block IS NOT NULL) AS lost_access"),
+            F.expr("count(principal_id) AS affected_principals"),
+            F.expr("sum(tables) FILTER (WHERE block IS NOT NULL) AS affected_tables"),
+        )
     )
-    return groups.frame.join(losses, "group_no", "left").drop("group_no", "group_scope").fillna(0)
+    return granted_groups(audit.flat.frame).drop("group_scope").join(losses, "grantee_key", "left").fillna(0)
 
 
-def _measure_each_level(grants: Grants, members: GranteeMap, measure: str, name: str) -> DataFrame:
-    """Read access with the aggregate ``measure`` over its qualifying grantees, as ``<level>_<name>``."""
-    tables = access.opened(grants, members, "table", F.expr(f"{measure} AS table_{name}"))
-    return access.behind(access.gate(grants, members, measure, name), tables)
+def _with_other_sources(supplied: DataFrame) -> DataFrame:
+    """Add what a grantee makes ``readable``, and what the principal's other grantees make ``readable_otherwise``."""
+    alongside = Window.partitionBy(*HOLDING_KEY["schema"], "block")
+    before, after = (
+        F.coalesce(F.bit_or("readable").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        for ordered in (alongside.orderBy("grantee"), alongside.orderBy(F.desc("grantee")))
+    )
+    reading = supplied.selectExpr("*", f"{READABLE} AS readable").where("readable != 0")
+    return reading.withColumn("readable_otherwise", before.bitwiseOR(after))

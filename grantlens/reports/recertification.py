@@ -22,7 +22,7 @@ def nearest_owners(audit: Audit) -> DataFrame:
 
 
 def export_sheets(audit: Audit, folder: str) -> DataFrame:
-    """Write every access with its nearest owner as CSV, a folder per catalog, and read it back."""
+    """Write every access with its nearest owner to ``<folder>/owner_reviews`` as CSV, and read it back."""
     effective, owners = side_by_side(audit.spark, audit.effective_access, lambda: stage(nearest_owners(audit)))
     sheets = effective.join(owners.hinted, TABLE_KEY).selectExpr(
         *TABLE_KEY,
@@ -32,8 +32,9 @@ def export_sheets(audit: Audit, folder: str) -> DataFrame:
         "principal_display_name",
         ACCESS_LEVEL,
     )
-    write_sheets(sheets, folder, split_by="catalog_name", label="catalog")
-    return read_sheets(audit.spark, folder, sheets.schema)
+    export = f"{folder}/owner_reviews"
+    write_sheets(sheets, export, split_by="catalog_name", label="catalog")
+    return read_sheets(audit.spark, export, sheets.schema)
 
 
 def draw_sample(effective: DataFrame, seed: int, one_in: int = 100, at_least: int = 25) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Spark sessions, and the shared folder that holds checkpoints and unnamed outputs."""
+"""Spark sessions, the settings read from them, and the shared folder that holds checkpoints and unnamed outputs."""
 
+import re
 import tempfile
 import uuid
 
@@ -25,6 +26,19 @@ def session_builder(name: str = "grantlens") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's threshold for measured sizes, in bytes; negative if broadcasting is switched off."""
+    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    setting = setting or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, made ready to take checkpoints.
 

@@ -20,6 +20,11 @@ class _BatchFolders:
         self._folder = str(folder).rstrip("/")
         self._schema = schema
 
+    @property
+    def next_batch(self) -> int:
+        """The number after that of the last complete batch."""
+        return max(self._complete("batch"), default=-1) + 1
+
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(f"{self._folder}/{kind}-{number}")

@@ -66,7 +66,7 @@ def test_a_sync_replaces_what_is_listed_and_keeps_the_rest(spark, tmp_path):
     sources, store = account.sources(spark, tmp_path / "in"), DirectoryStore(spark, str(tmp_path / "store"))
     store.load(sources)
 
-    first = rows_of(store.sync(0, sources["dir_pages"]).where("record_type = 'user'"), "id", "outcome")
+    first = rows_of(store.sync(sources["dir_pages"]).where("record_type = 'user'"), "id", "outcome")
     stored = {name: rows_of(table) for name, table in store.tables().items()}
 
     assert first == [("1", "updated"), ("2", "unlisted"), ("3", "inserted")]
@@ -74,7 +74,7 @@ def test_a_sync_replaces_what_is_listed_and_keeps_the_rest(spark, tmp_path):
     assert [(row[0], row[-1]) for row in stored["dir_group_members"]] == [("1", "3"), ("3", "1"), ("3", "2")]
 
     store.load(sources)
-    assert set(rows_of(store.sync(1, sources["dir_pages"]), "outcome")) == {("unchanged",), ("unlisted",)}
+    assert set(rows_of(store.sync(sources["dir_pages"]), "outcome")) == {("unchanged",), ("unlisted",)}
     assert {name: rows_of(table) for name, table in store.tables().items()} == stored
 
 
