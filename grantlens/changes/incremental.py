@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from grantlens.changes.ledger import GrantLedger
-from grantlens.model import ACCESS_COLUMNS, READ, READ_TABLE_NAME, TABLE_KEY, WRITE_TABLE_NAME
+from grantlens.model import ACCESS_COLUMNS, READ, READ_TABLE_NAME, SCHEMA_KEY, TABLE_KEY, WRITE_TABLE_NAME
 from grantlens.operators.staging import Staged, checkpoint, computed_once, side_by_side, stage
 from grantlens.plans import access
 from grantlens.plans.audit import Audit
@@ -42,7 +42,8 @@ class StandingAudit:
         everything = as_grants(table_privileges, "table").unionByName(audit.grants.owners("table"))
         grants = checkpoint(everything.join(tables.hinted, TABLE_KEY, "semi"))
         packed, members = side_by_side(audit.spark, lambda: TableBitmaps(grants), lambda: audit.members_behind(grants))
-        return access.access_rows(self._open_schemas, packed, members, label)
+        open_schemas = self._open_schemas.join(tables.hinted, SCHEMA_KEY, "semi")
+        return access.access_rows(open_schemas, packed, members, label)
 
     @computed_once
     def _open_schemas(self) -> DataFrame:

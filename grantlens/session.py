@@ -26,6 +26,11 @@ def session_builder(name: str = "grantlens") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs locally rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="grantlens-")
     if in_use is None:

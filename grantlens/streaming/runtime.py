@@ -13,6 +13,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from grantlens.session import on_one_machine
 from grantlens.sinks import AppendTable, KeyedTable
 from grantlens.sources import SCHEMAS
 from grantlens.sources.tables import table_path
@@ -66,7 +67,11 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the flows with one of Spark's triggers, such as ``processingTime="1 minute"``."""
-        with _unless_set(self.flows[0].rows.sparkSession, _STATE_SETTINGS):
+        spark, settings = self.flows[0].rows.sparkSession, dict(_STATE_SETTINGS)
+        if on_one_machine(spark):
+            # State partitions are never coalesced, and Spark's default of 200 would swamp a few cores.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with _unless_set(spark, settings):
             return [self._start(flow, trigger) for flow in self.flows]
 
     def catch_up(self) -> DataFrame:

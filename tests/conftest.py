@@ -1,10 +1,11 @@
-"""One Spark session for all tests, and the folder of sample tables."""
+"""One Spark session for all tests, and the folders of sample and made-up tables."""
 
 import os
 
 import pytest
 
 from grantlens.session import CHECKPOINT_SETTING, session_builder
+from tests.tangled_account import tangled_account
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def tangled_dir(tmp_path_factory):
+    return tangled_account(1).deliver(tmp_path_factory.mktemp("tangled"))

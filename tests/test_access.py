@@ -28,6 +28,7 @@ def audit(spark, tmp_path_factory):
     account.grant("reader", "c.s.t", "SELECT", "MODIFY ", "APPLY_TAG", None)
     account.grant("shouter", "c.s.t", "select")
     account.grant("boss", "c.s.t", None)
+    account.add("table_privileges", "boss", "c", None, "t", "SELECT")
     for blocked in ("no catalog", "no schema"):
         account.grant(blocked, "c.s.t", "SELECT")
     for elsewhere in ("system.s", "unlisted.s", "c.information_schema"):
@@ -55,6 +56,12 @@ def test_null_privileges_leave_an_empty_list(audit):
     assert rows_of(audit.table_privileges().where("principal = 'boss'"), "privilege_type") == [([],)]
 
 
+def test_without_ignored_schemas_even_grants_without_a_schema_are_held(audit):
+    everything = audit.with_options(AuditOptions(WORKSPACE_ID, ignored_schemas=[]))
+    held = everything.table_readers().where("principal = 'boss'")
+    assert rows_of(held, "schema_name") == [("information_schema",), (None,)]
+
+
 def test_named_catalogs_replace_the_default_choice(audit):
     named = audit.with_options(AuditOptions(WORKSPACE_ID, catalogs=["system", "unlisted", "unlisted", "C"]))
     assert rows_of(named.read_access(), "principal", "catalog_name") == [("boss", "system"), ("boss", "unlisted")]

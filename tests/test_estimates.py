@@ -2,23 +2,17 @@
 
 import math
 
+import pandas as pd
 import pytest
 
-from grantlens import Audit
 from grantlens.model import ACCESS_KEY
-from grantlens.options import EXAMPLE_OPTIONS
-from grantlens.reports import estimates, recertification
+from grantlens.reports import estimates, queries
 from tests.support import rows_of, run_sql
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return f"{data_dir}/sf0.01"
-
-
-@pytest.fixture(scope="module")
-def audit(spark, folder):
-    return Audit.of_folder(spark, folder, EXAMPLE_OPTIONS)
+@pytest.fixture(scope="module", params=["sample", "tangled"])
+def folder(request, data_dir, tangled_dir):
+    return {"sample": f"{data_dir}/sf0.01", "tangled": tangled_dir}[request.param]
 
 
 @pytest.fixture(scope="module")
@@ -26,15 +20,15 @@ def access(folder):
     return run_sql("access_levels", folder).to_pandas()
 
 
-def test_reader_estimates_are_within_five_percent(audit, folder):
+def test_reader_estimates_are_within_five_percent(spark, folder):
     exact = {tuple(row.values())[:3]: row["reader_count"] for row in run_sql("access_rollup", folder).to_pylist()}
-    estimated = {row[:3]: row[3] for row in rows_of(estimates.reader_counts(audit))}
+    estimated = {row[:3]: row[3] for row in rows_of(queries.approx_reader_counts(spark, folder))}
     assert estimated == pytest.approx(exact, rel=0.05)
 
 
-def test_percentiles_lie_at_their_rank(audit, access):
+def test_percentiles_lie_at_their_rank(spark, folder, access):
     counts = access.groupby(["catalog_name", "principal_type", "principal_id"]).size()
-    found = estimates.readable_table_percentiles(audit.access_blocks()).collect()
+    found = queries.approx_access_percentiles(spark, folder).collect()
     assert sum(row.principal_count for row in found) == len(counts)
     for row in found:
         ordered = sorted(counts[row.catalog_name, row.principal_type])
@@ -44,6 +38,17 @@ def test_percentiles_lie_at_their_rank(audit, access):
             assert value in [n for place, n in enumerate(ordered, 1) if abs(place - quantile * size) <= size / 1000 + 1]
 
 
+def test_heavy_grantees_keep_both_bounds(spark, folder):
+    grants = pd.read_parquet(f"{folder}/table_privileges.parquet").dropna(subset="grantee")
+    totals = grants.table_catalog.value_counts()
+    found = {row[:2]: row[2:] for row in rows_of(queries.approx_heavy_grantees(spark, folder))}
+    for (catalog, grantee), rows in grants.groupby(["table_catalog", "grantee"]).size().items():
+        if rows >= totals[catalog] / 100 or (catalog, grantee) in found:
+            estimate, total = found.pop((catalog, grantee))
+            assert total == totals[catalog] and abs(estimate - rows) <= total / 200 <= rows
+    assert not found
+
+
 def test_heavy_grantees_stand_out_among_more_names_than_the_sketch_holds(spark):
     grants = spark.range(0, 200_000, 1, 4).selectExpr(
         "'c' AS table_catalog",
@@ -54,8 +59,8 @@ def test_heavy_grantees_stand_out_among_more_names_than_the_sketch_holds(spark):
     assert found == pytest.approx({"a third": 66_000, "one percent": 2_000}, abs=200)
 
 
-def test_the_sample_fills_each_stratum_with_real_access(audit, access):
-    drawn = recertification.draw_sample(audit.effective_access(), seed=42).toPandas().merge(access, on=ACCESS_KEY)
+def test_the_sample_fills_each_stratum_with_real_access(spark, folder, access):
+    drawn = queries.sample_access_for_review(spark, folder).toPandas().merge(access, on=ACCESS_KEY)
     assert not drawn.duplicated(ACCESS_KEY).any()
     stratum, expected, variance = ["catalog_name", "principal_type"], 0, 0
     sizes = drawn.groupby([*stratum, "stratum_rows"]).size()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from grantlens import Audit, Sources
 from grantlens.learning import memberships, outliers, personas, queries, revocations, roles
-from grantlens.model import GRANT_KEY, PRINCIPAL_KEY, TABLE_KEY
+from grantlens.model import GRANT_KEY, PRINCIPAL_KEY, SCHEMA_KEY, TABLE_KEY
 from grantlens.options import EXAMPLE_OPTIONS
 from grantlens.sinks import FolderDestination
 from tests.support import Account, frame, rows_of, run_sql
@@ -22,9 +22,14 @@ def folder(data_dir):
     return f"{data_dir}/sf0.01"
 
 
-def test_personas_are_tight_and_ordered_by_reach(spark, folder):
-    found = queries.cluster_principals(spark, folder).toPandas()
-    readers = run_sql("principal_access_counts", folder).to_pandas().query("read_tables > 0")
+@pytest.fixture(params=["folder", "tangled_dir"])
+def any_folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_personas_are_tight_and_ordered_by_reach(spark, any_folder):
+    found = queries.cluster_principals(spark, any_folder).toPandas()
+    readers = run_sql("principal_access_counts", any_folder).to_pandas().query("read_tables > 0")
     assert len(found.merge(readers, on=[*PRINCIPAL_KEY, *COUNTS])) == len(found) == len(readers)
 
     vectors = np.log1p(found[COUNTS].to_numpy(float))
@@ -58,6 +63,39 @@ def test_revocations_are_predicted_without_the_held_out_labels(spark, folder, tm
     assert again.score_x.to_numpy() == pytest.approx(again.score_y.to_numpy())
 
 
+def test_every_held_out_grant_of_an_odd_account_is_labelled_and_scored(spark, tangled_dir):
+    events = run_sql("grant_events", tangled_dir).to_pandas()
+    starting = events[events.change_id.isna()][GRANT_KEY].itertuples(index=False)
+    revoked = set(events.query("change_type == 'REVOKE'")[GRANT_KEY].itertuples(index=False))
+    scored = rows_of(queries.predict_revocations(spark, tangled_dir))
+    expected = [(*grant, grant in revoked) for grant in starting if len(grant.table_name) % 4 == 0]
+    assert sorted(row[:-1] for row in scored) == sorted(expected)
+    assert all(0 <= row[-1] <= 1 for row in scored)
+
+
+def test_suggestions_are_the_best_of_all_groups(spark, tangled_dir):
+    known = memberships.direct_memberships(Sources.from_folder(spark, tangled_dir))
+    groups_of = defaultdict(set)
+    for user, group in rows_of(known, "user_id", "group_id"):
+        groups_of[user].add(group)
+    sizes = Counter(group for groups in groups_of.values() for group in groups)
+    circles = defaultdict(list)
+    for user, groups in groups_of.items():
+        for circle in [*sorted((sizes[group], group) for group in groups if sizes[group] > 1)[:3], "everyone"]:
+            circles[circle].append(user)
+
+    def score(user, group):
+        own = [circle for circle in circles.values() if user in circle]
+        return max(sum(group in groups_of[other] for other in circle) / (len(circle) + 2) for circle in own)
+
+    expected = [
+        (user, group, rank, score(user, group))
+        for user, groups in groups_of.items()
+        for rank, group in enumerate(sorted(set(sizes) - groups, key=lambda g: (-score(user, g), g))[:5], start=1)
+    ]
+    assert sorted(rows_of(memberships.suggest(known))) == sorted(expected)
+
+
 def test_suggestions_beat_the_most_popular_groups(spark, folder, tmp_path):
     destination = FolderDestination(spark, tmp_path)
     suggested = queries.suggest_group_memberships(spark, folder, destination).collect()
@@ -88,7 +126,9 @@ def test_a_planted_role_is_found_despite_a_missing_grant(spark, tmp_path):
         for table in range(6):
             if (user, table) != (0, 0):
                 account.grant(f"u{user}", f"c.{'s' if table < 4 else 'other'}.t{table}", "SELECT")
-    proposed = roles.mine(account.audit(spark, tmp_path))
+    for grantee, privilege in [("u1", "SELECT"), ("u1", None), ("u2", None), (None, "SELECT"), ("U0", "SELECT")]:
+        account.grant(grantee, "c.s.t0", privilege)
+    proposed = queries.mine_roles(spark, account.deliver(tmp_path))
     figures = rows_of(proposed, "entry_type", "member_count", "grant_count", "replaced_grants", "added_privileges")
     assert Counter(figures) == {("member", 12, 6, 71, 1): 12, ("grant", 12, 6, 71, 1): 6}
 
@@ -105,6 +145,18 @@ def test_roles_add_and_replace_what_they_claim(spark, folder):
     assert len(proposed) < claims.replaced_grants.sum() <= given.personal.sum()
 
 
+def test_every_access_is_ranked_with_true_peer_counts(spark, tangled_dir):
+    ranked = queries.score_unusual_access(spark, tangled_dir).toPandas().sort_values("unusual_rank")
+    access = run_sql("access_levels", tangled_dir).to_pandas()
+    assert len(ranked.merge(access)) == len(access) == len(ranked)
+    assert ranked.unusualness.is_monotonic_decreasing
+
+    ranked["who"] = ranked.principal_type + ranked.principal_id
+    ranked["circle"] = ranked.peer_group_id.fillna(ranked.principal_type)
+    for count, bounds in {"peer_count": [], "peers_in_schema": SCHEMA_KEY, "peers_reading": TABLE_KEY}.items():
+        assert (ranked.groupby(["circle", *bounds]).who.transform("nunique") - 1 == ranked[count]).all()
+
+
 def test_the_access_that_no_teammate_has_ranks_first(spark, tmp_path):
     account = Account()
     account.own(None, "c")
