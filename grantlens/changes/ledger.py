@@ -29,13 +29,15 @@ class GrantLedger:
 
     def load(self, table_privileges: DataFrame) -> None:
         """Start from the grants in ``table_privileges``, unless that has been done before."""
-        if self._grants.is_loaded:
+        if self._grants.is_loaded and self.rejected_grants.next_batch > 0:
             return
-        self.rejected_grants.append(0, log.incomplete_grants(table_privileges))
-        self._grants.load(
-            log.distinct_grants(table_privileges).selectExpr(
-                "*", "true AS is_held", "bigint(NULL) AS last_change_id", "timestamp(NULL) AS last_changed_at"
-            )
+        held = log.distinct_grants(table_privileges).selectExpr(
+            "*", "true AS is_held", "bigint(NULL) AS last_change_id", "timestamp(NULL) AS last_changed_at"
+        )
+        side_by_side(
+            self._spark,
+            lambda: self._grants.load(held),
+            lambda: self.rejected_grants.append(0, log.incomplete_grants(table_privileges)),
         )
 
     @property

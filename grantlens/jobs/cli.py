@@ -14,7 +14,7 @@ from grantlens.jobs.refresh import refresh
 from grantlens.options import DEFAULT_MEMBER_LIMIT, AuditOptions
 from grantlens.plans.audit import Audit
 from grantlens.registry import all_queries
-from grantlens.session import session_builder
+from grantlens.session import get_session
 from grantlens.sinks import SchemaDestination
 from grantlens.sources import Sources
 from grantlens.sources.tables import DEFAULT_INFORMATION_SCHEMA
@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if spark is None:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger("grantlens").setLevel(logging.INFO)
-        spark = session_builder(f"grantlens {arguments.command}").getOrCreate()
+        spark = get_session(f"grantlens {arguments.command}")
     arguments.run(spark, arguments)
 
 

@@ -3,27 +3,40 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these; they make the jobs faster or tidier.
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
+# No result depends on these settings; they make the jobs faster or tidier.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+TUNING_DEFAULTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
-def session_builder(name: str = "grantlens") -> SparkSession.Builder:
-    """A builder with the recommended settings; master and sizes are left to the caller."""
-    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
+def get_session(name: str = "grantlens", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the jobs. ``settings``, and tuning given to ``spark-submit``, win over the defaults."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, TUNING_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that nobody has set, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def on_one_machine(spark: SparkSession) -> bool:

@@ -77,9 +77,11 @@ class SchemaDestination(Destination):
                 self._spark.catalog.createTable(table, path, schema=rows.schema)
         writer.saveAsTable(table)
         log.info("wrote %s.%s (%s)", self._name, name, mode)
-        return self.read(name)
+        return self._spark.table(table)
 
     def read(self, name: str) -> DataFrame:
+        if self._root and not self._spark.catalog.tableExists(self._table(name)):
+            return self._spark.read.load(f"{self._root}/{name}")
         return self._spark.table(self._table(name))
 
     def _table(self, name: str) -> str:

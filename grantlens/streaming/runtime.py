@@ -5,15 +5,14 @@ RocksDB, off the heap, and every sink is idempotent per batch, so a job can be s
 and started again on the same folder.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from grantlens.session import on_one_machine
+from grantlens.session import on_one_machine, set_defaults
 from grantlens.sinks import AppendTable, KeyedTable
 from grantlens.sources import SCHEMAS
 from grantlens.sources.tables import table_path
@@ -71,8 +70,12 @@ class StreamJob:
         if on_one_machine(spark):
             # State partitions are never coalesced, and Spark's default of 200 would swamp a few cores.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with _unless_set(spark, settings):
+        borrowed = set_defaults(spark, settings)
+        try:
             return [self._start(flow, trigger) for flow in self.flows]
+        finally:
+            for name in borrowed:
+                spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the table."""
@@ -104,15 +107,3 @@ def upserting(folder: str, name: str, rows: DataFrame, key: list[str]) -> tuple[
     """A flow that merges the updates of the streaming aggregate ``rows`` into a table of its own."""
     table = KeyedTable(rows.sparkSession, f"{folder}/{name}", rows.schema, key)
     return Flow(name, rows, table.merge, "update"), table
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from grantlens.session import CHECKPOINT_SETTING, session_builder
+from grantlens.session import CHECKPOINT_SETTING, get_session
 from tests.tangled_account import tangled_account
 
 
@@ -12,6 +12,7 @@ from tests.tangled_account import tangled_account
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.master": "local[*]",
         "spark.driver.memory": "8g",
         # On tiny tables the optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -21,7 +22,7 @@ def spark(tmp_path_factory):
         # Far from UTC and off the full hour, so that nothing can depend on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
+    session = get_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get(CHECKPOINT_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(scratch / "shared"))
