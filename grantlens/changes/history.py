@@ -6,19 +6,25 @@ from pyspark.sql import functions as F
 from grantlens.changes import log
 from grantlens.model import GRANT_KEY
 from grantlens.operators.ranking import number_rows
-from grantlens.operators.staging import checkpoint
+from grantlens.operators.staging import checkpoint, side_by_side, stage
 
 _ORDER = [*GRANT_KEY, "changed_at", "change_id"]
 
 
-def with_state_before(starting: DataFrame, changes: DataFrame) -> DataFrame:
+def with_state_before(table_privileges: DataFrame, changes: DataFrame) -> DataFrame:
     """Each valid change once, with ``was_held``, the state in which it found its grant.
 
     A window per grant would put all changes of a grant that some robot toggles into one task. So
     the log is sorted by range instead, and each change is joined to the one numbered just before.
     A grant's first change has none, and is joined to the starting state under the number 0.
     """
-    numbered = number_rows(log.valid_changes(changes).distinct(), _ORDER, "step")
+    valid = log.valid_changes(changes)
+    numbered, changed = side_by_side(
+        changes.sparkSession,
+        lambda: number_rows(valid.distinct(), _ORDER, "step"),
+        lambda: stage(valid.select(*GRANT_KEY).distinct()),
+    )
+    starting = log.distinct_grants(table_privileges.join(changed.hinted, GRANT_KEY, "semi"))
     previous = numbered.selectExpr("step + 1 AS step", *GRANT_KEY, "is_grant AS left_held")
     return (
         numbered.join(previous, ["step", *GRANT_KEY], "left")
@@ -35,8 +41,8 @@ def periods(table_privileges: DataFrame, changes: DataFrame) -> DataFrame:
     Changes that alter a grant's state alternate between opening and closing, so in their order
     each REVOKE closes the period of the row before it, or else the one held from the outset.
     """
-    starting = checkpoint(log.distinct_grants(table_privileges))
-    turning = with_state_before(starting, changes).where("is_grant != was_held")
+    starting = log.distinct_grants(table_privileges)
+    turning = with_state_before(table_privileges, changes).where("is_grant != was_held")
     turns = number_rows(checkpoint(turning.select(*_ORDER, "is_grant")), _ORDER, "turn")
     changed = checkpoint(
         turns.groupBy(F.expr("IF(is_grant, turn, turn - 1) AS period"), *GRANT_KEY)
@@ -54,7 +60,7 @@ def periods(table_privileges: DataFrame, changes: DataFrame) -> DataFrame:
 
 def ineffective(table_privileges: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that altered nothing, which point to scripts or people working from a stale picture."""
-    idle = with_state_before(log.distinct_grants(table_privileges), changes).where("is_grant = was_held")
+    idle = with_state_before(table_privileges, changes).where("is_grant = was_held")
     return idle.selectExpr(
         "change_id", "changed_at", "actor", *GRANT_KEY, "IF(is_grant, 'already_held', 'not_held') AS reason"
     )

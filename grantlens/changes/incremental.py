@@ -5,6 +5,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from grantlens.changes.ledger import GrantLedger
 from grantlens.model import ACCESS_COLUMNS, READ, READ_TABLE_NAME, SCHEMA_KEY, TABLE_KEY, WRITE_TABLE_NAME
+from grantlens.operators.joins import union_all
 from grantlens.operators.staging import Staged, checkpoint, computed_once, side_by_side, stage
 from grantlens.plans import access
 from grantlens.plans.audit import Audit
@@ -79,7 +80,7 @@ class AccessTables:
 
     def read(self) -> DataFrame:
         """The current rows of both tables."""
-        return self.readers.read().unionByName(self.writers.read())
+        return union_all(side_by_side(self._sources.spark, self.readers.read, self.writers.read))
 
     def _load_access(self) -> None:
         if not self.readers.is_loaded:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from grantlens.model import PRINCIPAL_KEY
 from grantlens.operators.itemsets import frequent_itemsets
 from grantlens.operators.sets import similar_sets
+from grantlens.operators.staging import checkpoint
 from grantlens.plans.membership import Membership, account_groups
 from grantlens.sources import Sources
 
@@ -29,4 +30,4 @@ def held_together(sources: Sources, min_support: int) -> DataFrame:
 
 def _members(sources: Sources) -> DataFrame:
     groups = account_groups(sources).selectExpr("group_scope", "id AS group_id")
-    return Membership(sources).prepare().members_of(groups).select("group_id", *PRINCIPAL_KEY).distinct()
+    return checkpoint(Membership(sources).prepare().members_of(groups).select("group_id", *PRINCIPAL_KEY).distinct())

@@ -47,7 +47,7 @@ def describe_grants(sources: Sources, options: AuditOptions) -> DataFrame:
     grantors, grantees = side_by_side(
         sources.spark,
         lambda: stage(departed.distinct()),
-        lambda: GranteeMap(_describe_grantees(rows, sources, options), rows),
+        lambda: GranteeMap(_describe_grantees(rows, sources, options)),
     )
     grants = (
         balanced_join(rows, grantors, ["grantor"], "left")
@@ -118,6 +118,7 @@ def _describe_grantees(grants: DataFrame, sources: Sources, options: AuditOption
         .join(entry_counts(sources), GROUP_KEY, "left")
         .selectExpr(
             "grantee_key",
+            "grant_count",
             f"""CASE WHEN principal_type = '{GROUP}' THEN concat('group ', ceil(log(4, nvl(entry_count, 0) + 1)))
                      WHEN NOT active THEN concat('inactive ', principal_type)
                      ELSE principal_type END AS standing""",

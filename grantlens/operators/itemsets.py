@@ -14,7 +14,7 @@ def frequent_itemsets(rows: DataFrame, basket: Sequence[str], item: str, min_sup
     """The sets of two or three items that share ``min_support`` baskets, from distinct ``rows``.
 
     The result has the sorted ``items``, their ``support``, and ``largest``, the support of the most
-    frequent of them alone.
+    frequent of them alone. ``rows`` is read several times.
 
     A wide basket would propose combinations by the million, nearly all of them rare. But a frequent
     set must occur outside the ``min_support - 1`` widest baskets of each of its items, so those
@@ -24,7 +24,7 @@ def frequent_itemsets(rows: DataFrame, basket: Sequence[str], item: str, min_sup
     """
     if min_support < 1:
         raise ValueError(f"the minimum support must be positive, got {min_support}")
-    cells = _frequent_cells(checkpoint(rows.selectExpr(*basket, f"{item} AS item")), basket, min_support)
+    cells = _frequent_cells(rows.selectExpr(*basket, f"{item} AS item"), basket, min_support)
     widest = first_rows(cells.frame, ["item"], [F.desc("width"), F.desc("basket_no")], min_support, "place")
     tails = stage(
         widest.groupBy("item").agg(

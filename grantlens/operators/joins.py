@@ -8,7 +8,7 @@ the rows it will emit and salt the heavy ones.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grantlens.operators.staging import Staged, stage
@@ -27,28 +27,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None) -> Staged:
+def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None, copies: str = "1") -> Staged:
     """The keys that fill more than one slice of ``left``, or of its join with ``right``, and how to cut them.
 
-    There is a fixed number of slices, so there cannot be more hot keys than that.
+    There is a fixed number of slices, so there cannot be more hot keys than that. Where ``left`` is
+    already counted, the SQL expression ``copies`` says how many rows each of its rows stands for.
     """
     slices = _SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession)
-    smallest_slice = float(left.sparkSession.conf.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE)))
-    keys = left.selectExpr(*on, "true AS _is_left")
+    smallest_slice = int(left.sparkSession.conf.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE)))
+    keys = left.selectExpr(*on, f"{copies} AS _left", "0 AS _right")
     if right is not None:
-        keys = keys.unionByName(right.selectExpr(*on, "false AS _is_left"))
+        keys = keys.unionByName(right.selectExpr(*on, "0 AS _left", "1 AS _right"))
     weights = keys.groupBy(*on).agg(
-        F.expr("double(count_if(_is_left)) * greatest(count_if(NOT _is_left), 1) AS _output"),
-        F.expr("count_if(_is_left) >= count_if(NOT _is_left) AS _cut_left"),
+        F.expr("double(sum(_left)) * greatest(sum(_right), 1) AS _output"),
+        F.expr("sum(_left) >= sum(_right) AS _cut_left"),
     )
-    slice_rows = weights.selectExpr(f"greatest(sum(_output) / {slices}, {smallest_slice}D)").scalar()
-    cuts = weights.select(*on, "_cut_left", F.ceil(F.col("_output") / slice_rows).alias("_slices"))
-    return stage(cuts.where("_slices > 1"))
+    overall = Observation()
+    sizeable = stage(weights.observe(overall, F.expr("sum(_output) AS output")).where(f"_output > {smallest_slice}"))
+    slice_rows = max(overall.get["output"] / slices, smallest_slice) if sizeable.rows else smallest_slice
+    cuts = sizeable.narrowed(*on, "_cut_left", f"ceil(_output / {slice_rows}D) AS _slices")
+    return stage(cuts.frame.where("_slices > 1")) if cuts.rows else cuts
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], hot: Staged, how: str = "inner"
-) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot: Staged, how: str = "inner") -> DataFrame:
     """Join with the larger side of each hot key cut into slices and the smaller one copied to each.
 
     The salt is a hash of the row, so a retried task sends its rows where the first attempt did.

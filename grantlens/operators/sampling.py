@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlens.operators.staging import checkpoint, stage
+from grantlens.operators.staging import stage
 
 _LOT_BITS = 12
 
@@ -17,9 +17,9 @@ def stratified_sample(
 
     Each row's ticket is a seeded hash of its unique ``key`` and the lowest tickets win. Tickets
     are counted in lots by their leading bits, so losing lots are dropped unsorted and a large
-    stratum is ranked lot by lot.
+    stratum is ranked lot by lot. ``rows`` is read twice.
     """
-    ticketed = checkpoint(rows).selectExpr(
+    ticketed = rows.selectExpr(
         "*", f"xxhash64({int(seed)}, {', '.join(key)}) AS _ticket", f"shiftright(_ticket, {64 - _LOT_BITS}) AS _lot"
     )
     whole = Window.partitionBy(*stratum)

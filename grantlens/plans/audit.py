@@ -19,7 +19,7 @@ from grantlens.model import (
     TABLE_KEY,
     WRITE,
 )
-from grantlens.operators.staging import checkpoint, computed_once, side_by_side
+from grantlens.operators.staging import computed_once, side_by_side
 from grantlens.options import AuditOptions
 from grantlens.plans import access
 from grantlens.plans.bitmaps import ANYTHING, BLOCK_KEY, READABLE, WRITABLE, TableBitmaps, includes, privilege_list
@@ -66,13 +66,12 @@ class Audit:
     @computed_once
     def flat(self) -> GranteeMap:
         """Each grantee with the one user, service principal or group that it names."""
-        grants = self.grants.stacked
-        return GranteeMap(resolve_names(grants, self.sources, self.options), grants)
+        return GranteeMap(resolve_names(self.grants.stacked, self.sources, self.options))
 
     @computed_once
     def expanded(self) -> GranteeMap:
         """Each grantee with the users and service principals that it stands for."""
-        return GranteeMap(self.expand(), self.grants.stacked)
+        return GranteeMap(self.expand(), self.flat)
 
     def expand(self) -> DataFrame:
         """The rows of ``expanded`` before they are checkpointed, for callers that narrow them first."""
@@ -95,8 +94,8 @@ class Audit:
 
     def members_behind(self, grants: DataFrame) -> GranteeMap:
         """Like ``expanded``, for the grantees of other ``grants`` than the audit's own."""
-        resolved = checkpoint(resolve_names(grants, self.sources, self.options))
-        return GranteeMap(expand_groups(resolved, self.membership), grants)
+        flat = GranteeMap(resolve_names(grants, self.sources, self.options))
+        return GranteeMap(expand_groups(flat.frame, self.membership), flat)
 
     def direct_grants(self, level: str | None = None) -> DataFrame:
         """Every grant of one level, or of all, whose grantee resolves; groups stay groups."""
@@ -154,9 +153,13 @@ class Audit:
         words = [f"{READABLE} AS readable", f"{WRITABLE} AS writable"]
         return holdings.selectExpr(*PRINCIPAL_COLUMNS, *BLOCK_KEY, *words).where("readable != 0")
 
-    def effective_access(self) -> DataFrame:
-        """The lean form of ``read_access`` for reports: principal, table and ``can_write``."""
-        readers = self.tables.unfold(self.access_blocks(), "readable")
+    def effective_access(self, rereadable: bool = False) -> DataFrame:
+        """The lean form of ``read_access`` for reports: principal, table and ``can_write``.
+
+        For reports that read it several times, ``rereadable`` checkpoints it while it is still packed.
+        """
+        blocks = checkpoint(self.access_blocks()) if rereadable else self.access_blocks()
+        readers = self.tables.unfold(blocks, "readable")
         return readers.select(*PRINCIPAL_COLUMNS, *TABLE_KEY, includes("writable").alias("can_write"))
 
     def custom_access(self, privilege_sets: Mapping[str, Iterable[str]]) -> DataFrame:

@@ -58,7 +58,7 @@ def _affected_members(before: Audit, after: Audit) -> GranteeMap:
         .where(f"common != {BOTH}")
         .select(*PRINCIPAL_KEY, "names.principal", "names.principal_display_name")
     )
-    return GranteeMap(balanced_join(links.drop("names"), affected, PRINCIPAL_KEY), before.grants.stacked)
+    return GranteeMap(balanced_join(links.drop("names"), affected, PRINCIPAL_KEY), before.flat)
 
 
 def _changed_levels(open_schemas: DataFrame, tables: TableBitmaps, members: GranteeMap) -> DataFrame:

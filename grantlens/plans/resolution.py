@@ -1,5 +1,7 @@
 """From the bare string that a grant names to the principals it stands for."""
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,14 @@ class GranteeMap:
 
     Args:
         resolved: Rows keyed by ``grantee_key``, one or many per key.
-        grants: The rows whose ``grantee`` will be looked up. They are read only if the map is too
-            large to broadcast, to find the grantees that need salting.
+        flat: The map that these rows were derived from, unless they have a ``grant_count`` of their
+            own. If the map is too large to broadcast, those counts say which grantees need salting.
+            Grantees that resolve to nobody multiply nothing, and are left to adaptive execution.
     """
 
-    def __init__(self, resolved: DataFrame, grants: DataFrame) -> None:
+    def __init__(self, resolved: DataFrame, flat: GranteeMap | None = None) -> None:
         self._staged = stage(resolved.withColumnRenamed("grantee_key", "grantee"))
-        self._grants = grants
+        self._counts = (flat or self)._staged.frame
 
     @property
     def frame(self) -> DataFrame:
@@ -42,19 +45,21 @@ class GranteeMap:
 
     @computed_once
     def _hot_grantees(self) -> Staged:
-        return hot_keys(self._grants, ["grantee"], self._staged.frame)
+        return hot_keys(self._counts, ["grantee"], self._staged.frame, copies="grant_count")
 
 
 def resolve_names(grants: DataFrame, sources: Sources, options: AuditOptions) -> DataFrame:
     """One user, service principal or group for each ``grantee`` of ``grants`` that names one.
 
     Kinds are tried in the order of ``PRECEDENCE``; among namesakes the smallest id wins. Besides
-    ``GRANTEE_COLUMNS`` the result has ``group_scope``, the scope where the record was found.
+    ``GRANTEE_COLUMNS`` the result has the grantee's ``grant_count`` and ``group_scope``, the scope
+    where the record was found.
     """
     names = (
         grants.selectExpr("grantee AS grantee_key")
         .where("grantee_key IS NOT NULL")
-        .distinct()
+        .groupBy("grantee_key")
+        .agg(F.expr("count(*) AS grant_count"))
         .withColumn("default_group", default_group("grantee_key", options.workspace_id))
         .join(_first_by_name(sources), "grantee_key", "left")
     )
@@ -65,7 +70,7 @@ def resolve_names(grants: DataFrame, sources: Sources, options: AuditOptions) ->
     else:
         winner = f"IF(default_group IS NULL OR by_name.kind != '{GROUP}', by_name, NULL)"
     return (
-        names.selectExpr("grantee_key", f"{winner} AS winner")
+        names.selectExpr("grantee_key", "grant_count", f"{winner} AS winner")
         .where("winner IS NOT NULL")
         .selectExpr(
             "winner.kind AS principal_type",
@@ -73,6 +78,7 @@ def resolve_names(grants: DataFrame, sources: Sources, options: AuditOptions) ->
             "grantee_key AS principal",
             f"IF(winner.kind = '{GROUP}', grantee_key, winner.display_name) AS principal_display_name",
             "grantee_key",
+            "grant_count",
             f"IF(winner.precedence = {_DEFAULT_GROUP_PRECEDENCE}, '{WORKSPACE}', '{ACCOUNT}') AS group_scope",
         )
     )

@@ -18,13 +18,19 @@ from grantlens.plans.resolution import GranteeMap
 
 def blocked_grants(audit: Audit) -> DataFrame:
     """Table privileges that give no access, and which of the three requirements they lack."""
-    audit.prepare()
-    holdings = audit.tables.held_in_full(audit.expanded, named=True)
-    for level in ("schema", "catalog"):
-        entering = stage(access.entering(audit.grants, audit.expanded, level))
-        holdings = holdings.join(entering.hinted, HOLDING_KEY[level], "left")
+    catalogs, schemas, tables = side_by_side(
+        audit.spark,
+        lambda: stage(access.entering(audit.grants, audit.expanded, "catalog")),
+        lambda: stage(access.entering(audit.grants, audit.expanded, "schema")),
+        lambda: audit.tables,
+    )
+    holdings = (
+        tables.held_in_full(audit.expanded, named=True)
+        .join(schemas.hinted, HOLDING_KEY["schema"], "left")
+        .join(catalogs.hinted, HOLDING_KEY["catalog"], "left")
+    )
     return (
-        audit.tables.unfold(holdings, bitmaps.with_any_of(privileges.READ_OR_MODIFY))
+        tables.unfold(holdings, bitmaps.with_any_of(privileges.READ_OR_MODIFY))
         .select(
             *PRINCIPAL_KEY,
             "principal",
@@ -89,7 +95,7 @@ def orphans(audit: Audit) -> DataFrame:
         )
     )
     return (
-        GranteeMap(standing, owners)
+        GranteeMap(standing, audit.flat)
         .attach(owners, "left")
         .selectExpr(
             "object_level",
@@ -109,7 +115,7 @@ def inactive_access(audit: Audit) -> DataFrame:
     inactive = individuals(audit.sources).where("NOT active")
     members, tables = side_by_side(
         audit.spark,
-        lambda: GranteeMap(audit.expand().join(inactive, PRINCIPAL_KEY, "semi"), audit.grants.stacked),
+        lambda: GranteeMap(audit.expand().join(inactive, PRINCIPAL_KEY, "semi"), audit.flat),
         lambda: audit.tables,
     )
     # A name resolves to a user or service principal before any group, so this is a personal grant.

@@ -163,7 +163,8 @@ def approx_similar_principals(
     spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, threshold: Fraction = Fraction(4, 5)
 ) -> DataFrame:
     """Pairs of principals that can read nearly the same tables. No pair is missed."""
-    return peers.similar_readers(Audit.of_folder(spark, data_dir, options).effective_access(), threshold)
+    effective = Audit.of_folder(spark, data_dir, options).effective_access(rereadable=True)
+    return peers.similar_readers(effective, threshold)
 
 
 def export_owner_reviews(
@@ -178,4 +179,5 @@ def sample_access_for_review(
     spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, seed: int = 42
 ) -> DataFrame:
     """A repeatable sample of read access, stratified by catalog and principal type."""
-    return recertification.draw_sample(Audit.of_folder(spark, data_dir, options).effective_access(), seed)
+    effective = Audit.of_folder(spark, data_dir, options).effective_access(rereadable=True)
+    return recertification.draw_sample(effective, seed)

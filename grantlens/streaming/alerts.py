@@ -63,7 +63,7 @@ def self_grants(changes: DataFrame, sources: Sources, options: AuditOptions, fol
 
     def write(batch: int, rows: DataFrame) -> None:
         rows = checkpoint(rows)
-        resolved = GranteeMap(resolve_names(rows, sources, options), rows).attach(rows)
+        resolved = GranteeMap(resolve_names(rows, sources, options)).attach(rows)
         alerts = (
             resolved.selectExpr("*", "principal_id AS group_id", f"principal_type = '{GROUP}' AS via_group")
             .join(member_names.hinted, [*GROUP_KEY, "actor"], "left")

@@ -26,7 +26,7 @@ def direct_grants(table_privileges: DataFrame, sources: Sources, options: AuditO
 
     def write(batch: int, rows: DataFrame) -> None:
         audited = Grants(sources, options).in_scope(rows)
-        names = GranteeMap(resolve_names(audited, sources, options), audited)
+        names = GranteeMap(resolve_names(audited, sources, options))
         resolved = names.attach(audited).withColumn("grantee_key", F.col("grantee"))
         side_by_side(
             spark,

@@ -10,7 +10,7 @@ from grantlens.plans.resolution import GranteeMap
 from tests.support import as_if_large, frame, rows_of
 
 PRIVILEGES = ["SELECT", "MODIFY", "OWNER", "MANAGE", "APPLY_TAG", "ALL_PRIVILEGES", "select", "A", "", None]
-MEMBERS = [(f"g{group}", "user", str(user)) for group in range(8) for user in range(group, group + 3)]
+MEMBERS = [(f"g{group}", "user", str(user), 900) for group in range(8) for user in range(group, group + 3)]
 
 
 @pytest.fixture(scope="module")
@@ -26,12 +26,12 @@ def grants():
 def test_round_trip(spark, grants, cut_hot_keys):
     expected = defaultdict(set)
     for grantee, _, schema, table, privilege in grants:
-        for group, _, user in MEMBERS:
+        for group, _, user, _ in MEMBERS:
             if group == grantee:
                 expected[user, schema, table] |= {privilege} - {None}
     session = as_if_large(spark) if cut_hot_keys else spark
     rows = frame(session, "grantee catalog_name schema_name table_name privilege_type", grants)
-    members = GranteeMap(frame(session, "grantee_key principal_type principal_id", MEMBERS), rows)
+    members = GranteeMap(frame(session, "grantee_key principal_type principal_id grant_count", MEMBERS))
 
     tables = TableBitmaps(rows)
     held = tables.held_in_full(members)
