@@ -14,8 +14,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "8g",
-        # On tiny tables the optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # On tiny tables, most of the time goes to what Spark does for every job, whatever its size.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
