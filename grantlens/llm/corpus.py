@@ -13,6 +13,10 @@ KEY = ["doc", "variant"]
 KEY_SCHEMA = "doc long, variant long"
 NO_ID = 2**63 - 1
 
+# A half-open stretch of a document, in words, lines or bytes.
+SPAN_COLUMNS = [*KEY, "start", "end"]
+SPAN_SCHEMA = f"{KEY_SCHEMA}, start long, end long"
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
@@ -60,6 +64,40 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def union_of_spans(spans: Column) -> Column:
+    """An array of half-open ``start``, ``end`` spans, merged into sorted ones that neither overlap nor touch."""
+
+    def merged(edges: Column) -> Column:
+        # With starts and ends sorted apart, there is a gap wherever a start lies beyond the end before it.
+        starts, ends = edges["starts"], edges["ends"]
+        return F.zip_with(
+            F.filter(starts, lambda start, i: F.coalesce(start > F.get(ends, i - 1), F.lit(True))),
+            F.filter(ends, lambda end, i: F.coalesce(F.get(starts, i + 1) > end, F.lit(True))),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        )
+
+    edges = F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends"))
+    return let(edges, merged)
+
+
+def spans_per_document(spans: DataFrame) -> DataFrame:
+    """Rows of ``SPAN_COLUMNS`` gathered into ``KEY`` and the union of its ``spans``."""
+    gathered = spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return gathered.withColumn("spans", union_of_spans(F.col("spans")))
+
+
+def gaps_between(spans: Column, size: Column) -> Column:
+    """The non-empty stretches of 0 to ``size`` that sorted, disjoint ``spans`` leave uncovered."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.concat(spans["start"], F.array(size))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return F.filter(gaps, lambda gap: gap["start"] < gap["end"])
+
+
+def covered_by(spans: Column) -> Column:
+    """The total length of an array of disjoint spans."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def unused_prefix(docs: DataFrame) -> str:
     """A prefix for working columns that no column of ``docs`` begins with."""
     prefix = "_work_"

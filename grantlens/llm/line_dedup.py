@@ -10,7 +10,16 @@ Occurrences are compared with the first of their kind, never in pairs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.corpus import KEY, key_columns, let, whole_text, with_facts
+from grantlens.llm.corpus import (
+    KEY,
+    covered_by,
+    gaps_between,
+    key_columns,
+    let,
+    spans_per_document,
+    whole_text,
+    with_facts,
+)
 from grantlens.operators.joins import balanced_join
 from grantlens.operators.staging import checkpoint, stage
 
@@ -88,29 +97,17 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     Null ids come last. Rows with one id tie, so a repeated row does not delete its twin. An empty table
     gives no rows, and input columns named like the two counts are replaced.
     """
-    deletions = (
-        repeated_stretches(docs, min_lines, gram_lines)
-        .groupBy(KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("stretches"))
-    )
 
-    def rewritten(stretches: Column) -> Column:
+    def rewritten(spans: Column) -> Column:
         def result(lines: Column) -> Column:
-            def gap_before(i: Column) -> Column:
-                start = F.coalesce(F.get(stretches, i - 1)["end"], F.lit(0))
-                end = F.coalesce(F.get(stretches, i)["start"], F.size(lines))
-                return F.when(start < end, F.transform(F.sequence(start, end - 1), lambda number: lines[number]))
-
-            def record(kept: Column) -> Column:
-                return F.struct(
-                    F.coalesce(F.array_join(kept, "\n"), F.col("text")).alias("text"),
-                    F.when(whole_text() == "", 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-                    F.coalesce(F.size(lines) - F.array_size(kept), F.lit(0)).cast("long").alias("n_removed"),
-                )
-
-            gaps = F.transform(F.sequence(F.lit(0), F.array_size(stretches)), gap_before)
-            return let(F.flatten(F.array_compact(gaps)), record)
+            numbers = F.flatten(F.transform(gaps_between(spans, F.size(lines)), lambda gap: F.sequence(gap.start, gap.end - 1)))
+            kept = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+            return F.struct(
+                F.when(spans.isNull(), F.col("text")).otherwise(kept).alias("text"),
+                F.when(whole_text() == "", 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+                F.coalesce(covered_by(spans), F.lit(0)).alias("n_removed"),
+            )
 
         return let(F.split(whole_text(), "\n"), result)
 
-    return with_facts(docs, deletions, rewritten)
+    return with_facts(docs, spans_per_document(repeated_stretches(docs, min_lines, gram_lines)), rewritten)

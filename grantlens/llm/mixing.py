@@ -105,24 +105,23 @@ def rake(
     )
     budget = token_share * counted.metrics["tokens"]
     partitions = max(math.ceil(counted.size / _BYTES_PER_PARTITION), 1)
-    cells, miss = counted.frame.coalesce(partitions), math.inf if budget else 0.0
+    cells, miss = counted, math.inf if budget else 0.0
     for _ in range(max_sweeps if budget else 0):
         former, misses = miss, []
         for position, marginal in enumerate(marginals):
-            cells, off = _fit_marginal(cells, position, marginal, budget)
-            cells = cells.coalesce(partitions)
-            misses.append(off)
-        miss = max(misses)
+            cells = _fit_marginal(cells.frame.coalesce(partitions), position, marginal, budget)
+            misses.append(cells.metrics["off"] / budget)
+        cells, miss = cells.remeasured(), max(misses)
         if miss <= tolerance or abs(former - miss) <= tolerance / 10:
             break
     if miss > 10 * tolerance:
         _LOG.warning("the corpus cannot meet the target weights: %.1f%% of the token budget is off", 100 * miss)
-    raked = cells.select("values", "tokens", F.least("weight", F.lit(1.0)).alias("probability"))
-    return Mixture(replace(counted, frame=raked), miss)
+    raked = cells.frame.select("values", "tokens", F.least("weight", F.lit(1.0)).alias("probability"))
+    return Mixture(replace(cells, frame=raked), miss)
 
 
-def _fit_marginal(cells: DataFrame, position: int, marginal: Marginal, budget: float) -> tuple[DataFrame, float]:
-    """Scale the weights to the targets of one marginal, and say by what share of the budget they were off."""
+def _fit_marginal(cells: DataFrame, position: int, marginal: Marginal, budget: float) -> Staged:
+    """Scale the weights to the targets of one marginal. The metric ``off`` is the number of tokens that this moves."""
     # As a one-element array, a null value is a join key like any other.
     cells = cells.withColumn("value", F.slice("values", position + 1, 1))
     totals = stage(
@@ -140,8 +139,7 @@ def _fit_marginal(cells: DataFrame, position: int, marginal: Marginal, budget: f
         F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)).alias("weight"),
         (F.col("tokens") * F.least("weight", F.lit(1.0)) * F.abs(factor - 1)).alias("off"),
     )
-    staged = stage(scaled, off=F.sum("off"))
-    return staged.frame.drop("off"), staged.metrics["off"] / budget
+    return stage(scaled, off=F.sum("off"))
 
 
 def mix(

@@ -6,17 +6,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.llm.corpus import read_table, text_bytes
+from grantlens.llm.decontamination import find_contamination
 from grantlens.llm.line_dedup import delete_repeated_lines
 from grantlens.llm.mixing import default_marginals, mix
 from grantlens.llm.personal_data import RECOGNIZERS, find_personal_data
 from grantlens.llm.quality_classifier import score_quality
 from grantlens.llm.quality_rules import assess
 from grantlens.llm.simhash import near_duplicate_groups
+from grantlens.llm.substring_dedup import remove_repeated_passages
+from grantlens.llm.suffix_dedup import remove_repeated_strings
 from grantlens.llm.token_counts import count_tokens
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document quotes the benchmark, which items it quotes, and its longest quotation."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.coalesce("longest.n_words", F.lit(0)).alias("longest_match"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat 13 words of an earlier one, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of entering a balanced mix of half the tokens, and whether it does."""
     mixed = mix(read_table(spark, data_dir, "documents"), default_marginals())
@@ -69,6 +93,17 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in 400 bytes that occur twice, and a digest of the rest."""
+    return remove_repeated_strings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned from the labels outside a held-out third."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
