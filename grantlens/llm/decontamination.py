@@ -142,10 +142,11 @@ def _longest_hits(shard: _Shard, matched: np.ndarray, source: np.ndarray, items:
     locations = np.flatnonzero(matched)
     rows = shard.row_of(locations)
     leaders = np.lexsort((-matched[locations], rows))[run_starts(rows)]
-    best = shard.bounds[:-1].copy()
-    best[rows[leaders]] = locations[leaders]
-    fields = [matched[best], best - shard.bounds[:-1], items.ids.take(items.item[source[best]]), items.offset[source[best]]]
-    return pa.StructArray.from_arrays(fields, ["n_words", "start", "item_id", "item_start"], mask=pa.array(matched[best] == 0))
+    best, rows = locations[leaders], rows[leaders]
+    quoted = source[best]
+    fields = [matched[best], best - shard.bounds[rows], items.ids.take(items.item[quoted]), items.offset[quoted]]
+    hits = pa.StructArray.from_arrays(fields, ["n_words", "start", "item_id", "item_start"])
+    return hits.take(pc.index_in(np.arange(len(shard.n_words)), pa.array(rows)))
 
 
 def _longest_of_partition(batches: Iterable[pa.RecordBatch], items: _Items) -> Iterator[pa.RecordBatch]:

@@ -25,12 +25,11 @@ MAX_REPEAT_PERCENT = 50
 # The model is fitted on the counts of vote patterns, of which n rules have at most 3^n.
 MAX_RULES = 12
 
-# What is assumed before any vote is seen, and how many documents that assumption is worth. It ties the
-# class "good" to the good votes, and keeps a corpus without bad documents from being split in two.
+# What is assumed before any vote is seen, and how many documents that assumption is worth: a good document
+# passes nearly every rule, a bad one about half of them. This also tells the two classes apart.
 _PRIOR_GOOD_SHARE = 0.8
-_PRIOR_VOTES = {GOOD: {GOOD: 0.85, ABSTAIN: 0.14, BAD: 0.01}, BAD: {GOOD: 0.40, ABSTAIN: 0.15, BAD: 0.45}}
+_PRIOR_ACCURACY = {GOOD: 0.98, BAD: 0.5}
 _PRIOR_DOCUMENTS = 20
-_PRIOR_SHARE_OF_CORPUS = 0.02
 
 _TOLERANCE = 1e-7
 
@@ -131,15 +130,18 @@ def _repeated_words(words: Column) -> Column:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents and, as ``chances[truth][rule][vote]``, how each rule votes on either class."""
+    """The share of good documents and, as ``accuracy[truth][rule]``, how often a vote on either class is right.
+
+    An abstention is no evidence, so a corpus without bad documents is not split by where the rules are unsure.
+    """
 
     good_share: float
-    chances: Mapping[int, Sequence[Mapping[int, float]]]
+    accuracy: Mapping[int, Sequence[float]]
 
     @classmethod
     def fit(cls, patterns: Mapping[tuple[int, ...], int], n_rules: int, max_steps: int = 500) -> LabelModel:
         """Run expectation-maximisation on the number of documents with each pattern of votes."""
-        model = cls(_PRIOR_GOOD_SHARE, {truth: [votes] * n_rules for truth, votes in _PRIOR_VOTES.items()})
+        model = cls(_PRIOR_GOOD_SHARE, {truth: [prior] * n_rules for truth, prior in _PRIOR_ACCURACY.items()})
         beliefs = {votes: model.posterior(votes) for votes in sorted(patterns)}
         for _ in range(max_steps):
             model = cls._most_likely(patterns, beliefs, n_rules)
@@ -150,26 +152,28 @@ class LabelModel:
 
     @classmethod
     def _most_likely(cls, patterns: Mapping[tuple, int], beliefs: Mapping[tuple, float], n_rules: int) -> LabelModel:
-        prior = _PRIOR_DOCUMENTS + _PRIOR_SHARE_OF_CORPUS * sum(patterns.values())
-        sizes, chances = {}, {}
-        for truth, assumed in _PRIOR_VOTES.items():
-            weights = {votes: patterns[votes] * (p if truth == GOOD else 1 - p) for votes, p in beliefs.items()}
-            tallies = [{vote: prior * chance for vote, chance in assumed.items()} for _ in range(n_rules)]
-            for votes, weight in weights.items():
-                for tally, vote in zip(tallies, votes):
-                    tally[vote] += weight
-            sizes[truth] = sum(weights.values())
-            chances[truth] = [{vote: n / (sizes[truth] + prior) for vote, n in tally.items()} for tally in tallies]
-        return cls((sizes[GOOD] + prior * _PRIOR_GOOD_SHARE) / (sum(sizes.values()) + prior), chances)
+        def estimate(hits: float, trials: float, prior: float) -> float:
+            return (hits + _PRIOR_DOCUMENTS * prior) / (trials + _PRIOR_DOCUMENTS)
+
+        good = {votes: patterns[votes] * belief for votes, belief in beliefs.items()}
+        expected = {GOOD: good, BAD: {votes: patterns[votes] - count for votes, count in good.items()}}
+        accuracy = {
+            truth: [
+                estimate(
+                    sum(count for votes, count in counts.items() if votes[rule] == truth),
+                    sum(count for votes, count in counts.items() if votes[rule] != ABSTAIN),
+                    _PRIOR_ACCURACY[truth],
+                )
+                for rule in range(n_rules)
+            ]
+            for truth, counts in expected.items()
+        }
+        return cls(estimate(sum(good.values()), sum(patterns.values()), _PRIOR_GOOD_SHARE), accuracy)
 
     def accuracies(self) -> list[float]:
-        """For each rule, the estimated share of its votes that are right."""
-        shares = {GOOD: self.good_share, BAD: 1 - self.good_share}
-        return [
-            sum(share * self.chances[truth][rule][truth] for truth, share in shares.items())
-            / sum(share * (1 - self.chances[truth][rule][ABSTAIN]) for truth, share in shares.items())
-            for rule in range(len(self.chances[GOOD]))
-        ]
+        """For each rule, the estimated share of all its votes that are right."""
+        pairs = zip(self.accuracy[GOOD], self.accuracy[BAD])
+        return [self.good_share * on_good + (1 - self.good_share) * on_bad for on_good, on_bad in pairs]
 
     def posterior(self, votes: Sequence[int]) -> float:
         """The probability that a document with these votes is good."""
@@ -187,7 +191,9 @@ class LabelModel:
         return math.log(self.good_share / (1 - self.good_share))
 
     def _evidence(self, rule: int, vote: int) -> float:
-        return math.log(self.chances[GOOD][rule][vote] / self.chances[BAD][rule][vote])
+        if vote == ABSTAIN:
+            return 0.0
+        return vote * math.log(self.accuracy[vote][rule] / (1 - self.accuracy[-vote][rule]))
 
 
 @dataclass(frozen=True)

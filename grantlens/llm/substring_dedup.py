@@ -178,7 +178,7 @@ class _Bucket:
 
         if not final:
             kept = np.unique(kmer[~later])
-            self._parts.append(_unpack(_pack(numbers[:, kept], slices(data, edges[kept], edges[kept + 1]))))
+            self._parts.append(_unpack(_pack(numbers[:-1, kept], slices(data, edges[kept], edges[kept + 1]))))
             self._size = sum(part.nbytes for part in self._parts[0])
             self._limit = max(self._limit, 2 * self._size)
 

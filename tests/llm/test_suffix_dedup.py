@@ -57,7 +57,7 @@ def test_odd_rows_and_clashing_columns(spark):
 
 @pytest.mark.parametrize(("length", "shard_bytes", "skew_sample"), [(26, 1 << 20, 0.0), (26, 900, 1.0), (50, 2000, 1.0)])
 def test_colliding_texts_however_they_are_sharded(spark, length, shard_bytes, skew_sample):
-    rows = colliding_rows(length, ["aaaaaaa", "abéab", "ba" * 4], count=50, longest=25)
+    rows = colliding_rows(length, ["aaaaaaa", "abéab", "ba" * 4] * 4 + ["b", "c"], count=50, longest=25)
     result = remove_repeated_strings(frame(spark, rows), length, shard_bytes, skew_sample).collect()
     expected = list(brute_force.without_repeated_strings(rows, length))
     assert any(spans and kept for _, spans, kept in expected)
