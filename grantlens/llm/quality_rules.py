@@ -183,7 +183,7 @@ class LabelModel:
     def posterior_column(self, votes: Column) -> Column:
         """``posterior`` of a column of vote arrays."""
         odds = F.lit(self._prior_odds())
-        for rule in range(len(self.chances[GOOD])):
+        for rule in range(len(self.accuracy[GOOD])):
             odds += F.lit([self._evidence(rule, vote) for vote in (BAD, ABSTAIN, GOOD)])[votes[rule] - BAD]
         return 1 / (1 + F.exp(-odds))
 
