@@ -2,6 +2,7 @@
 
 from grantlens.options import AuditOptions
 from grantlens.plans.audit import Audit
+from grantlens.plans.resolution import SuppliedMaps
 from grantlens.sources import Sources
 
-__all__ = ["Audit", "AuditOptions", "Sources"]
+__all__ = ["Audit", "AuditOptions", "Sources", "SuppliedMaps"]

@@ -1,5 +1,7 @@
 """What can be told from the spelling of a grantee or of a group entry."""
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +36,21 @@ def member_type(member_ref: str) -> Column:
     return F.expr(f"CASE {branches} END")
 
 
+def sql_text(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def sql_name(identifier: str) -> str:
+    """``identifier`` as a quoted SQL name."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def is_one_of(column: str, names: Sequence[str]) -> Column:
+    """``isin`` as one expression, which spares a call to the JVM for every name."""
+    return F.expr(f"{column} IN ({', '.join(map(sql_text, names))})" if names else "false")
+
+
 def fold(name: Column | str) -> Column:
     """A name without outer spaces, in Unicode form NFC and in lower case.
 

@@ -16,8 +16,12 @@ def entry_counts(sources: Sources) -> DataFrame:
     return sources["dir_group_members"].groupBy(*GROUP_KEY).agg(F.expr("count(*) AS entry_count"))
 
 
-def truncated(sources: Sources, member_limit: int) -> DataFrame:
+def truncated(sources: Sources, member_limit: int | None) -> DataFrame:
     """The groups with more than ``member_limit`` entries, and where the audit stops reading them."""
+    if member_limit is None:
+        texts, numbers = [*GROUP_KEY, "display_name"], ["entry_count", "dropped_count", "first_dropped_ordinal"]
+        columns = [*(f"{name} string" for name in texts), *(f"{name} bigint" for name in numbers)]
+        return sources.spark.createDataFrame([], ", ".join(columns)).limit(0)
     return (
         sources["dir_groups"]
         .withColumnRenamed("id", "group_id")

@@ -7,9 +7,9 @@ from grantlens.groups.entries import entry_counts
 from grantlens.model import ACCOUNT, GROUP_KEY, PRINCIPAL_KEY
 from grantlens.operators.graph import connected_components, strong_components
 from grantlens.operators.joins import balanced_join
-from grantlens.operators.staging import side_by_side, stage
+from grantlens.operators.staging import checkpoint, stage
 from grantlens.plans.audit import Audit
-from grantlens.plans.membership import Membership, account_groups
+from grantlens.plans.membership import Membership, account_groups, trace
 from grantlens.plans.resolution import granted_groups
 from grantlens.sources import Sources
 
@@ -17,7 +17,7 @@ from grantlens.sources import Sources
 def all_members(sources: Sources) -> DataFrame:
     """Every group with all its users and service principals, and the smallest ``depth`` of each."""
     groups = sources["dir_groups"].selectExpr("group_scope", "id AS group_id")
-    members = Membership(sources).prepare().members_of(groups)
+    members = Membership(sources).members_of(groups)
     return members.groupBy(*GROUP_KEY, *PRINCIPAL_KEY, "principal").agg(F.expr("min(depth) AS depth"))
 
 
@@ -39,13 +39,10 @@ def families(sources: Sources) -> DataFrame:
 
 def paths(audit: Audit) -> DataFrame:
     """The shortest chain of groups from each granted group down to each principal it stands for."""
-    flat, closure, direct_members = side_by_side(
-        audit.spark,
-        lambda: audit.flat,
-        lambda: audit.membership.trace(with_path=True),
-        lambda: audit.membership.direct_members,
-    )
-    granted = granted_groups(flat.frame).selectExpr("*", "array(group_id) AS group_path")
+    membership, granted = audit.membership, granted_groups(audit.flat.frame)
+    in_reach = membership.groups_below(granted).select(*GROUP_KEY).distinct()
+    closure = trace(checkpoint(membership.nesting().join(in_reach, GROUP_KEY, "semi")), with_path=True)
+    granted = granted.selectExpr("*", "array(group_id) AS group_path")
     nested = granted.join(closure.hinted, GROUP_KEY).selectExpr(
         "grantee_key",
         f"'{ACCOUNT}' AS group_scope",
@@ -53,7 +50,7 @@ def paths(audit: Audit) -> DataFrame:
         "concat(group_path, path) AS group_path",
     )
     return (
-        balanced_join(granted.unionByName(nested), direct_members, GROUP_KEY)
+        balanced_join(granted.unionByName(nested), membership.direct_members, GROUP_KEY)
         .groupBy("grantee_key", *PRINCIPAL_KEY)
         .agg(F.expr("min(struct(size(group_path) AS depth, group_path)) AS best"))
         .select("grantee_key", *PRINCIPAL_KEY, "best.group_path", "best.depth")
@@ -62,15 +59,11 @@ def paths(audit: Audit) -> DataFrame:
 
 def unused(audit: Audit) -> DataFrame:
     """The account groups that are neither granted anything nor nested, at any depth, in one that is."""
-    flat, closure = side_by_side(audit.spark, lambda: audit.flat, lambda: Membership(audit.sources).closure)
-    granted = granted_groups(flat.frame).select(*GROUP_KEY)
-    nested = closure.frame.join(granted, GROUP_KEY, "semi").selectExpr(
-        f"'{ACCOUNT}' AS group_scope", "nested_group_id AS group_id"
-    )
+    in_reach = Membership(audit.sources).groups_below(granted_groups(audit.flat.frame))
     return (
         account_groups(audit.sources)
         .withColumnRenamed("id", "group_id")
-        .join(granted.unionByName(nested).distinct(), GROUP_KEY, "anti")
+        .join(in_reach.select(*GROUP_KEY).distinct(), GROUP_KEY, "anti")
         .join(entry_counts(audit.sources), GROUP_KEY, "left")
         .selectExpr("group_id", "display_name", "coalesce(entry_count, 0) AS entry_count")
     )

@@ -30,4 +30,4 @@ def held_together(sources: Sources, min_support: int) -> DataFrame:
 
 def _members(sources: Sources) -> DataFrame:
     groups = account_groups(sources).selectExpr("group_scope", "id AS group_id")
-    return checkpoint(Membership(sources).prepare().members_of(groups).select("group_id", *PRINCIPAL_KEY).distinct())
+    return checkpoint(Membership(sources).members_of(groups).select("group_id", *PRINCIPAL_KEY).distinct())

@@ -1,4 +1,4 @@
-"""Ready-made queries on groups, over a folder of source tables."""
+"""Ready-made queries on groups."""
 
 from fractions import Fraction
 
@@ -8,54 +8,54 @@ from grantlens.groups import entries, nesting, overlap
 from grantlens.options import DEFAULT_MEMBER_LIMIT, EXAMPLE_OPTIONS, AuditOptions
 from grantlens.plans.audit import Audit
 from grantlens.plans.membership import Membership
-from grantlens.sources import Sources
+from grantlens.sources import Data, Sources
 
 
-def resolve_group_entries(spark: SparkSession, data_dir: str, member_limit: int = DEFAULT_MEMBER_LIMIT) -> DataFrame:
+def resolve_group_entries(spark: SparkSession, data: Data, member_limit: int = DEFAULT_MEMBER_LIMIT) -> DataFrame:
     """Every direct member looked up by kind and id, showing which entries an audit skips and why."""
-    return entries.statuses(Sources.from_folder(spark, data_dir), member_limit)
+    return entries.statuses(Sources.of(spark, data), member_limit)
 
 
-def truncated_groups(spark: SparkSession, data_dir: str, member_limit: int = DEFAULT_MEMBER_LIMIT) -> DataFrame:
+def truncated_groups(spark: SparkSession, data: Data, member_limit: int = DEFAULT_MEMBER_LIMIT) -> DataFrame:
     """The groups whose member lists exceed the limit."""
-    return entries.truncated(Sources.from_folder(spark, data_dir), member_limit)
+    return entries.truncated(Sources.of(spark, data), member_limit)
 
 
-def expand_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def expand_all_groups(spark: SparkSession, data: Data) -> DataFrame:
     """The full effective membership of every group."""
-    return nesting.all_members(Sources.from_folder(spark, data_dir))
+    return nesting.all_members(Sources.of(spark, data))
 
 
-def group_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_closure(spark: SparkSession, data: Data) -> DataFrame:
     """Every group nested in every other, with the shortest distance."""
-    return Membership(Sources.from_folder(spark, data_dir)).closure.frame
+    return Membership(Sources.of(spark, data)).closure.frame
 
 
-def membership_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def membership_cycles(spark: SparkSession, data: Data) -> DataFrame:
     """The groups that contain themselves, and which of them are tangled together."""
-    return nesting.cycles(Sources.from_folder(spark, data_dir))
+    return nesting.cycles(Sources.of(spark, data))
 
 
-def group_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_families(spark: SparkSession, data: Data) -> DataFrame:
     """Account groups split into families that nesting links, which can be migrated one at a time."""
-    return nesting.families(Sources.from_folder(spark, data_dir))
+    return nesting.families(Sources.of(spark, data))
 
 
-def membership_paths(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def membership_paths(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """The shortest chain of groups through which each principal gets a granted group's privileges."""
-    return nesting.paths(Audit.of_folder(spark, data_dir, options))
+    return nesting.paths(Audit(Sources.of(spark, data), options))
 
 
-def unused_groups(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def unused_groups(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """The account groups through which no audited privilege flows."""
-    return nesting.unused(Audit.of_folder(spark, data_dir, options))
+    return nesting.unused(Audit(Sources.of(spark, data), options))
 
 
-def similar_groups(spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+def similar_groups(spark: SparkSession, data: Data, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """Pairs of account groups with nearly the same effective members."""
-    return overlap.similar(Sources.from_folder(spark, data_dir), threshold)
+    return overlap.similar(Sources.of(spark, data), threshold)
 
 
-def frequent_group_sets(spark: SparkSession, data_dir: str, min_support: int = 10) -> DataFrame:
+def frequent_group_sets(spark: SparkSession, data: Data, min_support: int = 10) -> DataFrame:
     """Pairs and triples of groups that many principals hold together."""
-    return overlap.held_together(Sources.from_folder(spark, data_dir), min_support)
+    return overlap.held_together(Sources.of(spark, data), min_support)

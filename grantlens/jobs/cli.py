@@ -17,16 +17,22 @@ from grantlens.registry import all_queries
 from grantlens.session import get_session
 from grantlens.sinks import SchemaDestination
 from grantlens.sources import Sources
+from grantlens.sources.schemas import CATALOG_TABLES
 from grantlens.sources.tables import DEFAULT_INFORMATION_SCHEMA
+from grantlens.sources.validation import validate
 
 log = logging.getLogger(__name__)
 
 ALL_CATALOGS = "*"
+VALIDATION_TABLE = "grant_source_counts"
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Arguments are checked before a session starts or anything is written."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "query" and "data_dir" in _parameters(arguments.name) and not arguments.source_folder:
+        parser.error(f"{arguments.name} reads files, and needs --source-folder")
     if spark is None:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger("grantlens").setLevel(logging.INFO)
@@ -34,12 +40,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments.run(spark, arguments)
 
 
+def result_table(query: str) -> str:
+    """The table in which the ``query`` command leaves a result."""
+    return f"{query}_result"
+
+
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     catalogs = arguments.audit_catalogs
     destination = _destination(spark, arguments)
     log.info("auditing %s into %s", "all catalogs" if catalogs is None else catalogs, destination)
     options = dataclasses.replace(_options(arguments), catalogs=catalogs)
-    refresh(Audit(_sources(spark, arguments), options), destination, arguments.mode)
+    refresh(Audit(_sources(spark, arguments), options), destination, arguments.mode, arguments.run_id)
 
 
 def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -54,15 +65,32 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    sources = _sources(spark, arguments)
+    sources.verify(CATALOG_TABLES if arguments.validate else [])
     query, destination = all_queries()[arguments.name], _destination(spark, arguments)
-    offered = {"options": _options(arguments), "destination": destination, "folder": arguments.folder}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    destination.write(f"{arguments.name}_result", query(spark, arguments.source_folder, **accepted))
+    offered = {
+        "data": sources,
+        "data_dir": arguments.source_folder,
+        "options": _options(arguments),
+        "destination": destination,
+        "folder": arguments.folder,
+    }
+    result = query(spark, **{name: value for name, value in offered.items() if name in _parameters(arguments.name)})
+    if arguments.validate:
+        for counts in destination.write(VALIDATION_TABLE, validate(sources, destination)).collect():
+            log.info("validated %s", counts.asDict())
+    destination.write(result_table(arguments.name), result)
+
+
+def _parameters(query: str) -> list[str]:
+    return list(inspect.signature(all_queries()[query]).parameters)
 
 
 def _sources(spark: SparkSession, arguments: argparse.Namespace) -> Sources:
     if arguments.source_folder:
         return Sources.from_folder(spark, arguments.source_folder)
+    if arguments.source_schema:
+        return Sources.from_catalog(spark, arguments.source_schema, arguments.source_schema)
     return Sources.from_catalog(spark, arguments.directory_schema, arguments.information_schema)
 
 
@@ -92,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     place = source.add_mutually_exclusive_group(required=True)
     place.add_argument("--source-folder", help="folder with all source tables as Parquet")
+    place.add_argument("--source-schema", help="schema with all source tables, as tables or views")
     place.add_argument("--directory-schema", help="schema with the directory tables")
     source.add_argument(
         "--information-schema", default=DEFAULT_INFORMATION_SCHEMA, help="goes with --directory-schema"
@@ -114,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         "--audit-catalogs", required=True, type=_catalog_list, help=f"names between commas, or {ALL_CATALOGS} for all"
     )
     command.add_argument("--mode", choices=["overwrite", "append"], default="overwrite")
+    command.add_argument("--run-id", help="an append that is repeated under one id adds its rows once")
     command.set_defaults(run=_refresh)
 
     command = commands.add_parser("dashboard", parents=[output], help="recompute the dashboard's datasets")
@@ -122,9 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("ingest", parents=[output, source], help="make directory tables from raw pages")
     command.set_defaults(run=_ingest)
 
-    command = commands.add_parser("query", parents=[output, rules], help="run a query and write <name>_result")
+    command = commands.add_parser("query", parents=[output, source, rules], help="run a query and write <name>_result")
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    command.add_argument("--source-folder", required=True, help="folder with the source tables as Parquet")
+    command.add_argument("--validate", action="store_true", help="also count and write the offending source rows")
     command.add_argument("--folder", help="for the exports, checkpoints and running tables of some queries")
     command.set_defaults(run=_query)
     return parser

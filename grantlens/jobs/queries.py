@@ -1,13 +1,15 @@
-"""Ready-made runs of the jobs that write audit tables, over a folder of source tables.
+"""Ready-made runs of the jobs that write audit tables.
 
 Without a ``destination`` they write to a new schema in the shared folder.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlens.changes import log as change_log
 from grantlens.directory.ingest import with_listed_directory
 from grantlens.jobs import cli, refresh
 from grantlens.jobs.dashboard import refresh_datasets
@@ -15,82 +17,85 @@ from grantlens.model import READ_TABLE_NAME, WRITE_TABLE_NAME
 from grantlens.operators.staging import checkpoint, side_by_side
 from grantlens.options import EXAMPLE_OPTIONS, AuditOptions
 from grantlens.plans.audit import Audit
-from grantlens.reports.grantees import skipped_default_groups
+from grantlens.plans.resolution import SuppliedMaps
+from grantlens.reports.grantees import corrected_maps, skipped_default_groups
 from grantlens.session import new_folder
 from grantlens.sinks import Destination, SchemaDestination
 from grantlens.sinks.destinations import SESSION_CATALOG, or_unnamed, unused_schema_name
-from grantlens.sources import Sources
+from grantlens.sources import Data, Sources
+from grantlens.sources.schemas import CATALOG_TABLES, DIRECTORY_TABLES
+from grantlens.sources.tables import name_in_catalog
 
 
 def direct_catalog_privileges(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
 ) -> DataFrame:
     """Write who is named on each catalog, with the principal behind the name."""
-    audit = Audit.of_folder(spark, data_dir, options, ["catalog"])
-    return refresh.write_direct_table(audit, "catalog", or_unnamed(destination, spark))
+    audit = Audit(Sources.of(spark, data), options, ["catalog"])
+    return refresh.write_direct_table(audit, "catalog", refresh.Run(or_unnamed(destination, spark)))
 
 
 def direct_schema_privileges(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
 ) -> DataFrame:
     """Write who is named on each schema, with the principal behind the name."""
-    audit = Audit.of_folder(spark, data_dir, options, ["schema"])
-    return refresh.write_direct_table(audit, "schema", or_unnamed(destination, spark))
+    audit = Audit(Sources.of(spark, data), options, ["schema"])
+    return refresh.write_direct_table(audit, "schema", refresh.Run(or_unnamed(destination, spark)))
 
 
 def direct_table_privileges(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
 ) -> DataFrame:
     """Write who is named on each table, with the principal behind the name."""
-    audit = Audit.of_folder(spark, data_dir, options, ["table"])
-    return refresh.write_direct_table(audit, "table", or_unnamed(destination, spark))
+    audit = Audit(Sources.of(spark, data), options, ["table"])
+    return refresh.write_direct_table(audit, "table", refresh.Run(or_unnamed(destination, spark)))
 
 
 def table_read_access(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
 ) -> DataFrame:
     """Write which users and service principals can really read each table."""
-    audit = Audit.of_folder(spark, data_dir, options)
+    audit = Audit(Sources.of(spark, data), options)
     return or_unnamed(destination, spark).write(READ_TABLE_NAME, audit.read_access())
 
 
 def table_write_access(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
 ) -> DataFrame:
     """Write which users and service principals can really write each table."""
-    audit = Audit.of_folder(spark, data_dir, options)
+    audit = Audit(Sources.of(spark, data), options)
     return or_unnamed(destination, spark).write(WRITE_TABLE_NAME, audit.write_access())
 
 
 def access_without_workspace_lookup(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
 ) -> DataFrame:
     """Read and write access for an auditor who may not see workspace groups; records those skipped."""
-    audit = Audit.of_folder(spark, data_dir, replace(options, lookup_workspace_groups=False))
+    audit = Audit(Sources.of(spark, data), replace(options, lookup_workspace_groups=False))
     destination = or_unnamed(destination, spark)
     access, _ = side_by_side(
         spark,
         audit.read_and_write_access,
-        lambda: refresh.warn_of("skipped_default_groups", skipped_default_groups(audit), destination),
+        lambda: refresh.Run(destination).warn_of("skipped_default_groups", skipped_default_groups(audit)),
     )
     return access
 
 
 def audit_from_directory_pages(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
 ) -> DataFrame:
     """Write both access tables with the directory taken straight from its raw pages."""
     destination = or_unnamed(destination, spark)
-    sources = with_listed_directory(Sources.from_folder(spark, data_dir), quarantine=destination)
-    return refresh.write_access_tables(Audit(sources, options), destination)
+    sources = with_listed_directory(Sources.of(spark, data), quarantine=destination)
+    return refresh.write_access_tables(Audit(sources, options), refresh.Run(destination))
 
 
 def refresh_audit_tables(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
 ) -> DataFrame:
     """Overwrite all five audit tables and summarise them."""
     destination = or_unnamed(destination, spark)
-    refresh.refresh(Audit.of_folder(spark, data_dir, options), destination)
+    refresh.refresh(Audit(Sources.of(spark, data), options), destination)
     return refresh.summary(destination)
 
 
@@ -101,25 +106,44 @@ def refresh_listed_catalogs(
     catalogs: str = "main,system, sandbox,retired_mart,main",
 ) -> DataFrame:
     """Refresh exactly the catalogs of a comma-separated list through the command line, and summarise."""
-    schema = unused_schema_name()
-    arguments = [
-        "refresh",
-        f"--output-catalog={SESSION_CATALOG}",
-        f"--output-schema={schema}",
-        f"--output-location={new_folder(spark, 'schema')}",
-        f"--audit-catalogs={catalogs}",
-        f"--source-folder={data_dir}",
-        f"--workspace-id={options.workspace_id}",
-        "--workspace-groups" if options.lookup_workspace_groups else "--no-workspace-groups",
-        "--all-members" if options.member_limit is None else f"--member-limit={options.member_limit}",
-    ]
-    cli.main(arguments, spark)
-    return refresh.summary(SchemaDestination(spark, SESSION_CATALOG, schema))
+    arguments = ["refresh", f"--audit-catalogs={catalogs}", f"--source-folder={data_dir}"]
+    return refresh.summary(_run_command(spark, arguments, options))
+
+
+def refresh_with_supplied_resolver(
+    spark: SparkSession,
+    data: Data,
+    options: AuditOptions = EXAMPLE_OPTIONS,
+    destination: Destination | None = None,
+    maps: SuppliedMaps | None = None,
+) -> DataFrame:
+    """Refresh with the caller's grantee ``maps``; by default ones that mend misspellings and omit leavers."""
+    sources, destination = Sources.of(spark, data), or_unnamed(destination, spark)
+    refresh.refresh(Audit(sources, options, maps=maps or corrected_maps(Audit(sources, options))), destination)
+    return refresh.summary(destination)
+
+
+def reports_from_catalog_tables(
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, report: str = "access_rollup"
+) -> DataFrame:
+    """Store the sources as catalog tables and run a report on them, before and after the logged grant changes."""
+    sources, stored = Sources.of(spark, data), SchemaDestination.unnamed(spark)
+    names = [*CATALOG_TABLES, *DIRECTORY_TABLES]
+    side_by_side(spark, *(partial(stored.write, name_in_catalog(name), sources[name]) for name in names))
+
+    def run(number: int) -> DataFrame:
+        output = _run_command(spark, ["query", report, f"--source-schema={stored}", "--validate"], options)
+        return output.read(cli.result_table(report)).selectExpr(f"{number} AS run_no", "*")
+
+    before = run(1)
+    held = change_log.replay(sources["table_privileges"], sources["privilege_changes"])
+    stored.write("table_privileges", held.selectExpr("*", "string(NULL) AS grantor"))
+    return before.unionByName(run(2))
 
 
 def refresh_after_stop(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     options: AuditOptions = EXAMPLE_OPTIONS,
     destination: Destination | None = None,
     earlier_catalogs: Sequence[str] = ("main",),
@@ -130,7 +154,7 @@ def refresh_after_stop(
     def state(phase: str) -> DataFrame:
         return refresh.summary(destination).selectExpr(f"'{phase}' AS phase", "*")
 
-    earlier = Audit.of_folder(spark, data_dir, replace(options, catalogs=earlier_catalogs))
+    earlier = Audit(Sources.of(spark, data), replace(options, catalogs=earlier_catalogs))
     refresh.refresh(earlier, destination)
 
     interrupted = refresh.refresh_steps(earlier.with_options(options), destination)
@@ -138,13 +162,13 @@ def refresh_after_stop(
     interrupted.close()
     stopped = checkpoint(state("stopped"))
 
-    refresh.refresh(Audit.of_folder(spark, data_dir, options), destination)
+    refresh.refresh(Audit(Sources.of(spark, data), options), destination)
     return stopped.unionByName(state("restarted"))
 
 
 def append_audit_runs(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     options: AuditOptions = EXAMPLE_OPTIONS,
     destination: Destination | None = None,
     first_catalogs: Sequence[str] = ("main", "sandbox"),
@@ -152,7 +176,7 @@ def append_audit_runs(
 ) -> DataFrame:
     """Build the audit tables in two runs, the second appending to the first, and summarise them."""
     destination = or_unnamed(destination, spark)
-    first = Audit.of_folder(spark, data_dir, replace(options, catalogs=first_catalogs))
+    first = Audit(Sources.of(spark, data), replace(options, catalogs=first_catalogs))
     refresh.refresh(first, destination)
     rest = replace(options, catalogs=None, ignored_catalogs=[*options.ignored_catalogs, *then_all_but])
     refresh.refresh(first.with_options(rest), destination, mode="append")
@@ -160,9 +184,24 @@ def append_audit_runs(
 
 
 def refresh_dashboard(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
 ) -> DataFrame:
     """Refresh the audit tables, then the dashboard's datasets, and return its overview per catalog."""
     destination = or_unnamed(destination, spark)
-    refresh.refresh(Audit.of_folder(spark, data_dir, options), destination)
+    refresh.refresh(Audit(Sources.of(spark, data), options), destination)
     return refresh_datasets(destination)
+
+
+def _run_command(spark: SparkSession, arguments: Sequence[str], options: AuditOptions) -> Destination:
+    """Run the command line with a new output schema, and return that."""
+    schema = unused_schema_name()
+    settings = [
+        f"--output-catalog={SESSION_CATALOG}",
+        f"--output-schema={schema}",
+        f"--output-location={new_folder(spark, 'schema')}",
+        f"--workspace-id={options.workspace_id}",
+        "--workspace-groups" if options.lookup_workspace_groups else "--no-workspace-groups",
+        "--all-members" if options.member_limit is None else f"--member-limit={options.member_limit}",
+    ]
+    cli.main([*arguments, *settings], spark)
+    return SchemaDestination(spark, SESSION_CATALOG, schema)

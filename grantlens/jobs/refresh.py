@@ -1,14 +1,16 @@
 """The refresh: three tables of direct grants, two of effective access, and what they leave out."""
 
+import hashlib
 import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.groups.entries import truncated
-from grantlens.model import DIRECT_TABLE_NAMES, PRINCIPAL_KEY, READ_TABLE_NAME, WRITE_TABLE_NAME
+from grantlens.model import CATALOG_KEY, DIRECT_TABLE_NAMES, PRINCIPAL_KEY, READ_TABLE_NAME, WRITE_TABLE_NAME
 from grantlens.operators.joins import union_all
 from grantlens.operators.staging import checkpoint, side_by_side
 from grantlens.plans.access import write_rows
@@ -20,59 +22,88 @@ from grantlens.sources.schemas import CATALOG_TABLES, DIRECTORY_TABLES
 log = logging.getLogger(__name__)
 
 ACCESS_TABLE_NAMES = (READ_TABLE_NAME, WRITE_TABLE_NAME)
+FINISHED_APPENDS_TABLE = "finished_appends"
 
 
-def refresh(audit: Audit, destination: Destination, mode: str = "overwrite") -> None:
+@dataclass(frozen=True)
+class Run:
+    """Where and how one refresh writes all its tables."""
+
+    destination: Destination
+    mode: str = "overwrite"
+    run_id: str | None = None
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table, and return it as read back."""
+        return self.destination.write(name, rows, self.mode, self.run_id)
+
+    def warn_of(self, name: str, rows: DataFrame) -> None:
+        """Write a diagnostic table, and log a warning unless it is empty."""
+        if count := self.write(name, rows).count():
+            log.warning("the audit is incomplete: see the %d rows of %s in %s", count, name, self.destination)
+
+
+def refresh(audit: Audit, destination: Destination, mode: str = "overwrite", run_id: str | None = None) -> None:
     """Write all five audit tables, also those without rows.
 
-    Overwriting needs nothing from an earlier attempt, so a refresh that stopped is simply run again.
+    A refresh that stopped is simply run again. An append with the same options as one that did not finish
+    counts as its retry and doubles nothing; a scheduler can decide that itself by giving a ``run_id``.
     """
-    for tables in refresh_steps(audit, destination, mode):
+    for tables in refresh_steps(audit, destination, mode, run_id):
         log.info("refreshed %s in %s", ", ".join(tables), destination)
 
 
-def refresh_steps(audit: Audit, destination: Destination, mode: str = "overwrite") -> Iterator[list[str]]:
+def refresh_steps(
+    audit: Audit, destination: Destination, mode: str = "overwrite", run_id: str | None = None
+) -> Iterator[list[str]]:
     """The refresh one step at a time, yielding the tables written; the others stay as they were."""
-    audit.sources.verify([*CATALOG_TABLES, *DIRECTORY_TABLES])
+    audit.sources.verify(CATALOG_TABLES if audit.maps else [*CATALOG_TABLES, *DIRECTORY_TABLES])
+    run = Run(destination, mode, (run_id or _next_append(audit, destination)) if mode == "append" else None)
     side_by_side(
         audit.spark,
-        *(partial(write_direct_table, audit, level, destination, mode) for level in DIRECT_TABLE_NAMES),
-        partial(report_omissions, audit, destination),
+        *(partial(write_direct_table, audit, level, run) for level in DIRECT_TABLE_NAMES),
+        partial(report_omissions, audit, run),
         audit.prepare,
     )
     yield list(DIRECT_TABLE_NAMES.values())
-    write_access_tables(audit, destination, mode)
+    write_access_tables(audit, run)
+    if run.run_id:
+        receipt = audit.spark.range(0, 1, 1, 1).select(F.lit(run.run_id).alias("run_id"), F.now().alias("finished_at"))
+        run.write(FINISHED_APPENDS_TABLE, receipt)
     yield list(ACCESS_TABLE_NAMES)
 
 
-def write_direct_table(audit: Audit, level: str, destination: Destination, mode: str = "overwrite") -> DataFrame:
+def write_direct_table(audit: Audit, level: str, run: Run) -> DataFrame:
     """Write the direct grants of one level, and return the table."""
-    return destination.write(DIRECT_TABLE_NAMES[level], audit.direct_grants(level), mode)
+    return run.write(DIRECT_TABLE_NAMES[level], audit.direct_grants(level))
 
 
-def write_access_tables(audit: Audit, destination: Destination, mode: str = "overwrite") -> DataFrame:
+def write_access_tables(audit: Audit, run: Run) -> DataFrame:
     """Write read and write access from one computation of access, and return both tables together."""
-    if mode == "overwrite":
-        readers = new_rows = destination.write(READ_TABLE_NAME, audit.read_access())
+    if run.mode == "overwrite":
+        readers = new_rows = run.write(READ_TABLE_NAME, audit.read_access())
     else:
         new_rows = checkpoint(audit.read_access())
-        readers = destination.write(READ_TABLE_NAME, new_rows, mode)
-    return readers.unionByName(destination.write(WRITE_TABLE_NAME, write_rows(new_rows), mode))
+        readers = run.write(READ_TABLE_NAME, new_rows)
+    return readers.unionByName(run.write(WRITE_TABLE_NAME, write_rows(new_rows)))
 
 
-def report_omissions(audit: Audit, destination: Destination) -> None:
-    """Record what this run could not see: grantees that name nobody, and groups cut at the member limit."""
-    reports = {"unresolved_grantees": unresolved(audit)}
-    if audit.options.member_limit is not None:
-        reports["truncated_groups"] = truncated(audit.sources, audit.options.member_limit)
-    side_by_side(audit.spark, *(partial(warn_of, name, rows, destination) for name, rows in reports.items()))
+def report_omissions(audit: Audit, run: Run) -> None:
+    """Record what this run could not see: grantees that name nobody, per catalog, and groups cut at the limit."""
+    member_limit = None if audit.maps else audit.options.member_limit
+    side_by_side(
+        audit.spark,
+        lambda: run.warn_of("unresolved_grantees", unresolved(audit, CATALOG_KEY)),
+        lambda: run.warn_of("truncated_groups", truncated(audit.sources, member_limit)),
+    )
 
 
-def warn_of(name: str, rows: DataFrame, destination: Destination) -> None:
-    """Overwrite the diagnostic table ``name``, and log a warning unless it is empty."""
-    count = destination.write(name, rows).count()
-    if count:
-        log.warning("the audit is incomplete: see the %d rows of %s in %s", count, name, destination)
+def _next_append(audit: Audit, destination: Destination) -> str:
+    """A run id that stays the same for these options until an append under it has finished."""
+    scope, finished = hashlib.sha256(repr(audit.options).encode()).hexdigest()[:16], 0
+    if destination.exists(FINISHED_APPENDS_TABLE):
+        finished = destination.read(FINISHED_APPENDS_TABLE).where(F.col("run_id").startswith(scope)).count()
+    return f"{scope}-{finished}"
 
 
 def summary(destination: Destination) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ready-made learning jobs over a folder of source tables."""
+"""Ready-made learning jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,42 +8,42 @@ from grantlens.options import EXAMPLE_OPTIONS, AuditOptions
 from grantlens.plans.audit import Audit
 from grantlens.reports.exposure import reach
 from grantlens.sinks.destinations import Destination, or_unnamed
-from grantlens.sources import Sources
+from grantlens.sources import Data, Sources
 
 
-def cluster_principals(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def cluster_principals(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Sort the principals with any access into eight personas, so that reviews can be tiered."""
-    return personas.cluster(reach(Audit.of_folder(spark, data_dir, options).access_blocks()))
+    return personas.cluster(reach(Audit(Sources.of(spark, data), options).access_blocks()))
 
 
 def predict_revocations(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     options: AuditOptions = EXAMPLE_OPTIONS,
     destination: Destination | None = None,
     held_out: str = "length(table_name) % 4 = 0",
 ) -> DataFrame:
     """The chance that each held-out grant is revoked, learned from all the other grants."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return revocations.backtest(sources, options, F.expr(held_out), or_unnamed(destination, spark))
 
 
 def suggest_group_memberships(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     destination: Destination | None = None,
     hidden: str = "right(user_id, 1) = right(group_id, 1)",
 ) -> DataFrame:
     """Five groups that each user probably needs, learned without the hidden memberships."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return memberships.backtest(sources, F.expr(hidden), or_unnamed(destination, spark))
 
 
-def mine_roles(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def mine_roles(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """New groups, with their members and grants, that could replace personal table grants."""
-    return roles.mine(Audit.of_folder(spark, data_dir, options))
+    return roles.mine(Audit(Sources.of(spark, data), options))
 
 
-def score_unusual_access(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def score_unusual_access(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Every effective access, ranked by how unusual it is among the principal's peers."""
-    return outliers.rank_access(Audit.of_folder(spark, data_dir, options))
+    return outliers.rank_access(Audit(Sources.of(spark, data), options))

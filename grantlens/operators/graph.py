@@ -1,14 +1,17 @@
 """Reachability and connectivity on edge tables with the columns ``source`` and ``target``."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.operators.joins import union_all
+from grantlens.operators.joins import balanced_join, union_all
 from grantlens.operators.staging import Staged, checkpoint, stage
 
 _PASSES_BETWEEN_MEASUREMENTS = 6
+_ROWS_PER_BATCH = 50_000
 
 
 def shortest_paths(edges: DataFrame, with_path: bool = False) -> Staged:
@@ -50,6 +53,62 @@ def _shortest(pairs: DataFrame, with_path: bool) -> DataFrame:
     return by_pair.agg(F.expr("min(depth) AS depth"))
 
 
+class Reachability:
+    """Breadth-first search from chosen roots. Edges that no root leads to are never followed.
+
+    ``edges`` join string nodes. If they were measured to be small they are broadcast, and every task
+    searches from its own roots in one pass. Otherwise the frontier is joined to them a level at a time.
+    """
+
+    def __init__(self, edges: Staged) -> None:
+        self._edges, self._neighbours = edges, None
+        if edges.is_small:
+            neighbours = defaultdict(list)
+            for source, target in zip(*edges.frame.select("source", "target").toArrow().to_pydict().values()):
+                neighbours[source].append(target)
+            self._neighbours = edges.frame.sparkSession.sparkContext.broadcast(dict(neighbours))
+
+    def of(self, roots: DataFrame) -> DataFrame:
+        """Each row of ``roots`` with its own ``node`` and every other in reach, and their smallest ``depth``."""
+        start = roots.withColumn("depth", F.lit(0))
+        return self._by_joins(start) if self._neighbours is None else self._within_tasks(start)
+
+    def _within_tasks(self, start: DataFrame) -> DataFrame:
+        neighbours = self._neighbours
+
+        def depths_from(root: str) -> dict[str, int]:
+            depths, queue, targets = {root: 0}, [root], neighbours.value
+            for node in queue:
+                for target in targets.get(node, ()):
+                    if target not in depths:
+                        depths[target] = depths[node] + 1
+                        queue.append(target)
+            return depths
+
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = []
+                for row, root in enumerate(batch["node"].to_pylist()):
+                    found += [(row, node, depth) for node, depth in depths_from(root).items()]
+                    if len(found) >= _ROWS_PER_BATCH or row == len(batch) - 1:
+                        rows, nodes, depths = zip(*found)
+                        columns = dict(zip(batch.column_names, batch.take(list(rows)).columns))
+                        yield pa.record_batch(columns | {"node": nodes, "depth": depths}, batch.schema)
+                        found = []
+
+        return start.mapInArrow(search, start.schema)
+
+    def _by_joins(self, start: DataFrame) -> DataFrame:
+        steps = self._edges.narrowed("source AS node", "target")
+        levels = [stage(start.selectExpr("node AS root", "node", "depth").distinct())]
+        while levels[-1].rows:
+            reached = balanced_join(levels[-1].frame, steps, ["node"])
+            further = reached.selectExpr("root", "target AS node", "depth + 1 AS depth").distinct()
+            levels.append(stage(further.join(union_all(level.frame for level in levels), ["root", "node"], "anti")))
+        rows = stage(start.withColumnRenamed("node", "root").drop("depth"))
+        return balanced_join(union_all(level.frame for level in levels), rows, ["root"]).select(*start.columns)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of an edge with ``component``, the smallest node it is connected to either way.
 

@@ -8,7 +8,7 @@ the rows it will emit and salt the heavy ones.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.operators.staging import Staged, stage
@@ -27,6 +27,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def smallest_hot_key(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never cut."""
+    return int(spark.conf.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE)))
+
+
 def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None, copies: str = "1") -> Staged:
     """The keys that fill more than one slice of ``left``, or of its join with ``right``, and how to cut them.
 
@@ -34,7 +39,7 @@ def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None,
     already counted, the SQL expression ``copies`` says how many rows each of its rows stands for.
     """
     slices = _SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession)
-    smallest_slice = int(left.sparkSession.conf.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE)))
+    worth_cutting = smallest_hot_key(left.sparkSession)
     keys = left.selectExpr(*on, f"{copies} AS _left", "0 AS _right")
     if right is not None:
         keys = keys.unionByName(right.selectExpr(*on, "0 AS _left", "1 AS _right"))
@@ -43,8 +48,8 @@ def hot_keys(left: DataFrame, on: Sequence[str], right: DataFrame | None = None,
         F.expr("sum(_left) >= sum(_right) AS _cut_left"),
     )
     overall = Observation()
-    sizeable = stage(weights.observe(overall, F.expr("sum(_output) AS output")).where(f"_output > {smallest_slice}"))
-    slice_rows = max(overall.get["output"] / slices, smallest_slice) if sizeable.rows else smallest_slice
+    sizeable = stage(weights.observe(overall, F.expr("sum(_output) AS output")).where(f"_output > {worth_cutting}"))
+    slice_rows = max(overall.get["output"] / slices, worth_cutting / _SLICES_PER_PARTITION) if sizeable.rows else 1
     cuts = sizeable.narrowed(*on, "_cut_left", f"ceil(_output / {slice_rows}D) AS _slices")
     return stage(cuts.frame.where("_slices > 1")) if cuts.rows else cuts
 
@@ -59,7 +64,9 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot: Stage
         return left.join(right, list(on), how)
 
     def salted(side: DataFrame, is_cut: str) -> DataFrame:
-        row_hash = f"xxhash64({', '.join(side.columns)})"
+        # Spark cannot hash a map, but it can hash its text.
+        hashable = (f"string(`{name}`)" if "map<" in kind else f"`{name}`" for name, kind in side.dtypes)
+        row_hash = f"xxhash64({', '.join(hashable)})"
         salts = F.expr(
             f"""CASE WHEN {" OR ".join(f"{key} IS NULL" for key in on)} THEN array({row_hash})
                      WHEN _slices IS NULL THEN array(0L)
@@ -68,7 +75,9 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot: Stage
         )
         return side.join(hot.hinted, list(on), "left").select(*side.columns, F.explode(salts).alias("_salt"))
 
-    return salted(left, "_cut_left").join(salted(right, "NOT _cut_left"), [*on, "_salt"], how).drop("_salt")
+    # With a stated number of partitions, adaptive execution does not merge slices that only look small.
+    spread = salted(left, "_cut_left").repartition(shuffle_partitions(left.sparkSession), *on, "_salt")
+    return spread.join(salted(right, "NOT _cut_left"), [*on, "_salt"], how).drop("_salt")
 
 
 def balanced_join(left: DataFrame, right: Staged, on: Sequence[str], how: str = "inner") -> DataFrame:

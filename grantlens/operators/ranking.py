@@ -52,4 +52,4 @@ def first_rows(frame: DataFrame, group: Sequence[str], order: Order, count: int,
         numbered = frame.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     else:
         numbered = number_within(frame, group, order, name, "_size").drop("_size")
-    return numbered.where(f"{name} <= {count}")
+    return numbered.where(f"{name} <= {count}").withColumn(name, F.col(name).cast("int"))

@@ -25,7 +25,7 @@ from grantlens.plans import access
 from grantlens.plans.bitmaps import ANYTHING, BLOCK_KEY, READABLE, WRITABLE, TableBitmaps, includes, privilege_list
 from grantlens.plans.grants import Grants
 from grantlens.plans.membership import Membership
-from grantlens.plans.resolution import GranteeMap, expand_groups, resolve_names
+from grantlens.plans.resolution import GranteeMap, NameIndex, SuppliedMaps, count_names, expand_groups
 from grantlens.sources import Sources
 
 
@@ -40,12 +40,16 @@ class Audit:
         options: What to audit.
         levels: The levels whose grantees are resolved. Narrow it to leave the other levels unread;
             effective access needs all three.
+        maps: What grantees stand for, if not what the directory says. The directory is then not read.
     """
 
-    def __init__(self, sources: Sources, options: AuditOptions, levels: Sequence[str] = LEVELS) -> None:
+    def __init__(
+        self, sources: Sources, options: AuditOptions, levels: Sequence[str] = LEVELS, maps: SuppliedMaps | None = None
+    ) -> None:
         self.spark = sources.spark
         self.sources = sources
         self.options = options
+        self.maps = maps
         self.grants = Grants(sources, options, levels)
         self.membership = Membership(sources, options.member_limit)
 
@@ -58,7 +62,7 @@ class Audit:
 
     def with_options(self, options: AuditOptions) -> Audit:
         """A full audit of the same sources, sharing group membership if the member limit is the same."""
-        other = Audit(self.sources, options)
+        other = Audit(self.sources, options, maps=self.maps)
         if options.member_limit == self.options.member_limit:
             other.membership = self.membership
         return other
@@ -66,17 +70,19 @@ class Audit:
     @computed_once
     def flat(self) -> GranteeMap:
         """Each grantee with the one user, service principal or group that it names."""
-        return GranteeMap(resolve_names(self.grants.stacked, self.sources, self.options))
+        return GranteeMap((self.maps or NameIndex.of(self.sources, self.options)).resolve(self.grants.names()))
 
     @computed_once
     def expanded(self) -> GranteeMap:
         """Each grantee with the users and service principals that it stands for."""
-        return GranteeMap(self.expand(), self.flat)
+        return GranteeMap(self.expand(), None if self.maps else self.flat)
 
     def expand(self) -> DataFrame:
         """The rows of ``expanded`` before they are checkpointed, for callers that narrow them first."""
-        flat, membership = side_by_side(self.spark, lambda: self.flat, self.membership.prepare)
-        return expand_groups(flat.frame, membership)
+        if self.maps:
+            return self.maps.expand(self.grants.names())
+        flat, _ = side_by_side(self.spark, lambda: self.flat, lambda: self.membership.reachability)
+        return expand_groups(flat.frame, self.membership)
 
     @computed_once
     def open_schemas(self) -> DataFrame:
@@ -86,7 +92,7 @@ class Audit:
     @computed_once
     def tables(self) -> TableBitmaps:
         """The table-level grants and ownerships, packed."""
-        return TableBitmaps(self.grants.at("table"))
+        return TableBitmaps(self.grants.at("table"), hot_schemas=self.grants.hot_schemas())
 
     def prepare(self) -> None:
         """Compute ``expanded`` and ``tables`` side by side, rather than one after the other on first use."""
@@ -94,7 +100,9 @@ class Audit:
 
     def members_behind(self, grants: DataFrame) -> GranteeMap:
         """Like ``expanded``, for the grantees of other ``grants`` than the audit's own."""
-        flat = GranteeMap(resolve_names(grants, self.sources, self.options))
+        if self.maps:
+            return GranteeMap(self.maps.expand(count_names(grants)))
+        flat = GranteeMap(self._name_index.resolve(count_names(grants)))
         return GranteeMap(expand_groups(flat.frame, self.membership), flat)
 
     def direct_grants(self, level: str | None = None) -> DataFrame:
@@ -176,6 +184,10 @@ class Audit:
             .where("table_access_label IS NOT NULL")
         )
 
+    @computed_once
+    def _name_index(self) -> NameIndex:
+        return NameIndex.of(self.sources, self.options).staged()
+
     def _level_access(self, level: str) -> DataFrame:
         held = privileges.unpack(f"{level}_bits", level).alias("privilege_type")
         entering = access.entering(self.grants, self.expanded, level, named=True)

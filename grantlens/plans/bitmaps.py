@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from grantlens.functions import privileges
 from grantlens.model import HOLDING_KEY, PRINCIPAL_COLUMNS, PRINCIPAL_KEY, SCHEMA_KEY, TABLE_KEY
-from grantlens.operators.joins import hot_keys
-from grantlens.operators.staging import checkpoint, stage
+from grantlens.operators.joins import hot_keys, salted_join
+from grantlens.operators.staging import Staged, checkpoint, stage
 from grantlens.plans.resolution import GranteeMap
 
 _BLOCK_SIZE = 64
@@ -35,12 +35,16 @@ WRITABLE = f"({READABLE} & {MODIFIABLE})"
 class TableBitmaps:
     """The table-level grants that have a schema, packed once and handed to principals any number of times.
 
-    Grants that differ in the further columns ``kept_apart`` get separate words.
+    Grants that differ in the further columns ``kept_apart`` get separate words. A caller that has
+    counted the grants already passes the ``hot_schemas`` among them, which spares a scan.
     """
 
-    def __init__(self, table_grants: DataFrame, kept_apart: Iterable[str] = ()) -> None:
+    def __init__(
+        self, table_grants: DataFrame, kept_apart: Iterable[str] = (), hot_schemas: Staged | None = None
+    ) -> None:
+        grants = table_grants.where("grantee IS NOT NULL AND schema_name IS NOT NULL")
         # One aggregation yields both the grantees' words and, from each table's first row, its name.
-        rows = _place(table_grants.where("grantee IS NOT NULL AND schema_name IS NOT NULL")).selectExpr(
+        rows = _place(grants, hot_schemas or hot_keys(grants, SCHEMA_KEY)).selectExpr(
             "*", "explode(IF(is_first, array(false, true), array(false))) AS for_name"
         )
         has_word = f"privilege_type IN ({', '.join(map(repr, _WORDS))})"
@@ -102,14 +106,32 @@ class TableBitmaps:
             F.expr("bit_or(modifiable) AS modifiable"),
         )
 
-    def unfold(self, holdings: DataFrame, word: str) -> DataFrame:
-        """A row of ``holdings`` for each table in the SQL expression ``word``, with its name and ``slot``."""
-        return (
-            holdings.selectExpr("*", f"{word} AS _wanted")
-            .where("_wanted != 0")
-            .join(self._names.hinted, BLOCK_KEY)
-            .selectExpr("*", "posexplode_outer(table_names) AS (slot, table_name)")
-            .where("getbit(_wanted, slot) = 1")
+    def unfold(self, holdings: DataFrame, word: str, facts: DataFrame | None = None) -> DataFrame:
+        """A row of ``holdings`` for each table in the SQL expression ``word``, with its name and ``slot``.
+
+        ``facts`` has at most one row per table, which comes along as the struct ``fact``. Unless the names
+        are broadcast, each block is weighed by the rows it will emit, and the heavy ones are salted.
+        """
+        names = self._names if facts is None else self._names_with(facts)
+        wanted = holdings.selectExpr("*", f"{word} AS _wanted").where("_wanted != 0")
+        if names.is_small:
+            named = wanted.join(names.hinted, BLOCK_KEY)
+        else:
+            wanted = checkpoint(wanted)
+            hot_blocks = hot_keys(wanted, BLOCK_KEY, copies="bit_count(_wanted)")
+            named = salted_join(wanted, names.frame, BLOCK_KEY, hot_blocks)
+        tables = named.selectExpr("*", "posexplode_outer(table_names) AS (slot, table_name)")
+        tables = tables.where("getbit(_wanted, slot) = 1")
+        return tables if facts is None else tables.selectExpr("*", "facts[slot] AS fact")
+
+    def _names_with(self, facts: DataFrame) -> Staged:
+        carried = ", ".join(name for name in facts.columns if name not in TABLE_KEY)
+        return stage(
+            self._names.frame.selectExpr(*BLOCK_KEY, "explode(table_names) AS table_name")
+            .join(facts, TABLE_KEY, "left")
+            .groupBy(*BLOCK_KEY)
+            .agg(F.expr(f"sort_array(collect_list(struct(table_name, {carried}))) AS facts"))
+            .selectExpr("*", "facts.table_name AS table_names")
         )
 
 
@@ -132,14 +154,13 @@ def privilege_list() -> Column:
     return F.when(F.isnull("others"), packed).otherwise(F.sort_array(F.concat(packed, others)))
 
 
-def _place(grants: DataFrame) -> DataFrame:
+def _place(grants: DataFrame, hot_schemas: Staged) -> DataFrame:
     """Add each table's ``block`` and ``bit``, and mark at least one of its rows ``is_first``.
 
     Numbering a schema's tables brings its grants together, so a schema with a large share of them
     is first cut into parts by table. A single table with such a share is not numbered at all, but
     has a block to itself.
     """
-    hot_schemas = hot_keys(grants, SCHEMA_KEY)
     if not hot_schemas.rows:
         return _number(grants.selectExpr("*", "0L AS part"))
     hot_tables = hot_keys(grants.join(hot_schemas.hinted, SCHEMA_KEY, "semi"), TABLE_KEY)

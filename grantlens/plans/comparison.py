@@ -31,7 +31,7 @@ def between_directories(before: Audit, after: Audit) -> DataFrame:
 def between_table_grants(audit: Audit, sided_grants: DataFrame) -> DataFrame:
     """Changed access where the table grants carry ``sides``; ``audit`` must know all their grantees."""
     members, tables = side_by_side(
-        audit.spark, lambda: audit.expanded, lambda: TableBitmaps(checkpoint(sided_grants), kept_apart=["sides"])
+        audit.spark, lambda: audit.expanded, lambda: TableBitmaps(sided_grants, kept_apart=["sides"])
     )
     return _changed_levels(access.gate(audit.grants, members, sides=str(BOTH)), tables, members)
 

@@ -6,13 +6,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.functions.names import is_one_of
 from grantlens.functions.privileges import OWNER
-from grantlens.model import LEVELS, OBJECT_KEY, SOURCE_TABLE_KEY, TABLE_KEY
-from grantlens.operators.joins import union_all
+from grantlens.model import LEVELS, OBJECT_KEY, SCHEMA_KEY, SOURCE_TABLE_KEY, TABLE_KEY
+from grantlens.operators.joins import hot_keys, smallest_hot_key, union_all
+from grantlens.operators.staging import Staged, computed_once, stage
 from grantlens.options import AuditOptions
 from grantlens.sources import Sources
 from grantlens.sources.schemas import OBJECT_TABLES, PRIVILEGE_TABLES
 
+# Beyond this many listed catalogs, grants are joined to the list instead of filtered by it.
+_CATALOGS_PER_FILTER = 200
+
 
 class Grants:
     """Rows of ``grantee``, object and ``privilege_type`` at the level of catalogs, schemas or tables.
@@ -53,12 +58,41 @@ class Grants:
         options, columns = self._options, rows.columns
         if options.ignored_schemas and "schema_name" in columns:
             rows = rows.where(~F.col("schema_name").isin(*options.ignored_schemas))
-        if options.catalogs is not None:
-            return rows.where(F.col("catalog_name").isin(list(options.catalogs)))
-        listed = self._sources["info_catalogs"]
-        if options.ignored_catalogs:
-            listed = listed.where(~F.col("catalog_name").isin(*options.ignored_catalogs))
-        return rows.join(listed.selectExpr("catalog_name AS _listed"), F.expr("catalog_name = _listed"), "semi")
+        if self._catalog_names is not None:
+            return rows.where(is_one_of("catalog_name", self._catalog_names))
+        listed = self._listed_catalogs().selectExpr("catalog_name AS _listed")
+        return rows.join(listed, F.expr("catalog_name = _listed"), "semi")
+
+    @computed_once
+    def census(self) -> Staged:
+        """From one pass, the ``grant_count`` of each ``grantee`` and, where that is null, of each schema's tables."""
+        schema = ", ".join(SCHEMA_KEY)
+        keys = f"""stack(2, grantee, NULL, NULL, NULL, IF(object_level = 'table', catalog_name, NULL),
+                         IF(object_level = 'table', schema_name, NULL)) AS (grantee, {schema})"""
+        counted = self.stacked.selectExpr(keys).groupBy("grantee", *SCHEMA_KEY).agg(F.expr("count(*) AS grant_count"))
+        return stage(counted, largest_schema=F.expr("nvl(max(IF(schema_name IS NULL, 0, grant_count)), 0)"))
+
+    def names(self) -> DataFrame:
+        """Each ``grantee_key`` with its ``grant_count``."""
+        return self.census.frame.where("grantee IS NOT NULL").selectExpr("grantee AS grantee_key", "grant_count")
+
+    def hot_schemas(self) -> Staged:
+        """The ``hot_keys`` among the schemas of the table-level grants."""
+        sizes = self.census.narrowed(*SCHEMA_KEY, "grant_count", where="schema_name IS NOT NULL")
+        if sizes.metrics["largest_schema"] <= smallest_hot_key(self._sources.spark):
+            return Staged(sizes.frame.limit(0), rows=0, size=0, metrics={})
+        return hot_keys(sizes.frame, SCHEMA_KEY, copies="grant_count")
+
+    @computed_once
+    def _catalog_names(self) -> list[str] | None:
+        """The audited catalogs as a filter that reaches the scans, or None if there are too many for that."""
+        if self._options.catalogs is not None:
+            return list(self._options.catalogs)
+        names = [name for (name,) in self._listed_catalogs().select("catalog_name").take(_CATALOGS_PER_FILTER + 1)]
+        return names if len(names) <= _CATALOGS_PER_FILTER else None
+
+    def _listed_catalogs(self) -> DataFrame:
+        return self._sources["info_catalogs"].where(~F.col("catalog_name").isin(list(self._options.ignored_catalogs)))
 
     def _owner_rows(self, level: str) -> DataFrame:
         return self._sources[OBJECT_TABLES[level]].selectExpr(

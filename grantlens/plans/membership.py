@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.names import member_type
 from grantlens.model import ACCOUNT, GROUP, GROUP_KEY, PRINCIPAL_KEY, SERVICE_PRINCIPAL, USER
-from grantlens.operators.graph import shortest_paths
+from grantlens.operators.graph import Reachability, shortest_paths
 from grantlens.operators.joins import balanced_join
 from grantlens.operators.ranking import first_rows
-from grantlens.operators.staging import Staged, computed_once, side_by_side, stage
+from grantlens.operators.staging import Staged, checkpoint, computed_once, stage
 from grantlens.sources import Sources
 
+_IS_GROUP = f"principal_type = '{GROUP}'"
+_NODE = "group_scope || '/' || group_id"
+
+# What a link between two groups takes in a task's memory, beside the text of their ids.
+_BYTES_PER_LINK = 256
+
 
 def individuals(sources: Sources) -> DataFrame:
     """All users and service principals, with ``active``; ``principal`` is the name and may be null."""
@@ -56,8 +64,8 @@ def entries(sources: Sources, member_limit: int | None = None) -> DataFrame:
 class Membership:
     """Group membership through any depth of nesting, under one member limit.
 
-    Only the links between groups, a small part of the directory, are iterated on. Users and
-    service principals are joined to the finished closure once.
+    Only the links between groups, a small part of the directory, are searched, and only from the groups
+    that are asked for. Users and service principals are joined once, at the end.
     """
 
     def __init__(self, sources: Sources, member_limit: int | None = None) -> None:
@@ -68,10 +76,21 @@ class Membership:
     def _entries(self) -> DataFrame:
         return entries(self._sources, self._member_limit)
 
-    def prepare(self) -> Membership:
-        """Compute ``closure`` and ``direct_members`` now, side by side, rather than on first use."""
-        side_by_side(self._sources.spark, lambda: self.closure, lambda: self.direct_members)
-        return self
+    @computed_once
+    def _links(self) -> Staged:
+        """The distinct entries that lead to an account group, or to a user or service principal with a name."""
+        targets = records(self._sources).where(f"principal IS NOT NULL OR {_IS_GROUP}").drop("active")
+        return stage(
+            self._entries.drop("ordinal").distinct().join(targets, PRINCIPAL_KEY),
+            nesting_size=F.expr(f"sum(IF({_IS_GROUP}, {_BYTES_PER_LINK} + len(group_id || principal_id), 0))"),
+        )
+
+    @computed_once
+    def reachability(self) -> Reachability:
+        """The nesting of the groups, ready to be searched."""
+        nested = f"'{ACCOUNT}/' || principal_id AS target"
+        edges = self._links.narrowed(f"{_NODE} AS source", nested, where=_IS_GROUP)
+        return Reachability(replace(edges, size=self._links.metrics["nesting_size"] or 0))
 
     def nesting(self) -> DataFrame:
         """Each group with the account groups it lists itself, as ``nested_group_id``."""
@@ -82,29 +101,20 @@ class Membership:
             .distinct()
         )
 
-    @computed_once
+    @property
     def direct_members(self) -> Staged:
         """Each group with the named users and service principals it lists itself."""
-        named = individuals(self._sources).where("principal IS NOT NULL").drop("active")
-        return stage(self._entries.drop("ordinal").distinct().join(named, PRINCIPAL_KEY))
+        return self._links.narrowed("*", where=f"NOT {_IS_GROUP}")
 
     @computed_once
     def closure(self) -> Staged:
-        """Each group with every account group nested in it and the shortest ``depth`` between them."""
-        return self.trace()
-
-    def trace(self, with_path: bool = False) -> Staged:
-        """Compute ``closure``; ``with_path`` adds ``path``, the ids of the groups on the way down."""
-        edges = self.nesting().selectExpr(
-            "struct(group_id AS id, group_scope AS scope) AS source",
-            f"struct(nested_group_id AS id, '{ACCOUNT}' AS scope) AS target",
-        )
-        return shortest_paths(edges, with_path).narrowed(
-            "source.scope AS group_scope",
-            "source.id AS group_id",
-            "target.id AS nested_group_id",
-            "depth",
-            *["path.id AS path"] * with_path,
+        """Every group with every account group nested in it and the shortest ``depth`` between them."""
+        return trace(self.nesting())
+
+    def groups_below(self, groups: DataFrame) -> DataFrame:
+        """Each row of ``groups``, as the struct ``top``, with its own and every nested group, and a ``depth`` from 0."""
+        return self.reachability.of(groups.selectExpr("struct(*) AS top", f"{_NODE} AS node")).selectExpr(
+            "top", "substring_index(node, '/', 1) AS group_scope", "substr(node, instr(node, '/') + 1) AS group_id", "depth"
         )
 
     def members_of(self, groups: DataFrame) -> DataFrame:
@@ -112,19 +122,27 @@ class Membership:
 
         A principal comes once for every group below that lists it; callers aggregate as they need.
         """
-        carried = groups.columns
-        nested = groups.join(self.closure.hinted, GROUP_KEY).selectExpr(
-            f"struct({', '.join(carried)}) AS _top",
-            f"'{ACCOUNT}' AS group_scope",
-            "nested_group_id AS group_id",
-            "depth + 1 AS depth",
-        )
-        own = groups.selectExpr("struct(*) AS _top", *GROUP_KEY, "1 AS depth")
-        return balanced_join(own.unionByName(nested), self.direct_members, GROUP_KEY).select(
-            "_top.*", *PRINCIPAL_KEY, "principal", "principal_display_name", "depth"
+        below, members = self.groups_below(groups), self.direct_members
+        return balanced_join(below if members.is_small else checkpoint(below), members, GROUP_KEY).selectExpr(
+            "top.*", *PRINCIPAL_KEY, "principal", "principal_display_name", "depth + 1 AS depth"
         )
 
 
+def trace(nesting: DataFrame, with_path: bool = False) -> Staged:
+    """The closure of some rows of ``Membership.nesting``; ``with_path`` adds the ids on the way down as ``path``."""
+    edges = nesting.selectExpr(
+        "struct(group_id AS id, group_scope AS scope) AS source",
+        f"struct(nested_group_id AS id, '{ACCOUNT}' AS scope) AS target",
+    )
+    return shortest_paths(edges, with_path).narrowed(
+        "source.scope AS group_scope",
+        "source.id AS group_id",
+        "target.id AS nested_group_id",
+        "depth",
+        *["path.id AS path"] * with_path,
+    )
+
+
 def _as_records(table: DataFrame, principal_type: str, name: str, active: str) -> DataFrame:
     return table.selectExpr(
         f"'{principal_type}' AS principal_type",

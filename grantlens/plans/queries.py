@@ -1,4 +1,4 @@
-"""Ready-made queries for each step of the audit, over a folder of source tables."""
+"""Ready-made queries for each step of the audit."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
@@ -11,22 +11,23 @@ from grantlens.options import EXAMPLE_OPTIONS, AuditOptions
 from grantlens.plans.audit import Audit
 from grantlens.plans.grants import stack_levels
 from grantlens.plans.membership import principals
-from grantlens.plans.resolution import resolve_names
-from grantlens.sources import Sources
+from grantlens.plans.resolution import GranteeMap, resolve_names
+from grantlens.sources import Data, Sources
 
 EXAMPLE_PRIVILEGE_SETS = {"tag": ("APPLY_TAG", "ALL_PRIVILEGES", OWNER), "manage": ("MANAGE", OWNER), "nothing": ()}
 
 
-def audited_grants(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def audited_grants(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """All grants and ownerships in scope, at the three levels, in one shape."""
-    return Audit.of_folder(spark, data_dir, options).grants.stacked
+    return Audit(Sources.of(spark, data), options).grants.stacked
 
 
-def object_owners(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def object_owners(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """The ownership register: each audited object, its owner and the principal behind that name, if any."""
-    audit = Audit.of_folder(spark, data_dir, options)
+    audit = Audit(Sources.of(spark, data), options)
     owners = stack_levels({level: audit.grants.owners(level) for level in LEVELS})
-    return audit.flat.attach(owners, "left").selectExpr(
+    names = GranteeMap(resolve_names(owners, audit.sources, options))
+    return names.attach(owners, "left").selectExpr(
         "object_level",
         "catalog_name",
         "schema_name",
@@ -38,74 +39,74 @@ def object_owners(spark: SparkSession, data_dir: str, options: AuditOptions = EX
     )
 
 
-def directory_principals(spark: SparkSession, data_dir: str) -> DataFrame:
+def directory_principals(spark: SparkSession, data: Data) -> DataFrame:
     """Named users, service principals and account groups in one shape."""
-    return principals(Sources.from_folder(spark, data_dir))
+    return principals(Sources.of(spark, data))
 
 
-def resolve_flat(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def resolve_flat(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Each grantee with the one user, service principal or group that it names."""
-    audit = Audit.of_folder(spark, data_dir, options)
+    audit = Audit(Sources.of(spark, data), options)
     return resolve_names(audit.grants.stacked, audit.sources, options).select(*GRANTEE_COLUMNS)
 
 
-def resolve_expanded(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def resolve_expanded(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Each grantee with the users and service principals that it stands for, through nested groups."""
-    return Audit.of_folder(spark, data_dir, options).expand()
+    return Audit(Sources.of(spark, data), options).expand()
 
 
 def direct_grants_nothing_ignored(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     options: AuditOptions = EXAMPLE_OPTIONS,
     ignored_catalogs: Sequence[str] = (),
     ignored_schemas: Sequence[str] = (),
 ) -> DataFrame:
     """Direct grants at all levels, with the built-in catalogs and schemas audited too."""
     options = replace(options, ignored_catalogs=ignored_catalogs, ignored_schemas=ignored_schemas)
-    return Audit.of_folder(spark, data_dir, options).direct_grants()
+    return Audit(Sources.of(spark, data), options).direct_grants()
 
 
-def catalog_access(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def catalog_access(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Who may enter each catalog, and by which privileges."""
-    return Audit.of_folder(spark, data_dir, options, ["catalog"]).catalog_access()
+    return Audit(Sources.of(spark, data), options, ["catalog"]).catalog_access()
 
 
-def schema_access(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def schema_access(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Who holds an access privilege on each schema, whatever they hold on its catalog."""
-    return Audit.of_folder(spark, data_dir, options, ["schema"]).schema_access()
+    return Audit(Sources.of(spark, data), options, ["schema"]).schema_access()
 
 
-def catalog_schema_access(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def catalog_schema_access(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Who can enter both a schema and its catalog."""
-    return Audit.of_folder(spark, data_dir, options, ["catalog", "schema"]).catalog_schema_access()
+    return Audit(Sources.of(spark, data), options, ["catalog", "schema"]).catalog_schema_access()
 
 
-def table_privilege_sets(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def table_privilege_sets(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Every privilege of each principal on each table: direct, as owner or through groups."""
-    return Audit.of_folder(spark, data_dir, options, ["table"]).table_privileges()
+    return Audit(Sources.of(spark, data), options, ["table"]).table_privileges()
 
 
-def table_level_readers(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def table_level_readers(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Who holds a read privilege on each table, before catalog and schema are checked."""
-    return Audit.of_folder(spark, data_dir, options, ["table"]).table_readers()
+    return Audit(Sources.of(spark, data), options, ["table"]).table_readers()
 
 
-def table_level_writers(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def table_level_writers(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Who holds a read and a write privilege on each table, before catalog and schema are checked."""
-    return Audit.of_folder(spark, data_dir, options, ["table"]).table_writers()
+    return Audit(Sources.of(spark, data), options, ["table"]).table_writers()
 
 
 def custom_privilege_access(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     options: AuditOptions = EXAMPLE_OPTIONS,
     privilege_sets: Mapping[str, Iterable[str]] = EXAMPLE_PRIVILEGE_SETS,
 ) -> DataFrame:
     """Effective access by labelled privilege sets, such as who can tag or manage each table."""
-    return Audit.of_folder(spark, data_dir, options).custom_access(privilege_sets)
+    return Audit(Sources.of(spark, data), options).custom_access(privilege_sets)
 
 
-def table_access_unlimited(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def table_access_unlimited(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Effective read and write access with every member of every group counted."""
-    return Audit.of_folder(spark, data_dir, replace(options, member_limit=None)).read_and_write_access()
+    return Audit(Sources.of(spark, data), replace(options, member_limit=None)).read_and_write_access()

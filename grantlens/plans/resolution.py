@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.names import DEFAULT_GROUPS, default_group
-from grantlens.model import ACCOUNT, GRANTEE_COLUMNS, GROUP, SERVICE_PRINCIPAL, USER, WORKSPACE
-from grantlens.operators.joins import hot_keys, salted_join
-from grantlens.operators.staging import Staged, computed_once, stage
+from grantlens.model import ACCOUNT, GRANTEE_COLUMNS, GROUP, PRINCIPAL_KEY, SERVICE_PRINCIPAL, USER, WORKSPACE
+from grantlens.operators.joins import balanced_join, hot_keys, salted_join
+from grantlens.operators.staging import Staged, checkpoint, computed_once, stage
 from grantlens.options import AuditOptions
 from grantlens.plans.membership import Membership, principals
 from grantlens.sources import Sources
@@ -25,7 +27,6 @@ class GranteeMap:
         resolved: Rows keyed by ``grantee_key``, one or many per key.
         flat: The map that these rows were derived from, unless they have a ``grant_count`` of their
             own. If the map is too large to broadcast, those counts say which grantees need salting.
-            Grantees that resolve to nobody multiply nothing, and are left to adaptive execution.
     """
 
     def __init__(self, resolved: DataFrame, flat: GranteeMap | None = None) -> None:
@@ -41,6 +42,9 @@ class GranteeMap:
         """Join ``rows`` to what their ``grantee`` stands for; only flat maps support outer joins."""
         if self._staged.is_small:
             return rows.join(self._staged.hinted, "grantee", how)
+        if how in ("left", "anti"):
+            # These keep the rows of names that resolve to nobody, of which the map has no counts.
+            return balanced_join(rows, self._staged, ["grantee"], how)
         return salted_join(rows, self._staged.frame, ["grantee"], self._hot_grantees, how)
 
     @computed_once
@@ -48,40 +52,94 @@ class GranteeMap:
         return hot_keys(self._counts, ["grantee"], self._staged.frame, copies="grant_count")
 
 
-def resolve_names(grants: DataFrame, sources: Sources, options: AuditOptions) -> DataFrame:
-    """One user, service principal or group for each ``grantee`` of ``grants`` that names one.
+def count_names(grants: DataFrame) -> DataFrame:
+    """Each ``grantee`` of ``grants``, as ``grantee_key``, with its ``grant_count``."""
+    named = grants.selectExpr("grantee AS grantee_key").where("grantee_key IS NOT NULL")
+    return named.groupBy("grantee_key").agg(F.expr("count(*) AS grant_count"))
+
 
-    Kinds are tried in the order of ``PRECEDENCE``; among namesakes the smallest id wins. Besides
-    ``GRANTEE_COLUMNS`` the result has the grantee's ``grant_count`` and ``group_scope``, the scope
-    where the record was found.
+@dataclass(frozen=True)
+class NameIndex:
+    """The record that each name in the directory picks.
+
+    Kinds are tried in the order of ``PRECEDENCE``; among namesakes the smallest id wins.
     """
-    names = (
-        grants.selectExpr("grantee AS grantee_key")
-        .where("grantee_key IS NOT NULL")
-        .groupBy("grantee_key")
-        .agg(F.expr("count(*) AS grant_count"))
-        .withColumn("default_group", default_group("grantee_key", options.workspace_id))
-        .join(_first_by_name(sources), "grantee_key", "left")
-    )
-    if options.lookup_workspace_groups:
-        # At most one row per name in DEFAULT_GROUPS.
-        names = names.join(F.broadcast(_default_groups(sources)), "default_group", "left")
-        winner = "least(by_name, by_default)"
-    else:
-        winner = f"IF(default_group IS NULL OR by_name.kind != '{GROUP}', by_name, NULL)"
-    return (
-        names.selectExpr("grantee_key", "grant_count", f"{winner} AS winner")
-        .where("winner IS NOT NULL")
-        .selectExpr(
-            "winner.kind AS principal_type",
-            "winner.id AS principal_id",
-            "grantee_key AS principal",
-            f"IF(winner.kind = '{GROUP}', grantee_key, winner.display_name) AS principal_display_name",
-            "grantee_key",
-            "grant_count",
-            f"IF(winner.precedence = {_DEFAULT_GROUP_PRECEDENCE}, '{WORKSPACE}', '{ACCOUNT}') AS group_scope",
+
+    by_name: DataFrame
+    default_groups: DataFrame | None
+    workspace_id: int
+
+    @classmethod
+    def of(cls, sources: Sources, options: AuditOptions) -> NameIndex:
+        """The index of a directory, computed anew by each job that uses it."""
+        default_groups = _default_groups(sources) if options.lookup_workspace_groups else None
+        return cls(_first_by_name(sources), default_groups, options.workspace_id)
+
+    def staged(self) -> NameIndex:
+        """The same index computed once, for jobs that look names up batch after batch."""
+        default_groups = None if self.default_groups is None else checkpoint(self.default_groups)
+        return NameIndex(stage(self.by_name).hinted, default_groups, self.workspace_id)
+
+    def resolve(self, names: DataFrame) -> DataFrame:
+        """One user, service principal or group for each row of ``count_names`` that names one.
+
+        Besides ``GRANTEE_COLUMNS`` the result has ``grant_count`` and ``group_scope``, the scope where
+        the record was found.
+        """
+        names = names.withColumn("default_group", default_group("grantee_key", self.workspace_id))
+        names = names.join(self.by_name, "grantee_key", "left")
+        if self.default_groups is None:
+            winner = f"IF(default_group IS NULL OR by_name.kind != '{GROUP}', by_name, NULL)"
+        else:
+            # At most one row per name in DEFAULT_GROUPS.
+            names = names.join(F.broadcast(self.default_groups), "default_group", "left")
+            winner = "least(by_name, by_default)"
+        return (
+            names.selectExpr("grantee_key", "grant_count", f"{winner} AS winner")
+            .where("winner IS NOT NULL")
+            .selectExpr(
+                "winner.kind AS principal_type",
+                "winner.id AS principal_id",
+                "grantee_key AS principal",
+                f"IF(winner.kind = '{GROUP}', grantee_key, winner.display_name) AS principal_display_name",
+                "grantee_key",
+                "grant_count",
+                f"IF(winner.precedence = {_DEFAULT_GROUP_PRECEDENCE}, '{WORKSPACE}', '{ACCOUNT}') AS group_scope",
+            )
         )
-    )
+
+
+def resolve_names(grants: DataFrame, sources: Sources, options: AuditOptions) -> DataFrame:
+    """``NameIndex.resolve`` for the grantees of ``grants``."""
+    return NameIndex.of(sources, options).resolve(count_names(grants))
+
+
+@dataclass(frozen=True)
+class SuppliedMaps:
+    """A caller's own answer to what grantees stand for, in place of the directory.
+
+    Both maps have ``GRANTEE_COLUMNS``. A grantee stands for exactly the rows with its ``grantee_key``,
+    and for nobody without one. ``flat`` serves direct grants and ``expanded`` effective access.
+    """
+
+    flat: DataFrame
+    expanded: DataFrame
+
+    def __post_init__(self) -> None:
+        for rows in (self.flat, self.expanded):
+            if missing := [name for name in GRANTEE_COLUMNS if (name, "string") not in rows.dtypes]:
+                raise ValueError(f"a grantee map lacks the string columns {missing}")
+
+    def resolve(self, names: DataFrame) -> DataFrame:
+        """The flat rows of ``names``, in the shape of ``NameIndex.resolve``."""
+        return self.flat.select(*GRANTEE_COLUMNS, F.lit(ACCOUNT).alias("group_scope")).join(names, "grantee_key")
+
+    def expand(self, names: DataFrame) -> DataFrame:
+        """The expanded rows of ``names``. A principal that is spelled in several ways gets the first spelling."""
+        links = checkpoint(self.expanded.select(*GRANTEE_COLUMNS).join(names, "grantee_key"))
+        spellings = links.groupBy(*PRINCIPAL_KEY).agg(F.expr("min(struct(principal, principal_display_name)) AS names"))
+        spelled = balanced_join(links.drop("principal", "principal_display_name"), stage(spellings), PRINCIPAL_KEY)
+        return spelled.select(*PRINCIPAL_KEY, "names.*", "grantee_key", "grant_count").distinct()
 
 
 def granted_groups(resolved: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ready-made reports over a folder of source tables."""
+"""Ready-made reports."""
 
 from collections.abc import Mapping
 from dataclasses import replace
@@ -12,7 +12,7 @@ from grantlens.plans import comparison
 from grantlens.plans.audit import Audit
 from grantlens.reports import estimates, exposure, findings, grantees, peers, provenance, recertification
 from grantlens.session import new_folder
-from grantlens.sources import Sources
+from grantlens.sources import Data, Sources
 
 EXAMPLE_DUTY_RULES = {
     "can copy production data out": (
@@ -26,158 +26,158 @@ EXAMPLE_DUTY_RULES = {
 }
 
 
-def map_default_groups(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def map_default_groups(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Each grantee, and whether it stands for the workspace's default admins or users group."""
-    return grantees.default_groups(Audit.of_folder(spark, data_dir, options))
+    return grantees.default_groups(Audit(Sources.of(spark, data), options))
 
 
-def unresolved_grantees(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def unresolved_grantees(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Grantees and owners that match nobody in the directory."""
-    return grantees.unresolved(Audit.of_folder(spark, data_dir, options))
+    return grantees.unresolved(Audit(Sources.of(spark, data), options))
 
 
-def misspelled_grantees(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def misspelled_grantees(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """The principals that unresolved grantees were probably meant to name."""
-    return grantees.misspelled(Audit.of_folder(spark, data_dir, options))
+    return grantees.misspelled(Audit(Sources.of(spark, data), options))
 
 
-def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_names(spark: SparkSession, data: Data) -> DataFrame:
     """Names borne by several records: which one a lookup picks, and which are shadowed."""
-    return grantees.ambiguous(Sources.from_folder(spark, data_dir))
+    return grantees.ambiguous(Sources.of(spark, data))
 
 
-def table_access_counts(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def table_access_counts(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Readers and writers per table, exposing those that nobody can read or only one can write."""
-    return exposure.per_table(Audit.of_folder(spark, data_dir, options))
+    return exposure.per_table(Audit(Sources.of(spark, data), options))
 
 
-def principal_access_counts(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def principal_access_counts(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """The catalogs, schemas and tables that each user and service principal reaches."""
-    return exposure.per_principal(Audit.of_folder(spark, data_dir, options))
+    return exposure.per_principal(Audit(Sources.of(spark, data), options))
 
 
-def access_rollup(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def access_rollup(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Exact access totals per schema, per catalog and overall."""
-    return exposure.rollup(Audit.of_folder(spark, data_dir, options).access_blocks())
+    return exposure.rollup(Audit(Sources.of(spark, data), options).access_blocks())
 
 
 def most_exposed_tables(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, per_catalog: int = 10
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, per_catalog: int = 10
 ) -> DataFrame:
     """The tables in each catalog that the most principals can read."""
-    return exposure.most_exposed(Audit.of_folder(spark, data_dir, options).effective_access(), per_catalog)
+    return exposure.most_exposed(Audit(Sources.of(spark, data), options).effective_access(), per_catalog)
 
 
-def privilege_matrix(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def privilege_matrix(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """A cross table of direct grants by catalog, level, principal type and privilege."""
-    return exposure.privilege_matrix(Audit.of_folder(spark, data_dir, options).direct_grants())
+    return exposure.privilege_matrix(Audit(Sources.of(spark, data), options).direct_grants())
 
 
-def approx_reader_counts(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def approx_reader_counts(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Estimated distinct readers per schema, per catalog and overall."""
-    return estimates.reader_counts(Audit.of_folder(spark, data_dir, options))
+    return estimates.reader_counts(Audit(Sources.of(spark, data), options))
 
 
-def approx_access_percentiles(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def approx_access_percentiles(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Typical and extreme numbers of readable tables, by catalog and principal type."""
-    return estimates.readable_table_percentiles(Audit.of_folder(spark, data_dir, options).access_blocks())
+    return estimates.readable_table_percentiles(Audit(Sources.of(spark, data), options).access_blocks())
 
 
-def approx_heavy_grantees(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+def approx_heavy_grantees(spark: SparkSession, data: Data, share: float = 0.01) -> DataFrame:
     """The grantees that hold a large share of each catalog's table grants."""
-    return estimates.heavy_grantees(Sources.from_folder(spark, data_dir)["table_privileges"], share)
+    return estimates.heavy_grantees(Sources.of(spark, data)["table_privileges"], share)
 
 
-def blocked_table_grants(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def blocked_table_grants(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Table privileges that give no access, and what they lack."""
-    return findings.blocked_grants(Audit.of_folder(spark, data_dir, options))
+    return findings.blocked_grants(Audit(Sources.of(spark, data), options))
 
 
-def write_by_combined_grants(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def write_by_combined_grants(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Write access that nobody granted as such: SELECT from one grantee and MODIFY from another."""
-    return findings.combined_writes(Audit.of_folder(spark, data_dir, options))
+    return findings.combined_writes(Audit(Sources.of(spark, data), options))
 
 
-def redundant_direct_grants(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def redundant_direct_grants(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Personal grants that can be revoked because a group gives the same privilege."""
-    return findings.redundant_grants(Audit.of_folder(spark, data_dir, options))
+    return findings.redundant_grants(Audit(Sources.of(spark, data), options))
 
 
-def orphaned_objects(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def orphaned_objects(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Catalogs, schemas and tables that no active principal owns."""
-    return findings.orphans(Audit.of_folder(spark, data_dir, options))
+    return findings.orphans(Audit(Sources.of(spark, data), options))
 
 
-def inactive_principal_access(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def inactive_principal_access(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Access that deactivated principals still hold, per catalog."""
-    return findings.inactive_access(Audit.of_folder(spark, data_dir, options))
+    return findings.inactive_access(Audit(Sources.of(spark, data), options))
 
 
-def unsponsored_grants(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def unsponsored_grants(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Table grants whose grantors have all left, are unknown or were never recorded."""
-    return findings.unsponsored_grants(Audit.of_folder(spark, data_dir, options))
+    return findings.unsponsored_grants(Audit(Sources.of(spark, data), options))
 
 
 def duty_conflicts(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     options: AuditOptions = EXAMPLE_OPTIONS,
     rules: Mapping[str, tuple[str, str]] = EXAMPLE_DUTY_RULES,
 ) -> DataFrame:
     """Principals that break a separation-of-duties rule by holding both of its kinds of access."""
-    return findings.conflicts(Audit.of_folder(spark, data_dir, options).effective_access(), rules)
+    return findings.conflicts(Audit(Sources.of(spark, data), options).effective_access(), rules)
 
 
-def explain_read_access(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def explain_read_access(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """The grantees behind each read access, at all three levels."""
-    return provenance.explain_reads(Audit.of_folder(spark, data_dir, options))
+    return provenance.explain_reads(Audit(Sources.of(spark, data), options))
 
 
-def group_revocation_impact(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def group_revocation_impact(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """The read access that would be lost with each granted group."""
-    return provenance.group_revocation_impact(Audit.of_folder(spark, data_dir, options))
+    return provenance.group_revocation_impact(Audit(Sources.of(spark, data), options))
 
 
 def access_hidden_by_member_limit(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS
 ) -> DataFrame:
     """Real access that the audit misses because it reads only the leading entries of each group."""
-    limited = Audit.of_folder(spark, data_dir, options)
+    limited = Audit(Sources.of(spark, data), options)
     unlimited = limited.with_options(replace(options, member_limit=None))
     return comparison.gained_labels(comparison.between_directories(limited, unlimited))
 
 
-def directory_change_impact(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def directory_change_impact(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Access gained or lost between the stored directory and its newer pages, with grants unchanged."""
-    stored = Audit.of_folder(spark, data_dir, options)
+    stored = Audit(Sources.of(spark, data), options)
     listed = Audit(with_listed_directory(stored.sources), options)
     return comparison.between_directories(stored, listed).drop("principal")
 
 
-def access_profiles(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def access_profiles(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Principals grouped by the exact set of tables they can read."""
-    return peers.profiles(Audit.of_folder(spark, data_dir, options).access_blocks())
+    return peers.profiles(Audit(Sources.of(spark, data), options).access_blocks())
 
 
 def approx_similar_principals(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, threshold: Fraction = Fraction(4, 5)
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, threshold: Fraction = Fraction(4, 5)
 ) -> DataFrame:
     """Pairs of principals that can read nearly the same tables. No pair is missed."""
-    effective = Audit.of_folder(spark, data_dir, options).effective_access(rereadable=True)
+    effective = Audit(Sources.of(spark, data), options).effective_access(rereadable=True)
     return peers.similar_readers(effective, threshold)
 
 
 def export_owner_reviews(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, folder: str | None = None
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, folder: str | None = None
 ) -> DataFrame:
     """Write CSV sheets, a folder per catalog, that assign each access to its nearest known owner."""
-    audit = Audit.of_folder(spark, data_dir, options)
+    audit = Audit(Sources.of(spark, data), options)
     return recertification.export_sheets(audit, folder or new_folder(spark, "sheets"))
 
 
 def sample_access_for_review(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, seed: int = 42
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, seed: int = 42
 ) -> DataFrame:
     """A repeatable sample of read access, stratified by catalog and principal type."""
-    effective = Audit.of_folder(spark, data_dir, options).effective_access(rereadable=True)
+    effective = Audit(Sources.of(spark, data), options).effective_access(rereadable=True)
     return recertification.draw_sample(effective, seed)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from grantlens.model import ACCESS_KEY, LEVELS, OBJECT_KEY, PRINCIPAL_KEY, TABLE_KEY
 from grantlens.operators.sampling import stratified_sample
-from grantlens.operators.staging import side_by_side, stage
 from grantlens.plans.access import ACCESS_LEVEL
 from grantlens.plans.audit import Audit
+from grantlens.plans.bitmaps import includes
 from grantlens.sinks.sheets import read_sheets, write_sheets
 
 
@@ -23,10 +23,10 @@ def nearest_owners(audit: Audit) -> DataFrame:
 
 def export_sheets(audit: Audit, folder: str) -> DataFrame:
     """Write every access with its nearest owner to ``<folder>/owner_reviews`` as CSV, and read it back."""
-    effective, owners = side_by_side(audit.spark, audit.effective_access, lambda: stage(nearest_owners(audit)))
-    sheets = effective.join(owners.hinted, TABLE_KEY).selectExpr(
+    reviewed = audit.tables.unfold(audit.access_blocks(), "readable", facts=nearest_owners(audit))
+    sheets = reviewed.withColumn("can_write", includes("writable")).selectExpr(
         *TABLE_KEY,
-        "reviewer",
+        "fact.reviewer",
         *PRINCIPAL_KEY,
         "principal",
         "principal_display_name",

@@ -1,81 +1,156 @@
 """Parquet tables that numbered batches add to or change, exactly once.
 
-Batch n writes the folder ``batch-n`` and nothing else, and counts only once Spark has marked that
-folder complete. A crash therefore leaves the table as it was, and a replay overwrites its own first
-attempt. One writer at a time is assumed.
+Batch n writes the folder ``batch-n``, and counts only once Spark has marked that folder complete. A crash
+therefore leaves the table as it was, and a replay overwrites its own first attempt. Batches are numbered
+from 0 without gaps, and one writer at a time is assumed. Every ``compact_every`` batches, those that can
+no longer be replayed are merged, so a reader never opens more of them than that.
 """
 
 import math
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Sequence
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grantlens.functions.names import sql_name
+from grantlens.operators.clustering import CLUSTER, clustered, near
 from grantlens.operators.staging import stage
+from grantlens.sinks.destinations import MARK_SUCCESS, SchemaDestination
+from grantlens.storage import StoredPath
 
+COMPACT_EVERY = 16
 
-class _BatchFolders:
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+
+class _BatchFolders(ABC):
+    # What the folders of merged batches are called. The one numbered n holds batches before n.
+    _merged_kind: str
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, compact_every: int = COMPACT_EVERY) -> None:
         self._spark = spark
-        self._folder = str(folder).rstrip("/")
+        self._folder = StoredPath(spark, str(folder).rstrip("/"))
         self._schema = schema
+        self._compact_every = compact_every
+        self._views: list[tuple[SchemaDestination, str]] = []
 
     @property
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
-        return max(self._complete("batch"), default=-1) + 1
+        merged, batches = self._contents(math.inf)
+        return max(merged, default=0) + len(batches)
+
+    def publish(self, destination: SchemaDestination, name: str) -> None:
+        """Show the table to SQL as a view, which is moved on after each batch that this object commits."""
+        self._views.append((destination, name))
+        self._update_views()
+
+    @abstractmethod
+    def _compact(self, batch: int, batches: list[int]) -> None:
+        """Merge the ``batches`` that precede ``batch``."""
+
+    @abstractmethod
+    def _as_sql(self, merged: list[int], batches: list[int]) -> list[str]:
+        """Queries that together return the current rows."""
+
+    def _commit(self, batch: int, writer: DataFrameWriter) -> None:
+        merged, batches = self._contents(batch)
+        if max(merged, default=0) + len(batches) < batch:
+            raise ValueError(f"batch {batch} cannot be written to {self._folder.location} before all earlier ones")
+        if len(batches) >= self._compact_every:
+            self._compact(batch, batches)
+        self._write("batch", batch, writer)
+        self._update_views()
+
+    def _update_views(self) -> None:
+        nothing = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
+        for destination, name in self._views:
+            parts = self._as_sql(*self._contents(math.inf)) or [f"SELECT {nothing} LIMIT 0"]
+            destination.define_view(name, " UNION ALL ".join(parts))
+
+    def _contents(self, before: float) -> tuple[list[int], list[int]]:
+        """The complete merged folders up to ``before``, and the complete batches after the last of them."""
+        markers = self._folder.matches(f"{self._merged_kind}-*/_SUCCESS")
+        numbers = (int(marker.removeprefix(f"{self._merged_kind}-").partition("/")[0]) for marker in markers)
+        merged = sorted(number for number in numbers if number <= before)
+
+        def counts(batch: int) -> bool:
+            return batch < before and (self._folder / f"batch-{batch}/_SUCCESS").exists()
+
+        return merged, list(takewhile(counts, count(max(merged, default=0))))
+
+    def _location(self, kind: str, number: int) -> str:
+        return f"{self._folder.location}/{kind}-{number}"
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self._folder}/{kind}-{number}")
+    def _select(self, columns: Sequence[str], kind: str, numbers: list[int]) -> list[str]:
+        return [f"SELECT {', '.join(columns)} FROM parquet.{sql_name(self._location(kind, n))}" for n in numbers]
 
-    def _complete(self, kind: str) -> list[int]:
-        markers = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{kind}-*/_SUCCESS")
-        found = markers.getFileSystem(self._spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-        return sorted(int(marker.getPath().getParent().getName().removeprefix(f"{kind}-")) for marker in found)
+    def _write(self, kind: str, number: int, writer: DataFrameWriter) -> None:
+        writer.options(**MARK_SUCCESS).mode("overwrite").parquet(self._location(kind, number))
 
     def _read(self, kind: str, numbers: list[int], schema: StructType) -> DataFrame:
         if not numbers:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self._spark.range(0).select(*columns)
-        return self._spark.read.schema(schema).parquet(*(f"{self._folder}/{kind}-{n}" for n in numbers))
+        return self._spark.read.schema(schema).parquet(*(self._location(kind, number) for number in numbers))
 
 
 class AppendTable(_BatchFolders):
-    """A table that only grows."""
+    """A table that only grows. Each ``segment-n`` holds the batches since the segment before."""
+
+    _merged_kind = "segment"
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add the rows of one batch."""
-        self._write("batch", batch, rows)
+        self._commit(batch, rows.write)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those that the batch ``before`` found."""
-        return self._read("batch", [n for n in self._complete("batch") if n < before], self._schema)
+        segments, batches = self._contents(before)
+        recent = self._read("batch", batches, self._schema)
+        return self._read("segment", segments, self._schema).unionByName(recent) if segments else recent
+
+    def _compact(self, batch: int, batches: list[int]) -> None:
+        self._write("segment", batch, self._read("batch", batches, self._schema).write)
+
+    def _as_sql(self, merged: list[int], batches: list[int]) -> list[str]:
+        return self._select(self._schema.names, "segment", merged) + self._select(self._schema.names, "batch", batches)
 
 
 class KeyedTable(_BatchFolders):
     """A table in which the newest batch that names a key decides which rows that key has.
 
-    A batch costs as much as it changes, not as much as the table holds. Every ``compact_every``
-    batches the table is written out whole as ``snapshot-n``, its state before batch n, so a reader
-    never merges more batches than that. Keys may hold one row or many, and may not be null.
+    A batch writes as much as it changes, and each ``snapshot-n`` is the whole table before batch n. Keys may
+    hold one row or many, and may not be null. With ``cluster_by``, some of the key's columns, a reader can
+    also skip nearly everything but the clusters that it needs.
     """
 
+    _merged_kind = "snapshot"
+
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: list[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: list[str],
+        compact_every: int = COMPACT_EVERY,
+        cluster_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, compact_every)
         self._key = key
-        self._compact_every = compact_every
+        self._cluster_by = cluster_by
+        self._layout = StructType([*schema]).add("_cleared", "boolean").add("_batch", "long").add(CLUSTER, "integer")
 
     @property
     def is_loaded(self) -> bool:
         """Whether the table has been given its starting rows."""
-        return bool(self._complete("snapshot"))
+        return bool(self._folder.matches("snapshot-*/_SUCCESS"))
 
     def load(self, rows: DataFrame) -> None:
         """Set the rows that the table holds before batch 0."""
-        self._write("snapshot", 0, rows.selectExpr(*self._schema.names))
+        self._write("snapshot", 0, self._writer(rows.selectExpr(*self._schema.names)))
+        self._update_views()
 
     def merge(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys; other keys in ``cleared`` lose all their rows."""
@@ -83,33 +158,61 @@ class KeyedTable(_BatchFolders):
         if cleared is not None:
             tombstones = cleared.selectExpr(*self._key, "true AS _cleared")
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._write("batch", batch, changes.selectExpr("*", f"{batch}L AS _batch"))
-        if (batch + 1) % self._compact_every == 0 and batch + 1 not in self._complete("snapshot"):
-            self._write("snapshot", batch + 1, self.read(before=batch + 1))
+        self._commit(batch, self._writer(changes.selectExpr("*", f"{batch}L AS _batch")))
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or those that the batch ``before`` found.
+    def read(self, before: float = math.inf, clusters: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those that the batch ``before`` found; those outside ``clusters`` may be left out.
 
         The keys of the batches are measured first, so that few keys spare the snapshot a shuffle.
         """
-        snapshot = [n for n in self._complete("snapshot") if n <= before][-1:]
-        batches = [n for n in self._complete("batch") if max(snapshot, default=0) <= n < before]
+        snapshots, batches = self._contents(before)
+
+        def stored(kind: str, numbers: list[int]) -> DataFrame:
+            return self._read(kind, numbers, self._layout).where(near(clusters if self._cluster_by else None))
+
         if not batches:
-            return self._read("snapshot", snapshot, self._schema)
-        if not snapshot and len(batches) == 1:
-            return self.written_by(batches[0])
-        older = self._read("snapshot", snapshot, self._schema).selectExpr("*", "-1L AS _batch")
-        older = older.unionByName(self._changes(batches[:-1]).where("NOT _cleared").drop("_cleared"))
-        keys = [f"{name} AS _new_{name}" for name in self._key]
-        named = stage(self._changes(batches).selectExpr(*keys, "_batch AS _named_in").distinct())
-        same_key = " AND ".join(f"{name} = _new_{name}" for name in self._key)
-        surviving = older.join(named.hinted, F.expr(f"{same_key} AND _batch < _named_in"), "anti")
-        return surviving.drop("_batch").unionByName(self.written_by(batches[-1]))
+            return stored("snapshot", snapshots[-1:]).select(*self._schema.names)
+        newest = stored("batch", batches[-1:]).where("NOT _cleared").select(*self._schema.names)
+        if not snapshots and len(batches) == 1:
+            return newest
+        older = stored("snapshot", snapshots[-1:])
+        if len(batches) > 1:
+            older = older.unionByName(stored("batch", batches[:-1]).where("NOT _cleared"))
+        named = stage(stored("batch", batches).selectExpr(*self._named_keys()).distinct())
+        surviving = older.join(named.hinted, F.expr(self._is_replaced()), "anti")
+        return surviving.select(*self._schema.names).unionByName(newest)
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that one batch merged in."""
-        return self._changes([batch]).where("NOT _cleared").drop("_cleared", "_batch")
+        return self._read("batch", [batch], self._layout).where("NOT _cleared").select(*self._schema.names)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither readers nor replays need any more, for a retention job to remove."""
+        snapshots, _ = self._contents(math.inf)
+        oldest_needed = snapshots[-2] if len(snapshots) > 1 else 0
+        parts = [name.partition("-") for name in self._folder.matches("{batch,snapshot}-*")]
+        return [self._location(kind, int(number)) for kind, _, number in parts if int(number) < oldest_needed]
 
-    def _changes(self, batches: list[int]) -> DataFrame:
-        layout = StructType([*self._schema]).add("_cleared", "boolean").add("_batch", "long")
-        return self._read("batch", batches, layout)
+    def _compact(self, batch: int, batches: list[int]) -> None:
+        self._write("snapshot", batch, self._writer(self.read(before=batch)))
+
+    def _as_sql(self, merged: list[int], batches: list[int]) -> list[str]:
+        columns = self._schema.names
+        if not batches:
+            return self._select(columns, "snapshot", merged[-1:])
+        rows = self._select([*columns, "false AS _cleared", "-1L AS _batch"], "snapshot", merged[-1:])
+        rows += self._select([*columns, "_cleared", "_batch"], "batch", batches)
+        named = self._select(self._named_keys(), "batch", batches)
+        return [
+            f"SELECT {', '.join(columns)} FROM ({' UNION ALL '.join(rows)})"
+            f" ANTI JOIN ({' UNION '.join(named)}) ON {self._is_replaced()} WHERE NOT _cleared"
+        ]
+
+    def _named_keys(self) -> list[str]:
+        return [*(f"{name} AS _new_{name}" for name in self._key), "_batch AS _named_in"]
+
+    def _is_replaced(self) -> str:
+        return " AND ".join([*(f"{name} = _new_{name}" for name in self._key), "nvl(_batch, -1) < _named_in"])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return clustered(rows, self._cluster_by) if self._cluster_by else rows.write

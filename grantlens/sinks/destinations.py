@@ -1,52 +1,120 @@
-"""Places that hold whole tables by name."""
+"""Places that hold whole tables by name, and keep the old rows readable until the new ones are complete."""
 
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from abc import ABC, abstractmethod
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlens.functions.names import sql_name, sql_text
 from grantlens.session import new_folder
+from grantlens.storage import StoredPath
 
 log = logging.getLogger(__name__)
 
 SESSION_CATALOG = "spark_catalog"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Destination(ABC):
     """A place to write tables to and read them back from."""
 
-    @abstractmethod
-    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
-        """Write ``rows`` with one of Spark's save modes, and return the table as read back."""
+    def write(self, name: str, rows: DataFrame, mode: str = "overwrite", run_id: str | None = None) -> DataFrame:
+        """Write ``rows`` with one of Spark's save modes, and return the table as read back.
+
+        A write that fails leaves the earlier rows in place. An append that is repeated under the same
+        ``run_id``, of letters, digits, ``_`` and ``-``, completes the first attempt and adds nothing twice.
+        """
+        if mode not in ("overwrite", "append", "ignore", "error", "errorifexists"):
+            raise ValueError(f"unknown save mode {mode!r}")
+        if run_id is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", run_id):
+            raise ValueError(f"a run id has letters, digits, '_' and '-' only, got {run_id!r}")
+        if mode == "append":
+            self._append(name, rows, run_id or uuid.uuid4().hex)
+        elif mode == "overwrite" or not self.exists(name):
+            self._replace(name, rows)
+        elif mode == "ignore":
+            return self.read(name)
+        else:
+            raise FileExistsError(f"{name} exists in {self}")
+        log.info("wrote %s.%s (%s)", self, name, mode)
+        return self.read(name)
 
     @abstractmethod
     def read(self, name: str) -> DataFrame:
         """A table written earlier."""
 
+    @abstractmethod
+    def exists(self, name: str) -> bool:
+        """Whether the table has been written."""
+
+    @abstractmethod
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the table, all at once."""
+
+    @abstractmethod
+    def _append(self, name: str, rows: DataFrame, run_id: str) -> None:
+        """Add ``rows`` to the table, unless this run has done so."""
+
 
 class FolderDestination(Destination):
-    """Tables as ``<folder>/<name>.parquet``, the layout that ``Sources.from_folder`` reads."""
+    """Tables as ``<folder>/<name>.parquet``, the layout that ``Sources.from_folder`` reads.
+
+    Rows are written aside and renamed into place once complete. The version that they replace is kept
+    under ``<folder>/_superseded``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, suffix: str = ".parquet") -> None:
         self._spark = spark
-        self._folder = str(folder).rstrip("/")
+        self._folder = StoredPath(spark, str(folder).rstrip("/"))
+        self._suffix = suffix
 
-    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
-        rows.write.mode(mode).parquet(self._path(name))
-        log.info("wrote %s (%s)", self._path(name), mode)
-        return self._spark.read.schema(rows.schema).parquet(self._path(name))
+    def path(self, name: str) -> StoredPath:
+        """Where the table's files lie."""
+        return self._folder / f"{name}{self._suffix}"
 
     def read(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(self._path(name))
-
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+        return self._spark.read.parquet(self.path(name).location)
+
+    def exists(self, name: str) -> bool:
+        return bool(self.path(name).matches("[!_.]*"))
+
+    def write_aside(self, name: str, rows: DataFrame) -> StoredPath:
+        """Write a new version of a table, without touching the current one."""
+        version = self._folder / f"_unfinished/{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(version.location)
+        return version
+
+    def switch(self, name: str, version: StoredPath) -> None:
+        """Make a version from ``write_aside`` the current one."""
+        current = self.path(name)
+        kept = self._folder / f"_superseded/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        if had_version := current.exists():
+            current.move_to(kept)
+        try:
+            version.move_to(current)
+        except Exception:
+            if had_version:
+                kept.move_to(current)
+            raise
+
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        self.switch(name, self.write_aside(name, rows))
+
+    def _append(self, name: str, rows: DataFrame, run_id: str) -> None:
+        # Readers skip folders that begin with an underscore. The emptied one stays as the run's receipt.
+        run = self.path(name) / f"_runs/{run_id}"
+        if not (run / "_SUCCESS").exists():
+            rows.write.options(**MARK_SUCCESS).mode("overwrite").parquet(run.location)
+        for file in run.matches("part-*"):
+            (run / file).move_to(self.path(name) / file)
 
     def __str__(self) -> str:
-        return self._folder
+        return self._folder.location
 
 
 class SchemaDestination(Destination):
@@ -55,37 +123,71 @@ class SchemaDestination(Destination):
     def __init__(self, spark: SparkSession, catalog: str, schema: str, location: str | None = None) -> None:
         self._spark = spark
         self._name = f"{catalog}.{schema}"
-        self._quoted = f"{_quote(catalog)}.{_quote(schema)}"
+        self._quoted = f"{sql_name(catalog)}.{sql_name(schema)}"
         if not spark.catalog.databaseExists(self._quoted):
-            place = f"LOCATION {_literal(location)}" if location else ""
+            place = f"LOCATION {sql_text(location)}" if location else ""
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._quoted} {place}")
-        # The session catalog refuses to create a managed table over files that it does not know, as
-        # left by a crash or by a session without a metastore. Tables with a stated path have no such trap.
-        self._root = spark.catalog.getDatabase(self._quoted).locationUri if catalog == SESSION_CATALOG else None
+        # Other catalogs replace a table in one transaction. The session catalog drops it first, and refuses
+        # to create one over files that it does not know, so there the files are looked after here.
+        self._files = None
+        if catalog == SESSION_CATALOG:
+            self._files = FolderDestination(spark, spark.catalog.getDatabase(self._quoted).locationUri, suffix="")
 
     @classmethod
     def unnamed(cls, spark: SparkSession) -> SchemaDestination:
         """A new schema of the session catalog, kept in the shared folder."""
         return cls(spark, SESSION_CATALOG, unused_schema_name(), new_folder(spark, "schema"))
 
-    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
-        table, writer = self._table(name), rows.write.mode(mode)
-        if self._root:
-            path = f"{self._root}/{name}"
-            writer = writer.option("path", path)
-            if mode == "append" and not self._spark.catalog.tableExists(table):
-                self._spark.catalog.createTable(table, path, schema=rows.schema)
-        writer.saveAsTable(table)
-        log.info("wrote %s.%s (%s)", self._name, name, mode)
-        return self._spark.table(table)
-
     def read(self, name: str) -> DataFrame:
-        if self._root and not self._spark.catalog.tableExists(self._table(name)):
-            return self._spark.read.load(f"{self._root}/{name}")
+        if self._files and not self._is_listed(name):
+            return self._files.read(name)
         return self._spark.table(self._table(name))
 
+    def exists(self, name: str) -> bool:
+        return self._is_listed(name) or bool(self._files and self._files.exists(name))
+
+    def define_view(self, name: str, query: str) -> None:
+        """Create the view ``name``, or point it to another SQL ``query``."""
+        self._spark.sql(f"{'ALTER' if self._is_listed(name) else 'CREATE'} VIEW {self._table(name)} AS {query}")
+
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        if not self._files:
+            rows.writeTo(self._table(name)).createOrReplace()
+            return
+        version = self._files.write_aside(name, rows)
+        if self._is_listed(name) and not self._takes(name, rows):
+            self._spark.sql(f"DROP TABLE {self._table(name)}")
+        self._files.switch(name, version)
+        self._list(name, rows)
+
+    def _append(self, name: str, rows: DataFrame, run_id: str) -> None:
+        table, receipt = self._table(name), f"grantlens.run.{run_id}"
+        if self._files:
+            if self._is_listed(name) and not self._takes(name, rows):
+                raise ValueError(f"cannot append to {self}.{name}, which has other columns or lies elsewhere")
+            self._files._append(name, rows, run_id)
+            self._list(name, rows)
+        elif not self._is_listed(name) or receipt not in dict(self._spark.sql(f"SHOW TBLPROPERTIES {table}").collect()):
+            rows.write.mode("append").saveAsTable(table)
+            self._spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{receipt}' = 'appended')")
+
+    def _is_listed(self, name: str) -> bool:
+        return self._spark.catalog.tableExists(self._table(name))
+
+    def _takes(self, name: str, rows: DataFrame) -> bool:
+        """Whether the listed table is Parquet in its usual place, with the columns of ``rows``."""
+        facts = {row.col_name: row.data_type for row in self._spark.sql(f"DESC EXTENDED {self._table(name)}").collect()}
+        in_place = (facts.get("Provider"), facts.get("Location")) == ("parquet", self._files.path(name).location)
+        return in_place and self._spark.table(self._table(name)).dtypes == rows.dtypes
+
+    def _list(self, name: str, rows: DataFrame) -> None:
+        if self._is_listed(name):
+            self._spark.catalog.refreshTable(self._table(name))
+        else:
+            self._spark.catalog.createTable(self._table(name), self._files.path(name).location, "parquet", rows.schema)
+
     def _table(self, name: str) -> str:
-        return f"{self._quoted}.{_quote(name)}"
+        return f"{self._quoted}.{sql_name(name)}"
 
     def __str__(self) -> str:
         return self._name
@@ -99,11 +201,3 @@ def unused_schema_name() -> str:
 def or_unnamed(destination: Destination | None, spark: SparkSession) -> Destination:
     """The caller's destination, or a new schema if there is none."""
     return destination or SchemaDestination.unnamed(spark)
-
-
-def _quote(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,6 +1,6 @@
-"""The tables an audit reads: catalog objects, grants, the change log and the identity directory."""
+"""The tables an audit reads: catalog objects, grants, the identity directory and their logs."""
 
 from grantlens.sources.schemas import SCHEMAS, SourceSchemaError
-from grantlens.sources.tables import Sources
+from grantlens.sources.tables import Data, Sources
 
-__all__ = ["SCHEMAS", "SourceSchemaError", "Sources"]
+__all__ = ["SCHEMAS", "Data", "SourceSchemaError", "Sources"]

@@ -1,12 +1,12 @@
-"""Ready-made checks of a folder of source tables."""
+"""Ready-made checks of the source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.sinks.destinations import Destination, or_unnamed
-from grantlens.sources.tables import Sources
+from grantlens.sources.tables import Data, Sources
 from grantlens.sources.validation import validate
 
 
-def validate_grant_sources(spark: SparkSession, data_dir: str, destination: Destination | None = None) -> DataFrame:
+def validate_grant_sources(spark: SparkSession, data: Data, destination: Destination | None = None) -> DataFrame:
     """Count, and write out, the rows that an audit would drop, double or attach to missing objects."""
-    return validate(Sources.from_folder(spark, data_dir), or_unnamed(destination, spark))
+    return validate(Sources.of(spark, data), or_unnamed(destination, spark))

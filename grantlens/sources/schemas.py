@@ -4,6 +4,9 @@ from pyspark.sql.types import BooleanType, DataType, LongType, StringType, Struc
 
 _TEXT, _NUMBER, _FLAG, _INSTANT = StringType(), LongType(), BooleanType(), TimestampType()
 
+# The columns that every change log begins with.
+_CHANGE = {"change_id": _NUMBER, "changed_at": _INSTANT, "logged_at": _INSTANT, "actor": _TEXT, "change_type": _TEXT}
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
@@ -36,16 +39,7 @@ SCHEMAS = {
         grantor=_TEXT,
     ),
     "privilege_changes": _schema(
-        change_id=_NUMBER,
-        changed_at=_INSTANT,
-        logged_at=_INSTANT,
-        actor=_TEXT,
-        change_type=_TEXT,
-        grantee=_TEXT,
-        table_catalog=_TEXT,
-        table_schema=_TEXT,
-        table_name=_TEXT,
-        privilege_type=_TEXT,
+        **_CHANGE, grantee=_TEXT, table_catalog=_TEXT, table_schema=_TEXT, table_name=_TEXT, privilege_type=_TEXT
     ),
     "dir_users": _schema(id=_TEXT, user_name=_TEXT, display_name=_TEXT, active=_FLAG),
     "dir_service_principals": _schema(id=_TEXT, application_id=_TEXT, display_name=_TEXT, active=_FLAG),
@@ -56,6 +50,28 @@ SCHEMAS = {
     "dir_pages": _schema(
         page_id=_NUMBER, listing_id=_NUMBER, endpoint=_TEXT, start_index=_NUMBER, fetched_at=_INSTANT, body=_TEXT
     ),
+    "object_changes": _schema(
+        **_CHANGE,
+        object_level=_TEXT,
+        grantee=_TEXT,
+        catalog_name=_TEXT,
+        schema_name=_TEXT,
+        table_name=_TEXT,
+        privilege_type=_TEXT,
+    ),
+    "dir_member_changes": _schema(
+        **_CHANGE, group_id=_TEXT, group_scope=_TEXT, ordinal=_NUMBER, member_ref=_TEXT, member_value=_TEXT
+    ),
+    "table_access_log": _schema(
+        event_id=_NUMBER,
+        used_at=_INSTANT,
+        principal_name=_TEXT,
+        action=_TEXT,
+        table_catalog=_TEXT,
+        table_schema=_TEXT,
+        table_name=_TEXT,
+        outcome=_TEXT,
+    ),
 }
 
 OBJECT_TABLES = {"catalog": "info_catalogs", "schema": "info_schemata", "table": "info_tables"}

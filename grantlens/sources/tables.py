@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from grantlens.operators.staging import side_by_side
 from grantlens.sources.schemas import CATALOG_TABLES, SCHEMAS, check_schema
+from grantlens.storage import parquet_schema
 
 DEFAULT_INFORMATION_SCHEMA = "system.information_schema"
 
@@ -18,40 +16,47 @@ DEFAULT_INFORMATION_SCHEMA = "system.information_schema"
 class Sources:
     """The source tables by name, such as ``sources["table_privileges"]``.
 
-    A table is opened on first use and has exactly its declared columns, so a job needs only the
-    tables that it reads.
+    A table is opened and checked on first use and has exactly its declared columns, so a job needs only
+    the tables that it reads. One that does not fit raises ``SourceSchemaError`` before any row is read.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        open_table: Callable[[str], DataFrame],
-        stored_schema: Callable[[str], StructType] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
         self.spark = spark
         self._open_table = open_table
-        self._stored_schema = stored_schema or (lambda name: self[name].schema)
         self._opened: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: Data) -> Sources:
+        """``data`` itself, or the tables of the folder that it names."""
+        return data if isinstance(data, Sources) else cls.from_folder(spark, data)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Tables kept as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        return cls(
-            spark,
-            lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)),
-            lambda name: spark.read.parquet(table_path(folder, name)).schema,
-        )
+
+        def open_table(name: str) -> DataFrame:
+            table = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+            # Parquet reads a missing column as null, which would pass for "nobody has access".
+            files = sorted(table.inputFiles())
+            for file in {*files[:1], *files[-1:]}:
+                check_schema(name, parquet_schema(spark, file))
+            return table
+
+        return cls(spark, open_table)
 
     @classmethod
     def from_catalog(
         cls, spark: SparkSession, directory_schema: str, information_schema: str = DEFAULT_INFORMATION_SCHEMA
     ) -> Sources:
-        """Objects and grants from the standard views of an information schema, the rest from a schema."""
+        """Objects and grants from the standard views of an information schema, the rest from a schema.
+
+        Tables are read as they stand now, whatever the session remembers of them.
+        """
 
         def open_table(name: str) -> DataFrame:
-            if name in CATALOG_TABLES:
-                return _conform(name, spark.table(f"{information_schema}.{name.removeprefix('info_')}"))
-            return _conform(name, spark.table(f"{directory_schema}.{name}"))
+            table = f"{information_schema if name in CATALOG_TABLES else directory_schema}.{name_in_catalog(name)}"
+            spark.catalog.refreshTable(table)
+            return _conform(name, spark.table(table))
 
         return cls(spark, open_table)
 
@@ -62,22 +67,11 @@ class Sources:
 
     def replacing(self, **frames: DataFrame) -> Sources:
         """These sources with some tables swapped for the given DataFrames."""
-        return Sources(
-            self.spark,
-            lambda name: _conform(name, frames[name]) if name in frames else self[name],
-            lambda name: frames[name].schema if name in frames else self._stored_schema(name),
-        )
-
-    def verify(self, names: Iterable[str]) -> None:
-        """Raise ``SourceSchemaError`` if a stored table does not fit its declared schema.
-
-        Parquet reads a missing column as null, which would pass for "nobody has access".
-        """
-
-        def verify_table(name: str) -> None:
-            check_schema(name, self._stored_schema(name))
+        return Sources(self.spark, lambda name: _conform(name, frames[name]) if name in frames else self[name])
 
-        side_by_side(self.spark, *(partial(verify_table, name) for name in names))
+    def verify(self, names: Iterable[str]) -> list[DataFrame]:
+        """Open several tables now, so that a job which needs them fails before it has written anything."""
+        return [self[name] for name in names]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -85,11 +79,20 @@ class Sources:
         return self._opened[name]
 
 
+# What a batch query reads: a folder of Parquet tables, or sources from anywhere else.
+Data = str | Sources
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a folder of sources keeps the table ``name``."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def name_in_catalog(name: str) -> str:
+    """What a catalog calls the source table ``name``."""
+    return name.removeprefix("info_")
+
+
 def _conform(name: str, frame: DataFrame) -> DataFrame:
     check_schema(name, frame.schema)
     return frame.select(

@@ -3,11 +3,16 @@
 import logging
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from grantlens import Audit, AuditOptions, Sources, SuppliedMaps
 from grantlens.jobs.cli import main
-from grantlens.jobs.refresh import ACCESS_TABLE_NAMES
-from grantlens.model import DIRECT_TABLE_NAMES
-from tests.support import Account, rows_of
+from grantlens.jobs.refresh import ACCESS_TABLE_NAMES, refresh_steps
+from grantlens.model import DIRECT_TABLE_NAMES, GRANTEE_COLUMNS
+from grantlens.sinks import FolderDestination, SchemaDestination
+from grantlens.sources.schemas import CATALOG_TABLES
+from grantlens.sources.tables import name_in_catalog
+from tests.support import Account, frame, rows_of
 
 AUDIT_TABLES = [*DIRECT_TABLE_NAMES.values(), *ACCESS_TABLE_NAMES]
 
@@ -64,3 +69,60 @@ def test_pages_can_be_ingested_and_queries_run_by_name(spark, folder):
     main(["query", "unresolved_grantees", *output("by_hand"), f"--source-folder={folder}", "--workspace-id=1"], spark)
     assert rows_of(spark.table("by_hand.dir_users"), "user_name") == [("ann",)]
     assert rows_of(spark.table("by_hand.unresolved_grantees_result")) == [("ghost", 1, 0, 0)]
+
+
+def test_a_retried_append_doubles_nothing_and_omissions_follow_the_tables(spark, folder):
+    def catalogs_in(name):
+        return [catalog for (catalog,) in rows_of(spark.table(f"growing.{name}"), "catalog_name")]
+
+    main(refresh("growing", folder, "a"), spark)
+    audit = Audit.of_folder(spark, folder, AuditOptions(1, catalogs=["b"]))
+    next(refresh_steps(audit, SchemaDestination(spark, "spark_catalog", "growing"), "append"))
+    main([*refresh("growing", folder, "b"), "--mode=append"], spark)
+    assert [catalogs_in(name) for name in AUDIT_TABLES] == [["a", "b"]] * 5
+    assert catalogs_in("unresolved_grantees") == ["a"]
+
+    main([*refresh("growing", folder, "b"), "--mode=append"], spark)
+    assert [catalogs_in(name) for name in AUDIT_TABLES] == [["a", "b", "b"]] * 5
+
+    main([*refresh("growing", folder, "b"), "--all-members"], spark)
+    assert catalogs_in("unresolved_grantees") == [] and spark.table("growing.truncated_groups").isEmpty()
+
+
+def test_queries_run_on_catalog_views_and_write_nothing_if_one_is_missing(spark, folder):
+    views = SchemaDestination.unnamed(spark)
+    for name in CATALOG_TABLES:
+        views.define_view(name_in_catalog(name), f"SELECT * FROM parquet.`{folder}/{name}.parquet`")
+    arguments = [*output("from_views"), f"--source-schema={views}", "--workspace-id=1"]
+
+    with pytest.raises(AnalysisException, match="dir_"):
+        main(["query", "access_rollup", "--validate", *arguments], spark)
+    with pytest.raises(SystemExit):
+        main(["query", "stream_last_use", *arguments], spark)
+    assert spark.sql("SHOW TABLES IN from_views").isEmpty()
+
+    main(["query", "validate_grant_sources", *arguments], spark)
+    assert ("info_tables", 2) in rows_of(spark.table("from_views.validate_grant_sources_result"), "source_table", "row_count")
+
+
+def test_supplied_maps_replace_the_directory(spark, tmp_path):
+    account = Account()
+    account.own("vanishes", "c")
+    account.let_in("ann", "c.s")
+    account.grant("ann", "c.s.t", "SELECT")
+    account.grant("team", "c.s.t", "MODIFY")
+    stored = account.sources(spark, tmp_path / "in")
+    ann, columns = ("user", "1", "ann", "Ann", "ann"), " ".join(GRANTEE_COLUMNS)
+    maps = SuppliedMaps(
+        flat=frame(spark, columns, [ann, ("group", "9", "team", "team", "team")]),
+        expanded=frame(spark, columns, [ann, ("user", "1", "ann", "Annie", "team")]),
+    )
+    audit = Audit(Sources.from_frames(spark, **{name: stored[name] for name in CATALOG_TABLES}), AuditOptions(1), maps=maps)
+    destination = FolderDestination(spark, tmp_path / "out")
+
+    list(refresh_steps(audit, destination))
+
+    assert rows_of(destination.read("table_direct_grants"), "grantee", "principal_id") == [("ann", "1"), ("team", "9")]
+    writers = rows_of(destination.read("table_grants_write"), "principal_display_name", "table_privilege")
+    assert writers == [("Ann", ["MODIFY", "SELECT"])]
+    assert rows_of(destination.read("unresolved_grantees"), "grantee") == [("vanishes",)]

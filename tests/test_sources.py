@@ -6,6 +6,7 @@ import pytest
 
 from grantlens import Audit, Sources
 from grantlens.options import EXAMPLE_OPTIONS
+from grantlens.registry import all_queries
 from grantlens.sinks import FolderDestination
 from grantlens.sources import SourceSchemaError
 from grantlens.sources.schemas import CATALOG_TABLES, DIRECTORY_TABLES
@@ -43,6 +44,17 @@ def test_a_stored_table_of_another_shape_is_refused(spark, tmp_path, columns, co
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(("query", "output"), [("table_read_access", "destination"), ("stream_write_access", "folder")])
+def test_a_missing_column_stops_a_job_before_it_writes(spark, tmp_path, query, output):
+    folder = Account().deliver(tmp_path / "in a%20b")
+    without_grantee = pa.table(dict.fromkeys(["table_catalog", "table_schema", "table_name", "privilege_type"], ["x"]))
+    pq.write_table(without_grantee, f"{folder}/table_privileges.parquet/part-1.parquet")
+    outputs = {"destination": FolderDestination(spark, tmp_path / "out"), "folder": str(tmp_path / "out")}
+    with pytest.raises(SourceSchemaError, match="grantee is missing"):
+        all_queries()[query](spark, folder, **{output: outputs[output]})
+    assert not (tmp_path / "out").exists()
+
+
 def test_offending_rows_are_written_with_all_their_reasons(spark, tmp_path):
     account = Account()
     account.own("ann", "c")
