@@ -1,15 +1,15 @@
 """Which groups a user probably needs, learned from the memberships of close colleagues."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.model import ACCOUNT, USER
+from grantlens.operators.cooccurrence import typical_items
 from grantlens.operators.joins import balanced_join
 from grantlens.operators.ranking import first_rows, number_within
-from grantlens.operators.staging import Staged, checkpoint, side_by_side, stage
+from grantlens.operators.staging import checkpoint, side_by_side, stage
 from grantlens.plans.membership import entries
 from grantlens.sinks import Destination
 from grantlens.sources import Sources
@@ -34,39 +34,34 @@ def direct_memberships(sources: Sources) -> DataFrame:
     )
 
 
-def closest_groups(memberships: DataFrame, member: Sequence[str], count: int) -> DataFrame:
-    """The ``count`` smallest groups that each member shares with anyone; they say the most about its work."""
-    sizes = stage(memberships.groupBy("group_id").count().where("count > 1"))
-    sized = balanced_join(memberships, sizes, ["group_id"])
-    return first_rows(sized, member, ["count", "group_id"], count, "nth").select(*member, "group_id")
-
-
-def suggest(memberships: DataFrame, per_user: int = 5, circles: int = 3) -> DataFrame:
+def suggest(memberships: DataFrame, per_user: int = 5, min_share: float = 0.05) -> DataFrame:
     """The ``per_user`` best new groups for each user, with ``suggestion_rank`` and ``score``.
 
-    A user's circles are their ``closest_groups``, and everyone.
-    A group's score is the highest share of its members in any of those circles. The model thus has
-    a fixed number of rows per membership, and neither users nor groups are ever paired up.
+    Every group of a user is a circle of colleagues, and so is everyone. A group's score is its highest share
+    in any of them (see ``typical_items``); a large circle dilutes its shares, so close colleagues weigh most.
+    A share below ``min_share`` is taken for chance, except among everyone.
 
     The best groups under that score are exact: a user in m groups finds them within the first
     m + ``per_user`` places of each circle's ranking, and looks up just those places.
     """
     memberships = checkpoint(memberships)
-    belonging = _circles(memberships, circles)
-    circle_sizes, counts = side_by_side(
+    circles = memberships.selectExpr("user_id", "concat('group ', group_id) AS circle")
+    (typical, _), users = side_by_side(
         memberships.sparkSession,
-        lambda: stage(belonging.frame.groupBy("circle").agg(F.expr("count(*) AS circle_size"))),
-        lambda: checkpoint(balanced_join(memberships, belonging, ["user_id"]).groupBy("circle", "group_id").count()),
-    )
-    ranked = number_within(counts, ["circle"], [F.desc("count"), "group_id"], "place", "places")
-    rankings = balanced_join(ranked, circle_sizes, ["circle"]).selectExpr(
-        "circle", "place", "group_id", f"count / (circle_size + {_DOUBT}) AS score"
+        lambda: typical_items(circles, memberships, ["user_id"], _DOUBT, min_share),
+        lambda: stage(memberships.groupBy("user_id").agg(F.expr("count(*) AS group_count"))),
     )
+    popular = memberships.groupBy("group_id").agg(F.expr(f"count(*) / {users.rows + _DOUBT} AS share"))
+    shares = typical.frame.drop("support").unionByName(popular.selectExpr("*", "'everyone' AS circle"))
+    rankings = stage(number_within(shares, ["circle"], [F.desc("share"), "group_id"], "place", "places"))
+
+    belonging = balanced_join(circles, users, ["user_id"]).unionByName(users.frame.selectExpr("*", "'everyone' AS circle"))
+    lookups = balanced_join(checkpoint(belonging), rankings.narrowed("circle", "places", where="place = 1"), ["circle"])
+    lookups = lookups.selectExpr("user_id", "circle", f"explode(sequence(1L, least(places, group_count + {per_user}))) AS place")
     offers = (
-        belonging.frame.selectExpr("user_id", "circle", f"explode(sequence(1L, group_count + {per_user})) AS place")
-        .join(rankings, ["circle", "place"])
+        balanced_join(checkpoint(lookups), rankings, ["circle", "place"])
         .groupBy(*_PAIR)
-        .agg(F.expr("max(score) AS score"))
+        .agg(F.expr("max(share) AS score"))
         .join(memberships, _PAIR, "anti")
     )
     best = first_rows(offers, ["user_id"], [F.desc("score"), "group_id"], per_user, "suggestion_rank")
@@ -85,13 +80,3 @@ def backtest(sources: Sources, hidden: Column, destination: Destination) -> Data
     quality = destination.write(QUALITY_TABLE, recovery).first()
     log.info("suggestions recover %d of %d hidden memberships", quality.recovered, quality.hidden_memberships)
     return suggestions
-
-
-def _circles(memberships: DataFrame, circles: int) -> Staged:
-    closest = closest_groups(memberships, ["user_id"], circles)
-    users = memberships.groupBy("user_id").agg(F.expr("count(*) AS group_count"))
-    return stage(
-        closest.selectExpr("user_id", "concat('group ', group_id) AS circle")
-        .join(users, "user_id")
-        .unionByName(users.selectExpr("*", "'everyone' AS circle"))
-    )

@@ -22,9 +22,8 @@ def cluster(reach: DataFrame, personas: int = 8, seed: int = 42) -> DataFrame:
     k = min(points.rows, personas)
     if k < 2:
         return reach.withColumn("cluster_id", F.lit(0))
-    # Among few points, two steps of sampling may find fewer than k centres, and training would fail.
-    steps = 2 if points.rows > 50 * k else k
-    means = KMeans(k=k, seed=seed, weightCol="weight", initSteps=steps, maxIter=100, tol=0.01)
+    # The default two steps of sampling may find fewer than k centres, and training would fail.
+    means = KMeans(k=k, seed=seed, weightCol="weight", initSteps=personas, maxIter=100, tol=0.01)
     model = means.fit(points.frame.select(features, "weight"))
 
     extents = [(centre.sum(), place) for place, centre in enumerate(model.clusterCenters())]

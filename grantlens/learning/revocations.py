@@ -3,9 +3,10 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from grantlens.operators.staging import Staged, checkpoint, side_by_side, stage
 from grantlens.options import AuditOptions
 from grantlens.plans.membership import individuals
 from grantlens.plans.resolution import GranteeMap, resolve_names
+from grantlens.session import new_folder
 from grantlens.sinks import Destination
 from grantlens.sources import Sources
 
@@ -36,8 +38,8 @@ _FEATURES = {
     "grantor_left": "grantor_left",
 }
 
-# The model has a coefficient for each of this many commonest categories; rarer ones score as neutral.
-_VOCABULARY = 512
+_EVERY_CATEGORY = 2**31 - 1
+_BY_LABEL = "stack(2, 1D, revokes, 0D, grants - revokes) AS (label, weight)"
 
 
 def describe_grants(sources: Sources, options: AuditOptions) -> DataFrame:
@@ -72,20 +74,24 @@ def tally(labelled: DataFrame, *also_by: str) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to the rows of ``tally``."""
+    """Fit a logistic regression to the rows of ``tally``. Every category gets a coefficient; rare ones stay small."""
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_VOCABULARY),
-        GeneralizedLinearRegression(
-            family="binomial", weightCol="grants", predictionCol="score", regParam=1e-3, tol=1e-2
-        ),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_CATEGORY),
+        LogisticRegression(family="binomial", weightCol="weight", regParam=1e-4, standardization=False, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(_with_traits(examples).withColumn("label", F.expr("revokes / grants")))
+    labelled = _with_traits(examples).selectExpr("traits", _BY_LABEL).where("weight > 0")
+    vocabulary, regression = Pipeline(stages=stages).fit(labelled).stages
+    # A freshly fitted model holds on to the session, which cannot be sent to the executors. A loaded one does not.
+    folder = new_folder(examples.sparkSession, "model")
+    regression.save(folder)
+    return PipelineModel([vocabulary, LogisticRegressionModel.load(folder)])
 
 
 def score(model: PipelineModel, grants: DataFrame) -> DataFrame:
     """Add ``score``, the estimated chance of being revoked, to rows that have the features."""
     # The last digits depend on the order in which Spark happened to sum the examples.
-    return model.transform(_with_traits(grants)).select(*grants.columns, F.round("score", 8).alias("score"))
+    chance = F.round(vector_to_array("probability")[1], 8)
+    return model.transform(_with_traits(grants)).select(*grants.columns, chance.alias("score"))
 
 
 def backtest(sources: Sources, options: AuditOptions, held_out: Column, destination: Destination) -> DataFrame:
@@ -132,9 +138,7 @@ def _describe_grantees(grants: DataFrame, sources: Sources, options: AuditOption
 def _report_quality(model: PipelineModel | None, examples: Staged, destination: Destination) -> None:
     counts, area = examples.metrics, None
     if model and 0 < counts["held_out_revokes"] < counts["held_out_grants"]:
-        scored = score(model, examples.frame.where("held_out")).selectExpr(
-            "score", "stack(2, 1D, revokes, 0D, grants - revokes) AS (label, weight)"
-        )
+        scored = score(model, examples.frame.where("held_out")).selectExpr("score", _BY_LABEL)
         area = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="weight", numBins=0).evaluate(scored)
     log.info("revocation model: area under the ROC curve %s on %s", area, counts)
     figures = [F.lit(value).cast("long").alias(name) for name, value in counts.items()]

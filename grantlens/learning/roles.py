@@ -14,38 +14,43 @@ from grantlens.plans.audit import Audit
 _PERMISSION = [*TABLE_KEY, "privilege_type"]
 
 
-def mine(audit: Audit, passes: int = 2, tolerance: float = 0.1, min_saving: int = 10) -> DataFrame:
+def mine(audit: Audit, tolerance: float = 0.1, min_saving: int = 10) -> DataFrame:
     """Propose roles, as one row per role and ``member`` or ``grant``, with the role's figures on each.
 
-    This is a greedy set cover run in all schemas at once. In each pass a schema picks the *crew*,
-    a set of principals with personal grants in common, that would save the most. The crew's role
-    gets every permission there that at least two of them hold personally and that all but a share
-    ``tolerance`` of them hold already, in person or through a group. Equal crews of different
-    schemas and passes are one role.
+    This is a greedy set cover run in all schemas at once. A *crew* is a set of principals with personal
+    grants in common. Each pass takes every crew that would save more than all crews it overlaps, until
+    none is left that would save ``min_saving`` grants. A crew's role gets every permission in the schema
+    that at least two of them hold personally and that all but a share ``tolerance`` of them hold already,
+    in person or through a group. Equal crews of different schemas and passes are one role.
 
     ``replaced_grants`` counts the personal grants that could go and ``added_privileges`` what
     members would gain. A role is proposed only if the grants it replaces outnumber its own members
     and grants by ``min_saving``.
     """
-    if passes < 1:
-        raise ValueError(f"at least one pass is needed, got {passes}")
+    if not 0 <= tolerance < 1:
+        raise ValueError(f"the tolerance must lie in [0, 1), got {tolerance}")
     cells = _holdings(audit)
     members, grants = [], []
-    for _ in range(passes):
-        crews = _best_crews(cells.where("is_open"))
-        cells = cells.join(crews.hinted, HOLDING_KEY["schema"], "left")
+    while True:
+        crews = _unrivalled(_seats(cells.where("is_open"), min_saving))
+        seated = checkpoint(balanced_join(cells, crews, HOLDING_KEY["schema"], "left"))
         granted = stage(
-            cells.where("crew IS NOT NULL")
+            seated.where("crew IS NOT NULL")
             .groupBy("crew", *_PERMISSION)
             .agg(F.expr("count_if(is_open) AS replaced"), F.expr("crew.size - count(*) AS added"))
             .where(f"replaced >= 2 AND added <= crew.size * {tolerance}D")
         )
         members.append(crews.frame.select("crew", *PRINCIPAL_KEY))
         grants.append(granted.frame)
-        taken = granted.narrowed(*_PERMISSION, "true AS taken").hinted
-        cells = cells.join(taken, _PERMISSION, "left").selectExpr(
-            *PRINCIPAL_KEY, *_PERMISSION, "is_open AND (crew IS NULL OR taken IS NULL) AS is_open"
+        if not granted.rows:
+            break
+        # A schema in which no crew was taken has none left.
+        cells = stage(
+            balanced_join(seated, granted, ["crew", *_PERMISSION], "left")
+            .join(granted.narrowed(*SCHEMA_KEY).hinted, SCHEMA_KEY, "semi")
+            .selectExpr(*PRINCIPAL_KEY, *_PERMISSION, "is_open AND replaced IS NULL AS is_open")
         )
+        cells = cells.remeasured().frame
     names = audit.flat.frame.select(*PRINCIPAL_KEY, "principal")
     return _proposals(union_all(members).distinct().join(names, PRINCIPAL_KEY), union_all(grants), min_saving)
 
@@ -65,21 +70,25 @@ def _holdings(audit: Audit) -> DataFrame:
     )
 
 
-def _best_crews(open_cells: DataFrame) -> Staged:
-    """The members of each schema's best crew, found as the holders of one of its permissions."""
-    candidates = (
+def _seats(open_cells: DataFrame, min_saving: int) -> DataFrame:
+    """In each schema, the members of every crew worth a role, found as the holders of one of its permissions."""
+    in_schema = checkpoint(
         open_cells.groupBy(*_PERMISSION)
         .agg(fingerprint(PRINCIPAL_KEY).alias("crew"))
         .where("crew.size > 1")
         .groupBy(*SCHEMA_KEY, "crew")
-        .agg(
-            F.expr("count(*) * (crew.size - 1) AS saving"),
-            F.expr("min(struct(table_name, privilege_type)) AS sample"),
-        )
+        .agg(F.expr("count(*) AS permissions"), F.expr("min(struct(table_name, privilege_type)) AS sample"))
     )
-    best = first_rows(candidates, SCHEMA_KEY, [F.desc("saving"), "sample"], 1, "place")
-    holders = open_cells.join(best.select(*SCHEMA_KEY, "sample.*", "crew"), _PERMISSION)
-    return stage(holders.select(*HOLDING_KEY["schema"], "crew"))
+    savings = in_schema.groupBy("crew").agg(F.expr("sum(permissions) * (crew.size - 1) AS saving"))
+    worthy = in_schema.join(savings.where(f"saving >= {min_saving}"), "crew").select(*SCHEMA_KEY, "sample.*", "crew", "saving")
+    return open_cells.join(worthy, _PERMISSION).select(*HOLDING_KEY["schema"], "crew", "saving")
+
+
+def _unrivalled(seats: DataFrame) -> Staged:
+    """The seats of the crews that are the best crew of each of their members in that schema."""
+    choices = checkpoint(first_rows(seats, HOLDING_KEY["schema"], [F.desc("saving"), "crew"], 1, "place"))
+    complete = stage(choices.groupBy(*SCHEMA_KEY, "crew").count().where("count = crew.size"))
+    return stage(balanced_join(choices, complete, [*SCHEMA_KEY, "crew"]).select(*HOLDING_KEY["schema"], "crew"))
 
 
 def _proposals(members: DataFrame, grants: DataFrame, min_saving: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """The models on held-out data, and on accounts with a planted answer."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from grantlens import Audit, Sources
 from grantlens.learning import memberships, outliers, personas, queries, revocations, roles
 from grantlens.model import GRANT_KEY, PRINCIPAL_KEY, SCHEMA_KEY, TABLE_KEY
+from grantlens.operators.cooccurrence import WHOLE_VOTE, typical_items
 from grantlens.options import EXAMPLE_OPTIONS
 from grantlens.sinks import FolderDestination
 from tests.support import Account, frame, rows_of, run_sql
@@ -73,27 +75,70 @@ def test_every_held_out_grant_of_an_odd_account_is_labelled_and_scored(spark, ta
     assert all(0 <= row[-1] <= 1 for row in scored)
 
 
-def test_suggestions_are_the_best_of_all_groups(spark, tangled_dir):
+@pytest.mark.parametrize("min_share", [0.05, 0.3])
+def test_suggestions_are_the_best_of_all_groups(spark, tangled_dir, min_share):
     known = memberships.direct_memberships(Sources.from_folder(spark, tangled_dir))
     groups_of = defaultdict(set)
     for user, group in rows_of(known, "user_id", "group_id"):
         groups_of[user].add(group)
     sizes = Counter(group for groups in groups_of.values() for group in groups)
-    circles = defaultdict(list)
-    for user, groups in groups_of.items():
-        for circle in [*sorted((sizes[group], group) for group in groups if sizes[group] > 1)[:3], "everyone"]:
-            circles[circle].append(user)
+    votes = {user: WHOLE_VOTE // len(groups) for user, groups in groups_of.items()}
+
+    def support(*groups):
+        return sum(vote for user, vote in votes.items() if groups_of[user].issuperset(groups))
 
     def score(user, group):
-        own = [circle for circle in circles.values() if user in circle]
-        return max(sum(group in groups_of[other] for other in circle) / (len(circle) + 2) for circle in own)
+        imaginary = 2 * (support() // len(votes))
+        shares = [support(own, group) / (support(own) + imaginary) for own in groups_of[user]]
+        return max([sizes[group] / (len(votes) + 2), *(share for share in shares if share >= min_share)])
 
     expected = [
         (user, group, rank, score(user, group))
         for user, groups in groups_of.items()
         for rank, group in enumerate(sorted(set(sizes) - groups, key=lambda g: (-score(user, g), g))[:5], start=1)
     ]
-    assert sorted(rows_of(memberships.suggest(known))) == sorted(expected)
+    assert sorted(rows_of(memberships.suggest(known, min_share=min_share))) == sorted(expected)
+
+
+def signal_in_the_fifth_smallest_group():
+    """Ann shares four tiny groups with strangers, and a larger one with colleagues."""
+    listed = [(user, f"tiny{number}") for number in range(4) for user in ("ann", f"stranger{number}")]
+    return listed + [(user, "team") for user in ("ann", "bo", "cy", "di", "ed")]
+
+
+def test_any_group_of_a_user_can_decide_its_suggestion(spark):
+    listed = signal_in_the_fifth_smallest_group() + [(user, "tools") for user in ("bo", "cy", "di", "ed")]
+    listed += [(f"other{number}", "popular") for number in range(9)]
+    suggested = memberships.suggest(frame(spark, "user_id group_id", listed))
+    assert rows_of(suggested.where("user_id = 'ann' AND suggestion_rank = 1"), "group_id") == [("tools",)]
+
+
+def test_any_group_of_a_principal_can_be_its_peer_group(spark):
+    listed = [("user", *entry) for entry in signal_in_the_fifth_smallest_group()]
+    visits = {("user", user, "c", "elsewhere" if "stranger" in user else "work") for _, user, _ in listed}
+    footprints = frame(spark, " ".join([*PRINCIPAL_KEY, *SCHEMA_KEY]), sorted(visits))
+    peers = outliers.peer_groups(footprints, frame(spark, "principal_type principal_id group_id", listed))
+    assert rows_of(peers.frame.where("principal_id = 'ann'"), "peer_group_id") == [("team",)]
+
+
+def test_members_of_very_many_groups_are_not_paired_up(spark):
+    listed = [(user, group) for group in range(2000) for user in ("admin", "robot", f"own{group}")[: 2 + group % 2]]
+    items = frame(spark, "user_id group_id", listed)
+    _, votes = typical_items(items.withColumnRenamed("group_id", "circle"), items, ["user_id"], 2, 0.05)
+    assert votes.count() <= len(listed)
+
+
+def test_a_rare_category_is_learned_among_very_many(spark, tmp_path):
+    account = Account()
+    for number in range(600 * 25):
+        account.grant("ann", f"common{number % 600}.s.t{number}", "SELECT")
+    for number in range(20):
+        account.grant("ann", f"rare.s.t{number}", "SELECT")
+        account.change(number, 0, "REVOKE", "ann", f"rare.s.t{number}")
+    held_out, destination = F.expr("table_name = 't0'"), FolderDestination(spark, tmp_path / "out")
+    scored = revocations.backtest(account.sources(spark, tmp_path / "in"), EXAMPLE_OPTIONS, held_out, destination)
+    scores = dict(rows_of(scored, "table_catalog", "score"))
+    assert scores["rare"] > 100 * scores["common0"]
 
 
 def test_suggestions_beat_the_most_popular_groups(spark, folder, tmp_path):
@@ -133,6 +178,21 @@ def test_a_planted_role_is_found_despite_a_missing_grant(spark, tmp_path):
     assert Counter(figures) == {("member", 12, 6, 71, 1): 12, ("grant", 12, 6, 71, 1): 6}
 
 
+def test_every_team_of_a_schema_gets_its_role(spark, tmp_path):
+    account = Account()
+    account.own(None, "c")
+    for user in range(50):
+        account.user(str(user), f"u{user}")
+    # Five disjoint teams, and two more that overlap them and each other.
+    teams = [range(first, first + 10) for first in (0, 10, 20, 30, 40, 3, 6)]
+    for number, team in enumerate(teams):
+        for user, table in product(team, range(6)):
+            account.grant(f"u{user}", f"c.s.t{number}_{table}", "SELECT")
+    proposed = queries.mine_roles(spark, account.deliver(tmp_path)).where("entry_type = 'member'")
+    found = rows_of(proposed.groupBy("role_name").agg(F.sort_array(F.collect_list(F.expr("int(principal_id)")))))
+    assert sorted(members for _, members in found) == sorted(map(list, teams))
+
+
 def test_roles_add_and_replace_what_they_claim(spark, folder):
     proposed = roles.mine(Audit.of_folder(spark, folder, EXAMPLE_OPTIONS)).toPandas()
     members = proposed.query("entry_type == 'member'")[["role_name", *PRINCIPAL_KEY]]
