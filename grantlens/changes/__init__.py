@@ -1 +1 @@
-"""The log of grants and revokes: merging it, replaying it, and its effect on access."""
+"""The logs of changes to grants, owners and groups: merging them, replaying them, and their effect on access."""

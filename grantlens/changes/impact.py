@@ -1,18 +1,17 @@
 """The effect of the change log on effective access."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.changes import log
-from grantlens.functions.privileges import READ_OR_MODIFY
-from grantlens.model import ACCESS_KEY, GRANT_KEY, HOLDING_KEY, PRINCIPAL_KEY, SOURCE_TABLE_KEY, TABLE_KEY
+from grantlens.changes import history, log
+from grantlens.changes.timeline import Timeline
+from grantlens.functions.names import is_one_of
+from grantlens.functions.privileges import MODIFY_TABLE, READ_OR_MODIFY, READ_TABLE
+from grantlens.model import GRANT_KEY, HOLDING_KEY, PRINCIPAL_KEY, READ, SCHEMA_KEY, SOURCE_TABLE_KEY, WRITE
+from grantlens.operators.periods import PERIOD, contains
 from grantlens.operators.staging import checkpoint, side_by_side, stage
 from grantlens.options import AuditOptions
-from grantlens.plans import access
 from grantlens.plans.audit import Audit
-from grantlens.plans.bitmaps import includes, suppliers
 from grantlens.plans.comparison import AFTER, BEFORE, BOTH, between_table_grants
 from grantlens.plans.grants import object_columns
 from grantlens.sources import Sources
@@ -21,58 +20,56 @@ from grantlens.sources import Sources
 def access_diff(sources: Sources, options: AuditOptions, changes: DataFrame) -> DataFrame:
     """Each principal and table whose level of access ``changes`` alter.
 
-    Only the tables on which a read or write privilege changed are looked at.
+    Only the tables on which a read or write privilege changed, and their schemas, are looked at.
     """
-    deciding = F.col("privilege_type").isin(*READ_OR_MODIFY)
-    valid = log.valid_changes(changes).where(deciding)
+    deciding = is_one_of("privilege_type", READ_OR_MODIFY)
+    decided = stage(log.last_changes(log.valid_changes(changes).where(deciding)))
+    tables, schemas = decided.narrowed(*SOURCE_TABLE_KEY), decided.narrowed(*object_columns("table")[:2])
     starting = log.complete_grants(sources["table_privileges"]).where(deciding).select(*GRANT_KEY)
-    audit = Audit(sources.replacing(table_privileges=starting.unionByName(valid.select(*GRANT_KEY))), options)
-
-    touched = stage(valid.select(*SOURCE_TABLE_KEY).distinct())
-    before = starting.join(touched.hinted, SOURCE_TABLE_KEY, "semi").distinct().selectExpr("*", "true AS was_held")
-    granted = before.join(log.last_changes(valid), GRANT_KEY, "full").selectExpr(
-        "grantee",
-        *object_columns("table"),
-        "privilege_type",
-        f"IF(was_held, {BEFORE}, 0) + IF(coalesce(is_held, was_held), {AFTER}, 0) AS sides",
+    before = starting.join(tables.hinted, SOURCE_TABLE_KEY, "semi").distinct().selectExpr("*", "true AS was_held")
+    granted = checkpoint(
+        before.join(decided.frame, GRANT_KEY, "full").selectExpr(
+            *GRANT_KEY, f"IF(was_held, {BEFORE}, 0) + IF(coalesce(is_held, was_held), {AFTER}, 0) AS sides"
+        )
     )
-    owned = audit.grants.owners("table").join(touched.narrowed(*object_columns("table")).hinted, TABLE_KEY, "semi")
-    sided = audit.grants.in_scope(granted).unionByName(owned.selectExpr("*", f"{BOTH} AS sides"))
-    return between_table_grants(audit, sided)
+    touched = {name: sources[name].join(schemas.hinted, SCHEMA_KEY, "semi") for name in ("info_schemata", "schema_privileges")}
+    touched["info_tables"] = sources["info_tables"].join(tables.hinted, SOURCE_TABLE_KEY, "semi")
+    audit = Audit(sources.replacing(table_privileges=granted, **touched), options)
+    sided = audit.grants.in_scope(granted.selectExpr("grantee", *object_columns("table"), "privilege_type", "sides"))
+    return between_table_grants(audit, sided.unionByName(audit.grants.owners("table").selectExpr("*", f"{BOTH} AS sides")))
 
 
-def audit_at(sources: Sources, options: AuditOptions, moment: datetime) -> Audit:
-    """An audit of the table grants as they stood at ``moment``; everything else is as in ``sources``."""
-    changes = sources["privilege_changes"].where(F.col("changed_at") <= moment)
-    held = checkpoint(log.replay(sources["table_privileges"], changes))
-    return Audit(sources.replacing(table_privileges=held), options)
+def surviving_access(sources: Sources, options: AuditOptions) -> DataFrame:
+    """Each revoke of a held table grant, with the principals behind its grantee who kept an ``ability`` it gave.
 
+    SELECT gives the ability to read, MODIFY to write, and ALL_PRIVILEGES both. Members and access are those
+    of the revoke's own instant, so a later grant or revoke changes nothing. ``kept_via`` lists the grantees
+    that then still gave a privilege for that ability.
+    """
+    timeline = Timeline(sources, options)
 
-def surviving_access(sources: Sources, options: AuditOptions, changes: DataFrame) -> DataFrame:
-    """Each final revoke with the principals behind its grantee who can still do what it took away.
+    def effective_revokes() -> DataFrame:
+        changes = sources["privilege_changes"].where(is_one_of("privilege_type", READ_OR_MODIFY))
+        revokes = history.with_state_before(sources["table_privileges"], changes).where("was_held AND NOT is_grant")
+        named = revokes.selectExpr("change_id", "changed_at", "grantee", *object_columns("table"), "privilege_type")
+        return checkpoint(timeline.scope.in_scope(named))
 
-    That is writing for a revoked MODIFY, and reading for the others. ``kept_via`` lists the grantees
-    that still give the principal a read or write privilege on the table.
-    """
-    revoked = checkpoint(
-        log.last_changes(log.valid_changes(changes))
-        .where(~F.col("is_held") & F.col("privilege_type").isin(*READ_OR_MODIFY))
-        .select(*GRANT_KEY, "last_change_id")
-    )
-    tables = stage(revoked.select(*SOURCE_TABLE_KEY).distinct())
-    held = checkpoint(log.replay(sources["table_privileges"], changes).join(tables.hinted, SOURCE_TABLE_KEY, "semi"))
-    owned = sources["info_tables"].join(tables.hinted, SOURCE_TABLE_KEY, "semi")
-    audit = Audit(sources.replacing(table_privileges=held, info_tables=owned), options)
-    revokes = revoked.selectExpr("last_change_id AS change_id", "grantee", *object_columns("table"), "privilege_type")
-    affected, _ = side_by_side(sources.spark, lambda: audit.members_behind(revokes), audit.prepare)
+    def then(joined: DataFrame) -> DataFrame:
+        return joined.where(contains("changed_at")).drop(*PERIOD)
 
-    holdings = access.behind(audit.open_schemas, audit.tables.traced(audit.expanded))
-    remaining = audit.tables.unfold(holdings, "readable").select(
-        *ACCESS_KEY, includes("modifiable").alias("can_write"), suppliers("readable", "modifiable").alias("kept_via")
-    )
+    def suppliers(ability: str, given_by: tuple[str, ...], condition: str) -> Column:
+        grantees = F.sort_array(F.collect_set(F.when(F.col(condition), F.col("supplier"))))
+        kept = is_one_of("privilege_type", given_by) & F.bool_or("reads") & F.bool_or(condition)
+        return F.when(kept, F.struct(F.lit(ability).alias("ability"), grantees.alias("kept_via")))
+
+    revokes, open_schemas = side_by_side(sources.spark, effective_revokes, timeline.open_schemas)
+    inside = then(then(timeline.members.attach(revokes)).join(open_schemas, HOLDING_KEY["schema"]))
+    supplies = timeline.held("table").withColumnRenamed("grantee", "supplier").drop("principal")
+    abilities = F.array(suppliers(READ, READ_TABLE, "reads"), suppliers(WRITE, MODIFY_TABLE, "modifies"))
+    columns = [*revokes.columns, *PRINCIPAL_KEY, "principal"]
     return (
-        affected.attach(revokes)
-        .join(remaining, HOLDING_KEY["table"])
-        .where("can_write OR privilege_type != 'MODIFY'")
-        .selectExpr(*revokes.columns, *PRINCIPAL_KEY, "principal", access.ACCESS_LEVEL, "kept_via")
+        then(inside.join(supplies, HOLDING_KEY["table"]))
+        .groupBy(*columns)
+        .agg(F.array_compact(abilities).alias("kept"))
+        .select(*columns, F.inline("kept"))
     )

@@ -5,13 +5,16 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from grantlens.changes.ledger import GrantLedger
 from grantlens.model import ACCESS_COLUMNS, READ, READ_TABLE_NAME, SCHEMA_KEY, TABLE_KEY, WRITE_TABLE_NAME
+from grantlens.operators.clustering import CLUSTER, clustered, clusters_of, near
 from grantlens.operators.joins import union_all
 from grantlens.operators.staging import Staged, checkpoint, computed_once, side_by_side, stage
 from grantlens.plans import access
 from grantlens.plans.audit import Audit
 from grantlens.plans.bitmaps import TableBitmaps
 from grantlens.plans.grants import as_grants, object_columns
-from grantlens.sinks import KeyedTable
+from grantlens.session import new_folder
+from grantlens.sinks import KeyedTable, SchemaDestination
+from grantlens.sinks.batches import COMPACT_EVERY
 
 ACCESS_SCHEMA = StructType(
     [
@@ -22,7 +25,10 @@ ACCESS_SCHEMA = StructType(
 
 
 class StandingAudit:
-    """An audit whose owners, open schemas and group membership stand still while table grants change."""
+    """An audit whose owners, open schemas and group membership stand still while table grants change.
+
+    Owners and open schemas are stored in clusters once, so that a batch reads only those near its tables.
+    """
 
     def __init__(self, audit: Audit) -> None:
         self._audit = audit
@@ -34,21 +40,32 @@ class StandingAudit:
         return access.access_rows(open_schemas, tables, audit.expanded, label)
 
     def tables_named_in(self, rows: DataFrame) -> Staged:
-        """The audited tables in ``rows``, which are shaped like table privileges or their changes."""
-        return stage(self._audit.grants.in_scope(rows.selectExpr(*object_columns("table"))).distinct())
+        """The audited tables in ``rows``, which are shaped like table privileges, with their ``clusters``."""
+        tables = self._audit.grants.in_scope(rows.selectExpr(*object_columns("table"))).distinct()
+        return stage(tables, clusters=clusters_of(TABLE_KEY), schema_clusters=clusters_of(SCHEMA_KEY))
 
     def access_to(self, tables: Staged, table_privileges: DataFrame, label: str) -> DataFrame:
-        """Read or write access to some ``tables`` under newer ``table_privileges``, whose grantees may be new."""
+        """Access to the ``tables_named_in`` a batch under newer ``table_privileges``, whose grantees may be new."""
         audit = self._audit
-        everything = as_grants(table_privileges, "table").unionByName(audit.grants.owners("table"))
+        owners = self._owners.where(near(tables.metrics["clusters"])).drop(CLUSTER)
+        everything = as_grants(table_privileges, "table").unionByName(owners)
         grants = checkpoint(everything.join(tables.hinted, TABLE_KEY, "semi"))
         packed, members = side_by_side(audit.spark, lambda: TableBitmaps(grants), lambda: audit.members_behind(grants))
-        open_schemas = self._open_schemas.join(tables.hinted, SCHEMA_KEY, "semi")
-        return access.access_rows(open_schemas, packed, members, label)
+        open_schemas = self._open_schemas.where(near(tables.metrics["schema_clusters"]))
+        return access.access_rows(open_schemas.join(tables.hinted, SCHEMA_KEY, "semi"), packed, members, label)
 
     @computed_once
     def _open_schemas(self) -> DataFrame:
-        return checkpoint(self._audit.open_schemas)
+        return self._stored(self._audit.open_schemas, SCHEMA_KEY)
+
+    @computed_once
+    def _owners(self) -> DataFrame:
+        return self._stored(self._audit.grants.owners("table"), TABLE_KEY)
+
+    def _stored(self, rows: DataFrame, cluster_by: list[str]) -> DataFrame:
+        folder = new_folder(self._audit.spark, "standing")
+        clustered(rows, cluster_by).parquet(folder)
+        return self._audit.spark.read.parquet(folder)
 
 
 class AccessTables:
@@ -58,24 +75,35 @@ class AccessTables:
     computes it from the batches up to itself.
     """
 
-    def __init__(self, audit: Audit, folder: str) -> None:
+    def __init__(self, audit: Audit, folder: str, compact_every: int = COMPACT_EVERY) -> None:
         self._sources = audit.sources
         self._standing = StandingAudit(audit)
-        self.ledger = GrantLedger(audit.spark, folder)
-        self.readers = KeyedTable(audit.spark, f"{folder}/{READ_TABLE_NAME}", ACCESS_SCHEMA, TABLE_KEY)
-        self.writers = KeyedTable(audit.spark, f"{folder}/{WRITE_TABLE_NAME}", ACCESS_SCHEMA, TABLE_KEY)
+        self.ledger = GrantLedger(audit.spark, folder, compact_every)
+        self.readers, self.writers = (
+            KeyedTable(audit.spark, f"{folder}/{name}", ACCESS_SCHEMA, TABLE_KEY, compact_every)
+            for name in (READ_TABLE_NAME, WRITE_TABLE_NAME)
+        )
+
+    @property
+    def next_batch(self) -> int:
+        """The first batch that has not reached all tables."""
+        return self.writers.next_batch
 
     def load(self) -> None:
         """Write whichever of the starting tables do not exist yet, from a full audit."""
         starting_grants = self._sources["table_privileges"]
         side_by_side(self._sources.spark, self._load_access, lambda: self.ledger.load(starting_grants))
 
+    def publish(self, destination: SchemaDestination) -> None:
+        """Show both tables as views under their usual names, current after every batch."""
+        self.readers.publish(destination, READ_TABLE_NAME)
+        self.writers.publish(destination, WRITE_TABLE_NAME)
+
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Merge a batch of the change log, replacing the rows of the tables that it changes."""
         tables = self._standing.tables_named_in(self.ledger.apply(batch, changes))
-        self.readers.merge(
-            batch, self._standing.access_to(tables, self.ledger.held(before=batch + 1), READ), cleared=tables.frame
-        )
+        held = self.ledger.held(batch + 1, tables.metrics["clusters"])
+        self.readers.merge(batch, self._standing.access_to(tables, held, READ), cleared=tables.frame)
         self.writers.merge(batch, access.write_rows(self.readers.written_by(batch)), cleared=tables.frame)
 
     def read(self) -> DataFrame:

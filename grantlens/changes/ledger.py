@@ -1,14 +1,17 @@
 """A table of the table grants held now, which batches of the change log are merged into."""
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from grantlens.changes import log
-from grantlens.model import GRANT_KEY
-from grantlens.operators.staging import side_by_side
+from grantlens.model import GRANT_KEY, SOURCE_TABLE_KEY
+from grantlens.operators.clustering import clusters_of
+from grantlens.operators.staging import side_by_side, stage
 from grantlens.sinks import AppendTable, KeyedTable
+from grantlens.sinks.batches import COMPACT_EVERY
 from grantlens.sources import SCHEMAS
 
 
@@ -19,11 +22,11 @@ class GrantLedger:
     revive a grant that was revoked after it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY) -> None:
         self._spark = spark
         state = StructType([SCHEMAS["table_privileges"][name] for name in GRANT_KEY])
         state.add("is_held", "boolean").add("last_change_id", "long").add("last_changed_at", "timestamp")
-        self._grants = KeyedTable(spark, f"{folder}/grants", state, GRANT_KEY)
+        self._grants = KeyedTable(spark, f"{folder}/grants", state, GRANT_KEY, compact_every, SOURCE_TABLE_KEY)
         self.rejected_grants = AppendTable(spark, f"{folder}/rejected_grants", _with_reason("table_privileges"))
         self.rejected_changes = AppendTable(spark, f"{folder}/rejected_changes", _with_reason("privilege_changes"))
 
@@ -50,27 +53,35 @@ class GrantLedger:
 
         A change counts only if it is later than the one stored, so repeats and stragglers are harmless.
         """
-        incoming = log.last_changes(log.valid_changes(changes))
+        side_by_side(
+            self._spark,
+            lambda: self._grants.merge(batch, self._decided(batch, changes)),
+            lambda: self.rejected_changes.append(batch, self._newly_rejected(batch, changes)),
+        )
+        return self._grants.written_by(batch)
+
+    def held(self, before: float = math.inf, clusters: Collection[int] | None = None) -> DataFrame:
+        """The grants held now, or before a batch, with the ``last_change_id`` that decided each.
+
+        With the ``clusters`` of some tables, little but the grants on those is read.
+        """
+        return self._grants.read(before, clusters).where("is_held").select(*GRANT_KEY, "last_change_id")
+
+    def _decided(self, batch: int, changes: DataFrame) -> DataFrame:
+        latest = log.last_changes(log.valid_changes(changes))
+        if batch == 0:
+            return latest
+        incoming = stage(latest, clusters=clusters_of(SOURCE_TABLE_KEY))
         stored = (
-            self._grants.read(before=batch)
+            self._grants.read(batch, incoming.metrics["clusters"])
             .where("last_change_id IS NOT NULL")
             .selectExpr(*GRANT_KEY, "struct(last_changed_at, last_change_id) AS stored")
         )
-        decided = (
-            incoming.join(stored, GRANT_KEY, "left")
+        return (
+            incoming.frame.join(stored, GRANT_KEY, "left")
             .where("stored IS NULL OR stored < struct(last_changed_at, last_change_id)")
             .drop("stored")
         )
-        side_by_side(
-            self._spark,
-            lambda: self._grants.merge(batch, decided),
-            lambda: self.rejected_changes.append(batch, self._newly_rejected(batch, changes)),
-        )
-        return self._grants.written_by(batch)
-
-    def held(self, before: float = math.inf) -> DataFrame:
-        """The grants held now, or before a batch, with the ``last_change_id`` that decided each."""
-        return self._grants.read(before).where("is_held").select(*GRANT_KEY, "last_change_id")
 
     def _newly_rejected(self, batch: int, changes: DataFrame) -> DataFrame:
         return log.invalid_changes(changes).distinct().join(self.rejected_changes.read(batch), "change_id", "anti")

@@ -1,4 +1,4 @@
-"""Ready-made jobs on the change log, over a folder of source tables.
+"""Ready-made jobs on the change log.
 
 Without a ``destination`` or ``folder`` they write to a new place in the shared folder.
 """
@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from grantlens.changes import history, impact, log
 from grantlens.changes.incremental import AccessTables
 from grantlens.changes.ledger import GrantLedger
+from grantlens.changes.replay import sources_at
+from grantlens.changes.timeline import Timeline
 from grantlens.options import EXAMPLE_OPTIONS, AuditOptions
 from grantlens.plans.audit import Audit
 from grantlens.session import new_folder
-from grantlens.sinks.destinations import Destination, or_unnamed
-from grantlens.sources import Sources
+from grantlens.sinks.destinations import Destination, SchemaDestination, or_unnamed
+from grantlens.sources import Data, Sources
 
 # Halfway through the example account's change log.
 EXAMPLE_MOMENT = datetime(2025, 3, 16, tzinfo=UTC)
 
 
-def apply_grant_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def apply_grant_changes(spark: SparkSession, data: Data, folder: str | None = None) -> DataFrame:
     """Merge the log into a table of the table grants, and return those held now."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     ledger = GrantLedger(spark, folder or new_folder(spark, "ledger"))
     ledger.load(sources["table_privileges"])
     ledger.apply(ledger.next_batch, sources["privilege_changes"])
@@ -32,47 +34,60 @@ def apply_grant_changes(spark: SparkSession, data_dir: str, folder: str | None =
 
 def incremental_access_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     options: AuditOptions = EXAMPLE_OPTIONS,
     folder: str | None = None,
     cuts: Sequence[datetime] = (EXAMPLE_MOMENT,),
+    destination: SchemaDestination | None = None,
 ) -> DataFrame:
-    """Write both access tables, then keep them current through the log, cut into batches as it was logged."""
-    audit = Audit.of_folder(spark, data_dir, options)
+    """Write both access tables, then keep them current through the log, cut into batches as it was logged.
+
+    On a ``folder`` of an earlier run, it merges what is new in one further batch. The tables are shown
+    as views in ``destination``.
+    """
+    audit = Audit(Sources.of(spark, data), options)
     tables = AccessTables(audit, folder or new_folder(spark, "access"))
     tables.load()
-    for batch, changes in enumerate(log.as_logged(audit.sources["privilege_changes"], cuts)):
-        tables.apply(batch, changes)
+    if destination:
+        tables.publish(destination)
+    for changes in log.as_logged(audit.sources["privilege_changes"], () if tables.next_batch else cuts):
+        tables.apply(tables.next_batch, changes)
     return tables.read()
 
 
-def access_diff(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def access_diff(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Who gained or lost read or write access through the logged changes."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return impact.access_diff(sources, options, sources["privilege_changes"])
 
 
-def grant_history(spark: SparkSession, data_dir: str, destination: Destination | None = None) -> DataFrame:
+def grant_history(spark: SparkSession, data: Data, destination: Destination | None = None) -> DataFrame:
     """Write the periods during which each table grant was held."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     periods = history.periods(sources["table_privileges"], sources["privilege_changes"])
     return or_unnamed(destination, spark).write("grant_history", periods)
 
 
 def access_at_moment(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, moment: datetime = EXAMPLE_MOMENT
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, moment: datetime = EXAMPLE_MOMENT
 ) -> DataFrame:
     """Who could read and write each table at a past moment, as asked after an incident."""
-    return impact.audit_at(Sources.from_folder(spark, data_dir), options, moment).read_and_write_access()
+    return Audit(sources_at(Sources.of(spark, data), moment), options).read_and_write_access()
+
+
+def access_history(
+    spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, destination: Destination | None = None
+) -> DataFrame:
+    """Write the periods during which each principal could read or write each table."""
+    return or_unnamed(destination, spark).write("access_history", Timeline(Sources.of(spark, data), options).history())
 
 
-def ineffective_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ineffective_changes(spark: SparkSession, data: Data) -> DataFrame:
     """Grants of what was already held, and revokes of what was not."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return history.ineffective(sources["table_privileges"], sources["privilege_changes"])
 
 
-def access_surviving_revokes(spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
+def access_surviving_revokes(spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS) -> DataFrame:
     """Revokes that did not lock someone out, with the grantees that still let them in."""
-    sources = Sources.from_folder(spark, data_dir)
-    return impact.surviving_access(sources, options, sources["privilege_changes"])
+    return impact.surviving_access(Sources.of(spark, data), options)

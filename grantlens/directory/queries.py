@@ -1,4 +1,4 @@
-"""Ready-made directory jobs over a folder of source tables.
+"""Ready-made directory jobs.
 
 Without a ``destination`` or ``folder`` they write to a new place in the shared folder.
 """
@@ -9,52 +9,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.directory.ingest import GROUPS, SERVICE_PRINCIPALS, USERS, Listing, RecordKind
+from grantlens.directory.lookup import Request, answer_all
 from grantlens.directory.pages import check_listings
 from grantlens.directory.search import DEFAULT_PAGE_SIZE, Search, find_all, paginate
 from grantlens.directory.store import DirectoryStore
 from grantlens.model import GROUP, SERVICE_PRINCIPAL, USER, WORKSPACE
+from grantlens.plans.membership import account_groups
 from grantlens.session import new_folder
 from grantlens.sinks.destinations import Destination, or_unnamed
-from grantlens.sources import Sources
+from grantlens.sources import Data, Sources
 
 
-def ingest_users(spark: SparkSession, data_dir: str, destination: Destination | None = None) -> DataFrame:
+def ingest_users(spark: SparkSession, data: Data, destination: Destination | None = None) -> DataFrame:
     """Write one record per user from the raw pages."""
-    return _ingest(spark, data_dir, destination, USERS, "dir_users", Listing.users)
+    return _ingest(spark, data, destination, USERS, "dir_users", Listing.users)
 
 
-def ingest_service_principals(spark: SparkSession, data_dir: str, destination: Destination | None = None) -> DataFrame:
+def ingest_service_principals(spark: SparkSession, data: Data, destination: Destination | None = None) -> DataFrame:
     """Write one record per service principal from the raw pages."""
     table = "dir_service_principals"
-    return _ingest(spark, data_dir, destination, SERVICE_PRINCIPALS, table, Listing.service_principals)
+    return _ingest(spark, data, destination, SERVICE_PRINCIPALS, table, Listing.service_principals)
 
 
-def ingest_groups(spark: SparkSession, data_dir: str, destination: Destination | None = None) -> DataFrame:
+def ingest_groups(spark: SparkSession, data: Data, destination: Destination | None = None) -> DataFrame:
     """Write one record per account group and workspace group from the raw pages."""
-    return _ingest(spark, data_dir, destination, GROUPS, "dir_groups", Listing.groups)
+    return _ingest(spark, data, destination, GROUPS, "dir_groups", Listing.groups)
 
 
-def ingest_group_members(spark: SparkSession, data_dir: str, destination: Destination | None = None) -> DataFrame:
+def ingest_group_members(spark: SparkSession, data: Data, destination: Destination | None = None) -> DataFrame:
     """Write the member lists on the raw pages as a table that keeps their order."""
-    return _ingest(spark, data_dir, destination, GROUPS, "dir_group_members", Listing.group_members)
+    return _ingest(spark, data, destination, GROUPS, "dir_group_members", Listing.group_members)
 
 
 def validate_directory_listings(
-    spark: SparkSession, data_dir: str, destination: Destination | None = None
+    spark: SparkSession, data: Data, destination: Destination | None = None
 ) -> DataFrame:
     """Check that each paged listing was captured from its first page to its end."""
-    return check_listings(Sources.from_folder(spark, data_dir)["dir_pages"], or_unnamed(destination, spark))
+    return check_listings(Sources.of(spark, data)["dir_pages"], or_unnamed(destination, spark))
 
 
-def sync_directory(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def sync_directory(spark: SparkSession, data: Data, folder: str | None = None) -> DataFrame:
     """Merge the raw pages into a stored copy of the directory, and say what happened to each record."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     store = DirectoryStore(spark, folder or new_folder(spark, "directory"))
     store.load(sources)
     return store.sync(sources["dir_pages"])
 
 
-def filter_directory(spark: SparkSession, data_dir: str, searches: Sequence[Search] | None = None) -> DataFrame:
+def filter_directory(spark: SparkSession, data: Data, searches: Sequence[Search] | None = None) -> DataFrame:
     """The records that match each of several searches; by default five that an auditor might start with."""
     if searches is None:
         user_name, display_name, active = F.col("user_name"), F.col("display_name"), F.col("active")
@@ -65,29 +67,43 @@ def filter_directory(spark: SparkSession, data_dir: str, searches: Sequence[Sear
             Search(GROUP, (display_name == "admins") | display_name.startswith("finance-")),
             Search(GROUP, display_name != "users", scope=WORKSPACE),
         ]
-    return find_all(Sources.from_folder(spark, data_dir), searches)
+    return find_all(Sources.of(spark, data), searches)
 
 
 def list_users_sorted(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     attributes: Sequence[str] = ("id", "user_name", "display_name"),
     sort_by: str = "display_name",
     descending: bool = True,
     page_size: int = DEFAULT_PAGE_SIZE,
+    excluded_attributes: Sequence[str] = (),
 ) -> DataFrame:
     """All users with chosen attributes, in one order and cut into pages."""
-    users = Sources.from_folder(spark, data_dir)["dir_users"]
-    return paginate(users, sort_by, descending, page_size, attributes)
+    users = Sources.of(spark, data)["dir_users"]
+    return paginate(users, sort_by, descending, page_size, attributes, excluded_attributes)
+
+
+def get_directory_records(spark: SparkSession, data: Data, requests: Sequence[Request] | None = None) -> DataFrame:
+    """Look many ids up on the raw pages at once; by default those of the stored directory, in four requests."""
+    sources = Sources.of(spark, data)
+    if requests is None:
+        requests = [
+            Request(USER, sources["dir_users"], attributes="userName,name.givenName,emails"),
+            Request(USER, sources["dir_users"], excluded_attributes="name,emails"),
+            Request(SERVICE_PRINCIPAL, sources["dir_service_principals"]),
+            Request(GROUP, account_groups(sources)),
+        ]
+    return answer_all(Listing(sources["dir_pages"]), requests)
 
 
 def _ingest(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     destination: Destination | None,
     kind: RecordKind,
     table: str,
     rows: Callable[[Listing], DataFrame],
 ) -> DataFrame:
-    listing = Listing(Sources.from_folder(spark, data_dir)["dir_pages"], (kind,))
+    listing = Listing(Sources.of(spark, data)["dir_pages"], (kind,))
     return listing.write(or_unnamed(destination, spark), {table: rows(listing)})[table]

@@ -1,6 +1,6 @@
 """The ready-made queries by name, and the plain SQL that states what they return.
 
-Each package has a ``queries`` module of functions that take a session and a folder of source
+Each package has a ``queries`` module of functions that take a session and the source
 tables. Where a result can be stated exactly, the package also has ``sql/<name>.sql`` in DuckDB's
 dialect, written for clarity rather than scale. The tests hold the two against each other.
 """
@@ -12,7 +12,7 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = ("plans", "jobs", "sources", "directory", "groups", "reports", "changes", "streaming", "learning")
+_PACKAGES = ("plans", "jobs", "sources", "directory", "groups", "reports", "changes", "usage", "streaming", "learning")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

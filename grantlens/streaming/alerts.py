@@ -11,7 +11,7 @@ from grantlens.groups.nesting import all_members
 from grantlens.model import GRANT_KEY, GROUP, GROUP_KEY
 from grantlens.operators.staging import checkpoint, stage
 from grantlens.options import AuditOptions
-from grantlens.plans.resolution import GranteeMap, resolve_names
+from grantlens.plans.resolution import GranteeMap, NameIndex, count_names
 from grantlens.sinks import AppendTable
 from grantlens.sources import Sources
 from grantlens.streaming.monitoring import distinct_changes
@@ -58,12 +58,13 @@ def self_grants(changes: DataFrame, sources: Sources, options: AuditOptions, fol
     member_names = stage(
         all_members(sources).selectExpr(*GROUP_KEY, "principal AS actor", "true AS is_member").distinct()
     )
+    index = NameIndex.of(sources, options).staged()
     alert = grants.selectExpr("*", "true AS via_group").schema
     table = AppendTable(sources.spark, f"{folder}/self_grants", alert)
 
     def write(batch: int, rows: DataFrame) -> None:
         rows = checkpoint(rows)
-        resolved = GranteeMap(resolve_names(rows, sources, options)).attach(rows)
+        resolved = GranteeMap(index.resolve(count_names(rows))).attach(rows)
         alerts = (
             resolved.selectExpr("*", "principal_id AS group_id", f"principal_type = '{GROUP}' AS via_group")
             .join(member_names.hinted, [*GROUP_KEY, "actor"], "left")

@@ -5,13 +5,22 @@ from pyspark.sql import functions as F
 
 from grantlens.changes.incremental import ACCESS_SCHEMA, AccessTables, StandingAudit
 from grantlens.changes.log import complete_grants
-from grantlens.model import DIRECT_TABLE_NAMES, GRANT_KEY, GRANTEE_COLUMNS, TABLE_KEY, WRITE, WRITE_TABLE_NAME
+from grantlens.model import (
+    DIRECT_TABLE_NAMES,
+    GRANT_KEY,
+    GRANTEE_COLUMNS,
+    SOURCE_TABLE_KEY,
+    TABLE_KEY,
+    WRITE,
+    WRITE_TABLE_NAME,
+)
 from grantlens.operators.staging import side_by_side
 from grantlens.options import AuditOptions
 from grantlens.plans.audit import Audit
 from grantlens.plans.grants import Grants, as_grants
-from grantlens.plans.resolution import GranteeMap, resolve_names
+from grantlens.plans.resolution import GranteeMap, NameIndex, count_names
 from grantlens.sinks import AppendTable, KeyedTable
+from grantlens.sinks.batches import COMPACT_EVERY
 from grantlens.sources import Sources
 from grantlens.streaming.runtime import Flow, StreamJob
 
@@ -23,10 +32,11 @@ def direct_grants(table_privileges: DataFrame, sources: Sources, options: AuditO
     resolved_schema = grants.withColumns(dict.fromkeys(GRANTEE_COLUMNS, F.lit(""))).schema
     table = AppendTable(spark, f"{folder}/{name}", resolved_schema)
     rejected = AppendTable(spark, f"{folder}/unresolved_table_grants", grants.schema)
+    scope, index = Grants(sources, options), NameIndex.of(sources, options).staged()
 
     def write(batch: int, rows: DataFrame) -> None:
-        audited = Grants(sources, options).in_scope(rows)
-        names = GranteeMap(resolve_names(audited, sources, options))
+        audited = scope.in_scope(rows)
+        names = GranteeMap(index.resolve(count_names(audited)))
         resolved = names.attach(audited).withColumn("grantee_key", F.col("grantee"))
         side_by_side(
             spark,
@@ -37,32 +47,34 @@ def direct_grants(table_privileges: DataFrame, sources: Sources, options: AuditO
     return StreamJob(folder, [Flow(name, grants, write)], table, rejected)
 
 
-def write_access(table_privileges: DataFrame, sources: Sources, options: AuditOptions, folder: str) -> StreamJob:
+def write_access(
+    table_privileges: DataFrame, sources: Sources, options: AuditOptions, folder: str, compact_every: int = COMPACT_EVERY
+) -> StreamJob:
     """Keep the write access table current, starting from what owners alone can write.
 
     Grants are remembered per grantee, not per member, which keeps the memory as small as the input.
     Each batch recomputes the tables that it names from all their grants so far, so privileges
-    combine however far apart they arrive.
+    combine however far apart they arrive. It reads only the stored grants near those tables.
     """
     spark = sources.spark
     grants = complete_grants(table_privileges).select(*GRANT_KEY)
-    arrived = AppendTable(spark, f"{folder}/arrived_grants", grants.schema)
-    table = KeyedTable(spark, f"{folder}/{WRITE_TABLE_NAME}", ACCESS_SCHEMA, TABLE_KEY)
+    arrived = KeyedTable(spark, f"{folder}/arrived_grants", grants.schema, GRANT_KEY, compact_every, SOURCE_TABLE_KEY)
+    table = KeyedTable(spark, f"{folder}/{WRITE_TABLE_NAME}", ACCESS_SCHEMA, TABLE_KEY, compact_every)
     audit = StandingAudit(Audit(sources.replacing(table_privileges=arrived.read(before=0)), options))
     if not table.is_loaded:
         table.load(audit.starting_access(WRITE))
 
     def write(batch: int, rows: DataFrame) -> None:
         tables, _ = side_by_side(
-            spark, lambda: audit.tables_named_in(rows), lambda: arrived.append(batch, rows.distinct())
+            spark, lambda: audit.tables_named_in(rows), lambda: arrived.merge(batch, rows.distinct())
         )
-        table.merge(batch, audit.access_to(tables, arrived.read(before=batch + 1), WRITE))
+        table.merge(batch, audit.access_to(tables, arrived.read(batch + 1, tables.metrics["clusters"]), WRITE))
 
     return StreamJob(folder, [Flow(WRITE_TABLE_NAME, grants, write)], table)
 
 
-def access_tables(changes: DataFrame, audit: Audit, folder: str) -> StreamJob:
+def access_tables(changes: DataFrame, audit: Audit, folder: str, compact_every: int = COMPACT_EVERY) -> StreamJob:
     """Keep both access tables current from the live change log, starting from a full ``audit``."""
-    tables = AccessTables(audit, folder)
+    tables = AccessTables(audit, folder, compact_every)
     tables.load()
     return StreamJob(folder, [Flow("access_tables", changes, tables.apply)], tables, tables.ledger.rejected_changes)

@@ -1,4 +1,4 @@
-"""Tables that follow the live change log: each grant's state, hourly activity and bursts."""
+"""Tables that follow the live logs: each grant's state, hourly activity, bursts and last uses."""
 
 from datetime import timedelta
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from grantlens.changes import log
 from grantlens.functions.times import micros, micros_between, slot_start
-from grantlens.model import GRANT_KEY
+from grantlens.model import GRANT_KEY, SOURCE_TABLE_KEY
 from grantlens.operators.staging import checkpoint
 from grantlens.sinks import KeyedTable
 from grantlens.streaming.runtime import Flow, StreamJob, appending, upserting
+from grantlens.usage.log import uses
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
@@ -84,6 +85,23 @@ def bursts(changes: DataFrame, folder: str, gap: timedelta = timedelta(minutes=3
     return StreamJob(folder, [Flow("change_bursts", slots, write, "update")], table)
 
 
+def last_uses(access_log: DataFrame, folder: str) -> StreamJob:
+    """Track how often and when last each name has read and written each table."""
+    totals = (
+        uses(access_log)
+        .dropDuplicates(["event_id"])
+        .groupBy("principal_name", *SOURCE_TABLE_KEY)
+        .agg(
+            F.expr("count_if(NOT is_write) AS read_count"),
+            F.expr("count_if(is_write) AS write_count"),
+            F.expr("max(IF(is_write, NULL, used_at)) AS last_read_at"),
+            F.expr("max(IF(is_write, used_at, NULL)) AS last_write_at"),
+        )
+    )
+    tracking, table = upserting(folder, "last_uses", totals, ["principal_name", *SOURCE_TABLE_KEY])
+    return StreamJob(folder, [tracking], table)
+
+
 def _sittings(slots: DataFrame, gap: timedelta) -> DataFrame:
     in_time = Window.partitionBy("actor").orderBy("slot")
     after_pause = micros_between(F.lag("last_at").over(in_time), "first_at") > micros(gap)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantlens.options import EXAMPLE_OPTIONS, AuditOptions
 from grantlens.plans.audit import Audit
 from grantlens.session import new_folder
+from grantlens.sinks import SchemaDestination
 from grantlens.sources import Sources
 from grantlens.streaming import alerts, audit_tables, directory, monitoring
 from grantlens.streaming.runtime import arriving
@@ -31,11 +32,18 @@ def stream_write_access(
 
 
 def stream_access_tables(
-    spark: SparkSession, data_dir: str, options: AuditOptions = EXAMPLE_OPTIONS, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    options: AuditOptions = EXAMPLE_OPTIONS,
+    folder: str | None = None,
+    destination: SchemaDestination | None = None,
 ) -> DataFrame:
-    """Keep effective read and write access current from the live log of grants and revokes."""
+    """Keep effective read and write access current from the live change log, shown as views in ``destination``."""
     changes, audit = arriving(spark, data_dir, "privilege_changes"), Audit.of_folder(spark, data_dir, options)
-    return audit_tables.access_tables(changes, audit, _or_new(folder, spark)).catch_up()
+    job = audit_tables.access_tables(changes, audit, _or_new(folder, spark))
+    if destination:
+        job.table.publish(destination)
+    return job.catch_up()
 
 
 def stream_directory_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -76,5 +84,11 @@ def stream_self_grants(
     return alerts.self_grants(changes, sources, options, _or_new(folder, spark)).catch_up()
 
 
+def stream_last_use(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep current how often and when last each name has read and written each table."""
+    access_log = arriving(spark, data_dir, "table_access_log")
+    return monitoring.last_uses(access_log, _or_new(folder, spark)).catch_up()
+
+
 def _or_new(folder: str | None, spark: SparkSession) -> str:
     return folder or new_folder(spark, "stream")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grantlens.session import on_one_machine, set_defaults
 from grantlens.sinks import AppendTable, KeyedTable
-from grantlens.sources import SCHEMAS
+from grantlens.sources import SCHEMAS, Sources
 from grantlens.sources.tables import table_path
 
 # Keeps a backlog from becoming one huge batch.
@@ -31,8 +31,9 @@ _STATE_SETTINGS = {
 def arriving(spark: SparkSession, folder: str, name: str, **batch_limit: str | int) -> DataFrame:
     """The source table ``name`` of a folder as a stream of its files, with its declared schema.
 
-    ``batch_limit`` is Spark's ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
+    The files already there must fit it. ``batch_limit`` is Spark's ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
     """
+    Sources.from_folder(spark, folder).verify([name])
     # As a pattern that matches only itself, the path may be a single file as well as a folder.
     pattern = table_path(folder, f"{{{name}}}")
     return spark.readStream.schema(SCHEMAS[name]).options(**(batch_limit or DEFAULT_BATCH_LIMIT)).parquet(pattern)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from grantlens import Audit, AuditOptions, Sources
+from grantlens.model import LEVELS
 from grantlens.operators.joins import MIN_SLICE_SETTING
 from grantlens.options import EXAMPLE_OPTIONS
 from grantlens.registry import statement
@@ -20,6 +21,10 @@ WORKSPACE_ID = EXAMPLE_OPTIONS.workspace_id
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
 
+def at(minute):
+    return START + timedelta(minutes=minute)
+
+
 class Account:
     """The rows of all source tables. Objects are written ``catalog``, ``catalog.schema`` and so on."""
 
@@ -61,6 +66,18 @@ class Account:
         grant = [grantee, *path.split("."), privilege]
         self.add("privilege_changes", change_id, changed_at, logged_at, actor, change_type, *grant)
 
+    def alter(self, change_id, minute, change_type, grantee, path, privilege=None):
+        parts = path.split(".")
+        target = [LEVELS[len(parts) - 1], grantee, *parts, *[None] * (3 - len(parts)), privilege]
+        self.add("object_changes", change_id, at(minute), at(minute), None, change_type, *target)
+
+    def relist(self, change_id, minute, change_type, group_id, ordinal, ref=None):
+        entry = [group_id, "account", ordinal, ref, ref and ref.partition("/")[2]]
+        self.add("dir_member_changes", change_id, at(minute), at(minute), None, change_type, *entry)
+
+    def use(self, event_id, minute, name, action="READ", path="c.s.t", outcome="OK"):
+        self.add("table_access_log", event_id, at(minute), name, action, *path.split("."), outcome)
+
     def page(self, page_id, endpoint, body, listing_id=1, start_index=1):
         text = json.dumps({"Resources": body}) if isinstance(body, list) else body
         self.add("dir_pages", page_id, listing_id, endpoint, start_index, START, text)
@@ -112,14 +129,22 @@ def run_sql(name, folder):
 
 
 def assert_matches_sql(result, name, folder):
-    """Fail unless a DataFrame or Arrow table has the columns and rows of the statement ``name``."""
+    """Fail unless a DataFrame or Arrow table has the columns, types and rows of the statement ``name``."""
     actual, expected = result if isinstance(result, pa.Table) else result.toArrow(), run_sql(name, folder)
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     found, wanted = _bag(actual), _bag(expected)
     assert not found - wanted, f"unexpected rows, such as {list(found - wanted)[:3]}"
     assert not wanted - found, f"missing rows, such as {list(wanted - found)[:3]}"
 
 
+def _kind(arrow_type):
+    """A type without what only the engines differ in: the name of a list's element, and a timestamp's zone."""
+    if pa.types.is_list(arrow_type):
+        return [_kind(arrow_type.value_type)]
+    return "instant" if pa.types.is_timestamp(arrow_type) and arrow_type.tz else str(arrow_type)
+
+
 def _bag(table):
     columns = [column.to_pylist() for column in table.columns]
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in zip(*columns))

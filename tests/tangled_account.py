@@ -42,6 +42,7 @@ def tangled_account(seed):
         account.rows[table] += dice.sample(account.rows[table], len(account.rows[table]) // 5)
     for rows in account.rows.values():
         dice.shuffle(rows)
+    _further_logs(account, dice)
     return account
 
 
@@ -92,6 +93,37 @@ def _changes(account, dice):
         account.add("privilege_changes", change_id, changed_at, logged_at, actor, change_type, *dice.choice(targets))
 
 
+def _further_logs(account, dice):
+    def logged(table, count, row):
+        for number in dice.sample(range(1000), count):
+            moment = START + timedelta(days=14, hours=16, minutes=30 * dice.randrange(30))
+            account.add(table, number, moment, *row(moment))
+        account.rows[table] += dice.sample(account.rows[table], count // 5)
+
+    def object_change(moment):
+        level = dice.choice(["catalog", "schema", "schema", "table", "volume"])
+        held = dice.choice(account.rows["catalog_privileges" if level == "catalog" else "schema_privileges"])
+        path = [held["catalog_name"], held.get("schema_name", dice.maybe(SCHEMAS)), dice.maybe(TABLES)]
+        grantee = dice.maybe([held["grantee"], dice.choice(GRANTEES)])
+        change_type = dice.maybe(["GRANT", "REVOKE", "REVOKE", "SET_OWNER", "revoke"])
+        return moment, None, change_type, level, grantee, *path, dice.maybe([held["privilege_type"], "ALL_PRIVILEGES"])
+
+    def member_change(moment):
+        entry = list(dice.choice(account.rows["dir_group_members"][:90]).values())
+        ordinal, change_type = dice.choice([entry[2], dice.randrange(-5, 9)]), dice.maybe(["ADD", "REMOVE"] * 4 + ["add"])
+        return moment, None, change_type, *entry[:2], ordinal, dice.maybe(KINDS), dice.maybe(IDS)
+
+    def use(_):
+        table = dice.choice(CATALOGS), dice.maybe(SCHEMAS), dice.choice(TABLES)
+        return dice.maybe(PEOPLE), dice.maybe(["READ", "WRITE"] * 4 + ["read"]), *table, dice.maybe(["OK"] * 9 + ["DENIED"])
+
+    logged("object_changes", 250, object_change)
+    logged("dir_member_changes", 200, member_change)
+    logged("table_access_log", 900, use)
+    for row in account.rows["table_access_log"]:
+        row["used_at"] = [row["used_at"], START, *(START - timedelta(days) for days in (1, 90, 91))][row["event_id"] % 9 % 5]
+
+
 def _pages(account, dice):
     page_ids = iter(range(1000))
     for listing_id, endpoint in enumerate(ENDPOINTS * 3):

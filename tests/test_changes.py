@@ -1,9 +1,13 @@
 """Merging and replaying the change log."""
 
-from grantlens.changes import history, impact
+from grantlens.changes import history, queries
 from grantlens.changes.incremental import AccessTables
 from grantlens.changes.ledger import GrantLedger
-from tests.support import Account, rows_of
+from grantlens.jobs.dashboard import refresh_datasets
+from grantlens.jobs.refresh import Run, write_direct_table
+from grantlens.model import LEVELS
+from grantlens.sinks import SchemaDestination
+from tests.support import Account, at, rows_of
 
 
 def test_the_ledger_ignores_stragglers_and_repeats(spark, tmp_path):
@@ -79,7 +83,41 @@ def test_a_batch_rewrites_only_its_tables_and_can_be_replayed(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/table_grants_read/batch-0").where("table_name = 'quiet'").isEmpty()
 
 
-def test_a_revoke_from_a_group_does_not_reach_a_personal_grant(spark, tmp_path):
-    audit = shared_table().audit(spark, tmp_path)
-    surviving = impact.surviving_access(audit.sources, audit.options, audit.sources["privilege_changes"])
-    assert rows_of(surviving, "change_id", "principal", "kept_via") == [(1, "ann", ["ann", "pair"])]
+def test_a_second_run_resumes_and_the_dashboard_reads_the_result(spark, tmp_path):
+    account, folder = shared_table(), str(tmp_path / "access")
+    destination = SchemaDestination.unnamed(spark)
+    queries.incremental_access_refresh(spark, account.deliver(tmp_path / "in"), folder=folder, cuts=[at(0)])
+    first_run = {file: file.stat().st_mtime_ns for file in (tmp_path / "access").rglob("part-*")}
+
+    account.change(2, 2, "GRANT", "pair")
+    audit = account.audit(spark, tmp_path / "in")
+    current = queries.incremental_access_refresh(spark, audit.sources, folder=folder, cuts=[], destination=destination)
+
+    assert first_run == {file: file.stat().st_mtime_ns for file in first_run}
+    assert rows_of(destination.read("table_grants_write"), "principal") == [("ann",), ("bo",)]
+    assert rows_of(destination.read("table_grants_read")) == rows_of(current.where("table_access_label = 'read'"))
+    for level in LEVELS:
+        write_direct_table(audit, level, Run(destination))
+    assert rows_of(refresh_datasets(destination), "readable_tables", "writer_count") == [(2, 2)]
+
+
+def test_revokes_are_judged_in_their_own_instant_and_by_the_ability_they_gave(spark, tmp_path):
+    account = shared_table()
+    account.change(2, 5, "GRANT", "bo")
+    account.change(3, 6, "REVOKE", "staff")
+    account.change(4, 7, "REVOKE", "ann")
+    account.grant("staff", "c.s.all", "ALL_PRIVILEGES")
+    account.grant("pair", "c.s.all", "SELECT")
+    account.grant("ann", "c.s.all", "MODIFY")
+    account.grant("cy", "c.s.all", "MODIFY")
+    account.change(5, 1, "REVOKE", "staff", "c.s.all", "ALL_PRIVILEGES")
+
+    surviving = queries.access_surviving_revokes(spark, account.deliver(tmp_path))
+
+    # After change 1 the pair gives only MODIFY, and bo is locked out until change 2. Change 3 revokes nothing.
+    assert rows_of(surviving, "change_id", "principal", "ability", "kept_via") == [
+        (1, "ann", "read", ["ann"]),
+        (5, "ann", "read", ["pair"]),
+        (5, "ann", "write", ["ann"]),
+        (5, "bo", "read", ["pair"]),
+    ]

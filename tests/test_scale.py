@@ -1,12 +1,17 @@
 """Properties of the plans that matter on a cluster and do not show in results."""
 
 from collections import Counter
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from grantlens import Audit, AuditOptions, Sources
+from grantlens.changes.ledger import GrantLedger
+from grantlens.model import SOURCE_TABLE_KEY
+from grantlens.operators.clustering import clusters_of
+from grantlens.plans.resolution import granted_groups
 from grantlens.session import shared_folder
 from tests.support import WORKSPACE_ID, Account, as_if_large, rows_of
 
@@ -39,6 +44,50 @@ def test_one_group_with_most_grants_in_one_schema_is_spread_over_tasks(spark, tm
     assert audit.table_readers().count() == 20 * 5000
 
 
+@pytest.mark.parametrize(("grantees", "tables"), [(["everyone"], 60), ([f"u{user}" for user in range(3000)], 1)])
+def test_the_readers_of_one_block_of_tables_are_spread_over_tasks(spark, tmp_path, grantees, tables):
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    account = Account()
+    account.own(None, "c")
+    for user in range(3000):
+        account.user(str(user), f"u{user}")
+    account.group("1", "everyone", *(f"Users/{user}" for user in range(3000)))
+    account.let_in("everyone", "c.s")
+    for grantee, table in product(grantees, range(tables)):
+        account.grant(grantee, f"c.s.t{table}", "SELECT")
+
+    readers = account.audit(session, tmp_path, member_limit=None).read_access()
+
+    per_task = dict(rows_of(readers.groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 3000 * tables and max(per_task.values()) < 1000 * tables
+
+
+def test_a_ring_of_groups_costs_only_the_audits_that_reach_it(spark, tmp_path):
+    account = Account()
+    account.group("team", "team", "Groups/core")
+    account.group("core", "core")
+    for number in range(600):
+        account.group(str(number), f"ring{number}", f"Groups/{(number + 1) % 600}")
+    account.own("team", "quiet")
+    account.own("ring7", "tangled")
+    for catalog, reached in (("quiet", 2), ("tangled", 600)):
+        audit = account.audit(spark, tmp_path, catalogs=[catalog])
+        assert audit.membership.groups_below(granted_groups(audit.flat.frame)).count() == reached
+
+
+def test_the_grants_of_one_table_are_found_without_reading_the_ledger(spark, tmp_path):
+    grants = spark.range(0, 100_000, 1, 2).selectExpr(
+        "'ann' AS grantee", "'c' AS table_catalog", "'s' AS table_schema", "'t' || id AS table_name", "'SELECT' AS privilege_type"
+    )
+    ledger = GrantLedger(spark, str(tmp_path))
+    ledger.load(grants)
+    nearby = ledger.held(clusters=grants.where("table_name = 't7'").agg(clusters_of(SOURCE_TABLE_KEY)).first()[0])
+    assert "t7" in [row.table_name for row in nearby.collect()]
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 5_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

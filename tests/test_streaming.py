@@ -3,6 +3,7 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,12 +21,12 @@ def standalone(job):
 
 
 def access_tables(stream, sources, options, folder):
-    return audit_tables.access_tables(stream, Audit(sources, options), folder)
+    return audit_tables.access_tables(stream, Audit(sources, options), folder, compact_every=1)
 
 
 JOBS = {
     "stream_direct_table_grants": ("table_privileges", audit_tables.direct_grants),
-    "stream_write_access": ("table_privileges", audit_tables.write_access),
+    "stream_write_access": ("table_privileges", partial(audit_tables.write_access, compact_every=1)),
     "stream_access_tables": ("privilege_changes", access_tables),
     "stream_self_grants": ("privilege_changes", alerts.self_grants),
     "stream_short_lived_grants": ("privilege_changes", standalone(alerts.short_lived_grants)),
@@ -33,6 +34,7 @@ JOBS = {
     "stream_grant_activity": ("privilege_changes", standalone(monitoring.hourly_activity)),
     "stream_change_bursts": ("privilege_changes", standalone(monitoring.bursts)),
     "stream_directory_pages": ("dir_pages", standalone(directory.first_sightings)),
+    "stream_last_use": ("table_access_log", standalone(monitoring.last_uses)),
 }
 
 
