@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.operators.staging import Staged
+from grantlens.operators.staging import Staged, checkpoint
 from grantlens.session import set_defaults
 
 # ``doc`` orders the documents; ``variant`` tells apart different texts that came under one id.
@@ -30,6 +30,13 @@ def bound_python_batches(spark: SparkSession) -> None:
     set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
 
 
+def checkpoint_and_release(frame: DataFrame) -> DataFrame:
+    """Checkpoint ``frame``, and have Spark free the shuffles behind it now rather than at some later collection."""
+    saved = checkpoint(frame)
+    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return saved
+
+
 def whole_text() -> Column:
     """The text of a document, empty for null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

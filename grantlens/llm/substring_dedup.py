@@ -37,6 +37,7 @@ from grantlens.llm.arrays import (
 from grantlens.llm.corpus import (
     SPAN_COLUMNS,
     SPAN_SCHEMA,
+    checkpoint_and_release,
     covered_by,
     keyed_bytes,
     spans_per_document,
@@ -112,18 +113,19 @@ class _Partitioner:
         """Empty ``waiting`` into one parcel per bucket."""
         kmers = pa.concat_batches(waiting)
         waiting.clear()
-        numbers = np.stack([kmers[name].to_numpy() for name in _NUMBERS])
-        later = _later_copies(kmers["text"], numbers[0])
+        numbers, texts = np.stack([kmers[name].to_numpy() for name in _NUMBERS]), kmers["text"]
+        later = _later_copies(texts, numbers[0])
         # Settled copies may go anywhere, so they do not follow their minimiser.
         buckets = np.where(later, (numbers[0] ^ numbers[1]) % self.buckets, kmers["bucket"].to_numpy())
         order = np.argsort(buckets, kind="stable")
         heads = run_starts(buckets[order])
-        compressor = zstandard.ZstdCompressor(level=1)
+        compress = zstandard.ZstdCompressor().compress
         parcels = [
-            compressor.compress(_pack(numbers[:, rows], kmers["text"].take(pa.array(rows, mask=later[rows]))))
+            [compress(part.tobytes()) for part in _pack(numbers[:, rows], texts.take(pa.array(rows, mask=later[rows])))]
             for rows in np.split(order, heads)[1:]
         ]
-        return pa.record_batch({"bucket": buckets[order[heads]], "parcel": pa.array(parcels, pa.binary())})
+        columns = (pa.array([parcel[part] for parcel in parcels], pa.binary()) for part in range(2))
+        return pa.record_batch([buckets[order[heads]], *columns], ["bucket", "numbers", "texts"])
 
 
 def _later_copies(strings: pa.Array, docs: np.ndarray) -> np.ndarray:
@@ -134,18 +136,19 @@ def _later_copies(strings: pa.Array, docs: np.ndarray) -> np.ndarray:
     return docs > earliest[classes]
 
 
-def _pack(numbers: np.ndarray, texts: pa.Array) -> bytes:
-    """The count, the ``_NUMBERS`` and the text lengths as 64-bit integers, then the texts."""
+def _pack(numbers: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ``_NUMBERS`` with one more row for the lengths of the texts, and the texts end to end."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    header = np.concatenate([[len(texts)], numbers.ravel(), lengths]).astype("<i8")
-    return header.tobytes() + texts.buffers()[2][: lengths.sum()].to_pybytes()
+    return np.vstack([numbers, lengths]), np.frombuffer(texts.buffers()[2], np.uint8, lengths.sum())
 
 
-def _unpack(parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The integer columns of a parcel, and its texts end to end."""
-    columns, count = len(_NUMBERS) + 1, int.from_bytes(parcel[:8], "little")
-    numbers = np.frombuffer(parcel, "<i8", columns * count, 8).reshape(columns, count)
-    return numbers, np.frombuffer(parcel, np.uint8, offset=8 + numbers.nbytes)
+def _arrivals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The bucket of each parcel, and what ``_pack`` made of it."""
+    expand = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for bucket, numbers, texts in zip(*batch.to_pydict().values()):
+            rows = np.frombuffer(expand(numbers), np.int64).reshape(len(_NUMBERS) + 1, -1)
+            yield bucket, rows, np.frombuffer(expand(texts), np.uint8)
 
 
 class _Bucket:
@@ -155,11 +158,11 @@ class _Bucket:
         self._window, self._hasher = window, hasher
         self._parts, self._size, self._limit = [], 0, _FOLD_BYTES
 
-    def add(self, parcel: bytes) -> Iterator[pa.RecordBatch]:
+    def add(self, numbers: np.ndarray, data: np.ndarray) -> Iterator[pa.RecordBatch]:
         if self._size > self._limit:
             yield self.fold()
-        self._parts.append(_unpack(parcel))
-        self._size += len(parcel)
+        self._parts.append((numbers, data))
+        self._size += numbers.nbytes + data.nbytes
 
     def fold(self, final: bool = False) -> pa.RecordBatch:
         """The spans of words that are now known to repeat an earlier document."""
@@ -178,7 +181,7 @@ class _Bucket:
 
         if not final:
             kept = np.unique(kmer[~later])
-            self._parts.append(_unpack(_pack(numbers[:-1, kept], slices(data, edges[kept], edges[kept + 1]))))
+            self._parts.append(_pack(numbers[:-1, kept], slices(data, edges[kept], edges[kept + 1])))
             self._size = sum(part.nbytes for part in self._parts[0])
             self._limit = max(self._limit, 2 * self._size)
 
@@ -212,20 +215,20 @@ def repeated_passages(docs: DataFrame, window: int = 13, phrase: int = 4, skew_s
     partitioner = replace(partitioner, hot=hot_minimisers(texts, partitioner.sightings, skew_sample))
 
     def count_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, decompressor = SpanHasher(), zstandard.ZstdDecompressor()
-        arrivals = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"].to_pylist()))
-        for _, parcels in groupby(arrivals, key=lambda row: row[0]):
+        hasher = SpanHasher()
+        for _, parcels in groupby(_arrivals(batches), key=lambda parcel: parcel[0]):
             bucket = _Bucket(window, hasher)
-            for _, parcel in parcels:
-                yield from bucket.add(decompressor.decompress(parcel))
+            for _, numbers, data in parcels:
+                yield from bucket.add(numbers, data)
             yield bucket.fold(final=True)
 
-    return spans_per_document(
-        texts.mapInArrow(partitioner.parcels, "bucket long, parcel binary")
+    spans = (
+        texts.mapInArrow(partitioner.parcels, "bucket long, numbers binary, texts binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(count_windows, SPAN_SCHEMA)
     )
+    return checkpoint_and_release(spans_per_document(spans))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, phrase: int = 4, skew_sample: float = 0.02) -> DataFrame:
