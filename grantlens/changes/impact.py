@@ -32,11 +32,14 @@ def access_diff(sources: Sources, options: AuditOptions, changes: DataFrame) ->
             *GRANT_KEY, f"IF(was_held, {BEFORE}, 0) + IF(coalesce(is_held, was_held), {AFTER}, 0) AS sides"
         )
     )
-    touched = {name: sources[name].join(schemas.hinted, SCHEMA_KEY, "semi") for name in ("info_schemata", "schema_privileges")}
+    touched = {
+        name: sources[name].join(schemas.hinted, SCHEMA_KEY, "semi") for name in ("info_schemata", "schema_privileges")
+    }
     touched["info_tables"] = sources["info_tables"].join(tables.hinted, SOURCE_TABLE_KEY, "semi")
     audit = Audit(sources.replacing(table_privileges=granted, **touched), options)
     sided = audit.grants.in_scope(granted.selectExpr("grantee", *object_columns("table"), "privilege_type", "sides"))
-    return between_table_grants(audit, sided.unionByName(audit.grants.owners("table").selectExpr("*", f"{BOTH} AS sides")))
+    owned = audit.grants.owners("table").selectExpr("*", f"{BOTH} AS sides")
+    return between_table_grants(audit, sided.unionByName(owned))
 
 
 def surviving_access(sources: Sources, options: AuditOptions) -> DataFrame:

@@ -84,5 +84,6 @@ def answer_all(listing: Listing, requests: Sequence[Request]) -> DataFrame:
     if not requests:
         raise ValueError("give at least one request")
     return union_all(
-        answer(listing, request).selectExpr(f"{number} AS request_no", "*") for number, request in enumerate(requests, 1)
+        answer(listing, request).selectExpr(f"{number} AS request_no", "*")
+        for number, request in enumerate(requests, 1)
     )

@@ -1,6 +1,6 @@
 -- uses: ingest_users, ingest_service_principals, ingest_groups
-SELECT request_no, id, page_id IS NOT NULL AS found, record_name, display_name, active, given_name, family_name,
-       emails, entry_count
+SELECT request_no, id, page_id IS NOT NULL AS found, record_name, display_name, active, given_name,
+       NULL::VARCHAR AS family_name, emails, entry_count
 FROM (
     SELECT 1 AS request_no, id, page_id, user_name AS record_name, given_name, emails
     FROM (SELECT id FROM dir_users) LEFT JOIN ingest_users USING (id)

@@ -55,9 +55,12 @@ def suggest(memberships: DataFrame, per_user: int = 5, min_share: float = 0.05)
     shares = typical.frame.drop("support").unionByName(popular.selectExpr("*", "'everyone' AS circle"))
     rankings = stage(number_within(shares, ["circle"], [F.desc("share"), "group_id"], "place", "places"))
 
-    belonging = balanced_join(circles, users, ["user_id"]).unionByName(users.frame.selectExpr("*", "'everyone' AS circle"))
-    lookups = balanced_join(checkpoint(belonging), rankings.narrowed("circle", "places", where="place = 1"), ["circle"])
-    lookups = lookups.selectExpr("user_id", "circle", f"explode(sequence(1L, least(places, group_count + {per_user}))) AS place")
+    everyone = users.frame.selectExpr("*", "'everyone' AS circle")
+    belonging = checkpoint(balanced_join(circles, users, ["user_id"]).unionByName(everyone))
+    lengths = rankings.narrowed("circle", "places", where="place = 1")
+    lookups = balanced_join(belonging, lengths, ["circle"]).selectExpr(
+        "user_id", "circle", f"explode(sequence(1L, least(places, group_count + {per_user}))) AS place"
+    )
     offers = (
         balanced_join(checkpoint(lookups), rankings, ["circle", "place"])
         .groupBy(*_PAIR)

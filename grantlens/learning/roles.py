@@ -80,8 +80,9 @@ def _seats(open_cells: DataFrame, min_saving: int) -> DataFrame:
         .agg(F.expr("count(*) AS permissions"), F.expr("min(struct(table_name, privilege_type)) AS sample"))
     )
     savings = in_schema.groupBy("crew").agg(F.expr("sum(permissions) * (crew.size - 1) AS saving"))
-    worthy = in_schema.join(savings.where(f"saving >= {min_saving}"), "crew").select(*SCHEMA_KEY, "sample.*", "crew", "saving")
-    return open_cells.join(worthy, _PERMISSION).select(*HOLDING_KEY["schema"], "crew", "saving")
+    worthy = in_schema.join(savings.where(f"saving >= {min_saving}"), "crew")
+    samples = worthy.select(*SCHEMA_KEY, "sample.*", "crew", "saving")
+    return open_cells.join(samples, _PERMISSION).select(*HOLDING_KEY["schema"], "crew", "saving")
 
 
 def _unrivalled(seats: DataFrame) -> Staged:

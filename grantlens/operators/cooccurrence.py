@@ -40,7 +40,8 @@ def typical_items(
 
     proposes = f"vote * size >= {min_share}D * all_votes"
     proposals = checkpoint(balanced_join(items, voters.narrowed("*", where=proposes), member))
-    asked = balanced_join(voters.frame.where(f"NOT ({proposes})"), stage(proposals.select(*cell).distinct()), ["circle"])
+    proposed = stage(proposals.select(*cell).distinct())
+    asked = balanced_join(voters.frame.where(f"NOT ({proposes})"), proposed, ["circle"])
     cast = proposals.unionByName(checkpoint(asked.join(items, items.columns, "semi"))).drop("size")
 
     supported = cast.groupBy(*cell, "all_votes").agg(F.expr("sum(vote) AS support"))

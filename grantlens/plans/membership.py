@@ -112,9 +112,12 @@ class Membership:
         return trace(self.nesting())
 
     def groups_below(self, groups: DataFrame) -> DataFrame:
-        """Each row of ``groups``, as the struct ``top``, with its own and every nested group, and a ``depth`` from 0."""
+        """Each row of ``groups``, as the struct ``top``, with its own and every nested group at ``depth`` from 0."""
         return self.reachability.of(groups.selectExpr("struct(*) AS top", f"{_NODE} AS node")).selectExpr(
-            "top", "substring_index(node, '/', 1) AS group_scope", "substr(node, instr(node, '/') + 1) AS group_id", "depth"
+            "top",
+            "substring_index(node, '/', 1) AS group_scope",
+            "substr(node, instr(node, '/') + 1) AS group_id",
+            "depth",
         )
 
     def members_of(self, groups: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ class _BatchFolders(ABC):
     # What the folders of merged batches are called. The one numbered n holds batches before n.
     _merged_kind: str
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, compact_every: int = COMPACT_EVERY) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, compact_every: int = COMPACT_EVERY
+    ) -> None:
         self._spark = spark
         self._folder = StoredPath(spark, str(folder).rstrip("/"))
         self._schema = schema

@@ -48,7 +48,11 @@ def direct_grants(table_privileges: DataFrame, sources: Sources, options: AuditO
 
 
 def write_access(
-    table_privileges: DataFrame, sources: Sources, options: AuditOptions, folder: str, compact_every: int = COMPACT_EVERY
+    table_privileges: DataFrame,
+    sources: Sources,
+    options: AuditOptions,
+    folder: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamJob:
     """Keep the write access table current, starting from what owners alone can write.
 

@@ -76,7 +76,9 @@ def unexplained(sources: Sources, options: AuditOptions) -> DataFrame:
     """
     event = ["event_id", "used_at", "principal_name", "action", *SOURCE_TABLE_KEY]
     pair = ["principal_name", *TABLE_KEY]
-    logged = uses(sources["table_access_log"]).withColumns({name: F.col(stored) for name, stored in zip(TABLE_KEY, SOURCE_TABLE_KEY)})
+    logged = uses(sources["table_access_log"]).withColumns(
+        {name: F.col(stored) for name, stored in zip(TABLE_KEY, SOURCE_TABLE_KEY)}
+    )
     events = Grants(sources, options).in_scope(logged)
     pairs, names = side_by_side(
         sources.spark,
@@ -99,6 +101,6 @@ def unexplained(sources: Sources, options: AuditOptions) -> DataFrame:
         .where(f"nvl(level, 0) < IF(action = 'WRITE', {WRITING}, {READING})")
         .selectExpr(
             *event,
-            f"CASE level WHEN 0 THEN 'no_access' WHEN {READING} THEN 'read_only' ELSE 'unknown_principal' END AS reason",
+            "IF(level IS NULL, 'unknown_principal', IF(level = 0, 'no_access', 'read_only')) AS reason",
         )
     )

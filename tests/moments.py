@@ -41,7 +41,9 @@ def access_at(rows, moment, member_limit):
 
 
 def _until(changes, moment):
-    return sorted((row for row in changes if row["changed_at"] <= moment), key=lambda row: (row["changed_at"], row["change_id"]))
+    return sorted(
+        (row for row in changes if row["changed_at"] <= moment), key=lambda row: (row["changed_at"], row["change_id"])
+    )
 
 
 def _grants_at(rows, moment):
@@ -60,7 +62,9 @@ def _grants_at(rows, moment):
             grants[row["grantee"], path, row["privilege_type"]] = row["change_type"] == "GRANT"
         elif row["change_type"] == "SET_OWNER" and path in owners:
             owners[path] = row["grantee"]
-    return [grant for grant, is_held in grants.items() if is_held] + [(owner, path, "OWNER") for path, owner in owners.items()]
+    return [grant for grant, is_held in grants.items() if is_held] + [
+        (owner, path, "OWNER") for path, owner in owners.items()
+    ]
 
 
 class _Members(dict):
@@ -77,13 +81,22 @@ class _Members(dict):
                 listed[row["ordinal"]] = *(kinds or [None]), row["member_value"]
             elif row["change_type"] == "REMOVE":
                 listed.pop(row["ordinal"], None)
-        self.lists = {group: [entries[group][n] for n in sorted(entries[group])[:member_limit]] for group in self.groups}
+        self.lists = {
+            group: [entries[group][n] for n in sorted(entries[group])[:member_limit]] for group in self.groups
+        }
 
     def __missing__(self, grantee):
         default = re.fullmatch(rf"_workspace_(admins|users)_\w+_{WORKSPACE_ID}\n?", grantee or "")
-        wanted = [("user", grantee), ("service_principal", grantee), ("workspace", default and default[1]), ("account", grantee)]
+        wanted = [
+            ("user", grantee),
+            ("service_principal", grantee),
+            ("workspace", default and default[1]),
+            ("account", grantee),
+        ]
         records = sorted((self.names | self.groups).items(), key=lambda item: item[0])
-        reached = [key for kind, name in wanted for key, own in records if name is not None and (key[0], own) == (kind, name)][:1]
+        reached = [
+            key for kind, name in wanted for key, own in records if name is not None and (key[0], own) == (kind, name)
+        ][:1]
         for record in reached:
             listed = (("account" if kind == "group" else kind, value) for kind, value in self.lists.get(record, []))
             reached += [member for member in listed if member not in reached]

@@ -110,18 +110,24 @@ def _further_logs(account, dice):
 
     def member_change(moment):
         entry = list(dice.choice(account.rows["dir_group_members"][:90]).values())
-        ordinal, change_type = dice.choice([entry[2], dice.randrange(-5, 9)]), dice.maybe(["ADD", "REMOVE"] * 4 + ["add"])
+        ordinal, change_type = dice.choice(
+            [entry[2], dice.randrange(-5, 9)]
+        ), dice.maybe(["ADD", "REMOVE"] * 4 + ["add"])
         return moment, None, change_type, *entry[:2], ordinal, dice.maybe(KINDS), dice.maybe(IDS)
 
     def use(_):
         table = dice.choice(CATALOGS), dice.maybe(SCHEMAS), dice.choice(TABLES)
-        return dice.maybe(PEOPLE), dice.maybe(["READ", "WRITE"] * 4 + ["read"]), *table, dice.maybe(["OK"] * 9 + ["DENIED"])
+        return dice.maybe(PEOPLE), dice.maybe(
+            ["READ", "WRITE"] * 4 + ["read"]
+        ), *table, dice.maybe(["OK"] * 9 + ["DENIED"])
 
     logged("object_changes", 250, object_change)
     logged("dir_member_changes", 200, member_change)
     logged("table_access_log", 900, use)
+    # Two thirds of the uses are moved to the edges of a review's window.
     for row in account.rows["table_access_log"]:
-        row["used_at"] = [row["used_at"], START, *(START - timedelta(days) for days in (1, 90, 91))][row["event_id"] % 9 % 5]
+        if row["event_id"] % 3:
+            row["used_at"] = START - timedelta(days=(0, 1, 90, 91)[row["event_id"] % 4])
 
 
 def _pages(account, dice):

@@ -102,7 +102,9 @@ def test_queries_run_on_catalog_views_and_write_nothing_if_one_is_missing(spark,
     assert spark.sql("SHOW TABLES IN from_views").isEmpty()
 
     main(["query", "validate_grant_sources", *arguments], spark)
-    assert ("info_tables", 2) in rows_of(spark.table("from_views.validate_grant_sources_result"), "source_table", "row_count")
+    assert ("info_tables", 2) in rows_of(
+        spark.table("from_views.validate_grant_sources_result"), "source_table", "row_count"
+    )
 
 
 def test_supplied_maps_replace_the_directory(spark, tmp_path):
@@ -117,7 +119,9 @@ def test_supplied_maps_replace_the_directory(spark, tmp_path):
         flat=frame(spark, columns, [ann, ("group", "9", "team", "team", "team")]),
         expanded=frame(spark, columns, [ann, ("user", "1", "ann", "Annie", "team")]),
     )
-    audit = Audit(Sources.from_frames(spark, **{name: stored[name] for name in CATALOG_TABLES}), AuditOptions(1), maps=maps)
+    audit = Audit(
+        Sources.from_frames(spark, **{name: stored[name] for name in CATALOG_TABLES}), AuditOptions(1), maps=maps
+    )
     destination = FolderDestination(spark, tmp_path / "out")
 
     list(refresh_steps(audit, destination))

@@ -78,7 +78,11 @@ def test_a_ring_of_groups_costs_only_the_audits_that_reach_it(spark, tmp_path):
 
 def test_the_grants_of_one_table_are_found_without_reading_the_ledger(spark, tmp_path):
     grants = spark.range(0, 100_000, 1, 2).selectExpr(
-        "'ann' AS grantee", "'c' AS table_catalog", "'s' AS table_schema", "'t' || id AS table_name", "'SELECT' AS privilege_type"
+        "'ann' AS grantee",
+        "'c' AS table_catalog",
+        "'s' AS table_schema",
+        "'t' || id AS table_name",
+        "'SELECT' AS privilege_type",
     )
     ledger = GrantLedger(spark, str(tmp_path))
     ledger.load(grants)

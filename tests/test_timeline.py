@@ -66,6 +66,8 @@ def test_each_use_is_judged_in_its_own_instant(spark, tangled_dir):
         if outcome == "OK" and action in ("READ", "WRITE") and name is not None and is_audited(rows, table):
             held = [audit_at(used_at).get((who, tuple(table))) for who, own in names_of(rows).items() if own == name]
             if "write" not in held and action.lower() not in held:
-                expected.add((event_id, "read_only" if "read" in held else "no_access" if held else "unknown_principal"))
+                expected.add(
+                    (event_id, "read_only" if "read" in held else "no_access" if held else "unknown_principal")
+                )
     assert len({reason for _, reason in expected}) == 3
     assert sorted(rows_of(unexplained_use(spark, tangled_dir), "event_id", "reason")) == sorted(expected)
