@@ -9,28 +9,52 @@ A unit is what the model encodes without regard to its neighbours. With a pre-to
 pre-token: its pattern is matched afresh from every boundary, so two scans that meet at one agree from
 there on. For SentencePiece BPE it is a token, since a sequence is the BPE encoding of its text exactly
 when each adjacent pair is. If the overlap holds no such boundary it is doubled, up to the end of the text.
+
+A document that fits one chunk needs no offsets. If the tokenizer provably never looks across white space,
+each different word of such documents is encoded once and remembered.
 """
 
+import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 from pathlib import Path
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from grantlens.llm.arrays import pieces
+from grantlens.llm.arrays import PIECE_BYTES, Words, owners, pieces, word_table
 from grantlens.llm.corpus import bound_python_batches, text_bytes
 
 # How far a cut can disturb normalisation or a pattern's look-ahead, in characters.
 _LOOK_AHEAD = 8
 _BYTES_PER_CALL = 1 << 17
 
+# The words whose counts a task remembers, and the longest of them in bytes.
+_REMEMBERED_WORDS = 600_000
+_REMEMBERED_LENGTH = 32
+
+# Tokenizer steps that treat the two sides of white space apart: normalisers, and splitters that drop it.
+_LOCAL_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Whitespace"},
+    {"type": "WhitespaceSplit"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+]
+
 
 @dataclass(frozen=True)
 class Chunk:
@@ -52,8 +76,8 @@ class Encoder(Protocol):
 
     margin: int
 
-    def count(self, texts: list[str]) -> list[int]:
-        """The number of tokens of each text."""
+    def count(self, texts: pa.Array) -> Iterable[int]:
+        """The number of tokens of each of some short UTF-8 texts."""
 
     def chunk(self, text: str, start: int, end: int) -> Chunk:
         """Encode ``text[start:end]`` with offsets."""
@@ -68,9 +92,25 @@ class PreTokenEncoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.margin = _LOOK_AHEAD + max((len(token.content) for token in added), default=0)
-
-    def count(self, texts: list[str]) -> list[int]:
-        return [len(tokens) for tokens in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._known: dict[bytes, int] | None = {} if _encodes_word_by_word(json.loads(content)) else None
+
+    def count(self, texts: pa.Array) -> Iterable[int]:
+        if self._known is None:
+            return self._encoded_lengths(texts)
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        words = Words.of(texts, word_table())
+        numbered = words.each().dictionary_encode()
+        different = numbered.dictionary.to_numpy(zero_copy_only=False)
+        lengths = np.fromiter(map(self._known.get, different, repeat(-1)), np.int64, len(different))
+        new = np.flatnonzero(lengths < 0)
+        lengths[new] = found = list(self._encoded_lengths(numbered.dictionary.take(new)))
+        self._known.update(pair for pair in zip(different[new], found) if len(pair[0]) <= _REMEMBERED_LENGTH)
+        return np.bincount(owners(words.counts), lengths[numbered.indices.to_numpy()], len(texts)).astype(np.int64)
+
+    def _encoded_lengths(self, texts: pa.Array) -> Iterator[int]:
+        for some in _decoded(texts):
+            yield from map(len, self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
     def chunk(self, text: str, start: int, end: int) -> Chunk:
         tokens = self._tokenizer.encode(text[start:end], add_special_tokens=False)
@@ -88,8 +128,8 @@ class PieceEncoder:
     def __init__(self, content: bytes) -> None:
         self._processor = SentencePieceProcessor(model_proto=content)
 
-    def count(self, texts: list[str]) -> list[int]:
-        return [len(ids) for ids in self._processor.encode(texts, num_threads=1)]
+    def count(self, texts: pa.Array) -> Iterable[int]:
+        return [len(ids) for some in _decoded(texts) for ids in self._processor.encode(some, num_threads=1)]
 
     def chunk(self, text: str, start: int, end: int) -> Chunk:
         tokens = self._processor.encode(text[start:end], return_type="offset_mapping")
@@ -102,6 +142,26 @@ class PieceEncoder:
 ENCODERS = {".json": PreTokenEncoder, ".model": PieceEncoder}
 
 
+def _decoded(texts: pa.Array) -> Iterator[list[str]]:
+    for rows in pieces(texts, _BYTES_PER_CALL):
+        yield [text.decode(errors="replace") for text in texts[rows].to_numpy(zero_copy_only=False)]
+
+
+def _encodes_word_by_word(spec: dict) -> bool:
+    """Whether a tokenizer's own description shows that a text has just the tokens of its words."""
+
+    def steps(stage: dict | None, parts: str) -> list[dict]:
+        return stage.get(parts, [stage]) if stage else []
+
+    splitters = steps(spec.get("pre_tokenizer"), "pretokenizers")
+    return (
+        all(step in _LOCAL_NORMALIZERS for step in steps(spec.get("normalizer"), "normalizers"))
+        and any(step in _WORD_SPLITTERS for step in splitters[:1])
+        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and not any(character.isspace() for token in spec.get("added_tokens", []) for character in token["content"])
+    )
+
+
 def spliced_tokens(encoder: Encoder, text: str, chunk_chars: int, overlap_chars: int) -> Iterator[Sequence[int]]:
     """The token ids of ``text``, a stretch at a time, exactly as encoding it whole would give them."""
     left, taken = encoder.chunk(text, 0, chunk_chars), 0
@@ -132,7 +192,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 32_768
     """``docs`` with ``n_tokens``, as a ``tokenizers`` .json or SentencePiece .model file counts them.
 
     No begin, end or padding token is added and nothing is truncated. The file is read where the job is
-    submitted and broadcast. A text of up to ``chunk_chars`` characters is a single chunk.
+    submitted and broadcast. A text is encoded ``chunk_chars`` characters at a time.
 
     Each row is counted by itself, so null ids and repeated rows do not matter. A null or empty text has
     no tokens, an empty table gives no rows, and an input column ``n_tokens`` is replaced.
@@ -145,15 +205,16 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 32_768
     bound_python_batches(docs.sparkSession)
     load, content = ENCODERS[path.suffix], docs.sparkSession.sparkContext.broadcast(path.read_bytes())
 
-    def counts(encoder: Encoder, texts: pa.Array) -> Iterator[int]:
-        for rows in pieces(texts, _BYTES_PER_CALL):
-            decoded = [text.decode(errors="replace") for text in texts[rows].to_pylist()]
-            single = iter(encoder.count([text for text in decoded if len(text) <= chunk_chars]))
-            for text in decoded:
-                if len(text) <= chunk_chars:
-                    yield next(single)
-                else:
-                    yield sum(map(len, spliced_tokens(encoder, text, chunk_chars, overlap_chars)))
+    def counts(encoder: Encoder, texts: pa.Array) -> np.ndarray:
+        is_long = pc.binary_length(texts).to_numpy() > chunk_chars
+        found = np.zeros(len(texts), np.int64)
+        found[~is_long] = list(encoder.count(texts.filter(~is_long)))
+        found[is_long] = [
+            sum(map(len, spliced_tokens(encoder, text, chunk_chars, overlap_chars)))
+            for some in _decoded(texts.filter(is_long))
+            for text in some
+        ]
+        return found
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -161,6 +222,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 32_768
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = load(content.value)
         for texts in batches:
-            yield pa.array(counts(encoder, texts), pa.int64())
+            yield pa.array(np.concatenate([counts(encoder, texts[rows]) for rows in pieces(texts, 4 * PIECE_BYTES)]))
 
     return docs.withColumn("n_tokens", n_tokens(text_bytes()))

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -38,6 +39,15 @@ def test_spliced_chunks_give_the_very_same_tokens(name):
             assert [token for part in parts for token in part] == encode(text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_remembering_words_changes_no_count(name):
+    path, encode = Path(tokenizer_file(name)), whole_text_encoder(name)
+    encoder = ENCODERS[path.suffix](path.read_bytes())
+    for seed in range(3):
+        texts = [text for _, text in colliding_rows(seed, [*AWKWARD, *" \t\v\f\r\x1c\x85\xa0\u0301Σ"], count=300)]
+        assert list(encoder.count(pa.array(texts).cast(pa.binary()))) == [len(encode(text)) for text in texts]
+
+
 @pytest.mark.parametrize("name", [FILES[0], FILES[2]])
 def test_odd_rows_and_clashing_columns(spark, name):
     docs, encode = frame(spark, odd_rows(), [*CLASHING, "n_tokens"]), whole_text_encoder(name)
