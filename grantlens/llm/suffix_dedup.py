@@ -33,6 +33,7 @@ from grantlens.llm.corpus import (
     let,
     spans_per_document,
     text_bytes,
+    union_of_spans,
     with_facts,
 )
 from grantlens.llm.induced_sorting import rebatched, sort_suffixes
@@ -41,6 +42,10 @@ from grantlens.llm.spill import spill_file, zeros
 from grantlens.operators.staging import checkpoint
 from grantlens.session import shuffle_partitions
 
+SHARD_BYTES = 3 << 20
+
+_FRAGMENT_SCHEMA = f"{SPAN_SCHEMA}, anchor long, digest binary, copied boolean, recurs boolean"
+_WINDOWS_PER_HOME = 5
 _BLOCK = 1 << 17
 
 
@@ -112,17 +117,17 @@ def _described(batch: pa.RecordBatch, bounds: np.ndarray, starts: np.ndarray, en
 
 
 def _shard_parts(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Fragments in order of their anchor, with a shard number that moves on only between two anchors."""
-    shard, size, anchor = 0, 0, None
+    """Fragments in order of their home, with a shard number that moves on only between two homes."""
+    shard, size, home = 0, 0, None
     for batch in small_batches(batches, max(shard_bytes // 8, 1)):
-        anchors = batch["anchor"].to_numpy()
-        continuing = int(np.count_nonzero(anchors == anchor)) if size >= shard_bytes else len(batch)
+        homes = batch["home"].to_numpy()
+        continuing = int(np.count_nonzero(homes == home)) if size >= shard_bytes else len(batch)
         if continuing:
             yield shard, batch[:continuing]
         if continuing < len(batch):
             shard, size = shard + 1, 0
             yield shard, batch[continuing:]
-        size, anchor = size + batch["text"].nbytes, anchors[-1]
+        size, home = size + batch["text"].nbytes, homes[-1]
 
 
 def _repeats_in_shard(parts: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -155,7 +160,7 @@ def _repeats_in_shard(parts: Iterable[pa.RecordBatch], length: int) -> Iterator[
         yield pa.record_batch([doc[rows], variant[rows], starts + shift, ends + shift], SPAN_COLUMNS)
 
 
-def repeated_strings(docs: DataFrame, length: int = 400, shard_bytes: int = 3 << 20, skew_sample: float = 0.02) -> DataFrame:
+def repeated_strings(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES, skew_sample: float = 0.02) -> DataFrame:
     """``KEY`` and the maximal ``spans`` of bytes covered by a string of ``length`` bytes that also starts elsewhere.
 
     Shards are closed at ``shard_bytes``, which may far exceed a task's memory. Hot anchors are estimated on
@@ -167,35 +172,66 @@ def repeated_strings(docs: DataFrame, length: int = 400, shard_bytes: int = 3 <<
     while len(cutter.hot) + 1 < len(cutter.grams) and len(hot := hot_minimisers(texts, cutter.sightings, skew_sample)):
         cutter = replace(cutter, hot=(*cutter.hot, hot))
 
+    fragments = checkpoint(_worth_a_look(texts.mapInArrow(cutter.fragments, _FRAGMENT_SCHEMA), length))
+
+    def sort_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, numbered in groupby(_shard_parts(batches, shard_bytes), key=itemgetter(0)):
+            yield from _repeats_in_shard(map(itemgetter(1), numbered), length)
+
+    found = (
+        _with_bytes(fragments.where("to_sort"), texts, length)
+        .repartition(shuffle_partitions(docs.sparkSession), "home")
+        .sortWithinPartitions("home")
+        .mapInArrow(sort_shards, SPAN_SCHEMA)
+    )
+    return spans_per_document(found.unionByName(fragments.where("copied").select(SPAN_COLUMNS)))
+
+
+def _worth_a_look(fragments: DataFrame, length: int) -> DataFrame:
+    """The fragments that are ``copied`` as a whole or are ``to_sort``, with the ``home`` that picks their shard.
+
+    An anchor is at home where it first occurs, so that neighbouring anchors of similar texts stay together.
+    """
     alike = Window.partitionBy("anchor", "digest").orderBy(*SPAN_COLUMNS)
     anchored = Window.partitionBy("anchor")
-    fragments = checkpoint(
-        texts.mapInArrow(cutter.fragments, f"{SPAN_SCHEMA}, anchor long, digest binary, copied boolean, recurs boolean")
-        .repartition("anchor")
+    region = F.struct(*KEY, F.expr(f"start DIV {_WINDOWS_PER_HOME * length}"))
+    return (
+        fragments.repartition("anchor")
         .withColumns({"is_first": F.lag("start").over(alike).isNull(), "is_last": F.lead("start").over(alike).isNull()})
         .withColumn("copied", F.expr("copied OR NOT (is_first AND is_last)"))
-        .withColumns({"all_copied": F.min("copied").over(anchored), "company": F.count("*").over(anchored) > 1})
+        .withColumns(
+            {
+                "all_copied": F.min("copied").over(anchored),
+                "company": F.count("*").over(anchored) > 1,
+                "home": F.xxhash64(F.min(region).over(anchored)),
+            }
+        )
         .withColumn("to_sort", F.expr("is_first AND digest IS NOT NULL AND NOT all_copied AND (company OR recurs)"))
         .where("copied OR to_sort")
-        .select(*SPAN_COLUMNS, "anchor", "copied", "to_sort")
+        .select(*SPAN_COLUMNS, "home", "copied", "to_sort")
     )
 
-    def sort_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, numbered in groupby(_shard_parts(batches, shard_bytes), key=itemgetter(0)):
-            yield from _repeats_in_shard(map(itemgetter(1), numbered), length)
 
-    wanted = fragments.where("to_sort").groupBy(KEY).agg(F.collect_list(F.struct("anchor", "start", "end")).alias("cuts"))
-    found = (
-        texts.join(wanted, KEY)
-        .select(*KEY, F.inline(F.expr("transform(cuts, c -> struct(c.anchor, c.start, substr(text, c.start + 1, c.end - c.start) AS text))")))
-        .repartition(shuffle_partitions(docs.sparkSession), "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(sort_shards, SPAN_SCHEMA)
+def _with_bytes(fragments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """``KEY``, ``home``, ``start`` and ``text``. Fragments of one home whose windows are consecutive become one."""
+
+    def with_text(cut: Column) -> Column:
+        text = F.col("text").substr(cut.start + 1, cut.end - cut.start + length - 1)
+        return F.struct(cut.home.alias("home"), cut.start.alias("start"), text.alias("text"))
+
+    windows = F.struct("start", (F.col("end") - length + 1).alias("end"))
+    wanted = (
+        fragments.repartition(*KEY)
+        .groupBy(*KEY, "home")
+        .agg(F.collect_list(windows).alias("windows"))
+        .select(*KEY, "home", F.inline(union_of_spans(F.col("windows"))))
+        .groupBy(KEY)
+        .agg(F.collect_list(F.struct("home", "start", "end")).alias("cuts"))
     )
-    return spans_per_document(found.unionByName(fragments.where("copied").select(SPAN_COLUMNS)))
+    return texts.join(wanted, KEY).select(*KEY, F.inline(F.transform("cuts", with_text)))
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 400, shard_bytes: int = 3 << 20, skew_sample: float = 0.02) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES, skew_sample: float = 0.02) -> DataFrame:
     """``docs`` with ``n_bytes``, the ``spans`` of ``repeated_strings``, their ``n_removed`` bytes, and the bytes ``kept``.
 
     Texts are UTF-8 bytes, and ``kept`` is binary because a span may end inside a character. Every occurrence
