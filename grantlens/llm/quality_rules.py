@@ -46,6 +46,7 @@ class Rule:
 RULES = (
     Rule("symbols", "n_symbols <= 0.02 * n_words", "n_symbols > 0.1 * n_words"),
     Rule("letters", "n_non_letters <= 0.08 * word_chars", "n_non_letters > 0.2 * word_chars"),
+    Rule("alphabetic_words", "n_letterless <= 0.05 * n_words", "n_letterless > 0.2 * n_words"),
     Rule("capitals", "n_capitals <= 0.1 * word_chars", "n_capitals > 0.4 * word_chars"),
     Rule(
         "word_length",
@@ -63,11 +64,16 @@ def text_statistics(text: Column) -> Column:
     """A struct of the counts that rules look at. Words are the stretches between ASCII white space.
 
     ``word_chars`` counts code points in words, ``n_symbols`` those of ``#*$%&|<>``, ``n_non_letters``
-    ASCII digits and punctuation, ``n_capitals`` A-Z. ``n_short_words`` have two or three characters and
-    ``n_stutters`` equal the word before. ``n_lines`` hold a word, and ``n_dup_lines`` of them equal an
-    earlier line. ``n_repeat_words`` lie in a three-word window that the text has more than once.
+    ASCII digits and punctuation, ``n_capitals`` A-Z. Of the words, ``n_letterless`` have no letter,
+    ``n_short_words`` have two or three characters and ``n_stutters`` equal the word before. ``n_lines``
+    hold a word, and ``n_dup_lines`` of them equal an earlier line. ``n_repeat_words`` lie in a three-word
+    window that the text has more than once.
     """
 
+    def is_letterless(word: Column) -> Column:
+        # The comparisons settle most words without the pattern.
+        return ((word < "a") | (word >= "{")) & ~word.rlike(r"\pL")
+
     def counts(parts: Column) -> Column:
         words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         figures = {
@@ -79,6 +85,7 @@ def text_statistics(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_non_letters": F.length(F.regexp_replace(marks, "[A-Z]+", "")),
             "n_capitals": F.length(F.regexp_replace(marks, "[^A-Z]+", "")),
+            "n_letterless": F.size(F.filter(words, is_letterless)),
             "n_short_words": F.size(F.filter(words, lambda word: F.length(word).between(2, 3))),
             "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         }
