@@ -149,13 +149,13 @@ def mix(
     tokens: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """``docs`` with the calibrated ``probability`` of each row, and whether it is ``sampled``.
+    """``docs`` with each row's ``cell`` of marginal values, its ``probability``, and whether it is ``sampled``.
 
     ``tokens`` is the size of a document, by default its number of words; null counts as zero. The draw is
     a hash of seed, id and text, so reruns and retried tasks repeat it and repeated rows share it, while
     rows with null ids still draw apart. Null is a value of a marginal like any other. A document without
     tokens goes with its cell, unless one of its values has no tokens at all: then it is not sampled. An
-    empty table gives no rows, and input columns named like the two outputs are replaced.
+    empty table gives no rows, and input columns named like the outputs are replaced.
     """
     mixture = rake(docs, marginals, F.size(words_of(whole_text())) if tokens is None else tokens, token_share)
     prefix = unused_prefix(docs)
@@ -163,8 +163,9 @@ def mix(
     chances = mixture.cells.narrowed(f"`values` AS {cell}", f"probability AS {chance}")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key_columns()), 11) / 2.0**53
     packed = docs.select(F.struct("*").alias("row"), _values(marginals).alias(cell))
-    priced = balanced_join(packed, chances, [cell], "left").select("row.*", chance)
-    return priced.withColumns({"probability": F.col(chance), "sampled": draw < F.col(chance)}).drop(chance)
+    priced = balanced_join(packed, chances, [cell], "left").select("row.*", cell, chance)
+    outputs = {"cell": F.col(cell), "probability": F.col(chance), "sampled": draw < F.col(chance)}
+    return priced.withColumns(outputs).drop(cell, chance)
 
 
 def _values(marginals: Sequence[Marginal]) -> Column:

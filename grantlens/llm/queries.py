@@ -44,7 +44,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of entering a balanced mix of half the tokens, and whether it does."""
     mixed = mix(read_table(spark, data_dir, "documents"), default_marginals())
-    return mixed.select("doc_id", "source", "lang", "probability", "sampled")
+    return mixed.select("doc_id", "source", "lang", F.col("cell")[0].alias("topic"), "probability", "sampled")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, limit: int = 2048) -> DataFrame:
@@ -58,7 +58,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that occurred earlier."""
-    return delete_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+    deduplicated = delete_repeated_lines(read_table(spark, data_dir, "documents"))
+    return deduplicated.select("doc_id", "n_lines", "n_removed", "text")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, its posterior probability of being good, and whether it is kept."""
     return assess(read_table(spark, data_dir, "documents")).verdicts.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "quality",
     )
 
 
