@@ -49,7 +49,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the balanced mix. Each document comes with the ``probability`` it was drawn with."""
-    return mix(docs.select(DOCUMENT_COLUMNS), default_marginals()).where("sampled").drop("sampled")
+    return mix(docs.select(DOCUMENT_COLUMNS), default_marginals()).where("sampled").drop("cell", "sampled")
 
 
 STAGES = [
