@@ -40,13 +40,17 @@ _WORD_TABLE = word_table((byte for byte in range(128) if not chr(byte).isalnum()
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 2 << 20
 
-_LONGEST = "struct<n_words:long, start:long, item_id:string, item_start:long>"
-_HITS = f"{KEY_SCHEMA}, n_words long, spans array<struct<start:long, end:long>>, items array<string>, longest {_LONGEST}"
+_HITS = f"""{KEY_SCHEMA}, n_words long, spans array<struct<start:long, end:long>>, items array<string>,
+            longest struct<n_words:long, start:long, item_id:string, item_start:long>"""
 
 
 @dataclass(frozen=True)
 class _Items:
-    """A block of the benchmark. Its words are numbered end to end, with a gap after each item."""
+    """A block of the benchmark, laid end to end with a gap after each item.
+
+    Word i has the place ``starts[i]`` and is ``vocabulary[codes[i]]``. Each place belongs to an ``item`` and
+    has an ``offset`` in it; each item has one of the ``ids`` and ``lengths``.
+    """
 
     ids: pa.Array
     vocabulary: pa.Array
@@ -62,8 +66,8 @@ class _Items:
         words = Words.of(block["text"].combine_chunks(), _WORD_TABLE)
         encoded, slots = words.each().dictionary_encode(), words.counts + 1
         starts = np.arange(len(words)) + owners(words.counts)
-        ids = block["item_id"].combine_chunks()
-        return cls(ids, encoded.dictionary, encoded.indices.to_numpy(), starts, owners(slots), ranges(0, slots), words.counts)
+        ids, codes = block["item_id"].combine_chunks(), encoded.indices.to_numpy()
+        return cls(ids, encoded.dictionary, codes, starts, owners(slots), ranges(0, slots), words.counts)
 
 
 class _Shard:
@@ -79,11 +83,13 @@ class _Shard:
         self.suffixes = suffix_array(self.symbols)
 
     def search(self, items: _Items) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """``narrowing`` for every suffix of the items. Gaps, and words that the shard lacks, match nothing."""
         patterns = np.full(len(items.item), -2)
         patterns[items.starts] = pc.index_in(items.vocabulary, self.vocabulary).fill_null(-2).to_numpy()[items.codes]
         return narrowing(self.symbols, self.suffixes, patterns, np.flatnonzero(patterns >= 0))
 
     def row_of(self, positions: np.ndarray) -> np.ndarray:
+        """The document that each position lies in."""
         return np.searchsorted(self.bounds, positions, "right") - 1
 
 
@@ -103,7 +109,8 @@ def _hits(batches: Iterable[pa.RecordBatch], items: _Items, window: int) -> Iter
             locations = shard.suffixes[ranges(low[counted[firsts]], sizes)]
             matched[locations], source[locations] = length, np.repeat(starts[counted[firsts]], sizes)
             if (new := needed[starts[counted]] == length).any():
-                row, item = _meeting(owners(sizes), shard.row_of(locations), phrase[new], items.item[starts[counted[new]]])
+                quoted = items.item[starts[counted[new]]]
+                row, item = _meeting(owners(sizes), shard.row_of(locations), phrase[new], quoted)
                 sightings.append(row * len(items.ids) + item)
         row, item = np.divmod(np.unique(np.concatenate(sightings)), len(items.ids))
         yield pa.record_batch(
@@ -176,7 +183,9 @@ def _against_each_block(docs: DataFrame, benchmark: DataFrame, search: Callable,
         return search(batches, _Items.of(block.value))
 
     texts, context = keyed_bytes(docs), docs.sparkSession.sparkContext
-    return [texts.mapInArrow(partial(run, context.broadcast(block)), schema) for block in _blocks(benchmark, block_bytes)]
+    return [
+        texts.mapInArrow(partial(run, context.broadcast(block)), schema) for block in _blocks(benchmark, block_bytes)
+    ]
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -191,7 +200,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     group = F.pmod(F.xxhash64("item_id", "text"), F.lit(4 * items.size // (3 * block_bytes) + 1))
     size = F.octet_length("item_id") + F.octet_length("text")
     before = F.sum(size).over(Window.partitionBy(group).orderBy("item_id", "text")) - size
-    dealt = checkpoint(items.frame.distinct().withColumn("block", F.concat_ws("-", group, F.floor(before / block_bytes))))
+    name = F.concat_ws("-", group, F.floor(before / block_bytes))
+    dealt = checkpoint(items.frame.distinct().withColumn("block", name))
     for (block,) in dealt.select("block").distinct().collect():
         yield dealt.where(F.col("block") == block).select(*as_bytes).toArrow()
 
@@ -208,7 +218,9 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
         union_all(_against_each_block(docs, benchmark, _longest_of_partition, schema, block_bytes))
         .groupBy("item_id", "item_start")
         .agg(best.alias("best"))
-        .selectExpr("item_id", "item_start", "-best.shortness AS n_words", f"nullif(best.doc, {NO_ID}) AS doc_id", "best.start")
+        .selectExpr(
+            "item_id", "item_start", "-best.shortness AS n_words", f"nullif(best.doc, {NO_ID}) AS doc_id", "best.start"
+        )
     )
 
 
@@ -247,7 +259,9 @@ def _merged(hits: DataFrame, further: DataFrame) -> DataFrame:
     gathered = further.groupBy(KEY).agg(F.collect_set(F.struct("spans", "items", "longest")).alias("others"))
     own = F.array(F.struct("spans", "items", "longest"))
     parts = F.coalesce(F.concat(own, "others"), own)
-    ranked = F.transform(F.array_compact(parts["longest"]), lambda hit: F.struct((-hit.n_words).alias("order"), hit.alias("hit")))
+    ranked = F.transform(
+        F.array_compact(parts["longest"]), lambda hit: F.struct((-hit.n_words).alias("order"), hit.alias("hit"))
+    )
     return hits.join(gathered, KEY, "left").select(
         *KEY,
         "n_words",
@@ -259,4 +273,5 @@ def _merged(hits: DataFrame, further: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
     """The rows of ``docs`` that ``find_contamination`` does not call contaminated, with all their columns."""
-    return without(docs, stage(find_contamination(docs, benchmark, window, min_percent).where("contaminated").select(KEY)))
+    found = find_contamination(docs, benchmark, window, min_percent)
+    return without(docs, stage(found.where("contaminated").select(KEY)))

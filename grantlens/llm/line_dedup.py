@@ -100,7 +100,8 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
 
     def rewritten(spans: Column) -> Column:
         def result(lines: Column) -> Column:
-            numbers = F.flatten(F.transform(gaps_between(spans, F.size(lines)), lambda gap: F.sequence(gap.start, gap.end - 1)))
+            gaps = gaps_between(spans, F.size(lines))
+            numbers = F.flatten(F.transform(gaps, lambda gap: F.sequence(gap.start, gap.end - 1)))
             kept = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
             return F.struct(
                 F.when(spans.isNull(), F.col("text")).otherwise(kept).alias("text"),

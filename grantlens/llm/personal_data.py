@@ -262,7 +262,9 @@ def _confirmed_spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     nearby = F.concat_ws(" ", F.right(before, F.lit(_CHARS_BEFORE)), F.left(after, F.lit(_CHARS_AFTER)))
-    support, doubt = (nearby.rlike(rf"(?iU)\b(?:{words})\b").cast("int") for words in (recognizer.context, _DOUBTFUL_WORDS))
+    support, doubt = (
+        nearby.rlike(rf"(?iU)\b(?:{words})\b").cast("int") for words in (recognizer.context, _DOUBTFUL_WORDS)
+    )
     adjusted = F.round(recognizer.score + _CONTEXT_WEIGHT * (support - doubt), 6)
     return F.greatest(F.lit(0.0), F.least(F.lit(1.0), adjusted))
 

@@ -143,7 +143,9 @@ class QuadraticDiscriminant:
         means, covariances = zip(*map(_mean_and_covariance, moments))
         pooled = np.average(covariances, axis=0, weights=sizes)
         diagonal = np.diag(np.maximum(np.diag(_mean_and_covariance(moments.sum(axis=0))[1]), _MIN_VARIANCE))
-        shrunk = [(1 - shrinkage) * ((1 - pooling) * own + pooling * pooled) + shrinkage * diagonal for own in covariances]
+        shrunk = [
+            (1 - shrinkage) * ((1 - pooling) * own + pooling * pooled) + shrinkage * diagonal for own in covariances
+        ]
         return cls(*map(Gaussian, means, np.linalg.inv(np.linalg.cholesky(shrunk)), log_priors))
 
     def probabilities(self, points: np.ndarray) -> np.ndarray:

@@ -53,9 +53,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     octets = np.fromiter(hashed, "<u8", len(shingles)).view(np.uint8).reshape(-1, 8)
     # Counting the values of each byte and then their bits takes 8 passes over the hashes instead of 64.
     bits_of_value = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
-    ones = np.hstack(
-        [np.bincount(text * 256 + octet, minlength=len(texts) * 256).reshape(-1, 256) @ bits_of_value for octet in octets.T]
-    )
+    tallies = (np.bincount(text * 256 + octet, minlength=len(texts) * 256) for octet in octets.T)
+    ones = np.hstack([tally.reshape(-1, 256) @ bits_of_value for tally in tallies])
     return np.packbits(2 * ones > n_shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 

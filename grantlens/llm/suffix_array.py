@@ -42,9 +42,8 @@ def narrowing(
     """
     low, high, depth = np.zeros(len(starts), np.int64), np.full(len(starts), len(suffixes)), 0
     while True:
-        wanted = patterns[starts + depth]
-        both = _lower_bounds(symbols[depth:], suffixes, np.append(wanted, wanted + 1), np.tile(low, 2), np.tile(high, 2))
-        low, high = both.reshape(2, -1)
+        wanted = np.append(patterns[starts + depth], patterns[starts + depth] + 1)
+        low, high = _lower_bounds(symbols[depth:], suffixes, wanted, np.tile(low, 2), np.tile(high, 2)).reshape(2, -1)
         found = low < high
         starts, low, high, depth = starts[found], low[found], high[found], depth + 1
         if not len(starts):
@@ -52,7 +51,9 @@ def narrowing(
         yield depth, starts, low, high
 
 
-def _lower_bounds(symbols: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray):
+def _lower_bounds(
+    symbols: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
     """In each range of ``suffixes``, the first whose symbol is not below the wanted one."""
     while len(unsettled := np.flatnonzero(low < high)):
         middle = (low[unsettled] + high[unsettled]) // 2

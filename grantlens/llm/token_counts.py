@@ -188,7 +188,9 @@ def _stable_boundary(left: Chunk, right: Chunk, margin: int) -> tuple[int, int]
     return None
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 32_768, overlap_chars: int = 256) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str, chunk_chars: int = 32_768, overlap_chars: int = 256
+) -> DataFrame:
     """``docs`` with ``n_tokens``, as a ``tokenizers`` .json or SentencePiece .model file counts them.
 
     No begin, end or padding token is added and nothing is truncated. The file is read where the job is

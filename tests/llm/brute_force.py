@@ -132,5 +132,10 @@ def base_personal_data(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(digits(match))),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    found = [(kind, *match.span()) for kind, pattern, valid in kinds for match in re.finditer(pattern, text or "") if valid(match[0])]
+    found = [
+        (kind, *match.span())
+        for kind, pattern, valid in kinds
+        for match in re.finditer(pattern, text or "")
+        if valid(match[0])
+    ]
     return sorted(found, key=lambda span: span[1])

@@ -5,7 +5,9 @@ import random
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their working columns.
-CLASHING = ["doc", "variant", "start", "end", "row", "values", "tokens", "weight", "anchor", "_work_", "_work_doc", "a.b"]
+CLASHING = [
+    "doc", "variant", "start", "end", "row", "values", "tokens", "weight", "anchor", "_work_", "_work_doc", "a.b"
+]
 
 
 def prose(seed: int, n_words: int, line_words: int = 12) -> str:
@@ -13,7 +15,9 @@ def prose(seed: int, n_words: int, line_words: int = 12) -> str:
     rng = random.Random(seed)
     syllables = ["ka", "lo", "mir", "ten", "su", "bra", "é", "vol", "ni", "dor", "ash", "pe"]
     words = [
-        rng.choice(["the", "of", "and", "to", "in", "is"]) if rng.random() < 0.3 else "".join(rng.choices(syllables, k=3))
+        rng.choice(
+            ["the", "of", "and", "to", "in", "is"]
+        ) if rng.random() < 0.3 else "".join(rng.choices(syllables, k=3))
         for _ in range(n_words)
     ]
     return "\n".join(" ".join(words[at : at + line_words]).capitalize() + "." for at in range(0, n_words, line_words))
@@ -49,13 +53,21 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 def colliding_rows(seed: int, pieces: list[str], count: int = 60, longest: int = 40) -> list[tuple[int, str]]:
     """Random texts over so few ``pieces`` that they match each other in every way."""
     rng = random.Random(seed)
-    return [(doc_id, "".join(rng.choices(pieces, k=rng.randint(0, longest)))) for doc_id in rng.sample(range(500), count)]
+    return [
+        (doc_id, "".join(rng.choices(pieces, k=rng.randint(0, longest)))) for doc_id in rng.sample(range(500), count)
+    ]
 
 
 def frame(spark, rows, clashing=()):
     """``rows`` of id and text as documents in several partitions, with some null languages and sources."""
     full = [
-        (doc_id, text, [None, "en", "de"][len(text or "") % 3], [None, "web"][len(text or "") % 2], text and len(text) or None)
+        (
+            doc_id,
+            text,
+            [None, "en", "de"][len(text or "") % 3],
+            [None, "web"][len(text or "") % 2],
+            text and len(text) or None,
+        )
         for doc_id, text in rows
     ]
     docs = spark.createDataFrame(full, SCHEMA).coalesce(3)

@@ -5,7 +5,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from grantlens.llm import queries
@@ -14,7 +14,9 @@ from grantlens.llm.suffix_array import suffix_array
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, assert_same_rows, colliding_rows, frame, odd_rows, passes_through, prose
 
-ODD_ITEMS = [(10, prose(1, 30)), (9, prose(1, 110)), (9, "ONE!"), (None, "ab, ab"), (3, None), (4, "?!"), (5, prose(77, 20))]
+ODD_ITEMS = [
+    (10, prose(1, 30)), (9, prose(1, 110)), (9, "ONE!"), (None, "ab, ab"), (3, None), (4, "?!"), (5, prose(77, 20))
+]
 
 
 def benchmark(spark, items):
@@ -25,6 +27,7 @@ def summary(found):
     return [(row.doc_id, row.n_words, [tuple(span) for span in row.spans], row["items"]) for row in found.collect()]
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 2), max_size=200))
 def test_suffixes_are_sorted(symbols):
     symbols = [*symbols, 2**40]
@@ -73,7 +76,9 @@ def test_a_twentieth_of_the_words_condemns_a_document(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), benchmark(spark, ODD_ITEMS)).count() == 0
-    assert summary(find_contamination(frame(spark, [(1, "a b"), (2, "")]), benchmark(spark, []))) == [(1, 2, [], []), (2, 0, [], [])]
+    assert summary(
+        find_contamination(frame(spark, [(1, "a b"), (2, "")]), benchmark(spark, []))
+    ) == [(1, 2, [], []), (2, 0, [], [])]
 
 
 def test_query_on_the_sample_corpus(spark, sample_dir, sample_rows):

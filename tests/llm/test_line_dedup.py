@@ -37,4 +37,6 @@ def test_empty_table(spark):
 
 
 def test_query_on_the_sample_corpus(spark, sample_dir, sample_rows):
-    assert_same_rows(summary(queries.line_dedup(spark, sample_dir).collect()), brute_force.without_repeated_lines(sample_rows))
+    assert_same_rows(
+        summary(queries.line_dedup(spark, sample_dir).collect()), brute_force.without_repeated_lines(sample_rows)
+    )

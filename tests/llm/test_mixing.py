@@ -31,9 +31,13 @@ def shares(mixed, column, weight):
 
 
 def test_all_marginals_are_met_at_once(spark, shuffled_joins):
-    marginals = [Marginal(F.col("source"), SOURCES), Marginal(F.col("lang"), LANGUAGES), Marginal(F.col("topic"), exponent=0)]
+    marginals = [
+        Marginal(F.col("source"), SOURCES), Marginal(F.col("lang"), LANGUAGES), Marginal(F.col("topic"), exponent=0)
+    ]
     mixed = mix(skewed_corpus(spark), marginals, 0.3, F.col("size"))
-    targets = {"source": {"web": 0.5, "books": 0.3, None: 0.2}, "lang": LANGUAGES, "topic": dict.fromkeys(range(3), 1 / 3)}
+    targets = {
+        "source": {"web": 0.5, "books": 0.3, None: 0.2}, "lang": LANGUAGES, "topic": dict.fromkeys(range(3), 1 / 3)
+    }
     for column, wanted in targets.items():
         assert shares(mixed, column, "probability") == pytest.approx(wanted, abs=0.002)
     assert shares(mixed, "source", "int(sampled)") == pytest.approx(targets["source"], abs=0.02)
@@ -42,7 +46,9 @@ def test_all_marginals_are_met_at_once(spark, shuffled_joins):
 
 def test_weights_are_those_of_plain_proportional_fitting(spark):
     table = np.array([[700.0, 100], [50, 150]])
-    docs = spark.createDataFrame([(i, j, int(table[i, j])) for i in range(2) for j in range(2)], "i int, j int, size int")
+    docs = spark.createDataFrame(
+        [(i, j, int(table[i, j])) for i in range(2) for j in range(2)], "i int, j int, size int"
+    )
     mixture = rake(docs, [Marginal(F.col(name), exponent=0) for name in "ij"], F.col("size"), 0.1)
     fitted = table.copy()
     for _ in range(200):
@@ -69,12 +75,17 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_no_rows_and_no_tokens(spark):
     assert mix(frame(spark, []), default_marginals()).count() == 0
-    assert [row.sampled for row in mix(frame(spark, [(1, None), (2, "")]), default_marginals()).collect()] == [False] * 2
+    assert [
+        row.sampled for row in mix(frame(spark, [(1, None), (2, "")]), default_marginals()).collect()
+    ] == [False] * 2
 
 
 def test_query_weighs_sources_by_the_root_of_their_size(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
-    sizes = {row.doc_id: len(brute_force.words(row.text)) for row in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    sizes = {
+        row.doc_id: len(brute_force.words(row.text))
+        for row in spark.read.parquet(f"{folder}/documents.parquet").collect()
+    }
     natural, expected = Counter(), Counter()
     for row in queries.source_mixing(spark, folder).collect():
         natural[row.source] += sizes[row.doc_id]

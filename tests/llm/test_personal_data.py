@@ -7,7 +7,9 @@ from grantlens.llm.personal_data import find_personal_data, redact
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, assert_same_rows, colliding_rows, frame, odd_rows, passes_through
 
-PIECES = ["a@b.c", "_", "@", ".", "1", "25", "256", "0", " ", "-", "+4", "(0)", "4111 1111 1111 1111", "1.2.3", "𝔘", "\n"]
+PIECES = [
+    "a@b.c", "_", "@", ".", "1", "25", "256", "0", " ", "-", "+4", "(0)", "4111 1111 1111 1111", "1.2.3", "𝔘", "\n"
+]
 
 
 def base_spans(rows):

@@ -8,7 +8,9 @@ from tests.llm.corpora import CLASHING, frame, odd_rows, prose
 def run(spark, folder, rows):
     """The rows that each stage kept."""
     frame(spark, rows, CLASHING).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, prose(900, 40)), (None, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame(
+        [(1, prose(900, 40)), (None, None)], "item_id long, text string"
+    ).write.parquet(f"{folder}/benchmark.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/stages")
     return [read_table(spark, f"{folder}/stages", name).collect() for name, _ in corpus_pipeline.STAGES]
 
@@ -24,9 +26,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     ]
     stages = run(spark, tmp_path, clean + planted + odd_rows())
     ids = [{row.doc_id for row in rows} for rows in stages]
-    assert [sorted(kept & set(dict(planted))) for kept in ids[:4]] == [[202, 203, 204, 205], [203, 204, 205], [203, 205], [203]]
+    assert [sorted(kept & set(dict(planted))) for kept in ids[:4]] == [
+        [202, 203, 204, 205], [203, 204, 205], [203, 205], [203]
+    ]
     assert set(dict(clean)) <= ids[3] and not {10, 11, 12} & ids[0]
-    assert [(row.text, row.n_chars) for row in stages[3] if row.doc_id == 203] == [(prose(203, 120), len(prose(203, 120)))]
+    assert [
+        (row.text, row.n_chars) for row in stages[3] if row.doc_id == 203
+    ] == [(prose(203, 120), len(prose(203, 120)))]
     assert all(list(rows[0].asDict()) == corpus_pipeline.DOCUMENT_COLUMNS for rows in stages[:4])
     assert set() < ids[4] < ids[3]
 

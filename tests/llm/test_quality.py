@@ -20,7 +20,9 @@ BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 def junk(seed):
     """Prose corrupted on purpose, in one of three ways."""
     words = prose(seed, 120).split()
-    return ["### ".join(words), "!! ".join(words).upper(), " | ".join(word for word in words if len(word) > 4)][seed % 3]
+    return [
+        "### ".join(words), "!! ".join(words).upper(), " | ".join(word for word in words if len(word) > 4)
+    ][seed % 3]
 
 
 def labels(spark, rows):
@@ -74,14 +76,20 @@ def test_classes_that_differ_only_in_spread_are_told_apart(spark):
     points = {label: rng.normal(0, spread, (400, len(FEATURES))) for label, spread in ((0, 3), (1, 1))}
     rows = [(label, point.tolist()) for label, some in points.items() for point in some[:300]]
     model = QuadraticDiscriminant.fit(spark.createDataFrame(rows, "label int, features array<double>"), 0, 1e-9)
-    assert np.linalg.inv(model.good.whitener.T @ model.good.whitener) == pytest.approx(np.cov(points[1][:300].T, bias=True), abs=1e-6)
-    assert (model.probabilities(points[1][300:]) > 0.5).mean() > 0.95 > 0.05 > (model.probabilities(points[0][300:]) > 0.5).mean()
+    assert np.linalg.inv(model.good.whitener.T @ model.good.whitener) == pytest.approx(
+        np.cov(points[1][:300].T, bias=True), abs=1e-6
+    )
+    assert (
+        model.probabilities(points[1][300:]) > 0.5
+    ).mean() > 0.95 > 0.05 > (model.probabilities(points[0][300:]) > 0.5).mean()
 
 
 def test_odd_rows_and_odd_labels_get_scores(spark):
     rows = odd_rows() + [(100 + number, junk(number) if number % 2 else prose(number, 120)) for number in range(40)]
     known = [(100 + number, 1 - number % 2) for number in range(30)] + [(None, 1), (10, None), (5, 0), (5, 1), (999, 7)]
-    scores = score_quality(frame(spark, rows, [*CLASHING, "features", "label", "score"]), labels(spark, known)).collect()
+    scores = score_quality(
+        frame(spark, rows, [*CLASHING, "features", "label", "score"]), labels(spark, known)
+    ).collect()
     assert len(scores) == len(rows) and all(0 <= row.score <= 1 for row in scores)
     by_id = dict(scores)
     assert by_id[10] == by_id[11]

@@ -40,5 +40,7 @@ def test_no_rows_and_no_windows(spark):
 
 
 def test_query_on_the_sample_corpus(spark, sample_dir, sample_rows):
-    expected = [(*row[:3], sha256(row[3].encode()).hexdigest()) for row in brute_force.without_repeated_passages(sample_rows)]
+    expected = [
+        (*row[:3], sha256(row[3].encode()).hexdigest()) for row in brute_force.without_repeated_passages(sample_rows)
+    ]
     assert_same_rows(queries.substring_dedup(spark, sample_dir).collect(), expected)

@@ -13,7 +13,9 @@ from grantlens.llm.token_counts import ENCODERS, count_tokens, spliced_tokens
 from tests.llm.corpora import CLASHING, assert_same_rows, colliding_rows, frame, odd_rows, passes_through
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-AWKWARD = ["the ", "'s", "'", "ll", "é", "é", "İ", "𝔘", "漢字", "\n\n", "12", "!?", "<|endoftext|>", "<|", " " * 90, "a" * 170]
+AWKWARD = [
+    "the ", "'s", "'", "ll", "é", "é", "İ", "𝔘", "漢字", "\n\n", "12", "!?", "<|endoftext|>", "<|", " " * 90, "a" * 170
+]
 
 
 def tokenizer_file(name):
