@@ -11,6 +11,7 @@ from grantlens.operators.joins import balanced_join, union_all
 from grantlens.operators.staging import Staged, checkpoint, stage
 
 _PASSES_BETWEEN_MEASUREMENTS = 6
+_LEVELS_BEFORE_DOUBLING = 16
 _ROWS_PER_BATCH = 50_000
 
 
@@ -57,7 +58,8 @@ class Reachability:
     """Breadth-first search from chosen roots. Edges that no root leads to are never followed.
 
     ``edges`` join string nodes. If they were measured to be small they are broadcast, and every task
-    searches from its own roots in one pass. Otherwise the frontier is joined to them a level at a time.
+    searches from its own roots in one pass. Otherwise the frontier is joined to them a level at a time,
+    and what lies unusually deep is finished by path doubling.
     """
 
     def __init__(self, edges: Staged) -> None:
@@ -99,14 +101,26 @@ class Reachability:
         return start.mapInArrow(search, start.schema)
 
     def _by_joins(self, start: DataFrame) -> DataFrame:
-        steps = self._edges.narrowed("source AS node", "target")
-        levels = [stage(start.selectExpr("node AS root", "node", "depth").distinct())]
-        while levels[-1].rows:
-            reached = balanced_join(levels[-1].frame, steps, ["node"])
-            further = reached.selectExpr("root", "target AS node", "depth + 1 AS depth").distinct()
-            levels.append(stage(further.join(union_all(level.frame for level in levels), ["root", "node"], "anti")))
         rows = stage(start.withColumnRenamed("node", "root").drop("depth"))
-        return balanced_join(union_all(level.frame for level in levels), rows, ["root"]).select(*start.columns)
+        frontier = stage(rows.frame.selectExpr("root", "root AS node", "0 AS depth").distinct())
+        known, steps = frontier.frame, self._edges.narrowed("source AS node", "target", "1 AS length")
+        for level in range(_LEVELS_BEFORE_DOUBLING + 1):
+            if not frontier.rows:
+                break
+            if level == _LEVELS_BEFORE_DOUBLING:
+                steps = self._closure_around(frontier.frame).narrowed("source AS node", "target", "depth AS length")
+            reached = balanced_join(frontier.frame, steps, ["node"]).groupBy("root", F.col("target").alias("node"))
+            frontier = stage(reached.agg(F.expr("min(depth + length) AS depth")).join(known, ["root", "node"], "anti"))
+            known = known.unionByName(frontier.frame)
+        return balanced_join(known, rows, ["root"]).select(*start.columns)
+
+    def _closure_around(self, nodes: DataFrame) -> Staged:
+        """``shortest_paths`` within the connected components of ``nodes``."""
+        edges = self._edges.frame.select("source", "target")
+        components = connected_components(edges)
+        unfinished = stage(components.join(nodes, "node", "semi").select("component").distinct())
+        around = balanced_join(components, unfinished, ["component"]).selectExpr("node AS source")
+        return shortest_paths(checkpoint(edges.join(around, "source", "semi")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

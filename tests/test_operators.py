@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from grantlens.operators.graph import connected_components, shortest_paths, strong_components
+from grantlens.operators.graph import Reachability, connected_components, shortest_paths, strong_components
 from grantlens.operators.itemsets import frequent_itemsets
 from grantlens.operators.joins import balanced_join, hot_keys
 from grantlens.operators.ranking import first_rows, number_rows
@@ -53,6 +54,17 @@ def best_paths(edges):
     return paths
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_everything_in_reach_of_some_roots(spark, edges, broadcast):
+    roots = [3, 17, 200, 301, 999]
+    staged = stage(frame(spark, "source target", [(str(source), str(target)) for source, target in edges]))
+    search = Reachability(staged if broadcast else replace(staged, size=2**40))
+    found = search.of(frame(spark, "label node", [(root, str(root)) for root in roots]))
+    expected = {(source, target): len(path) for (source, target), path in best_paths(edges).items() if source in roots}
+    expected |= {(root, root): 0 for root in roots}
+    assert sorted(rows_of(found)) == sorted((root, str(node), depth) for (root, node), depth in expected.items())
+
+
 def test_only_what_was_measured_to_be_small_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10kb")
