@@ -14,6 +14,7 @@ from grantlens.options import AuditOptions
 from grantlens.plans.audit import Audit
 from grantlens.plans.comparison import AFTER, BEFORE, BOTH, between_table_grants
 from grantlens.plans.grants import object_columns
+from grantlens.plans.membership import Membership
 from grantlens.sources import Sources
 
 
@@ -22,24 +23,36 @@ def access_diff(sources: Sources, options: AuditOptions, changes: DataFrame) ->
 
     Only the tables on which a read or write privilege changed, and their schemas, are looked at.
     """
+    membership = Membership(sources, options.member_limit)
+    (touched, granted), _ = side_by_side(
+        sources.spark, lambda: _touched_by(changes, sources), lambda: membership.reachability
+    )
+    audit = Audit(touched, options)
+    audit.membership = membership
+    sided = audit.grants.in_scope(granted.selectExpr("grantee", *object_columns("table"), "privilege_type", "sides"))
+    owned = audit.grants.owners("table").selectExpr("*", f"{BOTH} AS sides")
+    return between_table_grants(audit, sided.unionByName(owned))
+
+
+def _touched_by(changes: DataFrame, sources: Sources) -> tuple[Sources, DataFrame]:
+    """``sources`` cut down to the changed tables and their schemas, and the grants on those tables with ``sides``."""
     deciding = is_one_of("privilege_type", READ_OR_MODIFY)
     decided = stage(log.last_changes(log.valid_changes(changes).where(deciding)))
-    tables, schemas = decided.narrowed(*SOURCE_TABLE_KEY), decided.narrowed(*object_columns("table")[:2])
+    tables, schemas = decided.narrowed(*SOURCE_TABLE_KEY).hinted, decided.narrowed(*object_columns("table")[:2]).hinted
     starting = log.complete_grants(sources["table_privileges"]).where(deciding).select(*GRANT_KEY)
-    before = starting.join(tables.hinted, SOURCE_TABLE_KEY, "semi").distinct().selectExpr("*", "true AS was_held")
+    before = starting.join(tables, SOURCE_TABLE_KEY, "semi").distinct().selectExpr("*", "true AS was_held")
     granted = checkpoint(
         before.join(decided.frame, GRANT_KEY, "full").selectExpr(
             *GRANT_KEY, f"IF(was_held, {BEFORE}, 0) + IF(coalesce(is_held, was_held), {AFTER}, 0) AS sides"
         )
     )
-    touched = {
-        name: sources[name].join(schemas.hinted, SCHEMA_KEY, "semi") for name in ("info_schemata", "schema_privileges")
-    }
-    touched["info_tables"] = sources["info_tables"].join(tables.hinted, SOURCE_TABLE_KEY, "semi")
-    audit = Audit(sources.replacing(table_privileges=granted, **touched), options)
-    sided = audit.grants.in_scope(granted.selectExpr("grantee", *object_columns("table"), "privilege_type", "sides"))
-    owned = audit.grants.owners("table").selectExpr("*", f"{BOTH} AS sides")
-    return between_table_grants(audit, sided.unionByName(owned))
+    touched = sources.replacing(
+        table_privileges=granted,
+        info_tables=sources["info_tables"].join(tables, SOURCE_TABLE_KEY, "semi"),
+        schema_privileges=sources["schema_privileges"].join(schemas, SCHEMA_KEY, "semi"),
+        info_schemata=sources["info_schemata"].join(schemas, SCHEMA_KEY, "semi"),
+    )
+    return touched, granted
 
 
 def surviving_access(sources: Sources, options: AuditOptions) -> DataFrame:

@@ -18,6 +18,8 @@ from grantlens.sources.schemas import OBJECT_TABLES, PRIVILEGE_TABLES
 # Beyond this many listed catalogs, grants are joined to the list instead of filtered by it.
 _CATALOGS_PER_FILTER = 200
 
+_SIGHTINGS_OF_A_HOT_SCHEMA = 200
+
 
 class Grants:
     """Rows of ``grantee``, object and ``privilege_type`` at the level of catalogs, schemas or tables.
@@ -65,11 +67,21 @@ class Grants:
 
     @computed_once
     def census(self) -> Staged:
-        """From one pass, the ``grant_count`` of each ``grantee`` and, where that is null, of each schema's tables."""
-        schema = ", ".join(SCHEMA_KEY)
-        keys = f"""stack(2, grantee, NULL, NULL, NULL, IF(object_level = 'table', catalog_name, NULL),
-                         IF(object_level = 'table', schema_name, NULL)) AS (grantee, {schema})"""
-        counted = self.stacked.selectExpr(keys).groupBy("grantee", *SCHEMA_KEY).agg(F.expr("count(*) AS grant_count"))
+        """From one pass, the ``grant_count`` of each ``grantee`` and, where that is null, of each schema's tables.
+
+        A schema's count only decides whether it is cut into parts, so it is estimated from every n-th grant.
+        """
+        step = max(smallest_hot_key(self._sources.spark) // _SIGHTINGS_OF_A_HOT_SCHEMA, 1)
+        sampled = f"object_level = 'table' AND monotonically_increasing_id() % {step} = 0 AS is_sampled"
+        counted = (
+            self.stacked.selectExpr("grantee", *SCHEMA_KEY, sampled)
+            .selectExpr("*", "explode(IF(is_sampled, array(false, true), array(false))) AS for_schema")
+            .groupBy(
+                F.expr("IF(for_schema, NULL, grantee) AS grantee"),
+                *(F.expr(f"IF(for_schema, {name}, NULL) AS {name}") for name in SCHEMA_KEY),
+            )
+            .agg(F.expr(f"sum(IF(for_schema, {step}, 1)) AS grant_count"))
+        )
         return stage(counted, largest_schema=F.expr("nvl(max(IF(schema_name IS NULL, 0, grant_count)), 0)"))
 
     def names(self) -> DataFrame:
