@@ -2,7 +2,7 @@
 
 A suffix is S if it is smaller than the next one and L otherwise; an S suffix after an L suffix is a seed.
 Once the seeds are in order, one rising pass induces the order of all L suffixes, and one falling pass that
-of all S suffixes (Nong, Zhang and Chan, 2009). A first such round names the substrings between seeds, and
+of all S suffixes (Nong, Zhang and Chan, 2009). A first such pair of passes names the substrings between seeds, and
 the string of names is sorted recursively to order the seeds.
 
 As in eSAIS (Bingmann, Fischer and Osipov, 2013), a pass pops tuples of a suffix and its common-prefix value
@@ -139,7 +139,7 @@ class _Level:
         going = np.flatnonzero(left != right)
         while len(going):
             going = going[self.text[left[going] + lengths[going]] == self.text[right[going] + lengths[going]]]
-            lengths[going] += np.minimum(self.run[left[going] + lengths[going]], self.run[right[going] + lengths[going]])
+            lengths[going] += np.minimum(*(self.run[side[going] + lengths[going]] for side in (left, right)))
         return lengths
 
     def induce(self, seeds: Sorted) -> Sorted:

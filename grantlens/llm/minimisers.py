@@ -1,10 +1,11 @@
 """Routing windows of text by their minimiser, so that equal windows meet and neighbours travel together."""
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.llm.arrays import SpanHasher, run_starts, small_batches
@@ -26,10 +27,18 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def hot_minimisers(texts: DataFrame, sight: Callable[[pa.Array, SpanHasher], tuple], fraction: float) -> np.ndarray:
-    """The keys with enough different strings to overload a partition, estimated on a ``fraction`` of ``texts``.
+@dataclass(frozen=True)
+class Load:
+    """About how many ``strings`` will be routed, and the sorted ``hot`` keys that would overload a partition."""
 
-    ``sight`` gives the key and a hash of each string. Copies count once, as they are combined before any
+    strings: float
+    hot: np.ndarray
+
+
+def estimate_load(texts: DataFrame, sight: Callable[[pa.Array, SpanHasher], Iterable[tuple]], fraction: float) -> Load:
+    """The load of routing all ``texts``, estimated on a ``fraction`` of them.
+
+    ``sight`` yields the keys and hashes of the strings. Copies count once, as they are combined before any
     shuffle. The estimate only chooses routes: every window is still compared, and no result depends on it.
     By their definition there are at most four hot keys per shuffle partition.
     """
@@ -37,17 +46,22 @@ def hot_minimisers(texts: DataFrame, sight: Callable[[pa.Array, SpanHasher], tup
     def sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in small_batches(batches):
-            yield pa.record_batch(list(sight(batch["text"], hasher)), ["key", "content"])
+            for keys, contents in sight(batch["text"], hasher):
+                yield pa.record_batch({"key": keys, "content": contents})
 
-    overall = Observation()
     strings = texts.select("text").sample(fraction, seed=0).mapInArrow(sightings, "key long, content long")
-    totals = strings.groupBy("key").agg(F.count_distinct("content").alias("seen"))
-    totals = totals.observe(overall, F.sum("seen").alias("seen"))
-    frequent = stage(totals.where(F.col("seen") >= _MIN_SIGHTINGS))
-    if not frequent.rows:
-        return np.zeros(0, np.int64)
-    limit = _HOT_SHARE_OF_PARTITION * overall.get["seen"] / shuffle_partitions(texts.sparkSession)
-    return np.sort(np.array([row.key for row in frequent.frame.where(F.col("seen") >= limit).collect()], np.int64))
+    # The many rare keys are added up under the key null.
+    counts = stage(
+        strings.groupBy("key")
+        .agg(F.count_distinct("content").alias("seen"))
+        .groupBy(F.when(F.col("seen") >= _MIN_SIGHTINGS, F.col("key")).alias("key"))
+        .agg(F.sum("seen").alias("seen")),
+        seen=F.coalesce(F.sum("seen"), F.lit(0)),
+    )
+    seen = counts.metrics["seen"]
+    limit = _HOT_SHARE_OF_PARTITION * seen / shuffle_partitions(texts.sparkSession)
+    hot = [row.key for row in counts.frame.dropna().where(F.col("seen") >= limit).collect()]
+    return Load(seen / fraction if seen else 0, np.sort(np.array(hot, np.int64)))
 
 
 def is_among(keys: np.ndarray, hot: np.ndarray) -> np.ndarray:

@@ -10,8 +10,9 @@ their own hash instead; copies of a super-k-mer within a batch are settled befor
 is folded as it arrives, keeping only the strings that are still first somewhere.
 """
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from itertools import groupby
 
 import numpy as np
@@ -44,10 +45,11 @@ from grantlens.llm.corpus import (
     text_bytes,
     with_facts,
 )
-from grantlens.llm.minimisers import hot_minimisers, is_among, sliding_minimum
+from grantlens.llm.minimisers import estimate_load, is_among, sliding_minimum
 from grantlens.session import shuffle_partitions
 
 _BUCKETS_PER_PARTITION = 8
+_KMERS_PER_BUCKET = 100_000
 # Super-k-mers gathered before they are packed for the shuffle, and unpacked before a bucket is folded.
 _PACK_BYTES = 24 << 20
 _FOLD_BYTES = 24 << 20
@@ -65,7 +67,7 @@ class _Partitioner:
 
     window: int
     phrase: int
-    buckets: int
+    buckets: int = 1
     hot: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def cut(self, words: Words, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,12 +82,14 @@ class _Partitioner:
         heads = run_starts(keys, owners(n_windows))
         return keys[heads], first[heads], np.diff(heads, append=len(first))
 
-    def sightings(self, texts: pa.Array, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
+    def sightings(self, texts: pa.Array, hasher: SpanHasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The key and a hash of each super-k-mer."""
         words = Words.of(texts, word_table())
         keys, first, windows = self.cut(words, hasher)
-        return keys, hasher(words.starts[first], words.starts[first + windows + self.window - 1])
+        yield keys, hasher(words.starts[first], words.starts[first + windows + self.window - 1])
 
     def parcels(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of a bucket and the compressed numbers and texts of some of its super-k-mers."""
         hasher, waiting = SpanHasher(), []
         for batch in small_batches(batches):
             waiting.append(self._super_kmers(batch, hasher))
@@ -205,14 +209,16 @@ class _Bucket:
 def repeated_passages(docs: DataFrame, window: int = 13, phrase: int = 4, skew_sample: float = 0.02) -> DataFrame:
     """``KEY`` and the ``spans`` of words covered by a window that also starts in a document with a smaller id.
 
-    Minimisers are chosen among phrases of ``phrase`` words, and the hot ones are estimated on the share
-    ``skew_sample`` of the documents. Both affect only the balance of the shuffle.
+    Minimisers are chosen among phrases of ``phrase`` words, and the hot ones and the number of buckets are
+    estimated on the share ``skew_sample`` of the documents. Both affect only the balance of the shuffle.
     """
     if not 1 <= phrase <= window:
         raise ValueError("a minimiser covers at least one word and at most a window")
     texts = keyed_bytes(docs)
-    partitioner = _Partitioner(window, phrase, _BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession))
-    partitioner = replace(partitioner, hot=hot_minimisers(texts, partitioner.sightings, skew_sample))
+    load = estimate_load(texts, _Partitioner(window, phrase).sightings, skew_sample)
+    needed = math.ceil(load.strings / _KMERS_PER_BUCKET / _BUCKETS_PER_PARTITION)
+    partitions = max(needed, shuffle_partitions(docs.sparkSession))
+    partitioner = _Partitioner(window, phrase, _BUCKETS_PER_PARTITION * partitions, load.hot)
 
     def count_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
@@ -224,14 +230,16 @@ def repeated_passages(docs: DataFrame, window: int = 13, phrase: int = 4, skew_s
 
     spans = (
         texts.mapInArrow(partitioner.parcels, "bucket long, numbers binary, texts binary")
-        .repartition("bucket")
+        .repartition(partitions, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(count_windows, SPAN_SCHEMA)
     )
     return checkpoint_and_release(spans_per_document(spans))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, phrase: int = 4, skew_sample: float = 0.02) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 13, phrase: int = 4, skew_sample: float = 0.02
+) -> DataFrame:
     """``docs`` without the ``repeated_passages`` in ``text``, and with ``n_words``, ``n_removed`` and their ``spans``.
 
     Words are the stretches between ASCII white space, compared unchanged; windows are judged on the input.

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlens.llm.arrays import SpanHasher, merge_spans, offsets, run_starts, small_batches
+from grantlens.llm.arrays import PIECE_BYTES, SpanHasher, merge_spans, offsets, run_starts, small_batches
 from grantlens.llm.corpus import (
     KEY,
     SPAN_COLUMNS,
@@ -37,13 +37,14 @@ from grantlens.llm.corpus import (
     with_facts,
 )
 from grantlens.llm.induced_sorting import rebatched, sort_suffixes
-from grantlens.llm.minimisers import hot_minimisers, is_among, sliding_minimum
+from grantlens.llm.minimisers import estimate_load, is_among, sliding_minimum
 from grantlens.llm.spill import spill_file, zeros
 from grantlens.operators.staging import checkpoint
 from grantlens.session import shuffle_partitions
 
 SHARD_BYTES = 3 << 20
 
+_FRAGMENT = [*SPAN_COLUMNS, "anchor", "digest", "copied", "recurs"]
 _FRAGMENT_SCHEMA = f"{SPAN_SCHEMA}, anchor long, digest binary, copied boolean, recurs boolean"
 _WINDOWS_PER_HOME = 5
 _BLOCK = 1 << 17
@@ -77,28 +78,36 @@ class _Cutter:
         inside = cuts[:-1] < past_last_window[np.searchsorted(bounds, cuts[:-1], "right") - 1]
         return anchors[cuts[:-1][inside]], cuts[:-1][inside], cuts[1:][inside] + self.length - 1
 
-    def sightings(self, texts: pa.Array, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
-        anchors, starts, ends = self.cut(*_end_to_end(texts), hasher)
-        return anchors, hasher(starts, ends)
+    def sightings(self, texts: pa.Array, hasher: SpanHasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The anchor and a hash of each fragment."""
+        for _, data, bounds in self._sections(texts):
+            anchors, starts, ends = self.cut(data, bounds, hasher)
+            yield anchors, hasher(starts, ends)
 
     def fragments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The digest and place of each fragment. Further copies within a batch are passed on as bare spans."""
+        """Rows of ``_FRAGMENT_SCHEMA``. Further copies within a batch are passed on as bare spans."""
         hasher = SpanHasher()
         for batch in small_batches(batches):
-            data, bounds = _end_to_end(batch["text"])
-            anchors, starts, ends = self.cut(data, bounds, hasher)
-            places = list(zip(starts.tolist(), ends.tolist()))
-            digests = pa.array([blake2b(data[start:end], digest_size=16).digest() for start, end in places], pa.binary())
-            _, firsts, counts = np.unique(digests.dictionary_encode().indices, return_index=True, return_counts=True)
-            recurs = np.array([self._may_repeat_itself(data, *places[first]) for first in firsts], bool)
-            yield _described(batch, bounds, starts[firsts], ends[firsts], anchors[firsts], digests.take(firsts), counts > 1, recurs)
-
-            # Shifting each text by its row keeps the spans of neighbouring texts from touching.
-            copies = np.delete(np.arange(len(starts)), firsts)
-            shift = np.searchsorted(bounds, starts[copies], "right") - 1
-            starts, ends = merge_spans(starts[copies] + shift, ends[copies] + shift)
-            yes, spread = np.ones(len(starts), bool), hasher(starts * 0, np.minimum(ends, len(data)))
-            yield _described(batch, bounds + np.arange(len(bounds)), starts, ends, spread, pa.nulls(len(yes), pa.binary()), yes, ~yes)
+            for skipped, data, bounds in self._sections(batch["text"]):
+                anchors, starts, ends = self.cut(data, bounds, hasher)
+                rows = np.searchsorted(bounds, starts, "right") - 1
+                places = list(zip(starts.tolist(), ends.tolist()))
+                digests = pa.array((blake2b(data[slice(*at)], digest_size=16).digest() for at in places), pa.binary())
+                _, first, copies = np.unique(digests.dictionary_encode().indices, return_index=True, return_counts=True)
+                recurs = np.array([self._may_repeat_itself(data, *places[at]) for at in first], bool)
+                located = _located(batch, bounds - skipped, rows[first], starts[first], ends[first])
+                yield pa.record_batch([*located, anchors[first], digests.take(first), copies > 1, recurs], _FRAGMENT)
+                yield _bare_spans(batch, bounds - skipped, *(np.delete(part, first) for part in (rows, starts, ends)))
+
+    def _sections(self, texts: pa.Array) -> Iterator[tuple[int, bytes, np.ndarray]]:
+        """Texts end to end with their bounds. A single one comes in overlapping sections, after the bytes skipped."""
+        data, bounds = _end_to_end(texts)
+        if len(texts) > 1:
+            yield 0, data, bounds
+            return
+        for skipped in range(0, len(data), PIECE_BYTES):
+            section = data[skipped : skipped + PIECE_BYTES + self.length - 1]
+            yield skipped, section, np.array([0, len(section)])
 
     def _may_repeat_itself(self, data: bytes, start: int, end: int) -> bool:
         """If two windows of a fragment are equal, the part that all its windows cover occurs again."""
@@ -110,10 +119,22 @@ def _end_to_end(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return b"".join(texts.to_pylist()), offsets(pc.binary_length(texts).to_numpy())
 
 
-def _described(batch: pa.RecordBatch, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, *facts) -> pa.RecordBatch:
-    rows = np.searchsorted(bounds, starts, "right") - 1
-    columns = [batch["doc"].take(rows), batch["variant"].take(rows), starts - bounds[rows], ends - bounds[rows], *facts]
-    return pa.record_batch(columns, [*SPAN_COLUMNS, "anchor", "digest", "copied", "recurs"])
+def _located(batch: pa.RecordBatch, bounds: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list:
+    """The ``SPAN_COLUMNS`` of spans in ``rows`` of a batch whose texts begin at ``bounds``."""
+    return [batch["doc"].take(rows), batch["variant"].take(rows), starts - bounds[rows], ends - bounds[rows]]
+
+
+def _bare_spans(
+    batch: pa.RecordBatch, bounds: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
+    """Ascending fragments that are known to be copies, run together and without anchor or digest."""
+    opens = np.ones(len(rows), bool)
+    opens[1:] = (rows[1:] != rows[:-1]) | (starts[1:] > ends[:-1])
+    located = _located(batch, bounds, rows[opens], starts[opens], ends[np.roll(opens, -1)])
+    copied = opens[opens]
+    return pa.record_batch(
+        [*located, pa.nulls(len(copied), pa.int64()), pa.nulls(len(copied), pa.binary()), copied, ~copied], _FRAGMENT
+    )
 
 
 def _shard_parts(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -160,7 +181,9 @@ def _repeats_in_shard(parts: Iterable[pa.RecordBatch], length: int) -> Iterator[
         yield pa.record_batch([doc[rows], variant[rows], starts + shift, ends + shift], SPAN_COLUMNS)
 
 
-def repeated_strings(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES, skew_sample: float = 0.02) -> DataFrame:
+def repeated_strings(
+    docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES, skew_sample: float = 0.02
+) -> DataFrame:
     """``KEY`` and the maximal ``spans`` of bytes covered by a string of ``length`` bytes that also starts elsewhere.
 
     Shards are closed at ``shard_bytes``, which may far exceed a task's memory. Hot anchors are estimated on
@@ -169,7 +192,9 @@ def repeated_strings(docs: DataFrame, length: int = 400, shard_bytes: int = SHAR
     if length < 1:
         raise ValueError("a repeated string has at least one byte")
     texts, cutter = keyed_bytes(docs), _Cutter(length)
-    while len(cutter.hot) + 1 < len(cutter.grams) and len(hot := hot_minimisers(texts, cutter.sightings, skew_sample)):
+    for _ in cutter.grams[1:]:
+        if not len(hot := estimate_load(texts, cutter.sightings, skew_sample).hot):
+            break
         cutter = replace(cutter, hot=(*cutter.hot, hot))
 
     fragments = checkpoint(_worth_a_look(texts.mapInArrow(cutter.fragments, _FRAGMENT_SCHEMA), length))
@@ -196,7 +221,8 @@ def _worth_a_look(fragments: DataFrame, length: int) -> DataFrame:
     anchored = Window.partitionBy("anchor")
     region = F.struct(*KEY, F.expr(f"start DIV {_WINDOWS_PER_HOME * length}"))
     return (
-        fragments.repartition("anchor")
+        fragments.withColumn("anchor", F.coalesce("anchor", F.xxhash64(*SPAN_COLUMNS)))
+        .repartition("anchor")
         .withColumns({"is_first": F.lag("start").over(alike).isNull(), "is_last": F.lead("start").over(alike).isNull()})
         .withColumn("copied", F.expr("copied OR NOT (is_first AND is_last)"))
         .withColumns(
@@ -215,9 +241,8 @@ def _worth_a_look(fragments: DataFrame, length: int) -> DataFrame:
 def _with_bytes(fragments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """``KEY``, ``home``, ``start`` and ``text``. Fragments of one home whose windows are consecutive become one."""
 
-    def with_text(cut: Column) -> Column:
-        text = F.col("text").substr(cut.start + 1, cut.end - cut.start + length - 1)
-        return F.struct(cut.home.alias("home"), cut.start.alias("start"), text.alias("text"))
+    def cut_out(text: Column) -> Column:
+        return F.transform("cuts", lambda cut: cut.withField("text", _bytes(text, cut.start, cut.end + length - 1)))
 
     windows = F.struct("start", (F.col("end") - length + 1).alias("end"))
     wanted = (
@@ -228,11 +253,17 @@ def _with_bytes(fragments: DataFrame, texts: DataFrame, length: int) -> DataFram
         .groupBy(KEY)
         .agg(F.collect_list(F.struct("home", "start", "end")).alias("cuts"))
     )
-    return texts.join(wanted, KEY).select(*KEY, F.inline(F.transform("cuts", with_text)))
+    return texts.join(wanted, KEY).select(*KEY, F.inline(let(F.col("text"), cut_out))).drop("end")
+
+
+def _bytes(text: Column, start: Column, end: Column) -> Column:
+    return text.substr(start + 1, end - start)
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES, skew_sample: float = 0.02) -> DataFrame:
-    """``docs`` with ``n_bytes``, the ``spans`` of ``repeated_strings``, their ``n_removed`` bytes, and the bytes ``kept``.
+def remove_repeated_strings(
+    docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES, skew_sample: float = 0.02
+) -> DataFrame:
+    """``docs`` with ``n_bytes``, the ``spans`` of ``repeated_strings``, their ``n_removed`` bytes, and those ``kept``.
 
     Texts are UTF-8 bytes, and ``kept`` is binary because a span may end inside a character. Every occurrence
     goes, the first included. Matches may overlap or lie in one document but never cross two, and all are
@@ -246,7 +277,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, shard_bytes: int
         spans, size = F.coalesce(spans, F.array()), F.length(text_bytes())
 
         def kept(text: Column) -> Column:
-            return F.transform(gaps_between(spans, size), lambda gap: text.substr(gap.start + 1, gap.end - gap.start).cast("string"))
+            return F.transform(gaps_between(spans, size), lambda gap: _bytes(text, gap.start, gap.end).cast("string"))
 
         return F.struct(
             size.cast("long").alias("n_bytes"),

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from grantlens.llm import queries
+from grantlens.llm import queries, suffix_dedup
 from grantlens.llm.induced_sorting import sort_suffixes
 from grantlens.llm.spill import DiskQueue
 from grantlens.llm.suffix_dedup import remove_repeated_strings
@@ -55,7 +55,9 @@ def test_odd_rows_and_clashing_columns(spark):
     assert passes_through(result, CLASHING)
 
 
-@pytest.mark.parametrize(("length", "shard_bytes", "skew_sample"), [(26, 1 << 20, 0.0), (26, 900, 1.0), (50, 2000, 1.0)])
+@pytest.mark.parametrize(
+    ("length", "shard_bytes", "skew_sample"), [(26, 1 << 20, 0.0), (26, 900, 1.0), (50, 2000, 1.0)]
+)
 def test_colliding_texts_however_they_are_sharded(spark, length, shard_bytes, skew_sample):
     rows = colliding_rows(length, ["aaaaaaa", "abéab", "ba" * 4] * 4 + ["b", "c"], count=50, longest=25)
     result = remove_repeated_strings(frame(spark, rows), length, shard_bytes, skew_sample).collect()
@@ -64,6 +66,14 @@ def test_colliding_texts_however_they_are_sharded(spark, length, shard_bytes, sk
     assert_same_rows(summary(result), expected)
 
 
+def test_long_texts_are_cut_into_sections_without_losing_a_window(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PIECE_BYTES", 97)
+    rows = colliding_rows(7, ["aaaaaaa", "abéab", "babababa", "b", "c"], count=3, longest=400)
+    docs = frame(spark, rows).repartitionByRange(3, "doc_id")
+    result = remove_repeated_strings(docs, length=30).collect()
+    assert_same_rows(summary(result), brute_force.without_repeated_strings(rows, 30))
+
+
 def test_matches_never_cross_documents(spark):
     rows = [(1, "0123"), (2, "4567"), (3, "01234567"), (4, "x234567y")]
     result = remove_repeated_strings(frame(spark, rows).coalesce(1), length=6).collect()
