@@ -2,7 +2,7 @@
 
 A suffix is S if it is smaller than the next one and L otherwise; an S suffix after an L suffix is a seed.
 Once the seeds are in order, one rising pass induces the order of all L suffixes, and one falling pass that
-of all S suffixes (Nong, Zhang and Chan, 2009). A first such pair of passes names the substrings between seeds, and
+of all S suffixes (Nong, Zhang and Chan, 2009). The substrings between seeds are named by their rank, and
 the string of names is sorted recursively to order the seeds.
 
 As in eSAIS (Bingmann, Fischer and Osipov, 2013), a pass pops tuples of a suffix and its common-prefix value
@@ -63,7 +63,7 @@ class _Level:
         for part in reversed(self._blocks(self.size - 1)):
             symbols = self.text[part.start : part.stop + 1]
             heads = run_starts(symbols[:-1])
-            sizes = np.diff(heads, append=len(symbols) - 1)
+            sizes = _run_sizes(heads, len(symbols) - 1)
             ends = part.start + heads + sizes
             if symbols[-2] == symbols[-1]:
                 ends[-1] += self.run[part.stop]
@@ -114,6 +114,24 @@ class _Level:
 
     def _seed_names(self) -> np.ndarray:
         """For each seed, the rank of the text from there through the first run of the next seed."""
+        fits_memory = len(self.seeds) <= _BLOCKS_IN_MEMORY * self.block // 3
+        return self._names_by_sorting() if fits_memory else self._names_by_induction()
+
+    def _names_by_sorting(self) -> np.ndarray:
+        """Sort the seeds that are still tied by one more run at a time."""
+        places, ends = self.seeds.copy(), np.append(self.seeds[1:], 0)
+        ranks, tied = np.zeros(len(places), np.int64), np.arange(len(places))
+        while len(tied):
+            tied = tied[np.argsort(ranks[tied] * self.n_buckets + self.bucket[places[tied]])]
+            former, refined = run_starts(ranks[tied]), run_starts(ranks[tied], self.bucket[places[tied]])
+            sizes = _run_sizes(refined, len(tied))
+            ranks[tied] += refined.repeat(sizes) - former.repeat(_run_sizes(former, len(tied)))
+            tied = tied[(sizes > 1).repeat(sizes) & (places[tied] < ends[tied])]
+            places[tied] += self.run[places[tied]]
+        return (np.cumsum(np.bincount(ranks) > 0, dtype=self.index_type) - 1)[ranks]
+
+    def _names_by_induction(self) -> np.ndarray:
+        """Induce from unsorted seeds, which orders them by just that text."""
 
         def unsorted() -> Sorted:
             # The seeds of a bucket start out as if they were equal; the longest possible value says so.
@@ -163,9 +181,9 @@ class _Level:
         minima, previous = _RunningMinima(), self.size - 1
 
         def push(buckets: np.ndarray, positions: np.ndarray, common: np.ndarray, heads: np.ndarray) -> None:
-            sizes = np.diff(heads, append=len(buckets))
-            queue.push(ranges(next_rank[buckets[heads]], sizes), positions, common)
-            next_rank[buckets[heads]] += sizes
+            sizes, filled = _run_sizes(heads, len(buckets)), buckets[heads]
+            queue.push((next_rank[filled] - heads).repeat(sizes) + np.arange(len(buckets)), positions, common)
+            next_rank[filled] += sizes
 
         with DiskQueue(total, 2, self.index_type, self.block) as queue:
             for positions, common in known:
@@ -186,12 +204,12 @@ class _Level:
                 reach = ranges(1, lengths[inducers])
                 inducers = np.repeat(inducers, lengths[inducers])
                 induced = positions[inducers] - reach
-                order = np.argsort(self.bucket[induced] * np.int64(sign * len(positions)) + inducers)
-                induced, reach, ranks = induced[order], reach[order], first_rank + inducers[order]
-                buckets = self.bucket[induced]
-                heads = run_starts(buckets)
+                buckets = self.bucket[induced].astype(np.int64)
+                order = np.argsort(buckets * (sign * len(positions)) + inducers)
+                induced, reach, buckets = induced[order], reach[order], buckets[order]
+                ranks, heads = first_rank + inducers[order], run_starts(buckets)
                 # Neighbours in a bucket share their run, and then whatever their inducers share.
-                earlier = np.roll(ranks, 1)
+                earlier = np.concatenate([ranks[:1], ranks[:-1]])
                 earlier[heads] = last_inducer[buckets[heads]]
                 last_inducer[buckets[heads - 1]] = ranks[heads - 1]
                 push(buckets, induced, np.minimum(reach + minima.between(earlier, ranks), self.size), heads)
@@ -240,6 +258,10 @@ def rebatched(blocks: Sorted, size: int) -> Sorted:
         yield tuple(map(np.concatenate, zip(*waiting)))
 
 
+def _run_sizes(heads: np.ndarray, size: int) -> np.ndarray:
+    return np.concatenate([heads, [size]])[1:] - heads
+
+
 def _fill(target: np.ndarray, blocks: Iterable[np.ndarray]) -> None:
     for block in blocks:
         target[: len(block)], target = block, target[len(block) :]

@@ -88,7 +88,8 @@ class DiskQueue:
         pages = (tuples[0] // self._page_size).astype(np.min_scalar_type(len(self._written)))
         order = np.argsort(pages, kind="stable")
         heads = run_starts(pages[order])
-        for page, rows in zip(pages[order[heads]].tolist(), np.split(tuples.T[order], heads[1:])):
+        by_page = np.split(np.column_stack(tuples).take(order, axis=0), heads[1:])
+        for page, rows in zip(pages[order[heads]].tolist(), by_page):
             self._file.seek((page * self._page_size + self._written[page]) * self._tuple_bytes)
             self._file.write(rows.tobytes())
             self._written[page] += len(rows)
