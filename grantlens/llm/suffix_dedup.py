@@ -47,6 +47,7 @@ SHARD_BYTES = 3 << 20
 _FRAGMENT = [*SPAN_COLUMNS, "anchor", "digest", "copied", "recurs"]
 _FRAGMENT_SCHEMA = f"{SPAN_SCHEMA}, anchor long, digest binary, copied boolean, recurs boolean"
 _WINDOWS_PER_HOME = 5
+_FRAGMENTS_PER_SHARED_ANCHOR = 6
 _BLOCK = 1 << 17
 
 
@@ -215,11 +216,14 @@ def repeated_strings(
 def _worth_a_look(fragments: DataFrame, length: int) -> DataFrame:
     """The fragments that are ``copied`` as a whole or are ``to_sort``, with the ``home`` that picks their shard.
 
-    An anchor is at home where it first occurs, so that neighbouring anchors of similar texts stay together.
+    An anchor of a few sizeable fragments is at home where it first occurs, so that neighbouring anchors of
+    similar texts stay together. Any other has a home to itself, which keeps homes small.
     """
     alike = Window.partitionBy("anchor", "digest").orderBy(*SPAN_COLUMNS)
     anchored = Window.partitionBy("anchor")
     region = F.struct(*KEY, F.expr(f"start DIV {_WINDOWS_PER_HOME * length}"))
+    size, longest = F.count("*").over(anchored), F.max(F.col("end") - F.col("start")).over(anchored)
+    shares_home = (size <= _FRAGMENTS_PER_SHARED_ANCHOR) & (longest > 1.1 * length)
     return (
         fragments.withColumn("anchor", F.coalesce("anchor", F.xxhash64(*SPAN_COLUMNS)))
         .repartition("anchor")
@@ -228,8 +232,8 @@ def _worth_a_look(fragments: DataFrame, length: int) -> DataFrame:
         .withColumns(
             {
                 "all_copied": F.min("copied").over(anchored),
-                "company": F.count("*").over(anchored) > 1,
-                "home": F.xxhash64(F.min(region).over(anchored)),
+                "company": size > 1,
+                "home": F.when(shares_home, F.xxhash64(F.min(region).over(anchored))).otherwise(F.col("anchor")),
             }
         )
         .withColumn("to_sort", F.expr("is_first AND digest IS NOT NULL AND NOT all_copied AND (company OR recurs)"))
