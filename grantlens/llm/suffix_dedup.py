@@ -27,6 +27,7 @@ from grantlens.llm.corpus import (
     KEY,
     SPAN_COLUMNS,
     SPAN_SCHEMA,
+    checkpoint_and_release,
     covered_by,
     gaps_between,
     keyed_bytes,
@@ -39,7 +40,6 @@ from grantlens.llm.corpus import (
 from grantlens.llm.induced_sorting import rebatched, sort_suffixes
 from grantlens.llm.minimisers import estimate_load, is_among, sliding_minimum
 from grantlens.llm.spill import spill_file, zeros
-from grantlens.operators.staging import checkpoint
 from grantlens.session import shuffle_partitions
 
 SHARD_BYTES = 3 << 20
@@ -198,7 +198,7 @@ def repeated_strings(
             break
         cutter = replace(cutter, hot=(*cutter.hot, hot))
 
-    fragments = checkpoint(_worth_a_look(texts.mapInArrow(cutter.fragments, _FRAGMENT_SCHEMA), length))
+    fragments = checkpoint_and_release(_worth_a_look(texts.mapInArrow(cutter.fragments, _FRAGMENT_SCHEMA), length))
 
     def sort_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, numbered in groupby(_shard_parts(batches, shard_bytes), key=itemgetter(0)):
@@ -210,7 +210,8 @@ def repeated_strings(
         .sortWithinPartitions("home")
         .mapInArrow(sort_shards, SPAN_SCHEMA)
     )
-    return spans_per_document(found.unionByName(fragments.where("copied").select(SPAN_COLUMNS)))
+    copied = fragments.where("copied").select(SPAN_COLUMNS)
+    return checkpoint_and_release(spans_per_document(found.unionByName(copied)))
 
 
 def _worth_a_look(fragments: DataFrame, length: int) -> DataFrame:
