@@ -230,7 +230,7 @@ def repeated_passages(docs: DataFrame, window: int = 13, phrase: int = 4, skew_s
 
     spans = (
         texts.mapInArrow(partitioner.parcels, "bucket long, numbers binary, texts binary")
-        .repartition(partitions, "bucket")
+        .repartitionById(partitions, F.col("bucket").cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(count_windows, SPAN_SCHEMA)
     )
