@@ -1,5 +1,6 @@
 """Routing windows of text by their minimiser, so that equal windows meet and neighbours travel together."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.llm.arrays import SpanHasher, run_starts, small_batches
+from grantlens.llm.corpus import KEY
 from grantlens.operators.staging import stage
 from grantlens.session import shuffle_partitions
 
 # A key is hot if it would fill this share of an average shuffle partition by itself.
 _HOT_SHARE_OF_PARTITION = 0.25
 _MIN_SIGHTINGS = 8
+_STRINGS_PER_PARTITION = 800_000
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -29,9 +32,9 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Load:
-    """About how many ``strings`` will be routed, and the sorted ``hot`` keys that would overload a partition."""
+    """How many ``partitions`` the strings need, and the sorted ``hot`` keys that would overload one."""
 
-    strings: float
+    partitions: int
     hot: np.ndarray
 
 
@@ -40,7 +43,7 @@ def estimate_load(texts: DataFrame, sight: Callable[[pa.Array, SpanHasher], Iter
 
     ``sight`` yields the keys and hashes of the strings. Copies count once, as they are combined before any
     shuffle. The estimate only chooses routes: every window is still compared, and no result depends on it.
-    By their definition there are at most four hot keys per shuffle partition.
+    By their definition there are at most four hot keys per partition.
     """
 
     def sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,9 +62,16 @@ def estimate_load(texts: DataFrame, sight: Callable[[pa.Array, SpanHasher], Iter
         seen=F.coalesce(F.sum("seen"), F.lit(0)),
     )
     seen = counts.metrics["seen"]
-    limit = _HOT_SHARE_OF_PARTITION * seen / shuffle_partitions(texts.sparkSession)
+    needed = math.ceil(seen / fraction / _STRINGS_PER_PARTITION) if seen else 0
+    partitions = max(needed, shuffle_partitions(texts.sparkSession))
+    limit = _HOT_SHARE_OF_PARTITION * seen / partitions
     hot = [row.key for row in counts.frame.dropna().where(F.col("seen") >= limit).collect()]
-    return Load(seen / fraction if seen else 0, np.sort(np.array(hot, np.int64)))
+    return Load(partitions, np.sort(np.array(hot, np.int64)))
+
+
+def in_repeatable_order(texts: DataFrame) -> DataFrame:
+    """``texts`` so that a retried task sees the same batches, and settles the same copies in them as before."""
+    return texts.sortWithinPartitions(*KEY)
 
 
 def is_among(keys: np.ndarray, hot: np.ndarray) -> np.ndarray:

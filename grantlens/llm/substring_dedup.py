@@ -10,7 +10,6 @@ their own hash instead; copies of a super-k-mer within a batch are settled befor
 is folded as it arrives, keeping only the strings that are still first somewhere.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -45,11 +44,9 @@ from grantlens.llm.corpus import (
     text_bytes,
     with_facts,
 )
-from grantlens.llm.minimisers import estimate_load, is_among, sliding_minimum
-from grantlens.session import shuffle_partitions
+from grantlens.llm.minimisers import estimate_load, in_repeatable_order, is_among, sliding_minimum
 
 _BUCKETS_PER_PARTITION = 8
-_KMERS_PER_BUCKET = 100_000
 # Super-k-mers gathered before they are packed for the shuffle, and unpacked before a bucket is folded.
 _PACK_BYTES = 24 << 20
 _FOLD_BYTES = 24 << 20
@@ -216,9 +213,7 @@ def repeated_passages(docs: DataFrame, window: int = 13, phrase: int = 4, skew_s
         raise ValueError("a minimiser covers at least one word and at most a window")
     texts = keyed_bytes(docs)
     load = estimate_load(texts, _Partitioner(window, phrase).sightings, skew_sample)
-    needed = math.ceil(load.strings / _KMERS_PER_BUCKET / _BUCKETS_PER_PARTITION)
-    partitions = max(needed, shuffle_partitions(docs.sparkSession))
-    partitioner = _Partitioner(window, phrase, _BUCKETS_PER_PARTITION * partitions, load.hot)
+    partitioner = _Partitioner(window, phrase, _BUCKETS_PER_PARTITION * load.partitions, load.hot)
 
     def count_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
@@ -229,8 +224,9 @@ def repeated_passages(docs: DataFrame, window: int = 13, phrase: int = 4, skew_s
             yield bucket.fold(final=True)
 
     spans = (
-        texts.mapInArrow(partitioner.parcels, "bucket long, numbers binary, texts binary")
-        .repartitionById(partitions, F.col("bucket").cast("int"))
+        in_repeatable_order(texts)
+        .mapInArrow(partitioner.parcels, "bucket long, numbers binary, texts binary")
+        .repartitionById(load.partitions, F.col("bucket").cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(count_windows, SPAN_SCHEMA)
     )

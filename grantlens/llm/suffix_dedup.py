@@ -38,7 +38,7 @@ from grantlens.llm.corpus import (
     with_facts,
 )
 from grantlens.llm.induced_sorting import rebatched, sort_suffixes
-from grantlens.llm.minimisers import estimate_load, is_among, sliding_minimum
+from grantlens.llm.minimisers import estimate_load, in_repeatable_order, is_among, sliding_minimum
 from grantlens.llm.spill import spill_file, zeros
 from grantlens.session import shuffle_partitions
 
@@ -198,7 +198,8 @@ def repeated_strings(
             break
         cutter = replace(cutter, hot=(*cutter.hot, hot))
 
-    fragments = checkpoint_and_release(_worth_a_look(texts.mapInArrow(cutter.fragments, _FRAGMENT_SCHEMA), length))
+    described = in_repeatable_order(texts).mapInArrow(cutter.fragments, _FRAGMENT_SCHEMA)
+    fragments = checkpoint_and_release(_worth_a_look(described, length))
 
     def sort_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, numbered in groupby(_shard_parts(batches, shard_bytes), key=itemgetter(0)):
