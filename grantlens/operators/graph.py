@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.operators.joins import balanced_join, union_all
+from grantlens.operators.joins import balanced_join, repeated_join, union_all
 from grantlens.operators.staging import Staged, checkpoint, stage
 
 _PASSES_BETWEEN_MEASUREMENTS = 6
@@ -103,13 +103,15 @@ class Reachability:
     def _by_joins(self, start: DataFrame) -> DataFrame:
         rows = stage(start.withColumnRenamed("node", "root").drop("depth"))
         frontier = stage(rows.frame.selectExpr("root", "root AS node", "0 AS depth").distinct())
-        known, steps = frontier.frame, self._edges.narrowed("source AS node", "target", "1 AS length")
+        known = frontier.frame
+        follow = repeated_join(self._edges.narrowed("source AS node", "target", "1 AS length"), ["node"])
         for level in range(_LEVELS_BEFORE_DOUBLING + 1):
             if not frontier.rows:
                 break
             if level == _LEVELS_BEFORE_DOUBLING:
-                steps = self._closure_around(frontier.frame).narrowed("source AS node", "target", "depth AS length")
-            reached = balanced_join(frontier.frame, steps, ["node"]).groupBy("root", F.col("target").alias("node"))
+                jumps = self._closure_around(frontier.frame).narrowed("source AS node", "target", "depth AS length")
+                follow = repeated_join(jumps, ["node"])
+            reached = follow(frontier.frame).groupBy("root", F.col("target").alias("node"))
             frontier = stage(reached.agg(F.expr("min(depth + length) AS depth")).join(known, ["root", "node"], "anti"))
             known = known.unionByName(frontier.frame)
         return balanced_join(known, rows, ["root"]).select(*start.columns)

@@ -5,8 +5,8 @@ grants meets a modest number of members and makes their product, so these joins
 the rows it will emit and salt the heavy ones.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +80,13 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot: Stage
     return spread.join(salted(right, "NOT _cut_left"), [*on, "_salt"], how).drop("_salt")
 
 
+def repeated_join(right: Staged, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """An inner join with ``right`` for the many steps of a search. Its keys of large fan-out are found once."""
+    if right.is_small:
+        return lambda left: left.join(right.hinted, list(on))
+    return partial(salted_join, right=right.frame, on=on, hot=hot_keys(right.frame, on, right.frame))
+
+
 def balanced_join(left: DataFrame, right: Staged, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Broadcast ``right`` if it was measured to be small, otherwise shuffle and salt the hot keys.
 
