@@ -93,7 +93,8 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     each. Blank lines neither count nor break a run, and go only from inside one. An occurrence is later
     if its ``doc_id``, and then its line number, is greater; all are judged on the input.
 
-    A text from which nothing goes, null included, stays as it is, and a null or empty one has no lines.
+    A text from which nothing goes, null included, stays as it is. ``n_lines`` counts the input's lines, of
+    which a null or empty text has none.
     Null ids come last. Rows with one id tie, so a repeated row does not delete its twin. An empty table
     gives no rows, and input columns named like the two counts are replaced.
     """

@@ -16,7 +16,8 @@ def test_odd_rows_and_clashing_columns(spark):
     result = delete_repeated_lines(frame(spark, odd_rows(), [*CLASHING, "lines", "n_removed"])).collect()
     assert_same_rows(summary(result), brute_force.without_repeated_lines(odd_rows()))
     assert passes_through(result, [*CLASHING, "lines"])
-    assert {row.n_lines for row in result if not row.text} == {0}
+    lines_given = [(doc_id, text.count("\n") + 1 if text else 0) for doc_id, text in odd_rows()]
+    assert_same_rows([(row.doc_id, row.n_lines) for row in result], lines_given)
 
 
 @pytest.mark.parametrize(("min_lines", "gram_lines"), [(1, 1), (5, 2), (6, 1)])
