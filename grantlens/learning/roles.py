@@ -19,7 +19,7 @@ def mine(audit: Audit, tolerance: float = 0.1, min_saving: int = 10) -> DataFram
 
     This is a greedy set cover run in all schemas at once. A *crew* is a set of principals with personal
     grants in common. Each pass takes every crew that would save more than all crews it overlaps, until
-    none is left that would save ``min_saving`` grants. A crew's role gets every permission in the schema
+    none of them saves ``min_saving`` grants. A crew's role gets every permission in the schema
     that at least two of them hold personally and that all but a share ``tolerance`` of them hold already,
     in person or through a group. Equal crews of different schemas and passes are one role.
 
@@ -32,7 +32,7 @@ def mine(audit: Audit, tolerance: float = 0.1, min_saving: int = 10) -> DataFram
     cells = _holdings(audit)
     members, grants = [], []
     while True:
-        crews = _unrivalled(_seats(cells.where("is_open"), min_saving))
+        crews = _unrivalled(_seats(cells.where("is_open")))
         seated = checkpoint(balanced_join(cells, crews, HOLDING_KEY["schema"], "left"))
         granted = stage(
             seated.where("crew IS NOT NULL")
@@ -42,12 +42,13 @@ def mine(audit: Audit, tolerance: float = 0.1, min_saving: int = 10) -> DataFram
         )
         members.append(crews.frame.select("crew", *PRINCIPAL_KEY))
         grants.append(granted.frame)
-        if not granted.rows:
+        saving = granted.frame.groupBy("crew").agg(F.expr("sum(replaced - 1) AS saved")).where(f"saved >= {min_saving}")
+        fruitful = stage(granted.frame.join(saving, "crew", "semi").select(*SCHEMA_KEY).distinct())
+        if not fruitful.rows:
             break
-        # A schema in which no crew was taken has none left.
         cells = stage(
             balanced_join(seated, granted, ["crew", *_PERMISSION], "left")
-            .join(granted.narrowed(*SCHEMA_KEY).hinted, SCHEMA_KEY, "semi")
+            .join(fruitful.hinted, SCHEMA_KEY, "semi")
             .selectExpr(*PRINCIPAL_KEY, *_PERMISSION, "is_open AND replaced IS NULL AS is_open")
         )
         cells = cells.remeasured().frame
@@ -70,8 +71,8 @@ def _holdings(audit: Audit) -> DataFrame:
     )
 
 
-def _seats(open_cells: DataFrame, min_saving: int) -> DataFrame:
-    """In each schema, the members of every crew worth a role, found as the holders of one of its permissions."""
+def _seats(open_cells: DataFrame) -> DataFrame:
+    """In each schema, the members of every crew, found as the holders of one of its permissions."""
     in_schema = checkpoint(
         open_cells.groupBy(*_PERMISSION)
         .agg(fingerprint(PRINCIPAL_KEY).alias("crew"))
@@ -80,8 +81,7 @@ def _seats(open_cells: DataFrame, min_saving: int) -> DataFrame:
         .agg(F.expr("count(*) AS permissions"), F.expr("min(struct(table_name, privilege_type)) AS sample"))
     )
     savings = in_schema.groupBy("crew").agg(F.expr("sum(permissions) * (crew.size - 1) AS saving"))
-    worthy = in_schema.join(savings.where(f"saving >= {min_saving}"), "crew")
-    samples = worthy.select(*SCHEMA_KEY, "sample.*", "crew", "saving")
+    samples = in_schema.join(savings, "crew").select(*SCHEMA_KEY, "sample.*", "crew", "saving")
     return open_cells.join(samples, _PERMISSION).select(*HOLDING_KEY["schema"], "crew", "saving")
 
 
