@@ -12,7 +12,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from grantlens.session import broadcast_threshold, shared_folder
 
@@ -101,8 +101,10 @@ def computed_once(method: Callable[[Any], Any]) -> property:
 def _row_bytes(schema: StructType) -> str:
     terms = [f"{_BYTES_PER_FIELD * len(schema)}L"]
     for field in schema:
-        if isinstance(field.dataType, StringType | ArrayType | StructType):
+        if isinstance(field.dataType, StringType | BinaryType):
+            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
             terms.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
-        if isinstance(field.dataType, ArrayType):
-            terms.append(f"coalesce(array_size(`{field.name}`), 0) * {_BYTES_PER_FIELD}L")
+        if isinstance(field.dataType, ArrayType | MapType):
+            terms.append(f"greatest(size(`{field.name}`), 0) * {_BYTES_PER_FIELD}L")
     return " + ".join(terms)
