@@ -7,9 +7,9 @@ from grantlens.groups.entries import entry_counts
 from grantlens.model import ACCOUNT, GROUP_KEY, PRINCIPAL_KEY
 from grantlens.operators.graph import connected_components, strong_components
 from grantlens.operators.joins import balanced_join
-from grantlens.operators.staging import checkpoint, stage
+from grantlens.operators.staging import stage
 from grantlens.plans.audit import Audit
-from grantlens.plans.membership import Membership, account_groups, trace
+from grantlens.plans.membership import Membership, account_groups
 from grantlens.plans.resolution import granted_groups
 from grantlens.sources import Sources
 
@@ -39,20 +39,10 @@ def families(sources: Sources) -> DataFrame:
 
 def paths(audit: Audit) -> DataFrame:
     """The shortest chain of groups from each granted group down to each principal it stands for."""
-    membership, granted = audit.membership, granted_groups(audit.flat.frame)
-    in_reach = membership.groups_below(granted).select(*GROUP_KEY).distinct()
-    closure = trace(checkpoint(membership.nesting().join(in_reach, GROUP_KEY, "semi")), with_path=True)
-    granted = granted.selectExpr("*", "array(group_id) AS group_path")
-    nested = granted.join(closure.hinted, GROUP_KEY).selectExpr(
-        "grantee_key",
-        f"'{ACCOUNT}' AS group_scope",
-        "nested_group_id AS group_id",
-        "concat(group_path, path) AS group_path",
-    )
     return (
-        balanced_join(granted.unionByName(nested), membership.direct_members, GROUP_KEY)
+        audit.membership.members_of(granted_groups(audit.flat.frame), with_path=True)
         .groupBy("grantee_key", *PRINCIPAL_KEY)
-        .agg(F.expr("min(struct(size(group_path) AS depth, group_path)) AS best"))
+        .agg(F.expr("min(struct(depth, group_path)) AS best"))
         .select("grantee_key", *PRINCIPAL_KEY, "best.group_path", "best.depth")
     )
 

@@ -1,6 +1,6 @@
 """Reachability and connectivity on edge tables with the columns ``source`` and ``target``."""
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from grantlens.operators.staging import Staged, checkpoint, stage
 
 _PASSES_BETWEEN_MEASUREMENTS = 6
 _LEVELS_BEFORE_DOUBLING = 16
-_ROWS_PER_BATCH = 50_000
+_NODES_PER_BATCH = 50_000
 
 
 def shortest_paths(edges: DataFrame, with_path: bool = False) -> Staged:
@@ -68,61 +68,83 @@ class Reachability:
             neighbours = defaultdict(list)
             for source, target in zip(*edges.frame.select("source", "target").toArrow().to_pydict().values()):
                 neighbours[source].append(target)
-            self._neighbours = edges.frame.sparkSession.sparkContext.broadcast(dict(neighbours))
+            in_order = {source: sorted(targets) for source, targets in neighbours.items()}
+            self._neighbours = edges.frame.sparkSession.sparkContext.broadcast(in_order)
 
-    def of(self, roots: DataFrame) -> DataFrame:
-        """Each row of ``roots`` with its own ``node`` and every other in reach, and their smallest ``depth``."""
-        start = roots.withColumn("depth", F.lit(0))
-        return self._by_joins(start) if self._neighbours is None else self._within_tasks(start)
+    def of(self, roots: DataFrame, with_path: bool = False) -> DataFrame:
+        """Each row of ``roots`` with its own ``node`` and every other in reach, and their smallest ``depth``.
 
-    def _within_tasks(self, start: DataFrame) -> DataFrame:
+        ``with_path`` adds ``path``, the nodes after the root on the shortest path that sorts first.
+        """
+        start = roots.selectExpr("*", *_at_root(with_path))
+        return self._by_joins(start, with_path) if self._neighbours is None else self._within_tasks(start, with_path)
+
+    def _within_tasks(self, start: DataFrame, with_path: bool) -> DataFrame:
         neighbours = self._neighbours
 
-        def depths_from(root: str) -> dict[str, int]:
-            depths, queue, targets = {root: 0}, [root], neighbours.value
-            for node in queue:
+        def walk(root: str) -> Iterator[tuple[str, int, list[str]]]:
+            # Neighbours are sorted, so the first path to reach a node is also the one that sorts first.
+            seen, queue, targets = {root}, deque([(root, 0, [])]), neighbours.value
+            while queue:
+                node, depth, path = queue.popleft()
+                yield node, depth, path
                 for target in targets.get(node, ()):
-                    if target not in depths:
-                        depths[target] = depths[node] + 1
-                        queue.append(target)
-            return depths
+                    if target not in seen:
+                        seen.add(target)
+                        queue.append((target, depth + 1, [*path, target] if with_path else path))
+
+        def beside_roots(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+            rows, nodes, depths, paths = zip(*found)
+            columns = dict(zip(batch.column_names, batch.take(list(rows)).columns)) | {"node": nodes, "depth": depths}
+            return pa.record_batch(columns | {"path": paths} if with_path else columns, batch.schema)
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = []
+                found, size = [], 0
                 for row, root in enumerate(batch["node"].to_pylist()):
-                    found += [(row, node, depth) for node, depth in depths_from(root).items()]
-                    if len(found) >= _ROWS_PER_BATCH or row == len(batch) - 1:
-                        rows, nodes, depths = zip(*found)
-                        columns = dict(zip(batch.column_names, batch.take(list(rows)).columns))
-                        yield pa.record_batch(columns | {"node": nodes, "depth": depths}, batch.schema)
-                        found = []
+                    for node, depth, path in walk(root):
+                        found.append((row, node, depth, path))
+                        size += 1 + len(path)
+                        if size >= _NODES_PER_BATCH:
+                            yield beside_roots(batch, found)
+                            found, size = [], 0
+                if found:
+                    yield beside_roots(batch, found)
 
         return start.mapInArrow(search, start.schema)
 
-    def _by_joins(self, start: DataFrame) -> DataFrame:
-        rows = stage(start.withColumnRenamed("node", "root").drop("depth"))
-        frontier = stage(rows.frame.selectExpr("root", "root AS node", "0 AS depth").distinct())
-        known = frontier.frame
-        follow = repeated_join(self._edges.narrowed("source AS node", "target", "1 AS length"), ["node"])
+    def _by_joins(self, start: DataFrame, with_path: bool) -> DataFrame:
+        def joiner(edges: Staged, length: str, onward: str) -> Callable[[DataFrame], DataFrame]:
+            step = ["source AS node", "target", f"{length} AS length", *[f"{onward} AS onward"] * with_path]
+            return repeated_join(edges.narrowed(*step), ["node"])
+
+        rows = stage(start.withColumnRenamed("node", "root").drop("depth", *["path"] * with_path))
+        frontier = stage(rows.frame.select("root").distinct().selectExpr("root", "root AS node", *_at_root(with_path)))
+        known, follow = frontier.frame, joiner(self._edges, "1", "array(target)")
         for level in range(_LEVELS_BEFORE_DOUBLING + 1):
             if not frontier.rows:
                 break
             if level == _LEVELS_BEFORE_DOUBLING:
-                jumps = self._closure_around(frontier.frame).narrowed("source AS node", "target", "depth AS length")
-                follow = repeated_join(jumps, ["node"])
-            reached = follow(frontier.frame).groupBy("root", F.col("target").alias("node"))
-            frontier = stage(reached.agg(F.expr("min(depth + length) AS depth")).join(known, ["root", "node"], "anti"))
+                follow = joiner(self._closure_around(frontier.frame, with_path), "depth", "path")
+            longer = follow(frontier.frame).selectExpr(
+                "root AS source", "target", "depth + length AS depth", *["concat(path, onward) AS path"] * with_path
+            )
+            reached = _shortest(longer, with_path).withColumnsRenamed({"source": "root", "target": "node"})
+            frontier = stage(reached.join(known, ["root", "node"], "anti"))
             known = known.unionByName(frontier.frame)
         return balanced_join(known, rows, ["root"]).select(*start.columns)
 
-    def _closure_around(self, nodes: DataFrame) -> Staged:
+    def _closure_around(self, nodes: DataFrame, with_path: bool) -> Staged:
         """``shortest_paths`` within the connected components of ``nodes``."""
         edges = self._edges.frame.select("source", "target")
         components = connected_components(edges)
         unfinished = stage(components.join(nodes, "node", "semi").select("component").distinct())
         around = balanced_join(components, unfinished, ["component"]).selectExpr("node AS source")
-        return shortest_paths(checkpoint(edges.join(around, "source", "semi")))
+        return shortest_paths(checkpoint(edges.join(around, "source", "semi")), with_path)
+
+
+def _at_root(with_path: bool) -> list[str]:
+    return ["0 AS depth", *["CAST(array() AS array<string>) AS path"] * with_path]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from grantlens.sources import Sources
 
 _IS_GROUP = f"principal_type = '{GROUP}'"
 _NODE = "group_scope || '/' || group_id"
+_ID_OF_NODE = "substr(node, instr(node, '/') + 1)"
 
 # What a link between two groups takes in a task's memory, beside the text of their ids.
 _BYTES_PER_LINK = 256
@@ -109,43 +110,41 @@ class Membership:
     @computed_once
     def closure(self) -> Staged:
         """Every group with every account group nested in it and the shortest ``depth`` between them."""
-        return trace(self.nesting())
+        edges = self.nesting().selectExpr(
+            "struct(group_id AS id, group_scope AS scope) AS source",
+            f"struct(nested_group_id AS id, '{ACCOUNT}' AS scope) AS target",
+        )
+        return shortest_paths(edges).narrowed(
+            "source.scope AS group_scope", "source.id AS group_id", "target.id AS nested_group_id", "depth"
+        )
 
-    def groups_below(self, groups: DataFrame) -> DataFrame:
-        """Each row of ``groups``, as the struct ``top``, with its own and every nested group at ``depth`` from 0."""
-        return self.reachability.of(groups.selectExpr("struct(*) AS top", f"{_NODE} AS node")).selectExpr(
+    def groups_below(self, groups: DataFrame, with_path: bool = False) -> DataFrame:
+        """Each row of ``groups``, as the struct ``top``, with its own and every nested group at ``depth`` from 0.
+
+        ``with_path`` adds ``group_path``, the ids from the top down on the shortest way that sorts first.
+        """
+        roots = groups.selectExpr("struct(*) AS top", f"{_NODE} AS node")
+        return self.reachability.of(roots, with_path).selectExpr(
             "top",
             "substring_index(node, '/', 1) AS group_scope",
-            "substr(node, instr(node, '/') + 1) AS group_id",
+            f"{_ID_OF_NODE} AS group_id",
             "depth",
+            *[f"array_prepend(transform(path, node -> {_ID_OF_NODE}), top.group_id) AS group_path"] * with_path,
         )
 
-    def members_of(self, groups: DataFrame) -> DataFrame:
+    def members_of(self, groups: DataFrame, with_path: bool = False) -> DataFrame:
         """Each row of ``groups`` with the principals of its group, and their ``depth`` from 1.
 
-        A principal comes once for every group below that lists it; callers aggregate as they need.
+        A principal comes once for every group below that lists it, if asked with the ``group_path`` to that
+        group; callers aggregate as they need.
         """
-        below, members = self.groups_below(groups), self.direct_members
+        below, members = self.groups_below(groups, with_path), self.direct_members
+        way = ["depth + 1 AS depth", *["group_path"] * with_path]
         return balanced_join(below if members.is_small else checkpoint(below), members, GROUP_KEY).selectExpr(
-            "top.*", *PRINCIPAL_KEY, "principal", "principal_display_name", "depth + 1 AS depth"
+            "top.*", *PRINCIPAL_KEY, "principal", "principal_display_name", *way
         )
 
 
-def trace(nesting: DataFrame, with_path: bool = False) -> Staged:
-    """The closure of some rows of ``Membership.nesting``; ``with_path`` adds the ids on the way down as ``path``."""
-    edges = nesting.selectExpr(
-        "struct(group_id AS id, group_scope AS scope) AS source",
-        f"struct(nested_group_id AS id, '{ACCOUNT}' AS scope) AS target",
-    )
-    return shortest_paths(edges, with_path).narrowed(
-        "source.scope AS group_scope",
-        "source.id AS group_id",
-        "target.id AS nested_group_id",
-        "depth",
-        *["path.id AS path"] * with_path,
-    )
-
-
 def _as_records(table: DataFrame, principal_type: str, name: str, active: str) -> DataFrame:
     return table.selectExpr(
         f"'{principal_type}' AS principal_type",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grantlens import Audit, AuditOptions, Sources
 from grantlens.changes.ledger import GrantLedger
+from grantlens.groups import nesting
 from grantlens.model import SOURCE_TABLE_KEY
 from grantlens.operators.clustering import clusters_of
 from grantlens.plans.resolution import granted_groups
@@ -76,6 +77,17 @@ def test_a_ring_of_groups_costs_only_the_audits_that_reach_it(spark, tmp_path):
         assert audit.membership.groups_below(granted_groups(audit.flat.frame)).count() == reached
 
 
+def test_the_way_round_a_granted_ring_is_traced_from_the_granted_group_alone(spark, tmp_path):
+    account = Account()
+    account.user("1", "ann")
+    for number in range(1499):
+        account.group(str(number), f"ring{number}", f"Groups/{number + 1}")
+    account.group("1499", "ring1499", "Groups/0", "Users/1")
+    account.own("ring7", "c")
+    found = nesting.paths(account.audit(spark, tmp_path))
+    assert rows_of(found, "grantee_key", "group_path", "depth") == [("ring7", list(map(str, range(7, 1500))), 1493)]
+
+
 def test_the_grants_of_one_table_are_found_without_reading_the_ledger(spark, tmp_path):
     grants = spark.range(0, 100_000, 1, 2).selectExpr(
         "'ann' AS grantee",
