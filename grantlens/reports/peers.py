@@ -4,8 +4,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from grantlens.model import PRINCIPAL_KEY, TABLE_KEY
+from grantlens.model import PRINCIPAL_KEY
 from grantlens.operators.sets import equal_sets, similar_sets
+from grantlens.operators.staging import checkpoint
 from grantlens.plans.bitmaps import BLOCK_KEY
 
 
@@ -20,9 +21,10 @@ def profiles(blocks: DataFrame) -> DataFrame:
     )
 
 
-def similar_readers(effective: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_readers(blocks: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of principals whose readable tables have a Jaccard similarity of at least ``threshold``."""
-    return similar_sets(effective, PRINCIPAL_KEY, TABLE_KEY, threshold).selectExpr(
+    packed = checkpoint(blocks.select(*PRINCIPAL_KEY, *BLOCK_KEY, "readable"))
+    return similar_sets(packed, PRINCIPAL_KEY, BLOCK_KEY, threshold, word="readable").selectExpr(
         "a.principal_type AS type_a",
         "a.principal_id AS id_a",
         "b.principal_type AS type_b",

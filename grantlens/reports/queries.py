@@ -163,8 +163,7 @@ def approx_similar_principals(
     spark: SparkSession, data: Data, options: AuditOptions = EXAMPLE_OPTIONS, threshold: Fraction = Fraction(4, 5)
 ) -> DataFrame:
     """Pairs of principals that can read nearly the same tables. No pair is missed."""
-    effective = Audit(Sources.of(spark, data), options).effective_access(rereadable=True)
-    return peers.similar_readers(effective, threshold)
+    return peers.similar_readers(Audit(Sources.of(spark, data), options).access_blocks(), threshold)
 
 
 def export_owner_reviews(

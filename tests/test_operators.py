@@ -65,6 +65,25 @@ def test_everything_in_reach_of_some_roots(spark, edges, broadcast):
     assert sorted(rows_of(found)) == sorted((root, str(node), depth) for (root, node), depth in expected.items())
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_the_first_of_the_shortest_paths_from_some_roots(spark, edges, broadcast):
+    two_ways = [("top", "b"), ("top", "a"), ("a", "z"), ("b", "y"), ("y", "end"), ("z", "end")]
+    named, roots = [(str(source), str(target)) for source, target in edges] + two_ways, ["3", "220", "301", "top"]
+    staged = stage(frame(spark, "source target", named))
+    search = Reachability(staged if broadcast else replace(staged, size=2**40))
+    found = search.of(frame(spark, "label node", zip(roots, roots)), with_path=True)
+    expected = {pair: path for pair, path in best_paths(named).items() if pair[0] in roots}
+    expected |= {(root, root): [] for root in roots}
+    assert expected["top", "end"] == ["a", "z", "end"]
+    assert sorted(rows_of(found)) == sorted((*pair, len(path), path) for pair, path in expected.items())
+
+
+@pytest.mark.parametrize("value", ["binary(text)", "array(text)", "map(id, text)", "struct(text)"])
+def test_values_of_any_length_are_measured(spark, value):
+    texts = spark.range(50).selectExpr("id", "repeat('x', 1000) AS text")
+    assert stage(texts.selectExpr(f"IF(id = 0, NULL, {value}) AS value")).size > 49 * 1000
+
+
 def test_only_what_was_measured_to_be_small_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10kb")
@@ -161,6 +180,25 @@ def test_similar_sets(spark, threshold):
     ]
 
 
+def test_similar_sets_that_come_packed(spark):
+    dice = random.Random(6)
+    kinds = [{63, *dice.sample(range(span), size)} for span, size in ((64, 5), (64, 60), (300, 40), (5000, 2500))]
+    sets = [kind ^ set(dice.sample(range(300), dice.randint(0, 9))) for kind in kinds for _ in range(12)] + kinds * 2
+    words = Counter({(owner, 99): 0 for owner in (0, 900, 901)})
+    for owner, elements in enumerate(sets):
+        for block, slot in (divmod(element, 64) for element in elements):
+            words[owner, block] += -(1 << 63) if slot == 63 else 1 << slot
+    packed = frame(as_if_large(spark), "owner block bits", [(*place, word) for place, word in words.items()])
+
+    found = similar_sets(packed, ["owner"], ["block"], Fraction(4, 5), word="bits")
+
+    assert sorted(rows_of(found, "a.owner", "b.owner", "shared_count", "union_count")) == [
+        (a, b, len(one & other), len(one | other))
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if 5 * len(one & other) >= 4 * len(one | other)
+    ]
+
+
 @pytest.mark.parametrize("min_support", [1, 5])
 def test_frequent_itemsets(spark, min_support):
     dice = random.Random(7)
