@@ -5,6 +5,9 @@ and Aiken, 2003), so two equal runs of the minimum length are certain to share o
 on their fingerprint, and those that have company are extended both ways to every stretch of the minimum
 length around them. A stretch that occurs earlier too is deleted; overlapping ones add up to whole runs.
 Occurrences are compared with the first of their kind, never in pairs.
+
+Many corpora keep a paragraph on one line. So that a repeat is found however the text was wrapped, a long
+line counts as several and gives that many independent hashes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +26,11 @@ from grantlens.llm.corpus import (
 from grantlens.operators.joins import balanced_join
 from grantlens.operators.staging import checkpoint, stage
 
+# A line counts once for every so many bytes that it begins, about the width of wrapped text.
+LINE_BYTES = 100
+
 
-def winnowed(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def winnowed(docs: DataFrame, min_lines: int, gram_lines: int, line_bytes: int = LINE_BYTES) -> DataFrame:
     """Each selected ``fingerprint``, with ``KEY`` and the ``lines`` it can be extended over.
 
     Those are the number and hash of each line in the windows that selected it, blank lines left out.
@@ -32,7 +38,12 @@ def winnowed(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     width = min_lines - gram_lines + 1
 
     def numbered(line: Column, number: Column) -> Column:
-        return F.when(line.rlike(r"\S"), F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+        def hashed(seed: Column) -> Column:
+            return F.struct(number.alias("number"), F.xxhash64(seed, line).alias("hash"))
+
+        # A line that counts ``min_lines`` times is a run by itself, so more hashes would change nothing.
+        weight = F.least(F.ceil(F.octet_length(line) / line_bytes), F.lit(min_lines))
+        return F.when(line.rlike(r"\S"), F.transform(F.sequence(F.lit(1), weight), hashed))
 
     def fingerprints(lines: Column) -> Column:
         def gram(start: Column) -> Column:
@@ -57,17 +68,21 @@ def winnowed(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
         grams = F.transform(F.sequence(F.lit(0), F.size(lines) - gram_lines), gram)
         return F.when(F.size(lines) >= min_lines, let(let(grams, minima), selections))
 
-    lines = F.array_compact(F.transform(F.split(whole_text(), "\n"), numbered))
+    lines = F.flatten(F.array_compact(F.transform(F.split(whole_text(), "\n"), numbered)))
     selected = docs.select(*key_columns(), let(lines, fingerprints).alias("selected"))
     # Before a plain inline, Spark would compute each array twice more just to see that it is not empty.
     return selected.select(*KEY, F.inline_outer("selected")).where("fingerprint IS NOT NULL")
 
 
-def repeated_stretches(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def repeated_stretches(
+    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, line_bytes: int = LINE_BYTES
+) -> DataFrame:
     """``KEY`` and the lines ``start`` to ``end``, exclusive, of every ``min_lines`` lines that also occur earlier."""
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("a fingerprint covers at least one line and at most the shortest run")
-    positions = checkpoint(winnowed(docs, min_lines, gram_lines))
+    if line_bytes < 1:
+        raise ValueError("a line is at least one byte wide")
+    positions = checkpoint(winnowed(docs, min_lines, gram_lines, line_bytes))
     shared = stage(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
     lines, offset = F.col("lines"), F.col("offset")
     stretches = checkpoint(
@@ -86,17 +101,20 @@ def repeated_stretches(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2)
     return balanced_join(stretches, repeated, ["hashes"]).where(place > F.col("first")).select(*KEY, "start", "end")
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def delete_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, line_bytes: int = LINE_BYTES
+) -> DataFrame:
     """``docs`` without the later occurrences of repeated runs in ``text``, and with ``n_lines`` and ``n_removed``.
 
-    A run is ``min_lines`` or more consecutive lines, split at line feeds and compared by a 64-bit hash
-    each. Blank lines neither count nor break a run, and go only from inside one. An occurrence is later
-    if its ``doc_id``, and then its line number, is greater; all are judged on the input.
+    A run is consecutive lines, split at line feeds, that count as ``min_lines`` or more. A line counts once
+    for every ``line_bytes`` that it begins: by default three short lines are a run, and so is one of over
+    200 bytes. Lines are compared whole, by a 64-bit hash for each time they count. Blank lines neither
+    count nor break a run, and go only from inside one. An occurrence is later if its ``doc_id``, and then
+    its line number, is greater; all are judged on the input.
 
     A text from which nothing goes, null included, stays as it is. ``n_lines`` counts the input's lines, of
-    which a null or empty text has none.
-    Null ids come last. Rows with one id tie, so a repeated row does not delete its twin. An empty table
-    gives no rows, and input columns named like the two counts are replaced.
+    which a null or empty text has none. Null ids come last. Rows with one id tie, so a repeated row does not
+    delete its twin. An empty table gives no rows, and input columns named like the two counts are replaced.
     """
 
     def rewritten(spans: Column) -> Column:
@@ -112,4 +130,5 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
 
         return let(F.split(whole_text(), "\n"), result)
 
-    return with_facts(docs, spans_per_document(repeated_stretches(docs, min_lines, gram_lines)), rewritten)
+    repeats = repeated_stretches(docs, min_lines, gram_lines, line_bytes)
+    return with_facts(docs, spans_per_document(repeats), rewritten)

@@ -5,7 +5,7 @@ import pytest
 from grantlens.llm import queries
 from grantlens.llm.line_dedup import delete_repeated_lines
 from tests.llm import brute_force
-from tests.llm.corpora import CLASHING, assert_same_rows, colliding_rows, frame, odd_rows, passes_through
+from tests.llm.corpora import CLASHING, assert_same_rows, colliding_rows, frame, odd_rows, passes_through, prose
 
 
 def summary(rows):
@@ -27,6 +27,20 @@ def test_winnowing_misses_no_run(spark, min_lines, gram_lines):
     assert_same_rows(summary(result), brute_force.without_repeated_lines(rows, min_lines))
 
 
+@pytest.mark.parametrize(("min_lines", "gram_lines"), [(3, 2), (7, 3)])
+def test_winnowing_misses_no_run_of_short_and_long_lines(spark, min_lines, gram_lines):
+    rows = colliding_rows(min_lines, ["a\n", "b\n", "a", "é", "ccc", "\n"])
+    result = delete_repeated_lines(frame(spark, rows), min_lines, gram_lines, line_bytes=2).collect()
+    assert_same_rows(summary(result), brute_force.without_repeated_lines(rows, min_lines, line_bytes=2))
+
+
+def test_a_repeated_paragraph_goes_but_a_repeated_heading_stays(spark):
+    paragraph, at_the_limit = prose(1, 55, line_words=55), "é" * 100
+    rows = [(n, f"Notes\nby {n}\n{paragraph}\nsee {n}\n{at_the_limit}\nor {n}\n{at_the_limit}!") for n in (1, 2)]
+    result = {row.doc_id: row.text for row in delete_repeated_lines(frame(spark, rows)).collect()}
+    assert result == {1: rows[0][1], 2: f"Notes\nby 2\nsee 2\n{at_the_limit}\nor 2"}
+
+
 def test_a_run_in_most_documents_survives_only_in_the_first(spark, shuffled_joins):
     rows = [(number, f"title {number}\nhome\n\nabout\nlegal\nend {number % 2}") for number in range(200)]
     result = {row.doc_id: row.text for row in delete_repeated_lines(frame(spark, rows)).collect()}
