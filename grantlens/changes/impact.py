@@ -40,12 +40,14 @@ def _touched_by(changes: DataFrame, sources: Sources) -> tuple[Sources, DataFram
     decided = stage(log.last_changes(log.valid_changes(changes).where(deciding)))
     tables, schemas = decided.narrowed(*SOURCE_TABLE_KEY).hinted, decided.narrowed(*object_columns("table")[:2]).hinted
     starting = log.complete_grants(sources["table_privileges"]).where(deciding).select(*GRANT_KEY)
-    before = starting.join(tables, SOURCE_TABLE_KEY, "semi").distinct().selectExpr("*", "true AS was_held")
-    granted = checkpoint(
-        before.join(decided.frame, GRANT_KEY, "full").selectExpr(
-            *GRANT_KEY, f"IF(was_held, {BEFORE}, 0) + IF(coalesce(is_held, was_held), {AFTER}, 0) AS sides"
-        )
+    # A changed grant comes once per side that holds it. Repeats merge when grants are packed, which saves a shuffle.
+    former = (
+        starting.join(tables, SOURCE_TABLE_KEY, "semi")
+        .join(decided.narrowed(*GRANT_KEY, f"{BEFORE} AS sides").hinted, GRANT_KEY, "left")
+        .fillna({"sides": BOTH})
     )
+    given = decided.frame.where("is_held").selectExpr(*GRANT_KEY, f"{AFTER} AS sides")
+    granted = checkpoint(former.unionByName(given))
     touched = sources.replacing(
         table_privileges=granted,
         info_tables=sources["info_tables"].join(tables, SOURCE_TABLE_KEY, "semi"),
