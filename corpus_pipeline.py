@@ -28,7 +28,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of paragraphs and runs of lines, and drop the documents of which that leaves nothing."""
+    """Delete later repeats of lines and runs of lines, and drop the documents of which that leaves nothing."""
     return (
         delete_repeated_lines(docs.select(DOCUMENT_COLUMNS))
         .where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))

@@ -1,4 +1,4 @@
-"""Deleting repeated runs of lines, found by winnowing over line hashes.
+"""Deleting repeated lines and runs of lines, found by winnowing over line hashes.
 
 Of every few consecutive k-line hashes the smallest is selected as a fingerprint (Schleimer, Wilkerson
 and Aiken, 2003), so two equal runs of the minimum length are certain to share one. Positions are joined
@@ -6,8 +6,8 @@ on their fingerprint, and those that have company are extended both ways to ever
 length around them. A stretch that occurs earlier too is deleted; overlapping ones add up to whole runs.
 Occurrences are compared with the first of their kind, never in pairs.
 
-Many corpora keep a paragraph on one line. So that a repeat is found however the text was wrapped, a long
-line counts as several and gives that many independent hashes.
+By default any line is a run by itself, however short. Where a caller asks for longer runs, a long line counts
+as several and gives that many independent hashes, because many corpora keep a paragraph on one line.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,19 +30,30 @@ from grantlens.operators.staging import checkpoint, stage
 LINE_BYTES = 100
 
 
+def _stretch_size(min_lines: int) -> int:
+    """How many hashes a stretch has.
+
+    With fewer than two, different lines of a large corpus would collide, and no stretch would span the
+    blank lines inside a run.
+    """
+    return max(min_lines, 2)
+
+
 def winnowed(docs: DataFrame, min_lines: int, gram_lines: int, line_bytes: int = LINE_BYTES) -> DataFrame:
     """Each selected ``fingerprint``, with ``KEY`` and the ``lines`` it can be extended over.
 
     Those are the number and hash of each line in the windows that selected it, blank lines left out.
     """
-    width = min_lines - gram_lines + 1
+    size = _stretch_size(min_lines)
+    width = size - gram_lines + 1
 
     def numbered(line: Column, number: Column) -> Column:
         def hashed(seed: Column) -> Column:
             return F.struct(number.alias("number"), F.xxhash64(seed, line).alias("hash"))
 
-        # A line that counts ``min_lines`` times is a run by itself, so more hashes would change nothing.
-        weight = F.least(F.ceil(F.octet_length(line) / line_bytes), F.lit(min_lines))
+        # A line that counts ``min_lines`` times is a run by itself, so it fills exactly one stretch.
+        counts = F.ceil(F.octet_length(line) / line_bytes)
+        weight = F.when(counts >= min_lines, size).otherwise(counts)
         return F.when(line.rlike(r"\S"), F.transform(F.sequence(F.lit(1), weight), hashed))
 
     def fingerprints(lines: Column) -> Column:
@@ -54,19 +65,19 @@ def winnowed(docs: DataFrame, min_lines: int, gram_lines: int, line_bytes: int =
                 places = [window + step for step in range(width)]
                 return F.array_min(F.array(*(F.struct(grams[at].alias("hash"), at.alias("at")) for at in places)))
 
-            return F.transform(F.sequence(F.lit(0), F.size(lines) - min_lines), leftmost_smallest)
+            return F.transform(F.sequence(F.lit(0), F.size(lines) - size), leftmost_smallest)
 
         def selections(chosen: Column) -> Column:
             def selection(choice: Column, window: Column) -> Column:
                 repeats = sum(choice.eqNullSafe(F.get(chosen, window + step)).cast("int") for step in range(width))
-                reach = F.transform(F.sequence(window, window + repeats + min_lines - 2), lambda at: lines[at])
+                reach = F.transform(F.sequence(window, window + repeats + size - 2), lambda at: lines[at])
                 record = F.struct(choice["hash"].alias("fingerprint"), reach.alias("lines"))
                 return F.when(~choice.eqNullSafe(F.get(chosen, window - 1)), record)
 
             return F.array_compact(F.transform(chosen, selection))
 
         grams = F.transform(F.sequence(F.lit(0), F.size(lines) - gram_lines), gram)
-        return F.when(F.size(lines) >= min_lines, let(let(grams, minima), selections))
+        return F.when(F.size(lines) >= size, let(let(grams, minima), selections))
 
     lines = F.flatten(F.array_compact(F.transform(F.split(whole_text(), "\n"), numbered)))
     selected = docs.select(*key_columns(), let(lines, fingerprints).alias("selected"))
@@ -75,24 +86,24 @@ def winnowed(docs: DataFrame, min_lines: int, gram_lines: int, line_bytes: int =
 
 
 def repeated_stretches(
-    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, line_bytes: int = LINE_BYTES
+    docs: DataFrame, min_lines: int = 1, gram_lines: int = 1, line_bytes: int = LINE_BYTES
 ) -> DataFrame:
-    """``KEY`` and the lines ``start`` to ``end``, exclusive, of every ``min_lines`` lines that also occur earlier."""
+    """``KEY`` and the lines ``start`` to ``end``, exclusive, of every stretch that also occurs earlier."""
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("a fingerprint covers at least one line and at most the shortest run")
     if line_bytes < 1:
         raise ValueError("a line is at least one byte wide")
     positions = checkpoint(winnowed(docs, min_lines, gram_lines, line_bytes))
     shared = stage(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    lines, offset = F.col("lines"), F.col("offset")
+    lines, offset, size = F.col("lines"), F.col("offset"), _stretch_size(min_lines)
     stretches = checkpoint(
         balanced_join(positions, shared, ["fingerprint"])
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size(lines) - min_lines)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size(lines) - size)))
         .select(
-            F.slice(lines["hash"], offset + 1, min_lines).alias("hashes"),
+            F.slice(lines["hash"], offset + 1, size).alias("hashes"),
             *KEY,
             lines[offset]["number"].alias("start"),
-            (lines[offset + min_lines - 1]["number"] + 1).alias("end"),
+            (lines[offset + size - 1]["number"] + 1).alias("end"),
         )
     )
     place = F.struct("doc", "start")
@@ -102,15 +113,15 @@ def repeated_stretches(
 
 
 def delete_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, line_bytes: int = LINE_BYTES
+    docs: DataFrame, min_lines: int = 1, gram_lines: int = 1, line_bytes: int = LINE_BYTES
 ) -> DataFrame:
     """``docs`` without the later occurrences of repeated runs in ``text``, and with ``n_lines`` and ``n_removed``.
 
-    A run is consecutive lines, split at line feeds, that count as ``min_lines`` or more. A line counts once
-    for every ``line_bytes`` that it begins: by default three short lines are a run, and so is one of over
-    200 bytes. Lines are compared whole, by a 64-bit hash for each time they count. Blank lines neither
-    count nor break a run, and go only from inside one. An occurrence is later if its ``doc_id``, and then
-    its line number, is greater; all are judged on the input.
+    A run is consecutive lines, split at line feeds, that count as ``min_lines`` or more, so by default
+    every later copy of a line goes. A line counts once for every ``line_bytes`` that it begins. Lines are
+    compared whole, and a run by two or more 64-bit hashes. Blank lines neither count nor break a run,
+    and go only from inside one. An occurrence is later if its ``doc_id``, and then its line number, is
+    greater; all are judged on the input.
 
     A text from which nothing goes, null included, stays as it is. ``n_lines`` counts the input's lines, of
     which a null or empty text has none. Null ids come last. Rows with one id tie, so a repeated row does not

@@ -57,7 +57,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three short or fewer long lines that occurred earlier."""
+    """Each document without the lines and runs of lines that occurred earlier."""
     deduplicated = delete_repeated_lines(read_table(spark, data_dir, "documents"))
     return deduplicated.select("doc_id", "n_lines", "n_removed", "text")
 

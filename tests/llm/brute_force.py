@@ -62,15 +62,15 @@ def without_repeated_passages(rows, window=13):
         yield doc_id, len(own), len(gone), " ".join(word for place, word in enumerate(own) if place not in gone)
 
 
-def without_repeated_lines(rows, min_lines=3, line_bytes=100):
+def without_repeated_lines(rows, min_lines=1, line_bytes=100):
     """Id, number of lines removed and remaining text."""
 
     def stretches(text):
-        """All runs of at most ``min_lines`` lines; any longer run is a chain of these."""
+        """All runs of at most ``min_lines`` lines, or two; any longer run is an overlapping chain of these."""
         numbered = [(number, line) for number, line in enumerate((text or "").split("\n")) if words(line)]
         return [
             (tuple(line for _, line in run), run[0][0], run[-1][0] + 1)
-            for size in range(1, min_lines + 1)
+            for size in range(1, max(min_lines, 2) + 1)
             for run in windows(numbered, size)
             if sum(math.ceil(len(line.encode()) / line_bytes) for _, line in run) >= min_lines
         ]

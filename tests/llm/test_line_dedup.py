@@ -12,9 +12,11 @@ def summary(rows):
     return [(row.doc_id, row.n_removed, row.text) for row in rows]
 
 
-def test_odd_rows_and_clashing_columns(spark):
-    result = delete_repeated_lines(frame(spark, odd_rows(), [*CLASHING, "lines", "n_removed"])).collect()
-    assert_same_rows(summary(result), brute_force.without_repeated_lines(odd_rows()))
+@pytest.mark.parametrize(("min_lines", "gram_lines"), [(1, 1), (3, 2)])
+def test_odd_rows_and_clashing_columns(spark, min_lines, gram_lines):
+    docs = frame(spark, odd_rows(), [*CLASHING, "lines", "n_removed"])
+    result = delete_repeated_lines(docs, min_lines, gram_lines).collect()
+    assert_same_rows(summary(result), brute_force.without_repeated_lines(odd_rows(), min_lines))
     assert passes_through(result, [*CLASHING, "lines"])
     lines_given = [(doc_id, text.count("\n") + 1 if text else 0) for doc_id, text in odd_rows()]
     assert_same_rows([(row.doc_id, row.n_lines) for row in result], lines_given)
@@ -34,10 +36,17 @@ def test_winnowing_misses_no_run_of_short_and_long_lines(spark, min_lines, gram_
     assert_same_rows(summary(result), brute_force.without_repeated_lines(rows, min_lines, line_bytes=2))
 
 
-def test_a_repeated_paragraph_goes_but_a_repeated_heading_stays(spark):
+@pytest.mark.parametrize("shared", ["x", "All rights reserved.", "home\nabout", "home\n\nabout"])
+def test_a_short_line_or_two_in_every_document_survive_only_in_the_first(spark, shuffled_joins, shared):
+    rows = [(number, f"title {number}\n{shared}\nend {number}") for number in range(200)]
+    result = {row.doc_id: row.text for row in delete_repeated_lines(frame(spark, rows)).collect()}
+    assert result == {0: rows[0][1]} | {number: f"title {number}\nend {number}" for number in range(1, 200)}
+
+
+def test_with_runs_of_three_a_repeated_paragraph_goes_but_a_repeated_heading_stays(spark):
     paragraph, at_the_limit = prose(1, 55, line_words=55), "é" * 100
     rows = [(n, f"Notes\nby {n}\n{paragraph}\nsee {n}\n{at_the_limit}\nor {n}\n{at_the_limit}!") for n in (1, 2)]
-    result = {row.doc_id: row.text for row in delete_repeated_lines(frame(spark, rows)).collect()}
+    result = {row.doc_id: row.text for row in delete_repeated_lines(frame(spark, rows), 3, 2).collect()}
     assert result == {1: rows[0][1], 2: f"Notes\nby 2\nsee 2\n{at_the_limit}\nor 2"}
 
 

@@ -37,5 +37,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert set() < ids[4] < ids[3]
 
 
+def test_the_line_stage_deletes_a_single_short_line(spark):
+    rows = [(1, "first\nmenu"), (2, "menu\nsecond"), (3, "menu")]
+    kept = corpus_pipeline.deduplicate_lines(spark, frame(spark, rows), "").collect()
+    assert sorted((row.doc_id, row.text, row.n_chars) for row in kept) == [(1, "first\nmenu", 10), (2, "second", 6)]
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert run(spark, tmp_path, []) == [[]] * 5
