@@ -9,7 +9,7 @@ from grantlens.model import ACCOUNT, USER
 from grantlens.operators.cooccurrence import typical_items
 from grantlens.operators.joins import balanced_join
 from grantlens.operators.ranking import first_rows, number_within
-from grantlens.operators.staging import checkpoint, side_by_side, stage
+from grantlens.operators.staging import Staged, checkpoint, side_by_side, stage
 from grantlens.plans.membership import entries
 from grantlens.sinks import Destination
 from grantlens.sources import Sources
@@ -39,10 +39,10 @@ def suggest(memberships: DataFrame, per_user: int = 5, min_share: float = 0.05)
 
     Every group of a user is a circle of colleagues, and so is everyone. A group's score is its highest share
     in any of them (see ``typical_items``); a large circle dilutes its shares, so close colleagues weigh most.
-    A share below ``min_share`` is taken for chance, except among everyone.
 
     The best groups under that score are exact: a user in m groups finds them within the first
-    m + ``per_user`` places of each circle's ranking, and looks up just those places.
+    m + ``per_user`` places of each circle's ranking, and looks up just those places. ``min_share`` only saves
+    work: smaller shares are worked out in a second pass, for the users whose list they could still change.
     """
     memberships = checkpoint(memberships)
     circles = memberships.selectExpr("user_id", "concat('group ', group_id) AS circle")
@@ -52,23 +52,38 @@ def suggest(memberships: DataFrame, per_user: int = 5, min_share: float = 0.05)
         lambda: stage(memberships.groupBy("user_id").agg(F.expr("count(*) AS group_count"))),
     )
     popular = memberships.groupBy("group_id").agg(F.expr(f"count(*) / {users.rows + _DOUBT} AS share"))
-    shares = typical.frame.drop("support").unionByName(popular.selectExpr("*", "'everyone' AS circle"))
-    rankings = stage(number_within(shares, ["circle"], [F.desc("share"), "group_id"], "place", "places"))
-
-    everyone = users.frame.selectExpr("*", "'everyone' AS circle")
-    belonging = checkpoint(balanced_join(circles, users, ["user_id"]).unionByName(everyone))
-    lengths = rankings.narrowed("circle", "places", where="place = 1")
-    lookups = balanced_join(belonging, lengths, ["circle"]).selectExpr(
-        "user_id", "circle", f"explode(sequence(1L, least(places, group_count + {per_user}))) AS place"
-    )
-    offers = (
-        balanced_join(checkpoint(lookups), rankings, ["circle", "place"])
-        .groupBy(*_PAIR)
-        .agg(F.expr("max(share) AS score"))
-        .join(memberships, _PAIR, "anti")
-    )
-    best = first_rows(offers, ["user_id"], [F.desc("score"), "group_id"], per_user, "suggestion_rank")
-    return best.select(*_PAIR, "suggestion_rank", "score")
+
+    def best_offers(typical: Staged, users: Staged) -> DataFrame:
+        shares = typical.frame.drop("support").unionByName(popular.selectExpr("*", "'everyone' AS circle"))
+        rankings = stage(number_within(shares, ["circle"], [F.desc("share"), "group_id"], "place", "places"))
+
+        everyone = users.frame.selectExpr("*", "'everyone' AS circle")
+        belonging = checkpoint(balanced_join(circles, users, ["user_id"]).unionByName(everyone))
+        lengths = rankings.narrowed("circle", "places", where="place = 1")
+        lookups = balanced_join(belonging, lengths, ["circle"]).selectExpr(
+            "user_id", "circle", f"explode(sequence(1L, least(places, group_count + {per_user}))) AS place"
+        )
+        offers = (
+            balanced_join(checkpoint(lookups), rankings, ["circle", "place"])
+            .groupBy(*_PAIR)
+            .agg(F.expr("max(share) AS score"))
+            .join(memberships, _PAIR, "anti")
+        )
+        best = first_rows(offers, ["user_id"], [F.desc("score"), "group_id"], per_user, "suggestion_rank")
+        return best.select(*_PAIR, "suggestion_rank", "score")
+
+    offered = checkpoint(best_offers(typical, users))
+    last = offered.where(f"suggestion_rank = {per_user}").select("user_id", "score")
+    to_beat = users.frame.join(last, "user_id", "left").fillna({"score": 0.0})
+    unsettled = stage(to_beat.where(F.col("score") < min_share), lowest=F.min("score")).narrowed(*users.frame.columns)
+    if not unsettled.rows:
+        return offered
+
+    theirs = stage(balanced_join(circles, unsettled, ["user_id"]).select("circle").distinct())
+    colleagues = checkpoint(balanced_join(circles, theirs, ["circle"]))
+    # No share below the lowest last offer can enter a list. Halving it keeps ties safe from rounding.
+    rarer, _ = typical_items(colleagues, memberships, ["user_id"], _DOUBT, unsettled.metrics["lowest"] / 2)
+    return offered.join(unsettled.hinted, "user_id", "anti").unionByName(best_offers(rarer, unsettled))
 
 
 def backtest(sources: Sources, hidden: Column, destination: Destination) -> DataFrame:

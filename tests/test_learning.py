@@ -90,7 +90,7 @@ def test_suggestions_are_the_best_of_all_groups(spark, tangled_dir, min_share):
     def score(user, group):
         imaginary = 2 * (support() // len(votes))
         shares = [support(own, group) / (support(own) + imaginary) for own in groups_of[user]]
-        return max([sizes[group] / (len(votes) + 2), *(share for share in shares if share >= min_share)])
+        return max([sizes[group] / (len(votes) + 2), *shares])
 
     expected = [
         (user, group, rank, score(user, group))
@@ -121,6 +121,25 @@ def test_any_group_of_a_principal_can_be_its_peer_group(spark):
     assert rows_of(peers.frame.where("principal_id = 'ann'"), "peer_group_id") == [("team",)]
 
 
+def test_a_small_share_of_a_circle_beats_a_smaller_one_among_everyone(spark):
+    listed = [(f"u{number}", "team") for number in range(30)] + [("u1", "tools"), ("u2", "tools")]
+    listed += [(f"other{number}", f"trio{number // 3}") for number in range(300)]
+    suggested = memberships.suggest(frame(spark, "user_id group_id", listed))
+    assert rows_of(suggested.where("user_id = 'u0' AND suggestion_rank = 1"), "group_id") == [("tools",)]
+
+
+def test_many_small_shares_can_decide_a_peer_group(spark):
+    listed = [("user", user, "team") for user in ("ann", "bo", "cy")]
+    visits = [("user", user, "c", f"s{number}") for _, user, _ in listed for number in range(30)]
+    listed += [("user", "ann", "pair"), ("user", "di", "pair"), ("user", "ed", "pair")]
+    visits += [("user", "di", "c", "s0"), ("user", "di", "c", "own"), ("user", "ed", "c", "far")]
+    listed += [("user", f"u{number}", "team") for number in range(20)]
+    visits += [("user", f"u{number}", "c", f"s{number}") for number in range(20)]
+    footprints = frame(spark, " ".join([*PRINCIPAL_KEY, *SCHEMA_KEY]), visits)
+    peers = outliers.peer_groups(footprints, frame(spark, "principal_type principal_id group_id", listed))
+    assert rows_of(peers.frame.where("principal_id IN ('ann', 'bo')"), "peer_group_id") == [("team",)] * 2
+
+
 def test_members_of_very_many_groups_are_not_paired_up(spark):
     listed = [(user, group) for group in range(2000) for user in ("admin", "robot", f"own{group}")[: 2 + group % 2]]
     items = frame(spark, "user_id group_id", listed)
