@@ -1,12 +1,14 @@
 """Access through time, against a separate audit of every instant at which something changed."""
 
 import random
+from bisect import bisect_left
 from datetime import timedelta
 from functools import cache
 from itertools import groupby, product
 
 import pytest
 
+from grantlens.changes import timeline
 from grantlens.changes.queries import access_history
 from grantlens.operators.periods import levels
 from grantlens.options import AuditOptions
@@ -43,6 +45,26 @@ def test_levels_are_maximal_periods(spark, cut_hot_keys):
     assert sorted(found) == sorted(expected)
 
 
+def test_no_task_holds_all_of_a_rewritten_member_list(spark, monkeypatch):
+    def in_a_short_list(ordinals, ordinal):
+        if len(ordinals) > 250:
+            raise OverflowError("one task holds too much of the list")
+        return bisect_left(ordinals, ordinal)
+
+    monkeypatch.setattr(timeline, "bisect_left", in_a_short_list)
+    dice, listed = random.Random(2), []
+    for group, number in [*product(["all"], range(1000)), ("one", 0)]:
+        left = dice.randrange(40)
+        listed.append(("account", group, number**3, OUTSET, left, "user", f"old{number}"))
+        listed.append(("account", group, number**3, left + dice.randrange(40), FOREVER, "user", f"new{number}"))
+    entries = frame(as_if_large(spark), "group_scope group_id ordinal since until principal_type principal_id", listed)
+    found = rows_of(timeline._while_leading(entries, 3), "group_id", "since", "until", "principal_id")
+    for group, at in product(["all", "one"], [OUTSET, *range(80)]):
+        present = [member for _, own, _, since, until, _, member in listed if own == group and since <= at < until]
+        leading = [member for own, since, until, member in found if own == group and since <= at < until]
+        assert sorted(leading) == sorted(present[:3])
+
+
 @pytest.mark.parametrize(("member_limit", "large"), [(20, False), (3, True)])
 def test_the_history_agrees_with_every_instant(spark, tangled_dir, member_limit, large):
     rows = tangled_account(1).rows
