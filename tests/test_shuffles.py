@@ -9,6 +9,7 @@ from grantlens import AuditOptions
 from grantlens.changes.timeline import Timeline
 from grantlens.operators import sieve
 from grantlens.operators.staging import stage
+from grantlens.usage.findings import unexplained
 from tests.support import WORKSPACE_ID, Account, as_if_large, rows_of
 
 USERS, TABLES = 20, 1280
@@ -82,3 +83,13 @@ def test_the_history_shuffles_no_row_per_principal_and_table(large, watch, team,
     team.change(1, 5, "GRANT", "u0", "c.s.t0", "MODIFY")
     rows, shuffles = watch(Timeline(team.sources(large, tmp_path), OPTIONS).history)
     assert len(rows) == USERS * TABLES + 1 and most_rows(shuffles, "principal_id") < len(rows) / 10
+
+
+def test_a_few_uses_are_judged_without_expanding_every_grant(large, watch, team, tmp_path):
+    team.change(1, 5, "REVOKE", "team", "c.s.t0")
+    team.change(2, 7, "GRANT", "team", "c.s.t0")
+    for minute in (4, 6, 8):
+        team.use(minute, minute, "u0", path="c.s.t0")
+        team.use(minute + 1, minute, "u0", path="c.s.t1")
+    rows, shuffles = watch(unexplained, team.sources(large, tmp_path), OPTIONS)
+    assert [(row[0], row[-1]) for row in rows] == [(6, "no_access")] and most_rows(shuffles, "principal_id") < TABLES
