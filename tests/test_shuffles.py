@@ -9,6 +9,7 @@ from grantlens import AuditOptions
 from grantlens.changes.timeline import Timeline
 from grantlens.operators import sieve
 from grantlens.operators.staging import stage
+from grantlens.sinks import KeyedTable
 from grantlens.usage.findings import unexplained
 from tests.support import WORKSPACE_ID, Account, as_if_large, rows_of
 
@@ -93,3 +94,16 @@ def test_a_few_uses_are_judged_without_expanding_every_grant(large, watch, team,
         team.use(minute + 1, minute, "u0", path="c.s.t1")
     rows, shuffles = watch(unexplained, team.sources(large, tmp_path), OPTIONS)
     assert [(row[0], row[-1]) for row in rows] == [(6, "no_access")] and most_rows(shuffles, "principal_id") < TABLES
+
+
+@pytest.mark.parametrize(("most_words", "most_moved"), [(1000, 4000), (1, 40_000)])
+def test_a_keyed_table_is_read_without_shuffling_it(large, watch, monkeypatch, tmp_path, most_words, most_moved):
+    monkeypatch.setattr(sieve, "_MOST_WORDS", most_words)
+    start = large.range(20_000).selectExpr("id DIV 20 AS key", "0 AS version")
+    table = KeyedTable(large, str(tmp_path), start.schema, ["key"])
+    table.load(start)
+    table.merge(0, start.where("key < 300").selectExpr("key", "1 AS version"))
+    table.merge(1, start.where("key < 200").selectExpr("key", "2 AS version"), large.range(250).toDF("key"))
+    rows, shuffles = watch(table.read)
+    assert sorted(rows) == sorted([(key, (key < 300) + (key < 200)) for key in [*range(200), *range(250, 1000)]] * 20)
+    assert most_rows(shuffles, "version") < most_moved
