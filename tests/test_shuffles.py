@@ -6,6 +6,7 @@ from collections import namedtuple
 import pytest
 
 from grantlens import AuditOptions
+from grantlens.changes.incremental import StandingAudit
 from grantlens.changes.timeline import Timeline
 from grantlens.operators import sieve
 from grantlens.operators.staging import stage
@@ -107,3 +108,11 @@ def test_a_keyed_table_is_read_without_shuffling_it(large, watch, monkeypatch, t
     rows, shuffles = watch(table.read)
     assert sorted(rows) == sorted([(key, (key < 300) + (key < 200)) for key in [*range(200), *range(250, 1000)]] * 20)
     assert most_rows(shuffles, "version") < most_moved
+
+
+def test_a_batch_does_not_shuffle_the_grants_of_other_tables(large, watch, team, tmp_path):
+    audit = team.audit(large, tmp_path)
+    standing, grants = StandingAudit(audit), audit.sources["table_privileges"]
+    tables = standing.tables_named_in(grants.where("table_name LIKE 't__'"))
+    rows, shuffles = watch(standing.access_to, tables, grants, "read")
+    assert len(rows) == 90 * USERS and most_rows(shuffles, "table_name") < TABLES / 4
