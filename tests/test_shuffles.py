@@ -10,7 +10,9 @@ from grantlens.changes.incremental import StandingAudit
 from grantlens.changes.timeline import Timeline
 from grantlens.operators import sieve
 from grantlens.operators.staging import stage
+from grantlens.reports import exposure
 from grantlens.sinks import KeyedTable
+from grantlens.sources import validation
 from grantlens.usage.findings import unexplained
 from tests.support import WORKSPACE_ID, Account, as_if_large, rows_of
 
@@ -116,3 +118,27 @@ def test_a_batch_does_not_shuffle_the_grants_of_other_tables(large, watch, team,
     tables = standing.tables_named_in(grants.where("table_name LIKE 't__'"))
     rows, shuffles = watch(standing.access_to, tables, grants, "read")
     assert len(rows) == 90 * USERS and most_rows(shuffles, "table_name") < TABLES / 4
+
+
+def by_principal_and_object(shuffles):
+    return sum({"principal_id", "catalog_name"} <= shuffle.keys for shuffle in shuffles)
+
+
+def test_all_three_levels_meet_in_one_shuffle(large, watch, team, tmp_path):
+    team.grant("team", "c.closed.t", "SELECT")
+    rows, shuffles = watch(team.audit(large, tmp_path).read_access)
+    assert len(rows) == USERS * TABLES and by_principal_and_object(shuffles) == 1
+
+
+def test_a_rollup_sums_principals_up_in_one_pass(large, watch, team, tmp_path):
+    rows, shuffles = watch(exposure.rollup, team.audit(large, tmp_path).access_blocks())
+    assert [row[3:] for row in rows] == [(USERS * TABLES, TABLES, USERS, 0)] * 3
+    assert by_principal_and_object(shuffles) == 2
+
+
+def test_sound_grants_are_shuffled_once_to_be_validated(large, watch, team, tmp_path):
+    for table in range(1, TABLES):
+        team.own("u0", f"c.s.t{table}")
+    rows, shuffles = watch(validation.findings, team.sources(large, tmp_path))
+    assert [(row[4], row[-1]) for row in rows if row[0] == "table_privileges"] == [("t0", ["dangling"])]
+    assert sum(shuffle.rows for shuffle in shuffles if "privilege_type" in shuffle.columns) < 1.2 * TABLES
