@@ -8,6 +8,7 @@ import pytest
 from grantlens import AuditOptions
 from grantlens.changes.incremental import StandingAudit
 from grantlens.changes.timeline import Timeline
+from grantlens.learning import outliers
 from grantlens.operators import sieve
 from grantlens.operators.staging import stage
 from grantlens.reports import exposure
@@ -142,3 +143,9 @@ def test_sound_grants_are_shuffled_once_to_be_validated(large, watch, team, tmp_
     rows, shuffles = watch(validation.findings, team.sources(large, tmp_path))
     assert [(row[4], row[-1]) for row in rows if row[0] == "table_privileges"] == [("t0", ["dangling"])]
     assert sum(shuffle.rows for shuffle in shuffles if "privilege_type" in shuffle.columns) < 1.2 * TABLES
+
+
+def test_access_is_joined_to_its_circles_once_for_all_counts(large, watch, team, tmp_path):
+    rows, shuffles = watch(outliers.rank_access, team.audit(large, tmp_path))
+    by_principal = [shuffle for shuffle in shuffles if shuffle.keys - {"_salt"} == {"principal_type", "principal_id"}]
+    assert len(rows) == USERS * TABLES and sum("block" in shuffle.columns for shuffle in by_principal) == 2
