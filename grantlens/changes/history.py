@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grantlens.changes import log
 from grantlens.model import GRANT_KEY
 from grantlens.operators.ranking import number_rows
+from grantlens.operators.sieve import sifted_join
 from grantlens.operators.staging import checkpoint, side_by_side, stage
 
 _ORDER = [*GRANT_KEY, "changed_at", "change_id"]
@@ -24,7 +25,7 @@ def with_state_before(table_privileges: DataFrame, changes: DataFrame) -> DataFr
         lambda: number_rows(valid.distinct(), _ORDER, "step"),
         lambda: stage(valid.select(*GRANT_KEY).distinct()),
     )
-    starting = log.distinct_grants(table_privileges.join(changed.hinted, GRANT_KEY, "semi"))
+    starting = log.distinct_grants(sifted_join(table_privileges, changed, GRANT_KEY, "semi"))
     previous = numbered.selectExpr("step + 1 AS step", *GRANT_KEY, "is_grant AS left_held")
     return (
         numbered.join(previous, ["step", *GRANT_KEY], "left")

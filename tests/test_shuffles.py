@@ -6,6 +6,7 @@ from collections import namedtuple
 import pytest
 
 from grantlens import AuditOptions
+from grantlens.changes import impact
 from grantlens.changes.incremental import StandingAudit
 from grantlens.changes.timeline import Timeline
 from grantlens.learning import outliers
@@ -149,3 +150,10 @@ def test_access_is_joined_to_its_circles_once_for_all_counts(large, watch, team,
     rows, shuffles = watch(outliers.rank_access, team.audit(large, tmp_path))
     by_principal = [shuffle for shuffle in shuffles if shuffle.keys - {"_salt"} == {"principal_type", "principal_id"}]
     assert len(rows) == USERS * TABLES and sum("block" in shuffle.columns for shuffle in by_principal) == 2
+
+
+def test_a_revoke_is_traced_without_expanding_every_grant(large, watch, team, tmp_path):
+    team.grant("u0", "c.s.t0", "SELECT")
+    team.change(1, 5, "REVOKE", "u0", "c.s.t0")
+    rows, shuffles = watch(impact.surviving_access, team.sources(large, tmp_path), OPTIONS)
+    assert [row[-3:] for row in rows] == [("u0", "read", ["team"])] and most_rows(shuffles, "table_name") < TABLES / 4
