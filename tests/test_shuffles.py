@@ -157,3 +157,8 @@ def test_a_revoke_is_traced_without_expanding_every_grant(large, watch, team, tm
     team.change(1, 5, "REVOKE", "u0", "c.s.t0")
     rows, shuffles = watch(impact.surviving_access, team.sources(large, tmp_path), OPTIONS)
     assert [row[-3:] for row in rows] == [("u0", "read", ["team"])] and most_rows(shuffles, "table_name") < TABLES / 4
+
+
+def test_the_gate_shuffles_each_of_its_levels_once(large, watch, team, tmp_path):
+    rows, shuffles = watch(team.audit(large, tmp_path).catalog_schema_access)
+    assert len(rows) == USERS and by_principal_and_object(shuffles) == 2
