@@ -12,7 +12,7 @@ from grantlens.changes.timeline import Timeline
 from grantlens.learning import outliers
 from grantlens.operators import sieve
 from grantlens.operators.staging import stage
-from grantlens.reports import exposure
+from grantlens.reports import exposure, grantees
 from grantlens.sinks import KeyedTable
 from grantlens.sources import validation
 from grantlens.usage.findings import unexplained
@@ -162,3 +162,9 @@ def test_a_revoke_is_traced_without_expanding_every_grant(large, watch, team, tm
 def test_the_gate_shuffles_each_of_its_levels_once(large, watch, team, tmp_path):
     rows, shuffles = watch(team.audit(large, tmp_path).catalog_schema_access)
     assert len(rows) == USERS and by_principal_and_object(shuffles) == 2
+
+
+def test_unknown_grantees_are_found_without_shuffling_the_grants_of_known_ones(large, watch, team, tmp_path):
+    team.grant("ghost", "c.s.t0", "SELECT", "SELECT")
+    rows, shuffles = watch(grantees.unresolved, team.audit(large, tmp_path))
+    assert rows == [("ghost", 0, 0, 2)] and most_rows(shuffles, "grantee") < TABLES / 4
