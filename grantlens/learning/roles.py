@@ -8,6 +8,7 @@ from grantlens.model import GROUP, HOLDING_KEY, PRINCIPAL_KEY, SCHEMA_KEY, TABLE
 from grantlens.operators.joins import balanced_join, union_all
 from grantlens.operators.ranking import first_rows
 from grantlens.operators.sets import fingerprint
+from grantlens.operators.sieve import sifted_join
 from grantlens.operators.staging import Staged, checkpoint, stage
 from grantlens.plans.audit import Audit
 
@@ -33,7 +34,7 @@ def mine(audit: Audit, tolerance: float = 0.1, min_saving: int = 10) -> DataFram
     members, grants = [], []
     while True:
         crews = _unrivalled(_seats(cells.where("is_open")))
-        seated = checkpoint(balanced_join(cells, crews, HOLDING_KEY["schema"], "left"))
+        seated = checkpoint(sifted_join(cells, crews, HOLDING_KEY["schema"], "left"))
         granted = stage(
             seated.where("crew IS NOT NULL")
             .groupBy("crew", *_PERMISSION)
@@ -47,7 +48,7 @@ def mine(audit: Audit, tolerance: float = 0.1, min_saving: int = 10) -> DataFram
         if not fruitful.rows:
             break
         cells = stage(
-            balanced_join(seated, granted, ["crew", *_PERMISSION], "left")
+            sifted_join(seated, granted, ["crew", *_PERMISSION], "left")
             .join(fruitful.hinted, SCHEMA_KEY, "semi")
             .selectExpr(*PRINCIPAL_KEY, *_PERMISSION, "is_open AND replaced IS NULL AS is_open")
         )
@@ -59,13 +60,14 @@ def mine(audit: Audit, tolerance: float = 0.1, min_saving: int = 10) -> DataFram
 def _holdings(audit: Audit) -> DataFrame:
     """Who holds the permissions that several principals hold personally; ``is_open`` if this one does."""
     members = audit.expanded
-    revocable = audit.grants.explicit("table").where(f"privilege_type != '{OWNER}'").distinct()
-    grants = checkpoint(
-        audit.flat.attach(revocable).selectExpr("grantee", *_PERMISSION, f"principal_type != '{GROUP}' AS is_personal")
-    )
-    shared = stage(grants.where("is_personal").groupBy(*_PERMISSION).count().where("count > 1"))
+    revocable = audit.grants.explicit("table").where(f"privilege_type != '{OWNER}'")
+    facts = [f"principal_type != '{GROUP}' AS is_personal", f"xxhash64(grantee, {', '.join(PRINCIPAL_KEY)}) AS holder"]
+    grants = checkpoint(audit.flat.attach(revocable).selectExpr("grantee", *_PERMISSION, *facts))
+    # Unlike a count, this is not misled by repeated grants, so they take no shuffle to remove.
+    holders = grants.where("is_personal").groupBy(*_PERMISSION).agg(F.expr("min(holder) != max(holder) AS are_several"))
+    shared = stage(holders.where("are_several"))
     return checkpoint(
-        members.attach(grants.join(shared.hinted, _PERMISSION, "semi"))
+        members.attach(sifted_join(grants.drop("holder"), shared, _PERMISSION, "semi"))
         .groupBy(*PRINCIPAL_KEY, *_PERMISSION)
         .agg(F.expr("bool_or(is_personal) AS is_open"))
     )

@@ -9,7 +9,7 @@ from grantlens import AuditOptions
 from grantlens.changes import impact
 from grantlens.changes.incremental import StandingAudit
 from grantlens.changes.timeline import Timeline
-from grantlens.learning import outliers
+from grantlens.learning import outliers, roles
 from grantlens.operators import sieve
 from grantlens.operators.staging import stage
 from grantlens.reports import exposure, grantees
@@ -168,3 +168,12 @@ def test_unknown_grantees_are_found_without_shuffling_the_grants_of_known_ones(l
     team.grant("ghost", "c.s.t0", "SELECT", "SELECT")
     rows, shuffles = watch(grantees.unresolved, team.audit(large, tmp_path))
     assert rows == [("ghost", 0, 0, 2)] and most_rows(shuffles, "grantee") < TABLES / 4
+
+
+def test_roles_are_mined_from_one_shuffle_of_all_grants(large, watch, team, tmp_path):
+    team.grant("u0", "c.s.t0", "MODIFY", "MODIFY")
+    for user in ("u0", "u1"):
+        team.grant(user, "c.s.t1", "MODIFY")
+    rows, shuffles = watch(roles._holdings, team.audit(large, tmp_path))
+    assert rows == [("user", user, "c", "s", "t1", "MODIFY", True) for user in "01"]
+    assert sum(shuffle.rows >= TABLES for shuffle in shuffles) == 1
