@@ -15,8 +15,9 @@ from grantlens.operators.staging import stage
 from grantlens.reports import exposure, grantees
 from grantlens.sinks import KeyedTable
 from grantlens.sources import validation
-from grantlens.usage.findings import unexplained
-from tests.support import WORKSPACE_ID, Account, as_if_large, rows_of
+from grantlens.usage.findings import dormant, unexplained
+from grantlens.usage.log import Review
+from tests.support import WORKSPACE_ID, Account, as_if_large, at, rows_of
 
 USERS, TABLES = 20, 1280
 OPTIONS = AuditOptions(WORKSPACE_ID)
@@ -177,3 +178,9 @@ def test_roles_are_mined_from_one_shuffle_of_all_grants(large, watch, team, tmp_
     rows, shuffles = watch(roles._holdings, team.audit(large, tmp_path))
     assert rows == [("user", user, "c", "s", "t1", "MODIFY", True) for user in "01"]
     assert sum(shuffle.rows >= TABLES for shuffle in shuffles) == 1
+
+
+def test_access_that_was_never_used_is_not_shuffled_to_the_log(large, watch, team, tmp_path):
+    team.use(1, 1, "u0", path="c.s.t0")
+    rows, shuffles = watch(dormant, team.audit(large, tmp_path), Review(at(2)))
+    assert len(rows) == USERS * TABLES - 1 and most_rows(shuffles, "principal_id") < len(rows) / 10
