@@ -8,6 +8,7 @@ import pytest
 from grantlens import AuditOptions
 from grantlens.changes import impact
 from grantlens.changes.incremental import StandingAudit
+from grantlens.changes.replay import logged_privileges
 from grantlens.changes.timeline import Timeline
 from grantlens.learning import outliers, roles
 from grantlens.operators import sieve
@@ -184,3 +185,9 @@ def test_access_that_was_never_used_is_not_shuffled_to_the_log(large, watch, tea
     team.use(1, 1, "u0", path="c.s.t0")
     rows, shuffles = watch(dormant, team.audit(large, tmp_path), Review(at(2)))
     assert len(rows) == USERS * TABLES - 1 and most_rows(shuffles, "principal_id") < len(rows) / 10
+
+
+def test_a_past_moment_is_restored_without_shuffling_unchanged_grants(large, watch, team, tmp_path):
+    team.change(1, 5, "REVOKE", "team", "c.s.t0")
+    rows, shuffles = watch(logged_privileges(team.sources(large, tmp_path), "table").at, at(6))
+    assert len(rows) == TABLES - 1 and most_rows(shuffles, "table_name") < TABLES / 4
