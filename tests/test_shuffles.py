@@ -14,6 +14,7 @@ from grantlens.learning import outliers, roles
 from grantlens.operators import sieve
 from grantlens.operators.staging import stage
 from grantlens.reports import exposure, grantees
+from grantlens.reports.findings import redundant_grants
 from grantlens.sinks import KeyedTable
 from grantlens.sources import validation
 from grantlens.usage.findings import dormant, unexplained
@@ -191,3 +192,11 @@ def test_a_past_moment_is_restored_without_shuffling_unchanged_grants(large, wat
     team.change(1, 5, "REVOKE", "team", "c.s.t0")
     rows, shuffles = watch(logged_privileges(team.sources(large, tmp_path), "table").at, at(6))
     assert len(rows) == TABLES - 1 and most_rows(shuffles, "table_name") < TABLES / 4
+
+
+def test_redundant_grants_are_compared_while_packed(large, watch, team, tmp_path):
+    team.let_in("u0", "c.s")
+    for table in range(TABLES):
+        team.grant("u0", f"c.s.t{table}", "SELECT")
+    rows, shuffles = watch(redundant_grants, team.audit(large, tmp_path))
+    assert [row[-1] for row in rows] == [["team"]] * (TABLES + 2) and most_rows(shuffles, "principal_id") < 2 * TABLES
