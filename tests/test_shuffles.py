@@ -200,3 +200,11 @@ def test_redundant_grants_are_compared_while_packed(large, watch, team, tmp_path
         team.grant("u0", f"c.s.t{table}", "SELECT")
     rows, shuffles = watch(redundant_grants, team.audit(large, tmp_path))
     assert [row[-1] for row in rows] == [["team"]] * (TABLES + 2) and most_rows(shuffles, "principal_id") < 2 * TABLES
+
+
+def test_a_diff_does_not_shuffle_the_grants_of_unchanged_tables(large, watch, team, tmp_path):
+    team.change(1, 5, "REVOKE", "team", "c.s.t0")
+    sources = team.sources(large, tmp_path)
+    rows, shuffles = watch(impact.access_diff, sources, OPTIONS, sources["privilege_changes"])
+    assert [row[-3:] for row in rows] == [("t0", "read", "none")] * USERS
+    assert most_rows(shuffles, "table_name") < TABLES / 4
