@@ -13,6 +13,7 @@ from grantlens.changes.timeline import Timeline
 from grantlens.learning import outliers, roles
 from grantlens.operators import sieve
 from grantlens.operators.staging import stage
+from grantlens.plans.comparison import between_directories
 from grantlens.reports import exposure, grantees
 from grantlens.reports.findings import redundant_grants
 from grantlens.sinks import KeyedTable
@@ -208,3 +209,9 @@ def test_a_diff_does_not_shuffle_the_grants_of_unchanged_tables(large, watch, te
     rows, shuffles = watch(impact.access_diff, sources, OPTIONS, sources["privilege_changes"])
     assert [row[-3:] for row in rows] == [("t0", "read", "none")] * USERS
     assert most_rows(shuffles, "table_name") < TABLES / 4
+
+
+def test_two_directories_are_compared_in_one_shuffle(large, watch, team, tmp_path):
+    audits = (team.audit(large, tmp_path, member_limit=limit) for limit in (USERS - 1, None))
+    rows, shuffles = watch(between_directories, *audits)
+    assert len(rows) == TABLES and by_principal_and_object(shuffles) == 1
