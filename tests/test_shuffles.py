@@ -215,3 +215,11 @@ def test_two_directories_are_compared_in_one_shuffle(large, watch, team, tmp_pat
     audits = (team.audit(large, tmp_path, member_limit=limit) for limit in (USERS - 1, None))
     rows, shuffles = watch(between_directories, *audits)
     assert len(rows) == TABLES and by_principal_and_object(shuffles) == 1
+
+
+def test_a_sole_writer_is_looked_for_among_writers_alone(large, watch):
+    names = ["'c' AS catalog_name", "'s' AS schema_name", "'user' AS principal_type", "'u' || id AS principal"]
+    effective = large.range(TABLES).selectExpr(*names, "'t' || id AS table_name", "id = 0 AS can_write")
+    rows, shuffles = watch(exposure.audiences, effective)
+    assert rows[:2] == [("t0", "c", "s", 1, 1, 1, "u0"), ("t1", "c", "s", 1, 0, 0, None)]
+    assert most_rows(shuffles, "max") == 1
