@@ -14,7 +14,7 @@ from grantlens.learning import outliers, roles
 from grantlens.operators import sieve
 from grantlens.operators.staging import stage
 from grantlens.plans.comparison import between_directories
-from grantlens.reports import exposure, grantees
+from grantlens.reports import exposure, grantees, provenance
 from grantlens.reports.findings import redundant_grants
 from grantlens.sinks import KeyedTable
 from grantlens.sources import validation
@@ -223,3 +223,8 @@ def test_a_sole_writer_is_looked_for_among_writers_alone(large, watch):
     rows, shuffles = watch(exposure.audiences, effective)
     assert rows[:2] == [("t0", "c", "s", 1, 1, 1, "u0"), ("t1", "c", "s", 1, 0, 0, None)]
     assert most_rows(shuffles, "max") == 1
+
+
+def test_reads_are_explained_in_one_shuffle(large, watch, team, tmp_path):
+    rows, shuffles = watch(provenance.explain_reads, team.audit(large, tmp_path))
+    assert [row[-3:] for row in rows] == [(["team"],) * 3] * USERS * TABLES and by_principal_and_object(shuffles) == 1
