@@ -228,3 +228,22 @@ def test_a_sole_writer_is_looked_for_among_writers_alone(large, watch):
 def test_reads_are_explained_in_one_shuffle(large, watch, team, tmp_path):
     rows, shuffles = watch(provenance.explain_reads, team.audit(large, tmp_path))
     assert [row[-3:] for row in rows] == [(["team"],) * 3] * USERS * TABLES and by_principal_and_object(shuffles) == 1
+
+
+def test_revokes_are_found_in_the_replay_and_only_survivors_meet_the_gate(large, watch, team, tmp_path):
+    revokes = 200
+    team.grant("u0", "c.s.t0", "SELECT")
+    for table in range(revokes):
+        team.change(table, 5, "REVOKE", "team", f"c.s.t{table}")
+    rows, shuffles = watch(impact.surviving_access, team.sources(large, tmp_path), OPTIONS)
+    assert [row[-3:] for row in rows] == [("u0", "read", ["u0"])]
+    assert most_rows(shuffles, "table_catalog") == 0 and most_rows(shuffles, "change_id") < revokes * USERS / 4
+
+
+def test_a_row_that_is_replayed_by_chance_keeps_its_repeats(large, monkeypatch, team, tmp_path):
+    monkeypatch.setattr(sieve, "_MOST_WORDS", 1)
+    team.grant("u0", "c.s.t0", "SELECT", "SELECT")
+    for table in range(200):
+        team.change(table, 5, "REVOKE", "team", f"c.s.t{table}")
+    periods = logged_privileges(team.sources(large, tmp_path), "table").periods()
+    assert rows_of(periods.where("grantee = 'u0'"), "since", "until") == [(-(2**63), 2**63 - 1)] * 2
