@@ -14,7 +14,7 @@ from grantlens.learning import outliers, roles
 from grantlens.operators import sieve
 from grantlens.operators.staging import stage
 from grantlens.plans.comparison import between_directories
-from grantlens.reports import exposure, grantees, provenance
+from grantlens.reports import exposure, grantees, provenance, recertification
 from grantlens.reports.findings import redundant_grants
 from grantlens.sinks import KeyedTable
 from grantlens.sources import validation
@@ -247,3 +247,17 @@ def test_a_row_that_is_replayed_by_chance_keeps_its_repeats(large, monkeypatch,
         team.change(table, 5, "REVOKE", "team", f"c.s.t{table}")
     periods = logged_privileges(team.sources(large, tmp_path), "table").periods()
     assert rows_of(periods.where("grantee = 'u0'"), "since", "until") == [(-(2**63), 2**63 - 1)] * 2
+
+
+@pytest.mark.parametrize(("arguments", "suffix"), [((), ".gz"), (("none",), ".csv")])
+def test_reviewers_are_found_per_block_of_tables(large, watch, team, tmp_path, arguments, suffix):
+    team.own("u1", "c.s")
+    for table in range(1, TABLES):
+        team.own("u0" if table % 2 else "ghost", f"c.s.t{table}")
+    team.grant("u2", "c.s.t0", "OWNER")
+    audit = team.audit(large, tmp_path / "sources")
+    rows, shuffles = watch(recertification.export_sheets, audit, str(tmp_path), *arguments)
+    assert len(rows) == USERS * TABLES
+    assert {row[2:4] for row in rows} == {(f"t{table}", "u0" if table % 2 else "u1") for table in range(TABLES)}
+    assert most_rows(shuffles, "reviewer") == 0 < most_rows(shuffles, "reviewers") < TABLES / 4
+    assert {sheet.suffix for sheet in tmp_path.glob("owner_reviews/catalog=c/part-*")} == {suffix}
