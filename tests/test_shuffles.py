@@ -10,13 +10,15 @@ from grantlens.changes import impact
 from grantlens.changes.incremental import StandingAudit
 from grantlens.changes.replay import logged_privileges
 from grantlens.changes.timeline import Timeline
+from grantlens.jobs import refresh
 from grantlens.learning import outliers, roles
 from grantlens.operators import sieve
-from grantlens.operators.staging import stage
+from grantlens.operators.staging import checkpoint, stage
 from grantlens.plans.comparison import between_directories
 from grantlens.reports import exposure, grantees, provenance, recertification
 from grantlens.reports.findings import redundant_grants
 from grantlens.sinks import KeyedTable
+from grantlens.sinks.destinations import FolderDestination
 from grantlens.sources import validation
 from grantlens.usage.findings import dormant, unexplained
 from grantlens.usage.log import Review
@@ -261,3 +263,32 @@ def test_reviewers_are_found_per_block_of_tables(large, watch, team, tmp_path, a
     assert {row[2:4] for row in rows} == {(f"t{table}", "u0" if table % 2 else "u1") for table in range(TABLES)}
     assert most_rows(shuffles, "reviewer") == 0 < most_rows(shuffles, "reviewers") < TABLES / 4
     assert {sheet.suffix for sheet in tmp_path.glob("owner_reviews/catalog=c/part-*")} == {suffix}
+
+
+class WatchedFolder(FolderDestination):
+    def write(self, name, rows, *arguments):
+        return super().write(name, checkpoint(rows), *arguments)
+
+
+def test_an_append_resolves_table_grants_while_they_are_packed(large, watch, team, tmp_path):
+    audit, destination = team.audit(large, tmp_path / "sources"), WatchedFolder(large, tmp_path / "audit")
+
+    def append():
+        refresh.refresh(audit, destination, "append")
+        return destination.read("table_direct_grants")
+
+    rows, shuffles = watch(append)
+    by_grantee = [shuffle for shuffle in shuffles if shuffle.keys - {"_salt"} == {"grantee"}]
+    assert len(rows) == TABLES and 0 < most_rows(by_grantee, "grantee") < TABLES / 4
+
+
+@pytest.mark.parametrize("repeats", [2, TABLES])
+def test_packed_grants_are_restored_with_their_repeats_and_nulls(large, team, tmp_path, repeats):
+    team.grant("u0", "c.s.t0", *["SELECT"] * repeats, "MODIFY", None, None, "RARE", "RARE", "OWNER")
+    team.own("u0", "c.s.t0")
+    team.grant("ghost", "c.s.t1", "SELECT")
+    team.add("table_privileges", "u1", "c", None, "t", "SELECT")
+    team.add("table_privileges", "u1", "c", "s", None, "SELECT")
+    audit = team.audit(large, tmp_path, ignored_schemas=())
+    restored = rows_of(audit.direct_grants("table", packed=True))
+    assert restored == rows_of(audit.direct_grants("table")) and len(restored) == TABLES + repeats + 9
