@@ -15,6 +15,7 @@ from grantlens.learning import outliers, roles
 from grantlens.operators import sieve
 from grantlens.operators.staging import checkpoint, stage
 from grantlens.plans.comparison import between_directories
+from grantlens.plans.resolution import SuppliedMaps
 from grantlens.reports import exposure, grantees, provenance, recertification
 from grantlens.reports.findings import redundant_grants
 from grantlens.sinks import KeyedTable
@@ -292,3 +293,13 @@ def test_packed_grants_are_restored_with_their_repeats_and_nulls(large, team, tm
     audit = team.audit(large, tmp_path, ignored_schemas=())
     restored = rows_of(audit.direct_grants("table", packed=True))
     assert restored == rows_of(audit.direct_grants("table")) and len(restored) == TABLES + repeats + 9
+
+
+def test_only_principals_with_several_spellings_are_respelled(large, watch):
+    principal = ["'user' AS principal_type", "string(id DIV 20) AS principal_id", "IF(id = 7, 'a', 'b') AS principal"]
+    links = large.range(4000).selectExpr(*principal, "string(NULL) AS principal_display_name", "'g' || id grantee_key")
+    names = links.selectExpr("grantee_key", "1L AS grant_count")
+    rows, shuffles = watch(SuppliedMaps(links, links.union(links)).expand, names)
+    assert sorted(rows) == sorted(("user", str(n // 20), "ab"[n >= 20], None, f"g{n}", 1) for n in range(4000))
+    by_principal = [shuffle for shuffle in shuffles if shuffle.keys - {"_salt"} == {"principal_type", "principal_id"}]
+    assert most_rows(by_principal, "grantee_key") < 400
