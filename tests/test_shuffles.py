@@ -12,6 +12,7 @@ from grantlens.changes.replay import logged_privileges
 from grantlens.changes.timeline import Timeline
 from grantlens.jobs import refresh
 from grantlens.learning import outliers, roles
+from grantlens.model import DIRECT_TABLE_NAMES
 from grantlens.operators import sieve
 from grantlens.operators.staging import checkpoint, stage
 from grantlens.plans.comparison import between_directories
@@ -303,3 +304,15 @@ def test_only_principals_with_several_spellings_are_respelled(large, watch):
     assert sorted(rows) == sorted(("user", str(n // 20), "ab"[n >= 20], None, f"g{n}", 1) for n in range(4000))
     by_principal = [shuffle for shuffle in shuffles if shuffle.keys - {"_salt"} == {"principal_type", "principal_id"}]
     assert most_rows(by_principal, "grantee_key") < 400
+
+
+def test_the_summary_groups_principals_without_the_name_of_their_table(large, watch, tmp_path):
+    principal = ["'c' AS catalog_name", "'user' AS principal_type", "string(nullif(id % 3, 0)) AS principal_id"]
+    held = large.range(6).selectExpr(*principal, "IF(id > 0, 'A', NULL) privilege_type", "array(1, 2) table_privilege")
+    destination = FolderDestination(large, tmp_path)
+    privilege_counts = dict.fromkeys(DIRECT_TABLE_NAMES.values(), 5) | dict.fromkeys(refresh.ACCESS_TABLE_NAMES, 12)
+    for name in privilege_counts:
+        destination.write(name, held)
+    rows, shuffles = watch(refresh.summary, destination)
+    assert rows == sorted((name, "c", 6, 2, count) for name, count in privilege_counts.items())
+    assert not any({"audit_table", "principal_id"} <= shuffle.columns for shuffle in shuffles)
