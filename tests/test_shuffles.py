@@ -263,7 +263,7 @@ def test_reviewers_are_found_per_block_of_tables(large, watch, team, tmp_path, a
     rows, shuffles = watch(recertification.export_sheets, audit, str(tmp_path), *arguments)
     assert len(rows) == USERS * TABLES
     assert {row[2:4] for row in rows} == {(f"t{table}", "u0" if table % 2 else "u1") for table in range(TABLES)}
-    assert most_rows(shuffles, "reviewer") == 0 < most_rows(shuffles, "reviewers") < TABLES / 4
+    assert most_rows(shuffles, "reviewer") == 0 < most_rows(shuffles, "owners") < TABLES / 4
     assert {sheet.suffix for sheet in tmp_path.glob("owner_reviews/catalog=c/part-*")} == {suffix}
 
 
